@@ -58,6 +58,17 @@ def merged_members(
     )
 
 
+def unseen_members(tx: Transaction, dimension: Dimension, members: DataFrame, load_time: datetime) -> DataFrame:
+    """Dimension rows for the members whose key the dimension lacks."""
+    return insertions(
+        tx.read(dimension.table),
+        stamped(members, load_time),
+        key=dimension.key,
+        id_column=dimension.id_column,
+        last_id=tx.last_id(dimension.table),
+    )
+
+
 def merge_staged_members(tx: Transaction, dimensions: Sequence[Dimension], load_time: datetime) -> None:
     """Rewrite the dimensions with the staged members. Every matched row gets the load time."""
     tx.find_last_ids(*(dimension.table for dimension in dimensions))

@@ -29,17 +29,21 @@ class _Stopped(Exception):
     """Ends the first attempt of a restart drill."""
 
 
+def stage_monthly_reports(tx: Transaction) -> None:
+    """Recompute every month of the staged ``CHANGED_CUSTOMERS``."""
+    star = Star.of(tx).dated().for_customers(tx.read(CHANGED_CUSTOMERS))
+    tx.replace(MONTHLY_REPORTS, monthly_report(star.sales(), star.customers))
+
+
 def _stage(warehouse: Warehouse, run_time: datetime) -> None:
     """Commit the reports by themselves first, so that a restart need not compute them again."""
     if warehouse.ends_with(_STAGE, run_time):
         return
     with warehouse.transaction(_STAGE, run_time) as tx:
-        star = Star.of(tx).dated()
-        changed = changed_orders(star, watermark(tx.read(LOAD_DATES))).groupBy("customer_id")
+        changed = changed_orders(Star.of(tx).dated(), watermark(tx.read(LOAD_DATES))).groupBy("customer_id")
         tx.replace(CHANGED_CUSTOMERS, changed.agg(F.max(F.greatest(*ALL_LOAD_TIMES)).alias("changed_at")))
         tx.find_last_ids(DATAMART, LOAD_DATES)
-        history = star.for_customers(tx.read(CHANGED_CUSTOMERS)).sales()
-        tx.replace(MONTHLY_REPORTS, monthly_report(history, star.customers))
+        stage_monthly_reports(tx)
 
 
 def _write_reports(tx: Transaction, run_time: datetime) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import period_of
 from starloom.operators.joins import lookup
-from starloom.plans.reports import favourite_craftsmen, median_days
+from starloom.plans.reports import craftsman_tallies, favourite_craftsmen, median_days
 from starloom.plans.star import Star
 from starloom.session import checkpoint
 from starloom.sources.tables import BY_REPORT_PERIOD, Table
@@ -34,7 +34,7 @@ def _recomputed(orders: DataFrame, year: int) -> DataFrame:
     months = history.groupBy("customer_id", "order_month").agg(
         F.count("*").alias("count_order"), F.sum("product_price").alias("customer_money"), median_days()
     )
-    reports = months.join(favourite_craftsmen(history), "customer_id")
+    reports = months.join(favourite_craftsmen(craftsman_tallies(history)), "customer_id")
     return reports.withColumns({"report_period": period_of("order_month"), "last_round": F.lit(year)})
 
 

@@ -14,5 +14,5 @@ def with_new_ids(rows: DataFrame, id_column: str, last_id: int) -> DataFrame:
     """
     lanes = LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns)).withColumn("_lane", F.pmod("_hash", F.lit(lanes)))
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy("_hash")).cast("bigint") - 1
+    turn = F.row_number().over(Window.partitionBy("_lane").orderBy("_hash", *rows.columns)).cast("bigint") - 1
     return hashed.select((turn * lanes + F.col("_lane") + (last_id + 1)).alias(id_column), *rows.columns)

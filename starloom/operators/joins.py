@@ -20,6 +20,11 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str] | Column
     return rows.join(summary.hint("rebalance"), on if isinstance(on, str | Column) else list(on), how)
 
 
+def having(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs among the others. Either side may repeat a key very often."""
+    return lookup(rows, others.select(*key).distinct(), key, "left_semi")
+
+
 def prefixed(rows: DataFrame, prefix: str, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*(f"{name} AS {prefix}{name}" for name in columns))
 

@@ -16,7 +16,8 @@ def insertions(
     target: DataFrame, source: DataFrame, *, key: Sequence[str], id_column: str, last_id: int, null_safe: bool = False
 ) -> DataFrame:
     """The source rows that the target lacks, in the target's shape and with new ids."""
-    new = with_new_ids(unmatched(source, target, key, null_safe), id_column, last_id)
+    offered = source.select(*(name for name in target.columns if name != id_column))
+    new = with_new_ids(unmatched(offered, target, key, null_safe), id_column, last_id)
     return new.select(*target.columns, F.lit(INSERTED).alias(ACTION))
 
 

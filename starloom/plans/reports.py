@@ -48,9 +48,13 @@ def most_ordered(value: str, orders: str = "count") -> Column:
     return F.min(F.when(F.isnotnull(value), F.struct(-F.col(orders), value)))[value]
 
 
-def favourite_craftsmen(sales: DataFrame) -> DataFrame:
-    pairs = sales.groupBy("customer_id", "craftsman_id").count()
-    best = top_per_group(pairs, ["customer_id"], [F.desc("count"), "craftsman_id"])
+def craftsman_tallies(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("customer_id", "craftsman_id").count()
+
+
+def favourite_craftsmen(tallies: DataFrame) -> DataFrame:
+    """Each customer's craftsman with the greatest ``count``; of several, the one with the lowest id."""
+    best = top_per_group(tallies, ["customer_id"], [F.desc("count"), "craftsman_id"])
     return best.select("customer_id", F.col("craftsman_id").alias("top_craftsman_id"))
 
 
@@ -61,7 +65,8 @@ def monthly_report(sales: DataFrame, customers: DataFrame, history: DataFrame |
     which is needed only when ``sales`` holds just some of the months.
     """
     months = sales.groupBy("customer_id", "order_month").agg(*order_figures(), top_category())
-    people = favourite_craftsmen(sales if history is None else history).join(customers, "customer_id")
+    people = favourite_craftsmen(craftsman_tallies(sales if history is None else history))
+    people = people.join(customers, "customer_id")
     reports = months.join(people, "customer_id").withColumn("report_period", period_of("order_month"))
     return reports.select(*DRAFT_REPORT)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import complete
-from starloom.operators.joins import lookup
+from starloom.operators.joins import having, lookup
 from starloom.plans.members import CRAFTSMEN, CUSTOMERS, PRODUCTS, Dimension, lowest_ids
 from starloom.sources.tables import FACT_KEY, SOURCE_CUSTOMERS, SOURCE_ORDERS
 from starloom.sources.warehouse import Tables
@@ -23,6 +23,15 @@ class Source:
     def of(cls, tables: Tables) -> "Source":
         return cls(tables.read(SOURCE_ORDERS), tables.read(SOURCE_CUSTOMERS))
 
+    def rows_of(self, dimension: Dimension) -> DataFrame:
+        """The table from which a dimension is fed."""
+        return self.customers if dimension.source is SOURCE_CUSTOMERS else self.orders
+
+    def loadable(self) -> "Source":
+        """Only the orders whose three natural keys are complete, and the customers that these name."""
+        orders, customers = self.orders.where(can_be_keyed()), self.customers.where(complete(CUSTOMERS.key))
+        return Source(having(orders, customers, ["customer_id"]), having(customers, orders, ["customer_id"]))
+
     def customer_keys(self) -> DataFrame:
         """Each source id with each of its distinct complete keys."""
         columns = ["customer_id", *CUSTOMERS.key]

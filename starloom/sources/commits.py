@@ -29,8 +29,9 @@ class Layout:
 
 @dataclass(frozen=True)
 class Run:
-    """A job's latest commit: its load time or batch number, and the rows it wrote per table."""
+    """A job's first and latest commit; of the latter, the load time or batch number and the rows written."""
 
+    first_commit: int
     commit: int
     mark: str | int
     written: dict[str, dict[str, int]]
@@ -44,11 +45,20 @@ class Commit:
     runs: dict[str, Run] = field(default_factory=dict)
 
 
+def _file_name(number: int) -> str:
+    return f"_commits/{number:012d}.json"
+
+
 def latest_commit(output: Folder) -> Commit:
     name = output.last_match("_commits/*.json")
-    if name is None:
+    return read_commit(output, int(name.removesuffix(".json")) if name else 0)
+
+
+def read_commit(output: Folder, number: int) -> Commit:
+    """Commit 0 is the state before any job has run: every table comes from the input."""
+    if number == 0:
         return Commit()
-    record = json.loads(output.read_text(f"_commits/{name}"))
+    record = json.loads(output.read_text(_file_name(number)))
     return Commit(
         number=record["number"],
         tables={table: Layout(**layout) for table, layout in record["tables"].items()},
@@ -59,6 +69,6 @@ def latest_commit(output: Folder) -> Commit:
 
 def publish_commit(output: Folder, commit: Commit) -> None:
     try:
-        output.publish_text(f"_commits/{commit.number:012d}.json", json.dumps(asdict(commit), indent=1))
+        output.publish_text(_file_name(commit.number), json.dumps(asdict(commit), indent=1))
     except FileExistsError as taken:
         raise ConcurrentCommit(f"commit {commit.number} of {output.path} was made by another job") from taken

@@ -22,12 +22,12 @@ def check_input(spark: SparkSession, folder: Folder, table: Table) -> None:
         raise SchemaMismatch(f"{table.name}: {'; '.join(faults)}")
 
 
-def stream_input(spark: SparkSession, folder: Folder, table: Table, **options) -> DataFrame:
+def stream_input(spark: SparkSession, folder: Folder, table: Table, files_per_batch: int) -> DataFrame:
     """Read an input table as a stream of its files."""
     check_input(spark, folder, table)
     # The file source takes a folder or a pattern, so a table that is one file is named by a pattern.
     name = f"{{{table.file_name}}}" if folder.has_file(table.file_name) else table.file_name
-    return spark.readStream.schema(table.ddl).options(**options).parquet(folder / name)
+    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder / name)
 
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:

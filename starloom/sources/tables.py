@@ -101,6 +101,8 @@ DRAFT_REPORT = REPORT | {
 DATAMART = Table("customer_report_datamart", {"id": "bigint", **REPORT}, key=("id",), month=BY_REPORT_PERIOD)
 LOAD_DATES = Table("load_dates", {"id": "bigint", "load_dttm": "date"}, key=("id",))
 
+INPUT_TABLES = (SOURCE_ORDERS, SOURCE_CUSTOMERS, *STAR_TABLES, DATAMART, LOAD_DATES)
+
 # Where other tables hold a table's ids. Nothing enforces these, so they may hold ids without a row.
 FOREIGN_KEYS = {
     D_CUSTOMER.name: [(F_ORDER, "customer_id"), (DATAMART, "customer_id")],

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import utc_now
 from starloom.session import configure, new_folder
-from starloom.sources.commits import Commit, Layout, Run, latest_commit, publish_commit
+from starloom.sources.commits import Commit, Layout, Run, latest_commit, publish_commit, read_commit
 from starloom.sources.files import Folder
 from starloom.sources.readers import check_input, no_rows
 from starloom.sources.tables import FOREIGN_KEYS, Table
-from starloom.sources.writers import folder_month, row_month, write_rows
+from starloom.sources.writers import Written, folder_month, row_month, write_rows
 
 log = logging.getLogger(__name__)
 
@@ -105,6 +105,16 @@ class Warehouse(Tables):
     def last_run(self, job: str) -> Run | None:
         return self._commit.runs.get(job)
 
+    def reload(self) -> None:
+        """Take in what other jobs have committed since."""
+        self._commit = latest_commit(self.output)
+
+    def before(self, job: str) -> Tables:
+        """The tables as they stood before the job's first commit."""
+        last = self.last_run(job)
+        commit = read_commit(self.output, last.first_commit - 1) if last else self._commit
+        return Tables(self.spark, self.inputs, self.output, commit)
+
     def is_due(self, job: str, mark: datetime | int) -> bool:
         """False if the job has committed this load time or batch number, so a restart skips it."""
         last = self.last_run(job)
@@ -147,7 +157,7 @@ class Transaction(Tables):
         super().__init__(base.spark, base.inputs, base.output, draft)
         self._checked = base._checked
         self._pool = pool
-        self._writes: dict[str, Future] = {}
+        self._writes: dict[str, Future[Written]] = {}
         self._counts: dict[str, dict[str, int]] = {}
 
     def last_id(self, table: Table) -> int:
@@ -183,14 +193,7 @@ class Transaction(Tables):
         self._start(table, rows, Layout(folders=kept))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        layout = self._layout(table)
-        by_month = defaultdict(list)
-        for name in layout.folders:
-            by_month[folder_month(name)].append(name)
-        small = [name for names in by_month.values() if len(names) > MAX_SMALL_WRITES for name in names[1:]]
-        if small:
-            rows = rows.unionByName(self._scan(table, small), allowMissingColumns=True)
-        self._start(table, rows, replace(layout, folders=[name for name in layout.folders if name not in small]))
+        self._start(table, rows, self._without_small_folders(table))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add rows, or replace those with the same key, without rewriting the rest of the table."""
@@ -204,10 +207,15 @@ class Transaction(Tables):
             numbered = rows.withColumn("commit_number", F.lit(self._commit.number))
             self._start(table.plus(commit_number="bigint"), numbered, layout, patch=True)
 
+    def written(self, table: Table) -> DataFrame:
+        """Only the rows that this transaction has written to the table."""
+        return self._scan(table, self._writes[table.name].result().folders)
+
     def finish(self, job: str, mark: str | int) -> Commit:
         for write in self._writes.values():
             write.result()
-        self._commit.runs[job] = Run(self._commit.number, mark, self._counts)
+        number, last = self._commit.number, self._commit.runs.get(job)
+        self._commit.runs[job] = Run(last.first_commit if last else number, number, mark, self._counts)
         return self._commit
 
     def _layout(self, table: Table) -> Layout:
@@ -215,15 +223,29 @@ class Transaction(Tables):
             self._writes[table.name].result()
         return super()._layout(table)
 
+    def _new_folder(self, table: Table) -> str:
+        return f"{table.name}/{self._commit.number:06d}-{uuid.uuid4().hex[:12]}"
+
+    def _without_small_folders(self, table: Table) -> Layout:
+        """The table's layout, after joining the appended folders of every month that has too many."""
+        layout = self._layout(table)
+        by_month = defaultdict(list)
+        for name in layout.folders:
+            by_month[folder_month(name)].append(name)
+        small = [name for names in by_month.values() if len(names) > MAX_SMALL_WRITES for name in names[1:]]
+        if not small:
+            return layout
+        joined = write_rows(self._scan(table, small), table, self.output, self._new_folder(table))
+        return replace(layout, folders=[name for name in layout.folders if name not in small] + joined.folders)
+
     def _start(self, table: Table, rows: DataFrame, kept: Layout, patch: bool = False) -> None:
         if table.name in self._writes:
             raise ValueError(f"{table.name} is written twice in one transaction")
         write = inheritable_thread_target(self.spark)(self._write)
         self._writes[table.name] = self._pool.submit(write, table, rows, kept, patch)
 
-    def _write(self, table: Table, rows: DataFrame, kept: Layout, patch: bool) -> None:
-        folder = f"{table.name}/{self._commit.number:06d}-{uuid.uuid4().hex[:12]}"
-        written = write_rows(rows, replace(table, month=None) if patch else table, self.output, folder)
+    def _write(self, table: Table, rows: DataFrame, kept: Layout, patch: bool) -> Written:
+        written = write_rows(rows, replace(table, month=None) if patch else table, self.output, self._new_folder(table))
         if patch:
             self._commit.tables[table.name] = replace(kept, patches=kept.patches + written.folders)
         else:
@@ -231,3 +253,4 @@ class Transaction(Tables):
         self._counts[table.name] = written.counts
         if table.name in self._commit.last_ids:
             self._commit.last_ids[table.name] = max(self._commit.last_ids[table.name], written.last_id or 0)
+        return written
