@@ -11,6 +11,7 @@ from starloom.functions.money import or_zero, total
 from starloom.functions.status import stage_rank
 from starloom.functions.text import category
 from starloom.plans.star import Star, read_star
+from starloom.session import checkpoint
 from starloom.sources.tables import D_PRODUCT, F_ORDER, ORDER_KEY
 from starloom.sources.warehouse import Warehouse
 
@@ -87,7 +88,7 @@ def craftsman_completion_percentiles(spark: SparkSession, input_dir: str, output
     Both levels are read from one histogram, which has a row per craftsman and number of days.
     """
     orders = timed_orders(read_star(spark, input_dir, output_dir))
-    histogram = orders.groupBy("craftsman_id", "diff_order_date").count()
+    histogram = checkpoint(orders.groupBy("craftsman_id", "diff_order_date").count())
     platform_median = histogram.agg(F.percentile("diff_order_date", 0.5, F.col("count"))).scalar()
     craftsmen = histogram.groupBy("craftsman_id").agg(
         F.sum("count").alias("completed_orders"),

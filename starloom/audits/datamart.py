@@ -8,7 +8,7 @@ from starloom.functions.money import or_zero, total
 from starloom.operators.joins import lookup, prefixed, same_key
 from starloom.plans.constraints import is_refused, violations
 from starloom.plans.delta import changed_since, reported_customers, watermark
-from starloom.plans.reports import money_figures
+from starloom.plans.reports import order_sums, with_money_figures
 from starloom.plans.star import Star, read_star
 from starloom.sources.tables import CUSTOMER, DATAMART, LOAD_DATES
 from starloom.sources.warehouse import Warehouse
@@ -19,7 +19,7 @@ def datamart_constraint_check(spark: SparkSession, input_dir: str, output_dir: s
     star = read_star(spark, input_dir, output_dir)
     # Whether there is a top category matters here, not which it is.
     has_category = F.nullif(F.count("product_type"), F.lit(0)).alias("top_product_category")
-    months = star.sales().groupBy("customer_id", "order_month").agg(*money_figures(), has_category)
+    months = with_money_figures(star.sales().groupBy("customer_id", "order_month").agg(*order_sums(), has_category))
     reports = months.join(star.customers, "customer_id").withColumnRenamed("order_month", "report_period")
     return reports.where(is_refused(reports.columns)).select(
         "customer_id", period_or_undated("report_period").alias("report_period"), F.inline(violations(reports.columns))

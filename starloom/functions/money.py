@@ -24,6 +24,6 @@ def commission(amount: Column) -> Column:
     return (amount * F.lit(COMMISSION_RATE)).cast(MONEY)
 
 
-def mean_price() -> Column:
+def mean_price(amount: Column | str, orders: Column | str) -> Column:
     """``avg`` would round to six places first, which can move the final cent."""
-    return F.try_divide(F.sum("product_price"), F.count("product_price")).cast("decimal(15,2)")
+    return F.try_divide(amount, orders).cast("decimal(15,2)")

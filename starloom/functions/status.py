@@ -8,6 +8,13 @@ STAGES = ("created", "in progress", "delivery", "done")
 OPEN_STAGES, DONE = STAGES[:-1], STAGES[-1]
 
 
+def _count_name(status: str) -> str:
+    return f"count_order_{status.replace(' ', '_')}"
+
+
+STATUS_COUNTS = tuple(_count_name(status) for status in (*STAGES, "not done"))
+
+
 def stage_rank() -> Column:
     """1 to 4 along ``STAGES``; 0 for any other status, null included."""
     rank = F.array_position(F.lit(list(STAGES)), F.col("order_status"))
@@ -15,9 +22,9 @@ def stage_rank() -> Column:
 
 
 def count_status(status: str) -> Column:
-    return F.count_if(F.col("order_status") == status).alias(f"count_order_{status.replace(' ', '_')}")
+    return F.count_if(F.col("order_status") == status).alias(_count_name(status))
 
 
 def count_not_done() -> Column:
     """An order without a status counts neither as done nor as not done."""
-    return F.count_if(F.col("order_status") != DONE).alias("count_order_not_done")
+    return F.count_if(F.col("order_status") != DONE).alias(_count_name("not done"))

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import period_of
-from starloom.functions.money import commission
-from starloom.functions.status import DONE, count_not_done, count_status
+from starloom.functions.calendar import with_period
 from starloom.plans.delta import ALL_LOAD_TIMES
-from starloom.plans.reports import median_days, monthly_report, top_category
+from starloom.plans.reports import monthly_cells, monthly_figures, monthly_report
 from starloom.plans.star import Star
 from starloom.sources.tables import BY_REPORT_PERIOD, DRAFT_REPORT, PROGRESS, Table
 from starloom.sources.warehouse import Warehouse
@@ -67,23 +65,12 @@ def craftsman_monthly_report(spark: SparkSession, input_dir: str, output_dir: st
     """Report on every craftsman and month: what they sold and kept, to how many, how fast and in what."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     star = Star.of(warehouse).dated()
-    key = ["craftsman_id", "order_month"]
-    months = star.orders().groupBy(*key)
-    money = F.sum("product_price")
-    figures = months.agg(
-        F.count("*").alias("count_order"),
-        money.alias("order_money"),
-        commission(money).alias("platform_money"),
-        (money - commission(money)).alias("craftsman_money"),
-        median_days(),
-        count_status(DONE),
-        count_not_done(),
-        top_category(),
-    )
-    # Counted apart, or the median's counters would be shuffled once per customer.
-    customers = months.agg(F.count_distinct("customer_id").alias("customers"))
-    report = figures.join(customers, key).join(star.craftsmen, "craftsman_id")
-    return warehouse.store(CRAFTSMAN_REPORT, report.withColumn("report_period", period_of("order_month")))
+    orders, key = star.orders(), ["craftsman_id", "order_month"]
+    figures = monthly_figures(monthly_cells(orders, "craftsman_id"), "craftsman_id")
+    customers = orders.groupBy(*key).agg(F.count_distinct("customer_id").alias("customers"))
+    report = with_period(figures.join(star.craftsmen, "craftsman_id").join(customers, key))
+    money = {"order_money": F.col("customer_money"), "craftsman_money": F.expr("customer_money - platform_money")}
+    return warehouse.store(CRAFTSMAN_REPORT, report.withColumns(money))
 
 
 def order_star_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import DEFAULT_RUN_TIME, periods_between
 from starloom.jobs import publishing
-from starloom.operators.ids import with_new_ids
 from starloom.plans.delta import ALL_LOAD_TIMES, changed_orders, watermark
 from starloom.plans.reports import monthly_report
 from starloom.plans.star import Star
@@ -109,7 +108,6 @@ def backfill_report_periods(
             star = Star.of(tx).dated()
             in_range = Star.of(tx, tx.read(F_ORDER, periods)).sales()
             tx.replace(MONTHLY_REPORTS, monthly_report(in_range, star.customers, history=star.sales()))
-            last_id = tx.last_id(DATAMART)
-            fitting = publishing.screen_reports(tx, tx.read(MONTHLY_REPORTS), run_time)
-            publishing.replace_datamart(tx, with_new_ids(fitting, "id", last_id), periods)
+            tx.find_last_ids(DATAMART)
+            publishing.replace_reports(tx, tx.read(MONTHLY_REPORTS), run_time, periods)
     return warehouse.read(DATAMART)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import timestamp
-from starloom.operators.merge import merge
+from starloom.operators.ids import with_new_ids
+from starloom.operators.merge import ACTION, INSERTED, changes, merge
 from starloom.plans.constraints import accepted, rejected, require_unique
 from starloom.plans.delta import latest_load
 from starloom.sources.tables import DATAMART, DRAFT_REPORT, LOAD_DATES, LOAD_TIME, Table
@@ -19,26 +20,30 @@ BY_CUSTOMER_AND_PERIOD = ("customer_id", "report_period")
 QUARANTINED_REPORTS = Table("quarantine_reports", {**DRAFT_REPORT, "reason": "string", **LOAD_TIME})
 
 
-def screen_reports(tx: Transaction, reports: DataFrame, run_time: datetime) -> DataFrame:
+def _screened(tx: Transaction, reports: DataFrame, run_time: datetime) -> DataFrame:
     """Quarantine the reports that the datamart would refuse, and return the others in its types."""
     tx.append(QUARANTINED_REPORTS, rejected(reports).withColumn("load_dttm", timestamp(run_time)))
     return accepted(reports)
 
 
-def merged_datamart(tx: Transaction, reports: DataFrame, key: Sequence[str], run_time: datetime) -> DataFrame:
-    """The datamart after the fitting reports have overwritten all rows with their key or been added."""
-    fitting = screen_reports(tx, reports, run_time)
-    return merge(tx.read(DATAMART), fitting, key=key, id_column="id", last_id=tx.last_id(DATAMART))
-
-
-def replace_datamart(tx: Transaction, rows: DataFrame, periods: Sequence[str] | None = None) -> None:
-    """Write a new version of the datamart; a repeated id ends the job before anyone can see it."""
-    tx.replace(DATAMART, rows, periods)
-    require_unique(tx.read(DATAMART), "id")
-
-
 def publish_reports(tx: Transaction, reports: DataFrame, key: Sequence[str], run_time: datetime) -> None:
-    replace_datamart(tx, merged_datamart(tx, reports, key, run_time))
+    """Let each fitting report overwrite all datamart rows with its key, or add it with a new id.
+
+    Only these rows are written. A repeated id ends the job before anyone can see them.
+    """
+    stored = tx.read(DATAMART)
+    merged = merge(stored, _screened(tx, reports, run_time), key=key, id_column="id", last_id=tx.last_id(DATAMART))
+    tx.upsert(DATAMART, changes(merged))
+    added = tx.written(DATAMART.plus(action="string")).where(F.col(ACTION) == INSERTED)
+    require_unique(stored.select("id").union(added.select("id")), "id")
+
+
+def replace_reports(
+    tx: Transaction, reports: DataFrame, run_time: datetime, periods: Sequence[str] | None = None
+) -> None:
+    """Put the fitting reports, with new ids, in place of the datamart or of some of its periods."""
+    tx.replace(DATAMART, with_new_ids(_screened(tx, reports, run_time), "id", tx.last_id(DATAMART)), periods)
+    require_unique(tx.read(DATAMART), "id")
 
 
 def log_load_date(tx: Transaction, rows: DataFrame, load_times: Sequence[str], run_time: datetime) -> None:

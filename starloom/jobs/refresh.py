@@ -160,7 +160,7 @@ def rebuild_datamart(
             orders = changed_orders(Star.of(tx), NEVER_LOADED)
             _stage_reports(tx, NEW_REPORTS, orders)
             publishing.log_load_date(tx, orders, DIMENSION_LOAD_TIMES, run_time)
-            publishing.publish_reports(tx, tx.read(NEW_REPORTS).toDF(*DRAFT_REPORT), publishing.BY_CUSTOMER, run_time)
+            publishing.replace_reports(tx, tx.read(NEW_REPORTS).toDF(*DRAFT_REPORT), run_time)
     return warehouse.read(DATAMART)
 
 

@@ -1,18 +1,23 @@
 """Change detection: which orders were added or changed since the datamart's last load."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import NEVER_LOADED, midnight, timestamp
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, prefixed, same_key
 from starloom.plans.star import Star
 
 DIMENSION_LOAD_TIMES = ("craftsman_load_dttm", "customer_load_dttm", "products_load_dttm")
 ALL_LOAD_TIMES = ("load_dttm", *DIMENSION_LOAD_TIMES)
 
+# The most changed members whose ids are broadcast; they take about 100 MB as hash tables.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def watermark(load_dates: DataFrame) -> date:
     """The greatest logged date, which need not be the last one logged."""
@@ -27,8 +32,29 @@ def changed_since(day: date) -> Column:
     return F.greatest(*ALL_LOAD_TIMES) > midnight(day)
 
 
+def _without_unchanged_facts(star: Star, since: date) -> Star:
+    """Drop the fact rows that cannot be in the delta while they are scanned, so that no join shuffles them.
+
+    This takes the changed members' ids to every task. If they are too many for that, or too many
+    to rule much out, the star is returned as it is.
+    """
+    is_new = F.col("load_dttm") > midnight(since)
+    dimensions = {"customer_id": star.customers, "craftsman_id": star.craftsmen, "product_id": star.products}
+    load_times = reduce(DataFrame.union, (members.select("load_dttm") for members in dimensions.values()))
+    changed, unchanged = load_times.agg(F.count_if(is_new), F.count_if(~is_new)).first()
+    if changed > min(MAX_BROADCAST_IDS, unchanged):
+        return star
+
+    facts = star.facts
+    for name, members in dimensions.items():
+        ids = prefixed(members.where(is_new), "changed_", [name])
+        facts = facts.join(F.broadcast(ids), same_key([name], "changed_"), "left")
+    has_changed_member = F.isnotnull(F.coalesce(*(f"changed_{name}" for name in dimensions)))
+    return replace(star, facts=facts.where(is_new | has_changed_member).select(*star.facts.columns))
+
+
 def changed_orders(star: Star, since: date) -> DataFrame:
-    return star.orders().where(changed_since(since))
+    return _without_unchanged_facts(star, since).orders().where(changed_since(since))
 
 
 def reported_customers(datamart: DataFrame) -> DataFrame:

@@ -1,51 +1,66 @@
 """The customer report, for every month or for each customer's latest one.
 
-Every aggregate here is combined within tasks before it is shuffled. The exact median and the most
-frequent category keep one counter per distinct number of days or category, not the orders, so
-their size does not depend on how many orders a customer has.
+Orders are always summed within tasks before they are shuffled. What is then gathered per customer
+is bounded by the calendar and the categories, however many orders the customer has.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import period_of
-from starloom.functions.money import commission, mean_price
-from starloom.functions.status import STAGES, count_not_done, count_status
+from starloom.functions.calendar import with_period
+from starloom.functions.money import MONEY, commission, mean_price
+from starloom.functions.status import STAGES, STATUS_COUNTS, count_not_done, count_status
 from starloom.operators.joins import lookup
-from starloom.operators.ranking import top_per_group
 from starloom.sources.tables import DRAFT_REPORT
 
+# The figures of a set of orders that can be added up, with their types.
+SUMS = {"customer_money": MONEY} | dict.fromkeys(("count_order", "priced_orders", *STATUS_COUNTS), "bigint")
 
-def money_figures() -> list[Column]:
+
+def order_sums() -> list[Column]:
+    """Aggregates that give the ``SUMS``."""
     return [
         F.sum("product_price").alias("customer_money"),
-        commission(F.sum("product_price")).alias("platform_money"),
-        mean_price().alias("avg_price_order"),
+        F.count("*").alias("count_order"),
+        F.count("product_price").alias("priced_orders"),
+        *(count_status(status) for status in STAGES),
+        count_not_done(),
     ]
 
 
+def with_money_figures(sums: DataFrame) -> DataFrame:
+    money = F.col("customer_money")
+    return sums.withColumns({"platform_money": commission(money), "avg_price_order": mean_price(money, "priced_orders")})
+
+
 def median_days() -> Column:
+    """Aggregate: the exact median, for which Spark keeps one counter per distinct number of days."""
     return F.median("diff_order_date").cast("decimal(10,1)").alias("median_time_order_completed")
 
 
-def top_category() -> Column:
-    """The product type with most orders; of several, the smallest."""
-    return F.mode("product_type", deterministic=True).alias("top_product_category")
+def most_ordered(value: str, orders: str = "count") -> Column:
+    """Aggregate over counted values: the non-null one with most orders; of several, the smallest."""
+    return F.min(F.when(F.isnotnull(value), F.struct(-F.col(orders), value)))[value]
 
 
-def order_figures() -> list[Column]:
-    return [
-        *money_figures(),
-        F.count("*").alias("count_order"),
-        median_days(),
-        *(count_status(status) for status in STAGES),
-        count_not_done(),
-    ]
+def monthly_cells(sales: DataFrame, owner: str) -> DataFrame:
+    """The ``SUMS`` per customer or craftsman, month, category and number of days to completion."""
+    return sales.groupBy(owner, "order_month", "product_type", "diff_order_date").agg(*order_sums())
 
 
-def most_ordered(value: str, orders: str = "count") -> Column:
-    """Aggregate over counted values: the non-null one with most orders; of several, the smallest."""
-    return F.min(F.when(F.isnotnull(value), F.struct(-F.col(orders), value)))[value]
+def monthly_figures(cells: DataFrame, owner: str) -> DataFrame:
+    """Each month's sums, money figures, median and top category. A cell may come in several parts."""
+    month = [owner, "order_month"]
+    type_orders = F.sum("count_order").over(Window.partitionBy(*month, "product_type"))
+    median = F.percentile("diff_order_date", 0.5, F.col("count_order")).over(Window.partitionBy(*month))
+    # One shuffle and one sort serve both windows, the aggregation and a following join by owner.
+    weighed = cells.repartition(owner).withColumn("type_orders", type_orders).withColumn("median", median)
+    months = weighed.groupBy(*month).agg(
+        *(F.sum(name).cast(kind).alias(name) for name, kind in SUMS.items()),
+        F.max("median").cast("decimal(10,1)").alias("median_time_order_completed"),
+        most_ordered("product_type", "type_orders").alias("top_product_category"),
+    )
+    return with_money_figures(months)
 
 
 def craftsman_tallies(sales: DataFrame) -> DataFrame:
@@ -53,9 +68,7 @@ def craftsman_tallies(sales: DataFrame) -> DataFrame:
 
 
 def favourite_craftsmen(tallies: DataFrame) -> DataFrame:
-    """Each customer's craftsman with the greatest ``count``; of several, the one with the lowest id."""
-    best = top_per_group(tallies, ["customer_id"], [F.desc("count"), "craftsman_id"])
-    return best.select("customer_id", F.col("craftsman_id").alias("top_craftsman_id"))
+    return tallies.groupBy("customer_id").agg(most_ordered("craftsman_id").alias("top_craftsman_id"))
 
 
 def monthly_report(sales: DataFrame, customers: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -64,11 +77,10 @@ def monthly_report(sales: DataFrame, customers: DataFrame, history: DataFrame |
     The top category is the month's. The top craftsman is taken over all months of ``history``,
     which is needed only when ``sales`` holds just some of the months.
     """
-    months = sales.groupBy("customer_id", "order_month").agg(*order_figures(), top_category())
-    people = favourite_craftsmen(craftsman_tallies(sales if history is None else history))
-    people = people.join(customers, "customer_id")
-    reports = months.join(people, "customer_id").withColumn("report_period", period_of("order_month"))
-    return reports.select(*DRAFT_REPORT)
+    months = monthly_figures(monthly_cells(sales, "customer_id"), "customer_id")
+    favourites = favourite_craftsmen(craftsman_tallies(sales if history is None else history))
+    reports = months.join(favourites.join(customers, "customer_id"), "customer_id")
+    return with_period(reports).select(*DRAFT_REPORT)
 
 
 def latest_month_report(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -88,6 +100,6 @@ def latest_month_report(sales: DataFrame, customers: DataFrame) -> DataFrame:
         most_ordered("craftsman_id").alias("top_craftsman_id"),
     )
     latest = lookup(sales, profiles, F.expr("customer_id = profile_id AND order_month <=> latest_month"))
-    figures = latest.groupBy("customer_id", "order_month", "top_product_category", "top_craftsman_id")
-    reports = figures.agg(*order_figures()).join(customers, "customer_id")
-    return reports.withColumn("report_period", period_of("order_month")).select(*DRAFT_REPORT)
+    months = latest.groupBy("customer_id", "order_month", "top_product_category", "top_craftsman_id")
+    reports = with_money_figures(months.agg(*order_sums(), median_days())).join(customers, "customer_id")
+    return with_period(reports).select(*DRAFT_REPORT)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import complete
-from starloom.operators.joins import having, lookup
+from starloom.operators.joins import lookup
 from starloom.plans.members import CRAFTSMEN, CUSTOMERS, PRODUCTS, Dimension, lowest_ids
+from starloom.session import measured
 from starloom.sources.tables import FACT_KEY, SOURCE_CUSTOMERS, SOURCE_ORDERS
 from starloom.sources.warehouse import Tables
 
@@ -27,11 +28,6 @@ class Source:
         """The table from which a dimension is fed."""
         return self.customers if dimension.source is SOURCE_CUSTOMERS else self.orders
 
-    def loadable(self) -> "Source":
-        """Only the orders whose three natural keys are complete, and the customers that these name."""
-        orders, customers = self.orders.where(can_be_keyed()), self.customers.where(complete(CUSTOMERS.key))
-        return Source(having(orders, customers, ["customer_id"]), having(customers, orders, ["customer_id"]))
-
     def customer_keys(self) -> DataFrame:
         """Each source id with each of its distinct complete keys."""
         columns = ["customer_id", *CUSTOMERS.key]
@@ -70,35 +66,39 @@ def resolved_orders(source: Source, customers: DataFrame, craftsmen: DataFrame,
     return orders.select(*FACT_KEY).distinct()
 
 
-def _labelled(orders: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Add the first ``reason`` that lies in the source itself. ``buyers`` has one row per source id."""
-    reason = (
-        F.when(F.isnull("customer_id"), "no_customer_id")
-        .when(F.isnull("has_key"), "unknown_customer")
-        .when(~F.col("has_key"), "incomplete_customer_key")
-        .when(~complete(CRAFTSMEN.key), "incomplete_craftsman_key")
-        .when(~complete(PRODUCTS.key), "incomplete_product_key")
-    )
-    return lookup(orders, buyers, "customer_id", "left").withColumn("reason", reason)
-
+def with_reasons(source: Source) -> DataFrame:
+    """Every source order with the first ``reason`` why its keys are not complete, null if they are.
 
-def _has_key() -> Column:
-    return F.bool_or(complete(CUSTOMERS.key)).alias("has_key")
+    The faulty customer ids are found first. They are usually few, and then the wide orders are
+    labelled where they lie instead of being shuffled to their customers.
+    """
+    listed = source.customers.groupBy("customer_id").agg(F.bool_or(complete(CUSTOMERS.key)).alias("has_key"))
+    named = source.orders.select("customer_id").distinct().join(listed, "customer_id", "left")
+    fault = F.when(F.isnull("has_key"), "unknown_customer").when(~F.col("has_key"), "incomplete_customer_key")
+    faulty = measured(named.select("customer_id", fault.alias("fault")).dropna())
+    reason = F.coalesce(
+        F.when(F.isnull("customer_id"), "no_customer_id"),
+        "fault",
+        F.when(~complete(CRAFTSMEN.key), "incomplete_craftsman_key"),
+        F.when(~complete(PRODUCTS.key), "incomplete_product_key"),
+    )
+    return source.orders.join(faulty, "customer_id", "left").select(*SOURCE_ORDERS.columns, reason.alias("reason"))
 
 
-def _set_aside(labelled: DataFrame) -> DataFrame:
+def set_aside(labelled: DataFrame) -> DataFrame:
+    """The distinct orders that have a ``reason``, with their ``copies``."""
     return without_repeats(labelled.where(F.isnotnull("reason")).select(*SOURCE_ORDERS.columns, "reason"))
 
 
 def unkeyed_orders(source: Source) -> DataFrame:
-    """The distinct orders that no load can resolve, with ``copies`` and ``reason``."""
-    return _set_aside(_labelled(source.orders, source.customers.groupBy("customer_id").agg(_has_key())))
+    """The orders that no load can resolve."""
+    return set_aside(with_reasons(source))
 
 
 def unresolved_orders(source: Source, customers: DataFrame, craftsmen: DataFrame, products: DataFrame) -> DataFrame:
     """The orders that ``resolved_orders`` leaves out: the unkeyed ones and those with an unknown member."""
-    buyers = _with_id(source.customers, customers, CUSTOMERS, "buyer_id", "left")
-    orders = _labelled(source.orders, buyers.groupBy("customer_id").agg(_has_key(), F.min("buyer_id").alias("buyer_id")))
+    buyers = _with_id(source.customer_keys(), customers, CUSTOMERS, "buyer_id").groupBy("customer_id")
+    orders = lookup(with_reasons(source), buyers.agg(F.min("buyer_id").alias("buyer_id")), "customer_id", "left")
     orders = _with_id(orders, craftsmen, CRAFTSMEN, "craftsman_id", "left")
     orders = _with_id(orders, products, PRODUCTS, "product_id", "left")
     missing = (
@@ -106,4 +106,4 @@ def unresolved_orders(source: Source, customers: DataFrame, craftsmen: DataFrame
         .when(F.isnull("craftsman_id"), "craftsman_not_in_warehouse")
         .when(F.isnull("product_id"), "product_not_in_warehouse")
     )
-    return _set_aside(orders.withColumn("reason", F.coalesce("reason", missing)))
+    return set_aside(orders.withColumn("reason", F.coalesce("reason", missing)))

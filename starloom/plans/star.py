@@ -12,6 +12,11 @@ from starloom.sources.warehouse import Tables, Warehouse
 MISSING_FLAGS = ("customer_missing", "craftsman_missing", "product_missing")
 
 
+def order_month() -> Column:
+    """The first day of the month in which an order was created."""
+    return F.trunc("order_created_date", "month").alias("order_month")
+
+
 @dataclass(frozen=True)
 class Star:
     """The fact and its three dimensions. An *order* is a fact row whose three members all exist.
@@ -56,7 +61,7 @@ class Star:
             .withColumns(
                 {
                     "diff_order_date": F.datediff("order_completion_date", "order_created_date"),
-                    "order_month": F.trunc("order_created_date", "month"),
+                    "order_month": order_month(),
                     "report_period": period_of("order_created_date"),
                 }
             )

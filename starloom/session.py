@@ -56,3 +56,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Keep the rows as Parquet in the shared folder, so that a join is planned by their true size.
+
+    Adaptive execution would find a small side too, but only after it has shuffled the large one.
+    """
+    folder = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -54,6 +54,14 @@ def latest_commit(output: Folder) -> Commit:
     return read_commit(output, int(name.removesuffix(".json")) if name else 0)
 
 
+def commit_after(output: Folder, known: Commit) -> Commit:
+    """The latest commit, found without listing the log, which a stream lengthens with every batch."""
+    number = known.number
+    while output.has(_file_name(number + 1)):
+        number += 1
+    return known if number == known.number else read_commit(output, number)
+
+
 def read_commit(output: Folder, number: int) -> Commit:
     """Commit 0 is the state before any job has run: every table comes from the input."""
     if number == 0:

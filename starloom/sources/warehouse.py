@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import utc_now
+from starloom.operators.ranking import top_per_group
 from starloom.session import configure, new_folder
-from starloom.sources.commits import Commit, Layout, Run, latest_commit, publish_commit, read_commit
+from starloom.sources.commits import Commit, Layout, Run, commit_after, latest_commit, publish_commit, read_commit
 from starloom.sources.files import Folder
 from starloom.sources.readers import check_input, no_rows
 from starloom.sources.tables import FOREIGN_KEYS, Table
@@ -57,14 +58,15 @@ class Tables:
         if not self.exists(table):
             raise FileNotFoundError(f"{table.name} is neither in {self.inputs.path} nor in {self.output.path}")
         layout = self._layout(table)
-        rows = self._scan(table, [name for name in layout.folders if months is None or folder_month(name) in months])
-        if layout.inherited:
-            inherited = self._input(table)
-            rows = inherited.unionByName(rows) if layout.folders else inherited
+        folders = [name for name in layout.folders if months is None or folder_month(name) in months]
+        if not layout.inherited:
+            rows = self._scan(table, folders)
+        elif folders:
+            rows = self._input(table).unionByName(self._scan(table, folders))
+        else:
+            rows = self._input(table)
         if layout.patches:
-            patches = self._scan(table.plus(commit_number="bigint"), layout.patches)
-            newest = patches.groupBy(*table.key).agg(F.max_by(F.struct(*table.columns), "commit_number").alias("row"))
-            rows = newest.select("row.*").unionByName(rows.join(patches, list(table.key), "left_anti"))
+            rows = self._patched(table, rows, layout.patches)
         return rows if months is None else rows.where(row_month(table).isin(*months))
 
     def read_or_empty(self, table: Table, months: Sequence[str] | None = None) -> DataFrame:
@@ -93,6 +95,11 @@ class Tables:
         reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", True)
         return reader.parquet(*(self.output / name for name in folders))
 
+    def _patched(self, table: Table, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        patches = self._scan(table.plus(commit_number="bigint"), folders)
+        newest = top_per_group(patches, table.key, [F.desc("commit_number")]) if len(folders) > 1 else patches
+        return newest.select(*table.columns).unionByName(rows.join(patches, list(table.key), "left_anti"))
+
 
 class Warehouse(Tables):
     """The committed tables. Without an output folder, jobs write to a new one in the shared folder."""
@@ -107,7 +114,7 @@ class Warehouse(Tables):
 
     def reload(self) -> None:
         """Take in what other jobs have committed since."""
-        self._commit = latest_commit(self.output)
+        self._commit = commit_after(self.output, self._commit)
 
     def before(self, job: str) -> Tables:
         """The tables as they stood before the job's first commit."""
@@ -198,7 +205,7 @@ class Transaction(Tables):
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add rows, or replace those with the same key, without rewriting the rest of the table."""
         layout = self._layout(table)
-        if not self.exists(table):
+        if layout == Layout():
             self.replace(table, rows)
         elif len(layout.patches) >= MAX_SMALL_WRITES:
             others = self.read(table).join(rows, list(table.key), "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.money import total
 from starloom.functions.status import OPEN_STAGES, stage_rank
 from starloom.operators.joins import having
-from starloom.plans.star import Star
+from starloom.plans.star import Star, order_month
 from starloom.sources.readers import stream_input
 from starloom.sources.tables import BY_CREATION_MONTH, F_ORDER, MEMBER_IDS, ORDER_KEY, Table
 from starloom.sources.warehouse import Transaction, Warehouse
@@ -37,8 +37,7 @@ DAILY_LOADS = Table("daily_loads", {"load_date": "date", **_DAILY_SUMS, "oldest_
 
 
 def _highest_stages(rows: DataFrame) -> DataFrame:
-    month = F.trunc("order_created_date", "month").alias("order_month")
-    return rows.groupBy(*ORDER_KEY).agg(month, F.max("stage").alias("stage"))
+    return rows.groupBy(*ORDER_KEY).agg(order_month(), F.max("stage").alias("stage"))
 
 
 def _update_board(tx: Transaction, batch: DataFrame, _: datetime) -> None:

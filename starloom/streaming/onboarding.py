@@ -5,30 +5,35 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import complete
 from starloom.jobs import loading, publishing
 from starloom.jobs.monthly import CHANGED_CUSTOMERS, MONTHLY_REPORTS, stage_monthly_reports
+from starloom.operators.joins import having
 from starloom.plans.members import CUSTOMERS, DIMENSIONS, NATURAL_KEYS, source_members
-from starloom.plans.staging import Source, unkeyed_orders
+from starloom.plans.staging import Source, set_aside, with_reasons
 from starloom.plans.star import Star
 from starloom.sources.readers import stream_input
 from starloom.sources.tables import DRAFT_REPORT, F_ORDER, PROGRESS, SOURCE_CUSTOMERS, SOURCE_ORDERS, STAR_TABLES, Table
 from starloom.sources.warehouse import Transaction, Warehouse
 from starloom.streaming.batches import FILES_PER_BATCH, commit_batches
 
-BATCH_ORDERS = Table("stage_batch_orders", SOURCE_ORDERS.columns)
+BATCH_ORDERS = Table("stage_batch_orders", {**SOURCE_ORDERS.columns, "reason": "string"})
 # The latest report of every customer and month that the stream has computed, fitting or not.
 STREAMED_REPORTS = Table("streamed_reports", DRAFT_REPORT, key=publishing.BY_CUSTOMER_AND_PERIOD)
 
 
 def _load_orders(tx: Transaction, batch: DataFrame, load_time: datetime) -> None:
     """The batch is stored first because several steps read it, each only some of its columns."""
-    tx.replace(BATCH_ORDERS, batch)
+    customers = tx.read(SOURCE_CUSTOMERS)
+    tx.replace(BATCH_ORDERS, with_reasons(Source(batch, customers)))
     tx.find_last_ids(*STAR_TABLES)
-    source = Source(tx.read(BATCH_ORDERS), tx.read(SOURCE_CUSTOMERS))
+    labelled = tx.read(BATCH_ORDERS)
+    orders = labelled.where(F.isnull("reason"))
+    source = Source(orders, having(customers.where(complete(CUSTOMERS.key)), orders, ["customer_id"]))
     for dimension in DIMENSIONS:
-        members = source_members(source.loadable().rows_of(dimension), dimension)
+        members = source_members(source.rows_of(dimension), dimension)
         tx.append(dimension.table, loading.unseen_members(tx, dimension, members, load_time))
-    loading.quarantine_orders(tx, unkeyed_orders(source), load_time)
+    loading.quarantine_orders(tx, set_aside(labelled), load_time)
     loading.stage_orders(tx, source)
     tx.append(F_ORDER, loading.unseen_orders(tx, load_time))
 

@@ -5,17 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import period_of
+from starloom.functions.calendar import with_period
 from starloom.operators.joins import having
-from starloom.plans.reports import craftsman_tallies, favourite_craftsmen, order_figures, top_category
-from starloom.plans.star import Star
+from starloom.plans.reports import SUMS, craftsman_tallies, favourite_craftsmen, monthly_cells, monthly_figures
+from starloom.plans.star import Star, order_month
 from starloom.sources.readers import stream_input
-from starloom.sources.tables import BY_REPORT_PERIOD, DRAFT_REPORT, F_ORDER, Table
+from starloom.sources.tables import DRAFT_REPORT, F_ORDER, Table
 from starloom.sources.warehouse import Transaction, Warehouse
 from starloom.streaming.batches import FILES_PER_BATCH, commit_batches
 
-_MONTH = ("customer_id", "report_period")
-_MONTH_FIGURES = (
+_KEY = ("customer_id", "report_period")
+_MONTH_COLUMNS = (
+    *_KEY,
     "count_order",
     "count_order_done",
     "count_order_not_done",
@@ -24,41 +25,29 @@ _MONTH_FIGURES = (
     "median_time_order_completed",
     "top_product_category",
 )
-LIVE_REPORT = Table(
-    "live_report",
-    {name: DRAFT_REPORT[name] for name in (*_MONTH, *_MONTH_FIGURES, "top_craftsman_id")},
-    key=_MONTH,
-)
-# A median cannot be updated from its last value, so the stream keeps what the figures are made of.
-SEEN_SALES = Table(
-    "live_report_sales",
-    {
-        "customer_id": "bigint",
-        "report_period": "string",
-        "craftsman_id": "bigint",
-        "product_type": "string",
-        "product_price": "decimal(15,2)",
-        "diff_order_date": "int",
-        "order_status": "string",
-    },
-    month=BY_REPORT_PERIOD,
+LIVE_REPORT = Table("live_report", {name: DRAFT_REPORT[name] for name in (*_MONTH_COLUMNS, "top_craftsman_id")}, _KEY)
+
+# A median or a favourite cannot be updated from its last value, so the stream keeps the counts behind them.
+CELLS = Table(
+    "live_report_cells",
+    {"customer_id": "bigint", "order_month": "date", "product_type": "string", "diff_order_date": "int", **SUMS},
+    month="date_format(order_month, 'yyyy-MM')",
 )
-SEEN_TALLIES = Table("live_report_tallies", {"customer_id": "bigint", "craftsman_id": "bigint", "count": "bigint"})
+TALLIES = Table("live_report_tallies", {"customer_id": "bigint", "craftsman_id": "bigint", "count": "bigint"})
 
 
 def _update_report(tx: Transaction, batch: DataFrame, _: datetime) -> None:
-    periods = batch.select(period_of("order_created_date").alias("report_period"))
-    old_sales = tx.read_or_empty(SEEN_SALES, tx.months_touched(SEEN_SALES, periods))
-    old_tallies = tx.read_or_empty(SEEN_TALLIES)
-    tx.append(SEEN_SALES, Star.of(tx, batch).dated().orders())
-    sales = tx.written(SEEN_SALES)
-    tx.append(SEEN_TALLIES, craftsman_tallies(sales))
-    tallies = tx.written(SEEN_TALLIES)
+    old_cells = tx.read_or_empty(CELLS, tx.months_touched(CELLS, batch.select(order_month())))
+    old_tallies = tx.read_or_empty(TALLIES)
+    orders = Star.of(tx, batch).orders()
+    tx.append(CELLS, monthly_cells(orders, "customer_id"))
+    tx.append(TALLIES, craftsman_tallies(orders))
+    cells, tallies = tx.written(CELLS), tx.written(TALLIES)
 
-    changed = sales.union(having(old_sales, sales, _MONTH)).groupBy(*_MONTH).agg(*order_figures(), top_category())
-    stored = having(tx.read_or_empty(LIVE_REPORT), tallies, ["customer_id"])
-    unchanged = stored.join(sales.select(*_MONTH).distinct(), list(_MONTH), "left_anti")
-    months = changed.select(*_MONTH, *_MONTH_FIGURES).union(unchanged.select(*_MONTH, *_MONTH_FIGURES))
+    all_cells = cells.union(having(old_cells, cells, ["customer_id", "order_month"]))
+    changed = with_period(monthly_figures(all_cells, "customer_id")).select(*_MONTH_COLUMNS)
+    stored = having(tx.read_or_empty(LIVE_REPORT), tallies, ["customer_id"]).select(*_MONTH_COLUMNS)
+    months = changed.unionByName(stored.join(with_period(cells), list(_KEY), "left_anti"))
 
     pairs = tallies.union(having(old_tallies, tallies, ["customer_id"])).groupBy("customer_id", "craftsman_id")
     favourites = favourite_craftsmen(pairs.agg(F.sum("count").alias("count")))
@@ -78,6 +67,6 @@ def stream_monthly_report(
     written again with the favourite craftsman, who is chosen over all months.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    facts = stream_input(spark, warehouse.inputs, F_ORDER, files_per_batch)
-    commit_batches(warehouse, "stream_monthly_report", facts, _update_report, poll_seconds)
+    facts = stream_input(spark, warehouse.inputs, F_ORDER, files_per_batch).where(F.isnotnull("order_created_date"))
+    commit_batches(warehouse, "stream_monthly_report", facts.drop("order_id", "load_dttm"), _update_report, poll_seconds)
     return warehouse.read_or_empty(LIVE_REPORT)
