@@ -38,18 +38,25 @@ from starloom.audits.source import (
     source_warehouse_reconciliation,
     staging_row_counts,
 )
+from starloom.audits.storage import stored_constraint_check
 from starloom.jobs.exports import craftsman_monthly_report, monthly_customer_report, order_star_export
-from starloom.jobs.maintenance import compact_repeated_orders, consolidate_duplicate_members
+from starloom.jobs.maintenance import compact_repeated_orders, consolidate_duplicate_members, rewrite_table
 from starloom.jobs.merges import (
     land_source_orders,
     merge_craftsmen,
     merge_customers,
+    merge_orders,
     merge_orders_null_safe,
     merge_products,
     resolve_order_keys,
     unresolved_source_orders,
 )
-from starloom.jobs.monthly import backfill_report_periods, refresh_monthly_datamart, resume_refresh_after_stop
+from starloom.jobs.monthly import (
+    backfill_report_periods,
+    rebuild_monthly_datamart,
+    refresh_monthly_datamart,
+    resume_refresh_after_stop,
+)
 from starloom.jobs.onboarding import onboard_changes, onboard_source, onboard_source_repeatable
 from starloom.jobs.refresh import (
     advance_load_date,
@@ -64,6 +71,7 @@ from starloom.jobs.refresh import (
     source_to_datamart,
 )
 from starloom.jobs.replay import replay_load_history
+from starloom.jobs.transfer import export_table, import_table
 from starloom.models.categories import predict_product_type
 from starloom.models.completion import predict_completion_days
 from starloom.models.loyalty import predict_repeat_order
@@ -79,6 +87,7 @@ BATCH_JOBS = (
     monthly_customer_report,
     craftsman_monthly_report,
     order_star_export,
+    rewrite_table,
     compact_repeated_orders,
     consolidate_duplicate_members,
     land_source_orders,
@@ -87,8 +96,10 @@ BATCH_JOBS = (
     merge_craftsmen,
     merge_products,
     resolve_order_keys,
+    merge_orders,
     merge_orders_null_safe,
     refresh_monthly_datamart,
+    rebuild_monthly_datamart,
     resume_refresh_after_stop,
     backfill_report_periods,
     onboard_source,
@@ -105,6 +116,8 @@ BATCH_JOBS = (
     publish_datamart,
     advance_load_date,
     replay_load_history,
+    import_table,
+    export_table,
 )
 STREAMS = (
     stream_order_status_board,
@@ -131,6 +144,7 @@ AUDITS = (
     merge_key_conflicts,
     dimension_change_feed,
     source_warehouse_reconciliation,
+    stored_constraint_check,
 )
 ANALYSES = (
     customer_category_ranks,

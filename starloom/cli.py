@@ -17,7 +17,23 @@ def _utc_time(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-_PARSERS = {datetime: _utc_time, date: date.fromisoformat, int: int, int | None: int, str: str, str | None: str}
+class _Settings(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None):
+        if any("=" not in value for value in values):
+            parser.error(f"{option_string} takes NAME=VALUE")
+        setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
+
+
+def _reading_of(option: inspect.Parameter) -> dict:
+    """How ``argparse`` is to read a parameter."""
+    if option.name == "run_time":
+        return {"type": _utc_time, "default": utc_now(), "help": "default: now; give the same time to resume a run"}
+    if option.name == "options":
+        return {"action": _Settings, "nargs": "+", "metavar": "NAME=VALUE", "required": True}
+    parse = {date: date.fromisoformat, int: int, int | None: int, str: str}[option.annotation]
+    if option.default is option.empty:
+        return {"type": parse, "required": True}
+    return {"type": parse, "default": option.default, "help": "default: %(default)s"}
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
@@ -29,11 +45,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         help="folder of the tables that jobs have written",
     )
     for option in list(inspect.signature(job).parameters.values())[3:]:
-        flag, parse = f"--{option.name.replace('_', '-')}", _PARSERS[option.annotation]
-        if option.name == "run_time":
-            parser.add_argument(flag, type=parse, default=utc_now(), help="default: now; repeat it to resume a run")
-        else:
-            parser.add_argument(flag, type=parse, default=option.default, help="default: %(default)s")
+        parser.add_argument(f"--{option.name.replace('_', '-')}", **_reading_of(option))
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet to a new folder")
     parser.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default: %(default)s)")
 

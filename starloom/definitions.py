@@ -15,6 +15,10 @@ def definition(job: Callable) -> str:
     return _expanded(job.__module__.rpartition(".")[0], job.__name__)
 
 
+def shared_definition(name: str) -> str:
+    return _expanded("starloom.plans", name)
+
+
 def _expanded(package: str, name: str) -> str:
     sql = Template((files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8"))
-    return sql.substitute({shared: _expanded("starloom.plans", shared) for shared in sql.get_identifiers()})
+    return sql.substitute({shared: shared_definition(shared) for shared in sql.get_identifiers()})

@@ -5,14 +5,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import DEFAULT_RUN_TIME, timestamp
+from starloom.functions.calendar import DEFAULT_RUN_TIME, timestamp, utc_now
 from starloom.functions.keys import any_of, complete
 from starloom.operators.joins import lookup
 from starloom.plans.members import DIMENSIONS, Dimension, lowest_ids
-from starloom.sources.tables import F_ORDER, FACT_KEY, MEMBER_IDS, Table
+from starloom.sources.tables import F_ORDER, FACT_KEY, MEMBER_IDS, Table, input_table
 from starloom.sources.warehouse import Tables, Warehouse
 
 
+def rewrite_table(spark: SparkSession, input_dir: str, output_dir: str, *, table: str) -> DataFrame:
+    """Write a table anew with the same rows, so that it no longer depends on the input or on many small writes.
+
+    The fact and the datamart are then stored by month, and loads read only the months they touch.
+    """
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    return warehouse.store(input_table(table), warehouse.read(input_table(table)))
+
+
 def compact_repeated_orders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Remove the copies of unfinished orders from the fact.
 
@@ -24,7 +33,12 @@ def compact_repeated_orders(spark: SparkSession, input_dir: str, output_dir: str
     compacted = copies.agg(
         F.min("order_id").alias("order_id"), F.max("load_dttm").alias("load_dttm"), F.count("*").alias("copies")
     )
-    return warehouse.store(F_ORDER.plus(copies="bigint"), compacted)
+    with_copies = F_ORDER.plus(copies="bigint")
+    with warehouse.transaction("compact_repeated_orders", utc_now()) as tx:
+        # Recorded first, so that the ids of removed copies are never given out again.
+        tx.find_last_ids(F_ORDER)
+        tx.replace(with_copies, compacted)
+    return warehouse.read(with_copies)
 
 
 def _duplicates_table(dimension: Dimension) -> Table:

@@ -82,19 +82,29 @@ def resolve_order_keys(spark: SparkSession, input_dir: str, output_dir: str | No
     return warehouse.read(loading.STAGED_ORDERS)
 
 
-def merge_orders_null_safe(
+def _merge_orders(warehouse: Warehouse, job: str, load_time: datetime, null_safe: bool) -> DataFrame:
+    if warehouse.is_due(job, load_time):
+        with warehouse.transaction(job, load_time) as tx:
+            source = Source.of(tx)
+            loading.stage_orders(tx, source)
+            loading.quarantine_orders(tx, unresolved_orders(source, *loading.read_dimensions(tx)), load_time)
+            loading.merge_staged_orders(tx, load_time, null_safe)
+    return loading.read_with_actions(warehouse, F_ORDER, load_time)
+
+
+def merge_orders(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Upsert the source's orders into ``f_order``, recognising unfinished orders that are there already.
+    """Upsert the source's orders into ``f_order`` by SQL equality, so one with a null is inserted anew.
 
     The dimensions stay as they are; orders with a member they lack are quarantined. Returns the
     whole fact with the ``action`` taken on each row.
     """
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    if warehouse.is_due("merge_orders_null_safe", run_time):
-        with warehouse.transaction("merge_orders_null_safe", run_time) as tx:
-            source = Source.of(tx)
-            loading.stage_orders(tx, source)
-            loading.quarantine_orders(tx, unresolved_orders(source, *loading.read_dimensions(tx)), run_time)
-            loading.merge_staged_orders(tx, run_time, null_safe=True)
-    return loading.read_with_actions(warehouse, F_ORDER, run_time)
+    return _merge_orders(Warehouse(spark, input_dir, output_dir), "merge_orders", run_time, null_safe=False)
+
+
+def merge_orders_null_safe(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Like ``merge_orders``, but null equals null, so unfinished orders that are there already are recognised."""
+    return _merge_orders(Warehouse(spark, input_dir, output_dir), "merge_orders_null_safe", run_time, null_safe=True)

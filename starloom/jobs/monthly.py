@@ -66,6 +66,24 @@ def refresh_monthly_datamart(
     return warehouse.read(DATAMART)
 
 
+def rebuild_monthly_datamart(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Replace the datamart by the reports of all customers and months, and start the load log afresh.
+
+    Both are one commit, so readers keep the old datamart until the new one is complete.
+    """
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    if warehouse.is_due("rebuild_monthly_datamart", run_time):
+        with warehouse.transaction("rebuild_monthly_datamart", run_time) as tx:
+            star = Star.of(tx).dated()
+            tx.replace(MONTHLY_REPORTS, monthly_report(star.sales(), star.customers))
+            tx.find_last_ids(DATAMART, LOAD_DATES)
+            tx.replace(LOAD_DATES, publishing.next_log_row(tx, star.orders(), ALL_LOAD_TIMES, run_time))
+            publishing.replace_reports(tx, tx.read(MONTHLY_REPORTS), run_time)
+    return warehouse.read(DATAMART)
+
+
 def resume_refresh_after_stop(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

@@ -46,7 +46,11 @@ def replace_reports(
     require_unique(tx.read(DATAMART), "id")
 
 
-def log_load_date(tx: Transaction, rows: DataFrame, load_times: Sequence[str], run_time: datetime) -> None:
-    """Append the day of the rows' latest load time, or of the run if there are no rows, to the log."""
+def next_log_row(tx: Transaction, rows: DataFrame, load_times: Sequence[str], run_time: datetime) -> DataFrame:
+    """A new id with the day of the rows' latest load time, or of the run if there are no rows."""
     day = latest_load(load_times, run_time).cast("date")
-    tx.append(LOAD_DATES, rows.agg(F.lit(tx.last_id(LOAD_DATES) + 1).alias("id"), day.alias("load_dttm")))
+    return rows.agg(F.lit(tx.last_id(LOAD_DATES) + 1).alias("id"), day.alias("load_dttm"))
+
+
+def log_load_date(tx: Transaction, rows: DataFrame, load_times: Sequence[str], run_time: datetime) -> None:
+    tx.append(LOAD_DATES, next_log_row(tx, rows, load_times, run_time))

@@ -5,9 +5,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.tables import REPORT
-
-NULLABLE = ("median_time_order_completed",)
+from starloom.sources.tables import DATAMART, NOT_NULL, REPORT
 
 
 class DuplicateKey(ValueError):
@@ -17,7 +15,7 @@ class DuplicateKey(ValueError):
 def _rules(columns: Sequence[str]) -> Iterator[tuple[str, str, str]]:
     """(column, violation, SQL that is true if the column shows it) for the report's columns."""
     for name in (name for name in REPORT if name in columns):
-        if name not in NULLABLE:
+        if name in NOT_NULL[DATAMART.name]:
             yield name, "null", f"{name} IS NULL"
         if REPORT[name].startswith("decimal"):
             yield name, "overflow", f"({name} IS NOT NULL AND try_cast({name} AS {REPORT[name]}) IS NULL)"

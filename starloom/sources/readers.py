@@ -1,6 +1,7 @@
 """Input tables, ``<folder>/<name>.parquet``, held against their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.sources.files import Folder
 from starloom.sources.tables import Table
@@ -22,6 +23,20 @@ def check_input(spark: SparkSession, folder: Folder, table: Table) -> None:
         raise SchemaMismatch(f"{table.name}: {'; '.join(faults)}")
 
 
+def conformed(rows: DataFrame, table: Table) -> DataFrame:
+    """Cast foreign rows to the table's types. A value that does not fit fails the job, ANSI mode or not."""
+    missing = [name for name in table.columns if name not in rows.columns]
+    if missing:
+        raise SchemaMismatch(f"{table.name}: no column {', '.join(missing)}")
+
+    def strictly_cast(name: str, kind: str) -> Column:
+        value = F.col(name).try_cast(kind)
+        complaint = F.concat(F.lit(f"{table.name}.{name} should be {kind} but holds "), F.col(name).cast("string"))
+        return F.when(value.isNull() & F.isnotnull(name), F.raise_error(complaint)).otherwise(value).alias(name)
+
+    return rows.select(*(strictly_cast(name, kind) for name, kind in table.columns.items()))
+
+
 def stream_input(spark: SparkSession, folder: Folder, table: Table, files_per_batch: int) -> DataFrame:
     """Read an input table as a stream of its files."""
     check_input(spark, folder, table)

@@ -103,9 +103,22 @@ LOAD_DATES = Table("load_dates", {"id": "bigint", "load_dttm": "date"}, key=("id
 
 INPUT_TABLES = (SOURCE_ORDERS, SOURCE_CUSTOMERS, *STAR_TABLES, DATAMART, LOAD_DATES)
 
+NOT_NULL = {
+    **{table.name: (*table.key, *LOAD_TIME) for table in (D_CUSTOMER, D_CRAFTSMAN, D_PRODUCT, LOAD_DATES)},
+    F_ORDER.name: (*F_ORDER.key, *MEMBER_IDS, *LOAD_TIME),
+    DATAMART.name: tuple(name for name in DATAMART.columns if name != "median_time_order_completed"),
+}
+
 # Where other tables hold a table's ids. Nothing enforces these, so they may hold ids without a row.
 FOREIGN_KEYS = {
     D_CUSTOMER.name: [(F_ORDER, "customer_id"), (DATAMART, "customer_id")],
     D_CRAFTSMAN.name: [(F_ORDER, "craftsman_id"), (DATAMART, "top_craftsman_id")],
     D_PRODUCT.name: [(F_ORDER, "product_id")],
 }
+
+
+def input_table(name: str) -> Table:
+    tables = {table.name: table for table in INPUT_TABLES}
+    if name not in tables:
+        raise ValueError(f"{name} is none of {', '.join(tables)}")
+    return tables[name]

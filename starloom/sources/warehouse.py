@@ -6,6 +6,7 @@ so readers are never disturbed and a stopped job leaves nothing visible behind.
 """
 
 import logging
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -34,6 +35,8 @@ log = logging.getLogger(__name__)
 # Small writes are folded together once a table, or a month of it, has collected this many.
 MAX_SMALL_WRITES = 16
 
+_VERSION_FOLDER = re.compile(r"\w+/\d{6,}-[0-9a-f]{12}")
+
 
 def _as_mark(mark: datetime | int) -> str | int:
     return mark.isoformat() if isinstance(mark, datetime) else mark
@@ -122,12 +125,26 @@ class Warehouse(Tables):
         commit = read_commit(self.output, last.first_commit - 1) if last else self._commit
         return Tables(self.spark, self.inputs, self.output, commit)
 
+    def unused_folders(self) -> list[str]:
+        """The table folders that the latest commit does not use: older versions and writes of stopped jobs.
+
+        A running job's writes are among them, so they may be deleted only while nothing uses the output.
+        """
+        layouts = self._commit.tables.values()
+        used = {name.partition("/month=")[0] for layout in layouts for name in (*layout.folders, *layout.patches)}
+        tables = self.output.matches("[a-z]*")
+        found = (f"{table}/{name}" for table in tables for name in self.output.matches(f"{table}/*"))
+        return [self.output / name for name in found if _VERSION_FOLDER.fullmatch(name) and name not in used]
+
     def is_due(self, job: str, mark: datetime | int) -> bool:
         """False if the job has committed this load time or batch number, so a restart skips it."""
         last = self.last_run(job)
-        if last and _as_mark(mark) < last.mark:
+        if last is None or _as_mark(mark) > last.mark:
+            return True
+        if _as_mark(mark) < last.mark:
             raise ValueError(f"{job} cannot run for {mark}: it has already run for {last.mark}")
-        return last is None or _as_mark(mark) > last.mark
+        log.warning("%s has already been committed for %s and is skipped", job, mark)
+        return False
 
     def ends_with(self, job: str, mark: datetime | int) -> bool:
         """True if this run of the job is the latest commit, so nothing that it read has changed since."""

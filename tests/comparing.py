@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from starloom.definitions import definition
+from starloom.definitions import definition, shared_definition
 from starloom.sources.tables import INPUT_TABLES
 
 _ID_OWNERS = {"id": "customer_report_datamart", "order_id": "f_order"} | {
@@ -23,9 +23,18 @@ def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def table_rows(folder: str, table: str, *columns: str) -> list[tuple]:
+    return duck(folder).execute(f"SELECT {', '.join(columns)} FROM {table}").fetchall()
+
+
+def orders_in(folder: str, columns: str, condition: str) -> list[tuple]:
+    """Columns of the fact rows that have all three members and meet a condition."""
+    return duck(folder).execute(f"SELECT {columns} FROM ({shared_definition('orders')}) WHERE {condition}").fetchall()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
-    rows = [tuple(row) for row in frame.select(*(columns or frame.columns)).collect()]
+    rows = [tuple(row) for row in frame.select(*(columns or "*")).collect()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -46,7 +55,8 @@ def _hide_new_ids(rows: list[dict], column: str, old_ids: set[int]) -> None:
             row[column] = None
 
 
-def assert_as_defined(job: Callable, result: DataFrame, folder: str | Path) -> None:
+def assert_as_defined(job: Callable, result: DataFrame, folder: str | Path) -> int:
+    """Compare both as bags of rows, and return how many rows there are."""
     connection = duck(folder)
     expected = connection.sql(definition(job)).to_arrow_table()
     assert sorted(result.columns) == sorted(expected.column_names)
@@ -58,3 +68,4 @@ def assert_as_defined(job: Callable, result: DataFrame, folder: str | Path) -> N
     found, wanted = _bag(actual, result.columns), _bag(expected.to_pylist(), result.columns)
     surplus, missing = list((found - wanted).items()), list((wanted - found).items())
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
+    return len(actual)
