@@ -60,6 +60,8 @@ def craftsman_address_history(spark: SparkSession, input_dir: str, output_dir: s
     in_order = Window.partitionBy(*key).orderBy(day)
     moves = days.withColumn("moved", ~F.equal_null(address, F.lag(address).over(in_order)))
     stays = moves.withColumn("version", F.count_if("moved").over(in_order).cast("int"))
-    stays = stays.groupBy(*key, "version", address).agg(F.min(day).alias("valid_from"), F.count("*").alias("order_days"))
+    stays = stays.groupBy(*key, "version", address).agg(
+        F.min(day).alias("valid_from"), F.count("*").alias("order_days")
+    )
     valid_to = F.lead("valid_from").over(Window.partitionBy(*key).orderBy("version"))
     return stays.select(*key, "version", address, "valid_from", valid_to.alias("valid_to"), "order_days")

@@ -11,8 +11,9 @@ from starloom.functions.keys import complete
 from starloom.functions.text import category
 from starloom.plans.members import DIMENSIONS, Dimension
 from starloom.plans.star import read_star
+from starloom.sources.snapshot import Snapshot
 from starloom.sources.tables import F_ORDER
-from starloom.sources.warehouse import Tables, Warehouse
+from starloom.sources.warehouse import Warehouse
 
 # Sketch sizes, and the errors they give.
 HLL_BITS = 14  # standard error 0.8%
@@ -79,7 +80,7 @@ def approx_dominant_members(
     return counts.where(F.isnotnull("member_id") & (F.col("estimated_orders") * one_in >= F.col("total_orders")))
 
 
-def _overlap(tables: Tables, dimension: Dimension) -> DataFrame:
+def _overlap(tables: Snapshot, dimension: Dimension) -> DataFrame:
     source, warehouse = (
         tables.read(table).where(complete(dimension.key)).select(F.xxhash64(*dimension.key).alias(side))
         for table, side in ((dimension.source, "source"), (dimension.table, "warehouse"))

@@ -20,8 +20,9 @@ from starloom.plans.members import (
 )
 from starloom.plans.staging import Source
 from starloom.plans.star import Star
+from starloom.sources.snapshot import Snapshot
 from starloom.sources.tables import PROGRESS, SOURCE_CUSTOMERS, SOURCE_ORDERS, Table
-from starloom.sources.warehouse import Tables, Warehouse
+from starloom.sources.warehouse import Warehouse
 
 
 def staging_row_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,7 +41,7 @@ def staging_row_counts(spark: SparkSession, input_dir: str, output_dir: str | No
     return reduce(DataFrame.union, counts)
 
 
-def _profile(tables: Tables, table: Table) -> DataFrame:
+def _profile(tables: Snapshot, table: Table) -> DataFrame:
     """One scan counts every (column, value); all figures follow from these counts."""
     cells = F.array(*(F.col(name).cast("string") for name in table.columns))
     values = tables.read(table).select(F.posexplode(cells).alias("place", "value")).groupBy("place", "value").count()
@@ -73,7 +74,7 @@ def source_column_profile(spark: SparkSession, input_dir: str, output_dir: str |
     return _profile(warehouse, SOURCE_ORDERS).union(_profile(warehouse, SOURCE_CUSTOMERS))
 
 
-def _conflicts(tables: Tables, dimension: Dimension) -> DataFrame:
+def _conflicts(tables: Snapshot, dimension: Dimension) -> DataFrame:
     key = list(dimension.key)
     versions = tables.read(dimension.source).where(complete(key)).select(*key, *dimension.attributes).distinct()
     in_source = versions.groupBy(*key).agg(F.count("*").alias("source_versions"))
@@ -88,7 +89,7 @@ def merge_key_conflicts(spark: SparkSession, input_dir: str, output_dir: str | N
     return reduce(DataFrame.union, (_conflicts(warehouse, dimension) for dimension in DIMENSIONS))
 
 
-def _overwritten_values(tables: Tables, dimension: Dimension) -> DataFrame:
+def _overwritten_values(tables: Snapshot, dimension: Dimension) -> DataFrame:
     winners = source_members(tables.read(dimension.source).where(complete(dimension.key)), dimension)
     winners = winners.select(*dimension.key, F.struct(*dimension.attributes).alias("winner"))
     values = [

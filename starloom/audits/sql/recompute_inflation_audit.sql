@@ -1,5 +1,6 @@
 WITH repeated AS (
-    SELECT *, datamart_rows * count(*) FILTER (in_delta) OVER (PARTITION BY customer_id) AS factor FROM ($flagged_orders)
+    SELECT *, datamart_rows * count(*) FILTER (in_delta) OVER (PARTITION BY customer_id) AS factor
+    FROM ($flagged_orders)
 )
 SELECT customer_id, coalesce(report_period, 'undated') AS report_period, factor, count(*) AS count_order,
        coalesce(sum(product_price), 0)::DECIMAL(25, 2) AS customer_money, sum(factor)::BIGINT AS inflated_count,

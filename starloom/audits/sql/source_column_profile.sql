@@ -1,9 +1,11 @@
 WITH cells AS (
     SELECT 'source_orders' AS table_name, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM source_orders) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM source_orders)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'source_customers', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM source_customers) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM source_customers)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 ), counted AS (
     SELECT *, count(value) OVER (PARTITION BY table_name, column_name, value) AS occurrences FROM cells
 ), declared AS (

@@ -16,7 +16,8 @@ SELECT 'd_craftsman', 'craftsman_id', 'unique', count(craftsman_id) - count(DIST
 UNION ALL SELECT 'd_product', 'product_id', 'unique', count(product_id) - count(DISTINCT product_id) FROM d_product
 UNION ALL SELECT 'f_order', 'order_id', 'unique', count(order_id) - count(DISTINCT order_id) FROM f_order
 UNION ALL SELECT 'load_dates', 'id', 'unique', count(id) - count(DISTINCT id) FROM load_dates
-UNION ALL SELECT 'customer_report_datamart', 'id', 'unique', count(id) - count(DISTINCT id) FROM customer_report_datamart
+UNION ALL
+SELECT 'customer_report_datamart', 'id', 'unique', count(id) - count(DISTINCT id) FROM customer_report_datamart
 UNION ALL
 SELECT 'f_order', 'customer_id', 'foreign_key', count(customer_id) FROM f_order ANTI JOIN d_customer USING (customer_id)
 UNION ALL

@@ -5,8 +5,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.sources.snapshot import Snapshot
 from starloom.sources.tables import FOREIGN_KEYS, INPUT_TABLES, NOT_NULL, Table
-from starloom.sources.warehouse import Tables, Warehouse
+from starloom.sources.warehouse import Warehouse
 
 
 def _finding(table: Table, column: str, rule: str, rows: Column) -> Column:
@@ -14,17 +15,17 @@ def _finding(table: Table, column: str, rule: str, rows: Column) -> Column:
     return F.struct(*(F.lit(text).alias(name) for name, text in names.items()), F.zeroifnull(rows).alias("violations"))
 
 
-def _nulls(tables: Tables, table: Table) -> DataFrame:
+def _nulls(tables: Snapshot, table: Table) -> DataFrame:
     findings = [_finding(table, name, "not_null", F.count_if(F.isnull(name))) for name in NOT_NULL[table.name]]
     return tables.read(table).agg(F.array(*findings).alias("findings")).select(F.explode("findings").alias("finding"))
 
 
-def _repeats(tables: Tables, table: Table) -> DataFrame:
+def _repeats(tables: Snapshot, table: Table) -> DataFrame:
     ids = tables.read(table).select(*table.key).dropna().groupBy(*table.key).count()
     return ids.agg(_finding(table, table.key[0], "unique", F.sum(F.col("count") - 1)))
 
 
-def _dangling(tables: Tables, owner: Table, user: Table, column: str) -> DataFrame:
+def _dangling(tables: Snapshot, owner: Table, user: Table, column: str) -> DataFrame:
     uses = tables.read(user).select(F.col(column).alias(owner.key[0])).dropna().groupBy(*owner.key).count()
     lost = uses.join(tables.read(owner), list(owner.key), "left_anti")
     return lost.agg(_finding(user, column, "foreign_key", F.sum("count")))

@@ -6,10 +6,9 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
-
 from starloom.catalog import BATCH_JOBS, JOBS, STREAMS
 from starloom.functions.calendar import utc_now
+from starloom.session import start_session
 
 
 def _utc_time(text: str) -> datetime:
@@ -65,7 +64,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
 
-    spark = SparkSession.builder.appName(f"starloom {name}").getOrCreate()
+    spark = start_session(f"starloom {name}")
     result = JOBS[name](spark, **options)
     if save:
         result.write.parquet(save)

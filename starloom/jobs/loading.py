@@ -12,8 +12,9 @@ from starloom.functions.keys import complete
 from starloom.operators.merge import ACTION, INSERTED, KEPT, insertions, merge
 from starloom.plans.members import DIMENSIONS, Dimension, describe_key, source_members
 from starloom.plans.staging import Source, resolved_orders
+from starloom.sources.snapshot import Snapshot
 from starloom.sources.tables import F_ORDER, FACT_KEY, LOAD_TIME, MEMBER_IDS, PROGRESS, SOURCE_ORDERS, Table
-from starloom.sources.warehouse import Tables, Transaction
+from starloom.sources.transaction import Transaction
 
 _MEMBER_KEY = {"dimension": "string", "key_name": "string", "key_detail": "string", "key_price": "decimal(15,2)"}
 
@@ -29,7 +30,7 @@ def stamped(rows: DataFrame, load_time: datetime) -> DataFrame:
     return rows.withColumn("load_dttm", timestamp(load_time))
 
 
-def read_dimensions(tables: Tables) -> list[DataFrame]:
+def read_dimensions(tables: Snapshot) -> list[DataFrame]:
     return [tables.read(dimension.table) for dimension in DIMENSIONS]
 
 
@@ -127,7 +128,7 @@ def unseen_orders(tx: Transaction, load_time: datetime) -> DataFrame:
     return insertions(facts, staged, key=FACT_KEY, id_column="order_id", last_id=last_id, null_safe=True)
 
 
-def read_with_actions(tables: Tables, table: Table, load_time: datetime) -> DataFrame:
+def read_with_actions(tables: Snapshot, table: Table, load_time: datetime) -> DataFrame:
     """A table with what one load did to each row, and the row's ``previous_id``, null if inserted."""
     id_column, *others = table.columns
     action = F.coalesce(F.when(F.col("load_dttm") == timestamp(load_time), F.col(ACTION)), F.lit(KEPT))

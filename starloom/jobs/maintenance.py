@@ -9,8 +9,9 @@ from starloom.functions.calendar import DEFAULT_RUN_TIME, timestamp, utc_now
 from starloom.functions.keys import any_of, complete
 from starloom.operators.joins import lookup
 from starloom.plans.members import DIMENSIONS, Dimension, lowest_ids
+from starloom.sources.snapshot import Snapshot
 from starloom.sources.tables import F_ORDER, FACT_KEY, MEMBER_IDS, Table, input_table
-from starloom.sources.warehouse import Tables, Warehouse
+from starloom.sources.warehouse import Warehouse
 
 
 def rewrite_table(spark: SparkSession, input_dir: str, output_dir: str, *, table: str) -> DataFrame:
@@ -52,7 +53,7 @@ def _duplicates(members: DataFrame, dimension: Dimension) -> DataFrame:
     return sharing.where(F.col(dimension.id_column) != F.col("lowest_id"))
 
 
-def _repointed(tables: Tables) -> DataFrame:
+def _repointed(tables: Snapshot) -> DataFrame:
     """The fact with survivors' ids, the ids it had as ``old_`` columns, and whether it ``moved``."""
     orders = tables.read(F_ORDER)
     for dimension in DIMENSIONS:

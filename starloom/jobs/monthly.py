@@ -16,7 +16,8 @@ from starloom.plans.delta import ALL_LOAD_TIMES, changed_orders, watermark
 from starloom.plans.reports import monthly_report
 from starloom.plans.star import Star
 from starloom.sources.tables import DATAMART, DRAFT_REPORT, F_ORDER, LOAD_DATES, Table
-from starloom.sources.warehouse import Transaction, Warehouse
+from starloom.sources.transaction import Transaction
+from starloom.sources.warehouse import Warehouse
 
 CHANGED_CUSTOMERS = Table("stage_changed_customers", {"customer_id": "bigint", "changed_at": "timestamp_ntz"})
 MONTHLY_REPORTS = Table("stage_monthly_reports", DRAFT_REPORT)

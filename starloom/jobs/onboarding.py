@@ -13,16 +13,17 @@ from starloom.operators.merge import ACTION, INSERTED, UPDATED, changes
 from starloom.plans.members import DIMENSIONS
 from starloom.plans.staging import Source, unkeyed_orders
 from starloom.sources.tables import F_ORDER, PROGRESS, STAR_TABLES
-from starloom.sources.warehouse import Transaction, Warehouse
+from starloom.sources.transaction import Transaction
+from starloom.sources.warehouse import Warehouse
 
 
 def _stage_source(tx: Transaction, load_time: datetime) -> Source:
     """Start the passes over the source that do not depend on the warehouse. Each drops exact repeats."""
     source = Source.of(tx)
     for dimension in DIMENSIONS:
-        loading.stage_members(tx, dimension, tx.read(dimension.source))
-    loading.quarantine_orders(tx, unkeyed_orders(source), load_time)
+        loading.stage_members(tx, dimension, source.rows_of(dimension))
     tx.find_last_ids(*STAR_TABLES)
+    loading.quarantine_orders(tx, unkeyed_orders(source), load_time)
     return source
 
 

@@ -12,7 +12,7 @@ from starloom.operators.merge import ACTION, INSERTED, changes, merge
 from starloom.plans.constraints import accepted, rejected, require_unique
 from starloom.plans.delta import latest_load
 from starloom.sources.tables import DATAMART, DRAFT_REPORT, LOAD_DATES, LOAD_TIME, Table
-from starloom.sources.warehouse import Transaction
+from starloom.sources.transaction import Transaction
 
 BY_CUSTOMER = ("customer_id",)
 BY_CUSTOMER_AND_PERIOD = ("customer_id", "report_period")

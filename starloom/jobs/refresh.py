@@ -29,8 +29,10 @@ from starloom.plans.delta import (
 from starloom.plans.reports import latest_month_report
 from starloom.plans.star import Star
 from starloom.sources.readers import no_rows
+from starloom.sources.snapshot import Snapshot
 from starloom.sources.tables import CUSTOMER, D_CUSTOMER, DATAMART, DRAFT_REPORT, LOAD_DATES, Table
-from starloom.sources.warehouse import Tables, Transaction, Warehouse
+from starloom.sources.transaction import Transaction
+from starloom.sources.warehouse import Warehouse
 
 DELTA = Table(
     "stage_delta",
@@ -64,11 +66,11 @@ DELTA_SUMMARY = Table(
 )
 
 
-def _current_delta(tables: Tables) -> DataFrame:
+def _current_delta(tables: Snapshot) -> DataFrame:
     return changed_orders(Star.of(tables), watermark(tables.read(LOAD_DATES)))
 
 
-def _of_new_customers(tables: Tables, orders: DataFrame) -> DataFrame:
+def _of_new_customers(tables: Snapshot, orders: DataFrame) -> DataFrame:
     return lookup(orders, reported_customers(tables.read(DATAMART)), "customer_id", "left_anti")
 
 
@@ -82,7 +84,7 @@ def _stage_changed_reports(tx: Transaction, delta_rows: DataFrame) -> None:
     _stage_reports(tx, CHANGED_REPORTS, Star.of(tx).for_customers(tx.read(KNOWN_CUSTOMERS)).sales())
 
 
-def _staged_reports(tables: Tables) -> DataFrame:
+def _staged_reports(tables: Snapshot) -> DataFrame:
     return tables.read(NEW_REPORTS).union(tables.read(CHANGED_REPORTS)).toDF(*DRAFT_REPORT)
 
 
@@ -159,6 +161,7 @@ def rebuild_datamart(
         with warehouse.transaction("rebuild_datamart", run_time) as tx:
             orders = changed_orders(Star.of(tx), NEVER_LOADED)
             _stage_reports(tx, NEW_REPORTS, orders)
+            tx.find_last_ids(DATAMART, LOAD_DATES)
             publishing.log_load_date(tx, orders, DIMENSION_LOAD_TIMES, run_time)
             publishing.replace_reports(tx, tx.read(NEW_REPORTS).toDF(*DRAFT_REPORT), run_time)
     return warehouse.read(DATAMART)

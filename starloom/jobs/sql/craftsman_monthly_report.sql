@@ -1,6 +1,7 @@
 WITH sold AS ($dated_orders),
 months AS (
-    SELECT craftsman_id, report_period, craftsman_name, count(*) AS count_order, count(DISTINCT customer_id) AS customers,
+    SELECT craftsman_id, report_period, craftsman_name,
+           count(*) AS count_order, count(DISTINCT customer_id) AS customers,
            sum(product_price)::DECIMAL(25, 2) AS order_money,
            round(sum(product_price) * 0.1, 2)::DECIMAL(25, 2) AS platform_money,
            (sum(product_price) - round(sum(product_price) * 0.1, 2))::DECIMAL(25, 2) AS craftsman_money,

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.session import shuffle_partitions
+
 LANES_PER_PARTITION = 16
 
 
@@ -12,7 +14,7 @@ def with_new_ids(rows: DataFrame, id_column: str, last_id: int) -> DataFrame:
     Rows are hashed into lanes that take turns in the id range, so lanes count independently and few
     ids are skipped. An id follows from the data alone: a retried task hands out the same ones.
     """
-    lanes = LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns)).withColumn("_lane", F.pmod("_hash", F.lit(lanes)))
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy("_hash", *rows.columns)).cast("bigint") - 1
     return hashed.select((turn * lanes + F.col("_lane") + (last_id + 1)).alias(id_column), *rows.columns)

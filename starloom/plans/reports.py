@@ -30,7 +30,8 @@ def order_sums() -> list[Column]:
 
 def with_money_figures(sums: DataFrame) -> DataFrame:
     money = F.col("customer_money")
-    return sums.withColumns({"platform_money": commission(money), "avg_price_order": mean_price(money, "priced_orders")})
+    figures = {"platform_money": commission(money), "avg_price_order": mean_price(money, "priced_orders")}
+    return sums.withColumns(figures)
 
 
 def median_days() -> Column:

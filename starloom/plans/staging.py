@@ -9,8 +9,8 @@ from starloom.functions.keys import complete
 from starloom.operators.joins import lookup
 from starloom.plans.members import CRAFTSMEN, CUSTOMERS, PRODUCTS, Dimension, lowest_ids
 from starloom.session import measured
+from starloom.sources.snapshot import Snapshot
 from starloom.sources.tables import FACT_KEY, SOURCE_CUSTOMERS, SOURCE_ORDERS
-from starloom.sources.warehouse import Tables
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,7 @@ class Source:
     customers: DataFrame
 
     @classmethod
-    def of(cls, tables: Tables) -> "Source":
+    def of(cls, tables: Snapshot) -> "Source":
         return cls(tables.read(SOURCE_ORDERS), tables.read(SOURCE_CUSTOMERS))
 
     def rows_of(self, dimension: Dimension) -> DataFrame:
@@ -66,39 +66,38 @@ def resolved_orders(source: Source, customers: DataFrame, craftsmen: DataFrame,
     return orders.select(*FACT_KEY).distinct()
 
 
-def with_reasons(source: Source) -> DataFrame:
-    """Every source order with the first ``reason`` why its keys are not complete, null if they are.
+def faulty_customers(source: Source) -> DataFrame:
+    """The ids that orders name but that lead to no complete customer key, each with its ``fault``.
 
-    The faulty customer ids are found first. They are usually few, and then the wide orders are
-    labelled where they lie instead of being shuffled to their customers.
+    They are usually few, and then the wide orders can be labelled without being shuffled.
     """
     listed = source.customers.groupBy("customer_id").agg(F.bool_or(complete(CUSTOMERS.key)).alias("has_key"))
     named = source.orders.select("customer_id").distinct().join(listed, "customer_id", "left")
     fault = F.when(F.isnull("has_key"), "unknown_customer").when(~F.col("has_key"), "incomplete_customer_key")
-    faulty = measured(named.select("customer_id", fault.alias("fault")).dropna())
+    return measured(named.select("customer_id", fault.alias("fault")).dropna())
+
+
+def with_reasons(orders: DataFrame, faulty: DataFrame) -> DataFrame:
+    """Add to source orders the first ``reason`` why their keys are not complete, null if they are."""
     reason = F.coalesce(
         F.when(F.isnull("customer_id"), "no_customer_id"),
         "fault",
         F.when(~complete(CRAFTSMEN.key), "incomplete_craftsman_key"),
         F.when(~complete(PRODUCTS.key), "incomplete_product_key"),
     )
-    return source.orders.join(faulty, "customer_id", "left").select(*SOURCE_ORDERS.columns, reason.alias("reason"))
-
-
-def set_aside(labelled: DataFrame) -> DataFrame:
-    """The distinct orders that have a ``reason``, with their ``copies``."""
-    return without_repeats(labelled.where(F.isnotnull("reason")).select(*SOURCE_ORDERS.columns, "reason"))
+    return orders.join(faulty, "customer_id", "left").select(*orders.columns, reason.alias("reason"))
 
 
 def unkeyed_orders(source: Source) -> DataFrame:
-    """The orders that no load can resolve."""
-    return set_aside(with_reasons(source))
+    """The distinct orders that no load can resolve, with ``reason`` and ``copies``."""
+    return without_repeats(with_reasons(source.orders, faulty_customers(source)).where(F.isnotnull("reason")))
 
 
 def unresolved_orders(source: Source, customers: DataFrame, craftsmen: DataFrame, products: DataFrame) -> DataFrame:
     """The orders that ``resolved_orders`` leaves out: the unkeyed ones and those with an unknown member."""
     buyers = _with_id(source.customer_keys(), customers, CUSTOMERS, "buyer_id").groupBy("customer_id")
-    orders = lookup(with_reasons(source), buyers.agg(F.min("buyer_id").alias("buyer_id")), "customer_id", "left")
+    orders = with_reasons(without_repeats(source.orders), faulty_customers(source))
+    orders = lookup(orders, buyers.agg(F.min("buyer_id").alias("buyer_id")), "customer_id", "left")
     orders = _with_id(orders, craftsmen, CRAFTSMEN, "craftsman_id", "left")
     orders = _with_id(orders, products, PRODUCTS, "product_id", "left")
     missing = (
@@ -106,4 +105,4 @@ def unresolved_orders(source: Source, customers: DataFrame, craftsmen: DataFrame
         .when(F.isnull("craftsman_id"), "craftsman_not_in_warehouse")
         .when(F.isnull("product_id"), "product_not_in_warehouse")
     )
-    return set_aside(orders.withColumn("reason", F.coalesce("reason", missing)))
+    return orders.withColumn("reason", F.coalesce("reason", missing)).where(F.isnotnull("reason"))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import period_of
+from starloom.sources.snapshot import Snapshot
 from starloom.sources.tables import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER
-from starloom.sources.warehouse import Tables, Warehouse
+from starloom.sources.warehouse import Warehouse
 
 MISSING_FLAGS = ("customer_missing", "craftsman_missing", "product_missing")
 
@@ -31,7 +32,7 @@ class Star:
     products: DataFrame
 
     @classmethod
-    def of(cls, tables: Tables, facts: DataFrame | None = None) -> "Star":
+    def of(cls, tables: Snapshot, facts: DataFrame | None = None) -> "Star":
         """The stored star, or the stored dimensions around other fact rows."""
         dimensions = (tables.read(table) for table in (D_CUSTOMER, D_CRAFTSMAN, D_PRODUCT))
         return cls(tables.read(F_ORDER) if facts is None else facts, *dimensions)

@@ -1,10 +1,25 @@
 """Session settings that the jobs count on, and the shared folder for their working data."""
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
+# Beyond this many shuffle partitions Spark reports only their mean size, unless it is told to keep
+# track of the outliers. Without that, adaptive execution cannot see a hot partition.
+_EXACTLY_MEASURED_PARTITIONS = 2000
+_TRACK_OUTLIERS = "spark.shuffle.accurateBlockSkewedFactor"
+
+# These take effect only if they are set before the session starts.
+STARTUP_SETTINGS = {
+    _TRACK_OUTLIERS: "2",
+    # A load runs dozens of queries, whose compiled code the default of 100 entries cannot hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 SQL_DEFAULTS = {
     # One customer, craftsman or product may hold a third of all orders. Such a join partition is
     # split even where that costs the following aggregation a shuffle of its own.
@@ -23,11 +38,23 @@ SQL_DEFAULTS = {
 }
 
 
+def start_session(name: str) -> SparkSession:
+    """The running session, or else a new one with the ``STARTUP_SETTINGS``."""
+    running = SparkSession.getActiveSession()
+    return running or SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply those of ``SQL_DEFAULTS`` that the session's owner has not set."""
     for name, value in SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    if shuffle_partitions(spark) > _EXACTLY_MEASURED_PARTITIONS and spark.conf.get(_TRACK_OUTLIERS, None) is None:
+        log.warning("Start the session with %s=2, or joins on hot keys may not be split.", _TRACK_OUTLIERS)
     return spark
 
 

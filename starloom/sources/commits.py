@@ -5,7 +5,7 @@ switches all their tables at once.
 """
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from starloom.sources.files import Folder
 
@@ -26,6 +26,12 @@ class Layout:
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
 
+    def with_folders(self, folders: list[str]) -> "Layout":
+        return replace(self, folders=self.folders + folders)
+
+    def with_patches(self, patches: list[str]) -> "Layout":
+        return replace(self, patches=self.patches + patches)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -39,11 +45,17 @@ class Run:
 
 @dataclass(frozen=True)
 class Commit:
+    """The whole state of an output folder: its tables, the last ids given out and each job's latest run."""
+
     number: int = 0
     tables: dict[str, Layout] = field(default_factory=dict)
     last_ids: dict[str, int] = field(default_factory=dict)
     runs: dict[str, Run] = field(default_factory=dict)
 
+    def successor(self) -> "Commit":
+        """A copy under the next number, for a transaction to fill in."""
+        return Commit(self.number + 1, dict(self.tables), dict(self.last_ids), dict(self.runs))
+
 
 def _file_name(number: int) -> str:
     return f"_commits/{number:012d}.json"

@@ -1,4 +1,4 @@
-"""Input tables, ``<folder>/<name>.parquet``, held against their declared schemas."""
+"""Input tables, held against their declared schemas."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +11,42 @@ class SchemaMismatch(ValueError):
     """An input lacks a declared column or stores it with another type."""
 
 
-def check_input(spark: SparkSession, folder: Folder, table: Table) -> None:
-    """Spark would read a missing Parquet column as nulls, and a merge would then store them."""
-    found = dict(spark.read.parquet(folder / table.file_name).dtypes)
-    faults = [
-        f"{name} should be {kind} but is {found.get(name, 'missing')}"
-        for name, kind in table.columns.items()
-        if found.get(name) != kind and name not in table.optional
-    ]
-    if faults:
-        raise SchemaMismatch(f"{table.name}: {'; '.join(faults)}")
+class Inputs:
+    """The input folder, in which a table is the file or folder ``<name>.parquet``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._checked: set[str] = set()
+        self.path = self._folder.path
+
+    def has(self, table: Table) -> bool:
+        return table.name in self._checked or self._folder.has(table.file_name)
+
+    def read(self, table: Table) -> DataFrame:
+        self._check(table)
+        return self._spark.read.schema(table.ddl).parquet(self._folder / table.file_name)
+
+    def stream(self, table: Table, files_per_batch: int) -> DataFrame:
+        self._check(table)
+        # The file source takes a folder or a pattern, so a table that is one file is named by a pattern.
+        name = f"{{{table.file_name}}}" if self._folder.has_file(table.file_name) else table.file_name
+        reader = self._spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self._folder / name)
+
+    def _check(self, table: Table) -> None:
+        """Spark would read a missing Parquet column as nulls, and a merge would then store them."""
+        if table.name in self._checked:
+            return
+        found = dict(self._spark.read.parquet(self._folder / table.file_name).dtypes)
+        faults = [
+            f"{name} should be {kind} but is {found.get(name, 'missing')}"
+            for name, kind in table.columns.items()
+            if found.get(name) != kind and name not in table.optional
+        ]
+        if faults:
+            raise SchemaMismatch(f"{table.name}: {'; '.join(faults)}")
+        self._checked.add(table.name)
 
 
 def conformed(rows: DataFrame, table: Table) -> DataFrame:
@@ -37,14 +63,6 @@ def conformed(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(*(strictly_cast(name, kind) for name, kind in table.columns.items()))
 
 
-def stream_input(spark: SparkSession, folder: Folder, table: Table, files_per_batch: int) -> DataFrame:
-    """Read an input table as a stream of its files."""
-    check_input(spark, folder, table)
-    # The file source takes a folder or a pattern, so a table that is one file is named by a pattern.
-    name = f"{{{table.file_name}}}" if folder.has_file(table.file_name) else table.file_name
-    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder / name)
-
-
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
     return spark.range(1).selectExpr(*nulls).limit(0)

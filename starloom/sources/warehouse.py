@@ -1,280 +1,96 @@
 """Read tables, and change several of them all or nothing.
 
-A warehouse is an input folder, which is only read, and an output folder. A table comes from the
-input until a job has committed a version of it to the output. No file is ever changed or removed,
-so readers are never disturbed and a stopped job leaves nothing visible behind.
+A warehouse is an input folder, which is only read, and an output folder. No file is ever changed or
+removed, so readers are never disturbed and a stopped job leaves nothing visible behind.
 """
 
 import logging
-import re
-import uuid
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from copy import deepcopy
-from dataclasses import replace
 from datetime import datetime
-from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.functions.calendar import utc_now
-from starloom.operators.ranking import top_per_group
 from starloom.session import configure, new_folder
-from starloom.sources.commits import Commit, Layout, Run, commit_after, latest_commit, publish_commit, read_commit
+from starloom.sources.commits import Commit, Run, commit_after, latest_commit, publish_commit, read_commit
 from starloom.sources.files import Folder
-from starloom.sources.readers import check_input, no_rows
-from starloom.sources.tables import FOREIGN_KEYS, Table
-from starloom.sources.writers import Written, folder_month, row_month, write_rows
+from starloom.sources.readers import Inputs
+from starloom.sources.snapshot import Snapshot
+from starloom.sources.tables import Table
+from starloom.sources.transaction import WRITE_FOLDER, Transaction
 
 log = logging.getLogger(__name__)
 
-# Small writes are folded together once a table, or a month of it, has collected this many.
-MAX_SMALL_WRITES = 16
-
-_VERSION_FOLDER = re.compile(r"\w+/\d{6,}-[0-9a-f]{12}")
-
 
 def _as_mark(mark: datetime | int) -> str | int:
     return mark.isoformat() if isinstance(mark, datetime) else mark
 
 
-class Tables:
-    """All tables as of one commit."""
-
-    def __init__(self, spark: SparkSession, inputs: Folder, output: Folder, commit: Commit):
-        self.spark = spark
-        self.inputs = inputs
-        self.output = output
-        self._commit = commit
-        self._checked: set[str] = set()
-
-    def exists(self, table: Table) -> bool:
-        layout = self._layout(table)
-        return layout.inherited or table.name in self._commit.tables
-
-    def read(self, table: Table, months: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows, or only those of some months."""
-        if not self.exists(table):
-            raise FileNotFoundError(f"{table.name} is neither in {self.inputs.path} nor in {self.output.path}")
-        layout = self._layout(table)
-        folders = [name for name in layout.folders if months is None or folder_month(name) in months]
-        if not layout.inherited:
-            rows = self._scan(table, folders)
-        elif folders:
-            rows = self._input(table).unionByName(self._scan(table, folders))
-        else:
-            rows = self._input(table)
-        if layout.patches:
-            rows = self._patched(table, rows, layout.patches)
-        return rows if months is None else rows.where(row_month(table).isin(*months))
-
-    def read_or_empty(self, table: Table, months: Sequence[str] | None = None) -> DataFrame:
-        """For tables that a job builds up from nothing."""
-        return self.read(table, months) if self.exists(table) else no_rows(self.spark, table)
-
-    def months_touched(self, table: Table, rows: DataFrame) -> list[str] | None:
-        """The table's months that the rows fall in; None, meaning all, until it is stored by month."""
-        layout = self._layout(table)
-        if layout.inherited or not layout.folders:
-            return None
-        return rows.agg(F.collect_set(row_month(table))).first()[0]
-
-    def _layout(self, table: Table) -> Layout:
-        return self._commit.tables.get(table.name) or Layout(inherited=self.inputs.has(table.file_name))
-
-    def _input(self, table: Table) -> DataFrame:
-        if table.name not in self._checked:
-            check_input(self.spark, self.inputs, table)
-            self._checked.add(table.name)
-        return self.spark.read.schema(table.ddl).parquet(self.inputs / table.file_name)
-
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, table)
-        reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", True)
-        return reader.parquet(*(self.output / name for name in folders))
+class Warehouse(Snapshot):
+    """The committed tables. Without an output folder, jobs write to a new one in the shared folder.
 
-    def _patched(self, table: Table, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
-        patches = self._scan(table.plus(commit_number="bigint"), folders)
-        newest = top_per_group(patches, table.key, [F.desc("commit_number")]) if len(folders) > 1 else patches
-        return newest.select(*table.columns).unionByName(rows.join(patches, list(table.key), "left_anti"))
-
-
-class Warehouse(Tables):
-    """The committed tables. Without an output folder, jobs write to a new one in the shared folder."""
+    Each commit carries the name of its job and a *mark*: the job's run time or batch number.
+    """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
         output = Folder(spark, output_dir or new_folder(spark, "output"))
         commit = latest_commit(output) if output_dir else Commit()
-        super().__init__(configure(spark), Folder(spark, input_dir), output, commit)
-
-    def last_run(self, job: str) -> Run | None:
-        return self._commit.runs.get(job)
-
-    def reload(self) -> None:
-        """Take in what other jobs have committed since."""
-        self._commit = commit_after(self.output, self._commit)
-
-    def before(self, job: str) -> Tables:
-        """The tables as they stood before the job's first commit."""
-        last = self.last_run(job)
-        commit = read_commit(self.output, last.first_commit - 1) if last else self._commit
-        return Tables(self.spark, self.inputs, self.output, commit)
-
-    def unused_folders(self) -> list[str]:
-        """The table folders that the latest commit does not use: older versions and writes of stopped jobs.
-
-        A running job's writes are among them, so they may be deleted only while nothing uses the output.
-        """
-        layouts = self._commit.tables.values()
-        used = {name.partition("/month=")[0] for layout in layouts for name in (*layout.folders, *layout.patches)}
-        tables = self.output.matches("[a-z]*")
-        found = (f"{table}/{name}" for table in tables for name in self.output.matches(f"{table}/*"))
-        return [self.output / name for name in found if _VERSION_FOLDER.fullmatch(name) and name not in used]
-
-    def is_due(self, job: str, mark: datetime | int) -> bool:
-        """False if the job has committed this load time or batch number, so a restart skips it."""
-        last = self.last_run(job)
-        if last is None or _as_mark(mark) > last.mark:
-            return True
-        if _as_mark(mark) < last.mark:
-            raise ValueError(f"{job} cannot run for {mark}: it has already run for {last.mark}")
-        log.warning("%s has already been committed for %s and is skipped", job, mark)
-        return False
-
-    def ends_with(self, job: str, mark: datetime | int) -> bool:
-        """True if this run of the job is the latest commit, so nothing that it read has changed since."""
-        last = self.last_run(job)
-        return last is not None and (last.commit, last.mark) == (self._commit.number, _as_mark(mark))
+        super().__init__(configure(spark), Inputs(spark, input_dir), output, commit)
 
     @contextmanager
-    def transaction(self, job: str, mark: datetime | int) -> Iterator["Transaction"]:
+    def transaction(self, job: str, mark: datetime | int) -> Iterator[Transaction]:
         """Commit everything written in the block together, or nothing if the block raises."""
         with ThreadPoolExecutor(thread_name_prefix=job) as pool:
             transaction = Transaction(self, pool)
             yield transaction
             commit = transaction.finish(job, _as_mark(mark))
         publish_commit(self.output, commit)
-        self._commit = commit
+        self.commit = commit
         log.info("%s committed for %s: %s", job, mark, commit.runs[job].written)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace one derived table, and read it back."""
+        """Replace one table, and read it back."""
         with self.transaction(table.name, utc_now()) as transaction:
             transaction.replace(table, rows)
         return self.read(table)
 
+    def last_run(self, job: str) -> Run | None:
+        return self.commit.runs.get(job)
 
-class Transaction(Tables):
-    """Writes that nobody else sees yet.
-
-    Writes to different tables overlap as concurrent Spark jobs. Reading a table waits for its write
-    and starts from the files, so no later step depends on what an executor holds.
-    """
-
-    def __init__(self, base: Tables, pool: ThreadPoolExecutor):
-        draft = replace(deepcopy(base._commit), number=base._commit.number + 1)
-        super().__init__(base.spark, base.inputs, base.output, draft)
-        self._checked = base._checked
-        self._pool = pool
-        self._writes: dict[str, Future[Written]] = {}
-        self._counts: dict[str, dict[str, int]] = {}
-
-    def last_id(self, table: Table) -> int:
-        """The highest id that the table has used or that another table points to.
-
-        New rows are numbered above it, so a new member never inherits the orders of a lost one.
-        """
-        self._layout(table)
-        self.find_last_ids(table)
-        return self._commit.last_ids[table.name]
-
-    def find_last_ids(self, *tables: Table) -> None:
-        """Scan, in one job, for the last ids that no commit has recorded yet."""
-        unknown = [table for table in tables if table.name not in self._commit.last_ids]
-        uses = [
-            self.read_or_empty(user).select(F.lit(table.name).alias("owner"), F.col(column).alias("id"))
-            for table in unknown
-            for user, column in [(table, table.key[0]), *FOREIGN_KEYS.get(table.name, [])]
-        ]
-        if uses:
-            highest = dict(reduce(DataFrame.union, uses).groupBy("owner").max("id").collect())
-            self._commit.last_ids.update({table.name: max(highest.get(table.name) or 0, 0) for table in unknown})
-
-    def replace(self, table: Table, rows: DataFrame, months: Sequence[str] | None = None) -> None:
-        """Replace the table, or only some months of it."""
-        layout = self._layout(table)
-        kept = []
-        if months is not None and (layout.inherited or layout.patches):
-            others = self.read(table).where(~row_month(table).isin(*months))
-            rows = rows.unionByName(others, allowMissingColumns=True)
-        elif months is not None:
-            kept = [name for name in layout.folders if folder_month(name) not in months]
-        self._start(table, rows, Layout(folders=kept))
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self._start(table, rows, self._without_small_folders(table))
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, or replace those with the same key, without rewriting the rest of the table."""
-        layout = self._layout(table)
-        if layout == Layout():
-            self.replace(table, rows)
-        elif len(layout.patches) >= MAX_SMALL_WRITES:
-            others = self.read(table).join(rows, list(table.key), "left_anti")
-            self.replace(table, rows.unionByName(others, allowMissingColumns=True))
-        else:
-            numbered = rows.withColumn("commit_number", F.lit(self._commit.number))
-            self._start(table.plus(commit_number="bigint"), numbered, layout, patch=True)
-
-    def written(self, table: Table) -> DataFrame:
-        """Only the rows that this transaction has written to the table."""
-        return self._scan(table, self._writes[table.name].result().folders)
-
-    def finish(self, job: str, mark: str | int) -> Commit:
-        for write in self._writes.values():
-            write.result()
-        number, last = self._commit.number, self._commit.runs.get(job)
-        self._commit.runs[job] = Run(last.first_commit if last else number, number, mark, self._counts)
-        return self._commit
+    def is_due(self, job: str, mark: datetime | int) -> bool:
+        """False if the job has committed this mark, so that a restart skips it."""
+        last = self.last_run(job)
+        if last is None or _as_mark(mark) > last.mark:
+            return True
+        if _as_mark(mark) < last.mark:
+            raise ValueError(f"{job} cannot run for {mark}: it has already run for {last.mark}")
+        log.warning("%s has already been committed for %s and is skipped", job, mark)
+        return False
 
-    def _layout(self, table: Table) -> Layout:
-        if table.name in self._writes:
-            self._writes[table.name].result()
-        return super()._layout(table)
+    def ends_with(self, job: str, mark: datetime | int) -> bool:
+        """True if this run of the job is the latest commit, so nothing that it read has changed since."""
+        last = self.last_run(job)
+        return last is not None and (last.commit, last.mark) == (self.commit.number, _as_mark(mark))
 
-    def _new_folder(self, table: Table) -> str:
-        return f"{table.name}/{self._commit.number:06d}-{uuid.uuid4().hex[:12]}"
+    def before(self, job: str) -> Snapshot:
+        """The tables as they stood before the job's first commit."""
+        last = self.last_run(job)
+        commit = read_commit(self.output, last.first_commit - 1) if last else self.commit
+        return Snapshot(self.spark, self.inputs, self.output, commit)
 
-    def _without_small_folders(self, table: Table) -> Layout:
-        """The table's layout, after joining the appended folders of every month that has too many."""
-        layout = self._layout(table)
-        by_month = defaultdict(list)
-        for name in layout.folders:
-            by_month[folder_month(name)].append(name)
-        small = [name for names in by_month.values() if len(names) > MAX_SMALL_WRITES for name in names[1:]]
-        if not small:
-            return layout
-        joined = write_rows(self._scan(table, small), table, self.output, self._new_folder(table))
-        return replace(layout, folders=[name for name in layout.folders if name not in small] + joined.folders)
+    def reload(self) -> None:
+        """Take in what other jobs have committed since."""
+        self.commit = commit_after(self.output, self.commit)
 
-    def _start(self, table: Table, rows: DataFrame, kept: Layout, patch: bool = False) -> None:
-        if table.name in self._writes:
-            raise ValueError(f"{table.name} is written twice in one transaction")
-        write = inheritable_thread_target(self.spark)(self._write)
-        self._writes[table.name] = self._pool.submit(write, table, rows, kept, patch)
+    def unused_folders(self) -> list[str]:
+        """The table folders that the latest commit does not use: older versions and writes of stopped jobs.
 
-    def _write(self, table: Table, rows: DataFrame, kept: Layout, patch: bool) -> Written:
-        written = write_rows(rows, replace(table, month=None) if patch else table, self.output, self._new_folder(table))
-        if patch:
-            self._commit.tables[table.name] = replace(kept, patches=kept.patches + written.folders)
-        else:
-            self._commit.tables[table.name] = replace(kept, folders=kept.folders + written.folders)
-        self._counts[table.name] = written.counts
-        if table.name in self._commit.last_ids:
-            self._commit.last_ids[table.name] = max(self._commit.last_ids[table.name], written.last_id or 0)
-        return written
+        A running job's writes are among them, so they may be deleted only while nothing uses the output.
+        """
+        layouts = self.commit.tables.values()
+        used = {name.partition("/month=")[0] for layout in layouts for name in (*layout.folders, *layout.patches)}
+        tables = self.output.matches("[a-z]*")
+        found = (f"{table}/{name}" for table in tables for name in self.output.matches(f"{table}/*"))
+        return [self.output / name for name in found if WRITE_FOLDER.fullmatch(name) and name not in used]

@@ -14,7 +14,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from starloom.functions.calendar import utc_now
-from starloom.sources.warehouse import Transaction, Warehouse
+from starloom.sources.transaction import Transaction
+from starloom.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
 

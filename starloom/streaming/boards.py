@@ -9,16 +9,22 @@ from starloom.functions.money import total
 from starloom.functions.status import OPEN_STAGES, stage_rank
 from starloom.operators.joins import having
 from starloom.plans.star import Star, order_month
-from starloom.sources.readers import stream_input
 from starloom.sources.tables import BY_CREATION_MONTH, F_ORDER, MEMBER_IDS, ORDER_KEY, Table
-from starloom.sources.warehouse import Transaction, Warehouse
+from starloom.sources.transaction import Transaction
+from starloom.sources.warehouse import Warehouse
 from starloom.streaming.batches import FILES_PER_BATCH, commit_batches
 
 # A fact row is late if it is loaded more than this many days after its completion or creation.
 LATE_AFTER_DAYS = 30
 
 # The board's counts, each with the rank of its stage.
-_STAGE_COUNTS = {"orders_created": 1, "orders_in_progress": 2, "orders_delivery": 3, "orders_done": 4, "orders_other": 0}
+_STAGE_COUNTS = {
+    "orders_created": 1,
+    "orders_in_progress": 2,
+    "orders_delivery": 3,
+    "orders_done": 4,
+    "orders_other": 0,
+}
 _BOARD_FIGURES = {**dict.fromkeys(_STAGE_COUNTS, "bigint"), "oldest_open": "date"}
 _CRAFTSMAN_MONTH = ("craftsman_id", "order_month")
 
@@ -69,7 +75,7 @@ def stream_order_status_board(
     recounts only the craftsmen's months that it touches, and the board adds up their months.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    facts = stream_input(spark, warehouse.inputs, F_ORDER, files_per_batch)
+    facts = warehouse.inputs.stream(F_ORDER, files_per_batch)
     stages = facts.where(F.isnotnull("order_created_date")).select(*ORDER_KEY, stage_rank().alias("stage"))
     commit_batches(warehouse, "stream_order_status_board", stages, _update_board, poll_seconds)
     return warehouse.read_or_empty(STATUS_BOARD)
@@ -100,6 +106,6 @@ def stream_load_monitor(
 ) -> DataFrame:
     """Count for each day the fact rows loaded on it, the late ones and the orphans, and sum the others' money."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    facts = stream_input(spark, warehouse.inputs, F_ORDER, files_per_batch).drop("order_id", "order_status")
+    facts = warehouse.inputs.stream(F_ORDER, files_per_batch).drop("order_id", "order_status")
     commit_batches(warehouse, "stream_load_monitor", facts, _update_days, poll_seconds)
     return warehouse.read_or_empty(DAILY_LOADS)

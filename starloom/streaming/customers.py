@@ -10,9 +10,9 @@ from starloom.jobs import loading
 from starloom.operators.joins import prefixed, same_key
 from starloom.operators.merge import changes
 from starloom.plans.members import CUSTOMERS, pick_winners
-from starloom.sources.readers import stream_input
 from starloom.sources.tables import CUSTOMER, D_CUSTOMER, SOURCE_CUSTOMERS
-from starloom.sources.warehouse import Transaction, Warehouse
+from starloom.sources.transaction import Transaction
+from starloom.sources.warehouse import Warehouse
 from starloom.streaming.batches import FILES_PER_BATCH, commit_batches
 
 
@@ -41,7 +41,7 @@ def stream_merge_customers(
     """
     job = "stream_merge_customers"
     warehouse = Warehouse(spark, input_dir, output_dir)
-    customers = stream_input(spark, warehouse.inputs, SOURCE_CUSTOMERS, files_per_batch)
+    customers = warehouse.inputs.stream(SOURCE_CUSTOMERS, files_per_batch)
     commit_batches(warehouse, job, pick_winners(customers, CUSTOMERS), _merge_winners, poll_seconds)
     old = prefixed(warehouse.before(job).read(D_CUSTOMER), "old_", ["customer_id", "load_dttm"])
     compared = warehouse.read(D_CUSTOMER).join(old, same_key(["customer_id"], "old_"), "left")

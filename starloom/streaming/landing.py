@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.joins import unmatched
 from starloom.plans.staging import can_be_keyed
-from starloom.sources.readers import stream_input
 from starloom.sources.tables import BY_CREATION_MONTH, SOURCE_ORDERS, Table
-from starloom.sources.warehouse import Transaction, Warehouse
+from starloom.sources.transaction import Transaction
+from starloom.sources.warehouse import Warehouse
 from starloom.streaming.batches import FILES_PER_BATCH, commit_batches
 
 ACCEPTED_ORDERS = Table("landed_stream_orders", SOURCE_ORDERS.columns, month=BY_CREATION_MONTH)
@@ -35,7 +35,7 @@ def stream_land_source_orders(
     landing table. Returns both, told apart by ``accepted``.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    orders = stream_input(spark, warehouse.inputs, SOURCE_ORDERS, files_per_batch)
+    orders = warehouse.inputs.stream(SOURCE_ORDERS, files_per_batch)
     commit_batches(warehouse, "stream_land_source_orders", orders, _land, poll_seconds)
     landed = warehouse.read_or_empty(ACCEPTED_ORDERS).union(warehouse.read_or_empty(UNKEYED_ORDERS))
     return landed.withColumn("accepted", can_be_keyed())

@@ -10,11 +10,11 @@ from starloom.jobs import loading, publishing
 from starloom.jobs.monthly import CHANGED_CUSTOMERS, MONTHLY_REPORTS, stage_monthly_reports
 from starloom.operators.joins import having
 from starloom.plans.members import CUSTOMERS, DIMENSIONS, NATURAL_KEYS, source_members
-from starloom.plans.staging import Source, set_aside, with_reasons
+from starloom.plans.staging import Source, faulty_customers, with_reasons, without_repeats
 from starloom.plans.star import Star
-from starloom.sources.readers import stream_input
 from starloom.sources.tables import DRAFT_REPORT, F_ORDER, PROGRESS, SOURCE_CUSTOMERS, SOURCE_ORDERS, STAR_TABLES, Table
-from starloom.sources.warehouse import Transaction, Warehouse
+from starloom.sources.transaction import Transaction
+from starloom.sources.warehouse import Warehouse
 from starloom.streaming.batches import FILES_PER_BATCH, commit_batches
 
 BATCH_ORDERS = Table("stage_batch_orders", {**SOURCE_ORDERS.columns, "reason": "string"})
@@ -25,15 +25,15 @@ STREAMED_REPORTS = Table("streamed_reports", DRAFT_REPORT, key=publishing.BY_CUS
 def _load_orders(tx: Transaction, batch: DataFrame, load_time: datetime) -> None:
     """The batch is stored first because several steps read it, each only some of its columns."""
     customers = tx.read(SOURCE_CUSTOMERS)
-    tx.replace(BATCH_ORDERS, with_reasons(Source(batch, customers)))
     tx.find_last_ids(*STAR_TABLES)
+    tx.replace(BATCH_ORDERS, with_reasons(batch, faulty_customers(Source(batch, customers))))
     labelled = tx.read(BATCH_ORDERS)
     orders = labelled.where(F.isnull("reason"))
     source = Source(orders, having(customers.where(complete(CUSTOMERS.key)), orders, ["customer_id"]))
     for dimension in DIMENSIONS:
         members = source_members(source.rows_of(dimension), dimension)
         tx.append(dimension.table, loading.unseen_members(tx, dimension, members, load_time))
-    loading.quarantine_orders(tx, set_aside(labelled), load_time)
+    loading.quarantine_orders(tx, without_repeats(labelled.where(F.isnotnull("reason"))), load_time)
     loading.stage_orders(tx, source)
     tx.append(F_ORDER, loading.unseen_orders(tx, load_time))
 
@@ -52,7 +52,7 @@ def stream_onboard_orders(
     """
     job = "stream_onboard_orders"
     warehouse = Warehouse(spark, input_dir, output_dir)
-    orders = stream_input(spark, warehouse.inputs, SOURCE_ORDERS, files_per_batch)
+    orders = warehouse.inputs.stream(SOURCE_ORDERS, files_per_batch)
     commit_batches(warehouse, job, orders, _load_orders, poll_seconds)
     last_old_id = warehouse.before(job).read(F_ORDER).agg(F.max("order_id")).first()[0] or 0
     added = Star.of(warehouse).where(F.col("order_id") > last_old_id)
@@ -82,7 +82,7 @@ def stream_source_to_datamart(
     refused.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    orders = stream_input(spark, warehouse.inputs, SOURCE_ORDERS, files_per_batch)
+    orders = warehouse.inputs.stream(SOURCE_ORDERS, files_per_batch)
     commit_batches(warehouse, "stream_source_to_datamart", orders, _load_and_report, poll_seconds)
     figures = ["count_order", "customer_money", "median_time_order_completed"]
     return warehouse.read_or_empty(STREAMED_REPORTS).select(*CUSTOMERS.key, "report_period", *figures)

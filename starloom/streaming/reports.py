@@ -9,9 +9,9 @@ from starloom.functions.calendar import with_period
 from starloom.operators.joins import having
 from starloom.plans.reports import SUMS, craftsman_tallies, favourite_craftsmen, monthly_cells, monthly_figures
 from starloom.plans.star import Star, order_month
-from starloom.sources.readers import stream_input
 from starloom.sources.tables import DRAFT_REPORT, F_ORDER, Table
-from starloom.sources.warehouse import Transaction, Warehouse
+from starloom.sources.transaction import Transaction
+from starloom.sources.warehouse import Warehouse
 from starloom.streaming.batches import FILES_PER_BATCH, commit_batches
 
 _KEY = ("customer_id", "report_period")
@@ -67,6 +67,7 @@ def stream_monthly_report(
     written again with the favourite craftsman, who is chosen over all months.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    facts = stream_input(spark, warehouse.inputs, F_ORDER, files_per_batch).where(F.isnotnull("order_created_date"))
-    commit_batches(warehouse, "stream_monthly_report", facts.drop("order_id", "load_dttm"), _update_report, poll_seconds)
+    facts = warehouse.inputs.stream(F_ORDER, files_per_batch)
+    dated = facts.where(F.isnotnull("order_created_date")).drop("order_id", "load_dttm")
+    commit_batches(warehouse, "stream_monthly_report", dated, _update_report, poll_seconds)
     return warehouse.read_or_empty(LIVE_REPORT)

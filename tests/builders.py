@@ -8,14 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from starloom.sources.tables import (
-    CRAFTSMAN,
-    CUSTOMER,
-    INPUT_TABLES,
-    PRODUCT,
-    PROGRESS,
-    Table,
-)
+from starloom.sources.tables import CRAFTSMAN, CUSTOMER, INPUT_TABLES, PRODUCT, PROGRESS, Table
 
 WATERMARK = date(2024, 6, 24)
 OLD, AT_WATERMARK, FRESH = datetime(2024, 1, 5, 2), datetime(2024, 6, 24), datetime(2024, 6, 26, 2)
@@ -197,7 +190,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     ]
     periods = ["2023-09", "2023-10", "2023-12", "2024-06", "2024-07", "2024/6", ""]
     datamart = [
-        report(3 * number, customer_id=mess.member_id(40), report_period=mess.pick(periods, 0)) for number in range(1, 60)
+        report(3 * number, customer_id=mess.member_id(40), report_period=mess.pick(periods, 0))
+        for number in range(1, 60)
     ]
     logged = [date(2023, 12, 25), WATERMARK, date(2024, 1, 5), date(2024, 1, 6), date(2023, 12, 25)]
     return {

@@ -5,6 +5,7 @@ import pytest
 from starloom.catalog import JOBS, MODELS, STREAMS
 from starloom.jobs.merges import land_source_orders
 from tests.comparing import assert_as_defined
+from tests.plans import assert_scalable, only_scalable_steps
 
 # Estimates and models have tests of their own, and so have the jobs that only move or empty tables.
 _UNDEFINED = {"import_table", "export_table", "rewrite_table", "reset_datamart", *(job.__name__ for job in MODELS)}
@@ -12,9 +13,12 @@ DEFINED = [name for name in JOBS if name not in _UNDEFINED and not name.startswi
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_sample_tables(spark, sample_dir, output, name):
+def test_sample_tables_with_plans_that_scale(spark, sample_dir, output, name):
     tables = str(sample_dir / "sf0.001")
-    assert_as_defined(JOBS[name], JOBS[name](spark, tables, output), tables)
+    with only_scalable_steps():
+        result = JOBS[name](spark, tables, output)
+    assert_scalable(result)
+    assert_as_defined(JOBS[name], result, tables)
 
 
 @pytest.mark.parametrize("name", DEFINED)

@@ -99,7 +99,8 @@ def test_only_real_changes_get_the_load_time(spark, tmp_path, output):
     onboard_changes(spark, tables, output)
     warehouse = Warehouse(spark, tables, output)
     assert rows_of(warehouse.read(D_CUSTOMER), "customer_id", "load_dttm") == [(1, OLD), (2, DEFAULT_RUN_TIME)]
-    assert rows_of(warehouse.read(F_ORDER), "order_status", "load_dttm") == [("created", DEFAULT_RUN_TIME), ("done", OLD)]
+    facts = rows_of(warehouse.read(F_ORDER), "order_status", "load_dttm")
+    assert facts == [("created", DEFAULT_RUN_TIME), ("done", OLD)]
     assert rows_of(warehouse.read(loading.QUARANTINED_MEMBERS), "key_name") == [("customer 3",)]
 
 

@@ -59,7 +59,8 @@ def test_figures_of_a_known_customer(spark, tmp_path, output):
         return order(number, order_completion_date=completion, order_status=status, load_dttm=FRESH, **values)
 
     facts = [november(1, 1, "done"), november(2, 4, "Done", product_id=2), november(3, None, None, product_id=3)]
-    facts += [order(number, order_created_date=date(2023, 1, 9), product_id=2, craftsman_id=2) for number in range(4, 8)]
+    january = {"order_created_date": date(2023, 1, 9), "product_id": 2, "craftsman_id": 2}
+    facts += [order(number, **january) for number in range(4, 8)]
     products = [product(1, "0.02"), product(2, "0.03", product_type="wool"), product(3, None)]
     members = {"d_product": products, "d_craftsman": [craftsman(1), craftsman(2)]}
     stored = [report(5), report(8, report_period="2022-02")]
@@ -115,7 +116,8 @@ def test_a_repeated_id_is_never_published(spark, tmp_path, output):
 
 def test_the_watermark_itself_is_not_a_change(spark, tmp_path, output):
     facts = [order(1, load_dttm=AT_WATERMARK), order(2, load_dttm=AT_WATERMARK + timedelta(microseconds=1))]
-    assert rows_of(extract_delta(spark, write_tables(tmp_path, **small_star(f_order=facts)), output), "order_id") == [(2,)]
+    tables = write_tables(tmp_path, **small_star(f_order=facts))
+    assert rows_of(extract_delta(spark, tables, output), "order_id") == [(2,)]
 
 
 def test_the_delta_is_the_same_when_too_many_members_changed_to_broadcast(spark, messy, output, monkeypatch):
@@ -141,7 +143,8 @@ def test_exactly_one_load_date_is_logged(spark, tmp_path, output, job, fact_load
 
 
 def test_reset_and_rebuild_start_the_log_afresh(spark, tmp_path, output):
-    tables = write_tables(tmp_path, **small_star(f_order=[order(1)], customer_report_datamart=[report(1, customer_id=7)]))
+    stored = [report(1, customer_id=7)]
+    tables = write_tables(tmp_path, **small_star(f_order=[order(1)], customer_report_datamart=stored))
     emptied = reset_datamart(spark, tables, output)
     assert emptied.isEmpty() and dict(emptied.dtypes) == DATAMART.columns
     assert logged_dates(spark, tables, output) == []

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from starloom.session import configure, new_folder, shared_folder
-from starloom.sources import warehouse as warehouse_module
+from starloom.sources import transaction
 from starloom.sources.commits import ConcurrentCommit
 from starloom.sources.readers import SchemaMismatch
 from starloom.sources.tables import D_CUSTOMER, F_ORDER, SOURCE_CUSTOMERS, Table
@@ -20,7 +20,7 @@ OTHER_NOTES = Table("other_notes", NOTES.columns)
 @pytest.fixture
 def notes(spark):
     def make(*rows):
-        values = ", ".join(f"({number}, {f'{period!r}' if period else 'NULL'}, {text!r})" for number, period, text in rows)
+        values = ", ".join(repr(row).replace("None", "NULL") for row in rows)
         return spark.sql(f"SELECT * FROM VALUES {values} AS t(id, period, text)")
 
     return make
@@ -100,11 +100,12 @@ def test_replacing_a_month_respects_rows_that_an_upsert_moved(warehouse, notes):
 
 
 def test_small_writes_are_folded_without_changing_the_rows(warehouse, notes, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_SMALL_WRITES", 2)
+    monkeypatch.setattr(transaction, "MAX_SMALL_WRITES", 2)
     for batch in range(1, 8):
         with warehouse.transaction("job", batch) as tx:
             tx.upsert(NOTES, notes((0, "2024-01", f"v{batch}"), (batch, "2024-01", "once")).coalesce(1))
             tx.append(OTHER_NOTES, notes((batch, "2024-01", "once")))
+            assert rows_of(tx.written(NOTES), "id") == [(0,), (batch,)]
             assert rows_of(tx.written(OTHER_NOTES), "id") == [(batch,)]
     once = [(batch, "once") for batch in range(1, 8)]
     assert rows_of(warehouse.read(NOTES), "id", "text") == [(0, "v7"), *once]
