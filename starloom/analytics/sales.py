@@ -14,11 +14,10 @@ from starloom.plans.star import read_star
 
 def commission_rollup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Total turnover, commission and status mix by month, year and overall, with and without category."""
-    orders = read_star(spark, input_dir, output_dir).dated().orders()
+    star = read_star(spark, input_dir, output_dir).dated()
     # Summed per customer first, so that six levels of totals multiply fewer rows.
-    cells = orders.groupBy("customer_id", "order_month", category()).agg(
-        F.count("*").alias("count_order"), count_status(DONE), count_not_done(), total().alias("money")
-    )
+    sums = F.count("*").alias("count_order"), count_status(DONE), count_not_done(), total().alias("money")
+    cells = star.per_customer(*sums, by=("order_month", category()))
     periods = (["order_month"], ["year"], [])
     levels = [*periods, *([*period, "product_type"] for period in periods)]
     totals = cells.withColumn("year", F.trunc("order_month", "year"))

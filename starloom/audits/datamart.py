@@ -1,13 +1,13 @@
 """Checks of the datamart against the warehouse."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import period_or_undated, with_period
 from starloom.functions.money import or_zero, total
 from starloom.operators.joins import lookup, prefixed, same_key
 from starloom.plans.constraints import is_refused, violations
-from starloom.plans.delta import changed_since, reported_customers, watermark
+from starloom.plans.delta import reported_customers, totals_by_change, watermark
 from starloom.plans.reports import order_sums, with_money_figures
 from starloom.plans.star import Star, read_star
 from starloom.sources.tables import CUSTOMER, DATAMART, LOAD_DATES
@@ -58,18 +58,21 @@ def datamart_drift_audit(spark: SparkSession, input_dir: str, output_dir: str |
     )
 
 
+def _delta_orders() -> Column:
+    return F.sum(F.when(F.col("in_delta"), F.col("orders")).otherwise(0)).alias("delta_orders")
+
+
 def unreported_customers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find customers with orders but no datamart row, and say how much of them the next refresh will see.
 
     ``refresh_datamart`` reports a new customer from the delta alone, so their other orders are missed.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    in_delta = changed_since(watermark(warehouse.read(LOAD_DATES)))
-    customers = Star.of(warehouse).orders().groupBy("customer_id")
-    customers = customers.agg(
-        F.count("*").alias("orders"),
-        F.count_if(in_delta).alias("delta_orders"),
-        total(F.when(~in_delta, F.col("product_price"))).alias("missed_money"),
+    totals = totals_by_change(Star.of(warehouse), watermark(warehouse.read(LOAD_DATES)))
+    customers = totals.groupBy("customer_id").agg(
+        F.sum("orders").alias("orders"),
+        _delta_orders(),
+        total(F.when(~F.col("in_delta"), F.col("money"))).alias("missed_money"),
     )
     seen = F.col("delta_orders")
     coverage = F.when(seen == 0, "none").when(seen == F.col("orders"), "all").otherwise("some")
@@ -84,10 +87,9 @@ def recompute_inflation_audit(spark: SparkSession, input_dir: str, output_dir: s
     of their orders as often. The audit multiplies by that factor instead of doing the join.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    in_delta = changed_since(watermark(warehouse.read(LOAD_DATES)))
-    months = Star.of(warehouse).orders().groupBy("customer_id", "order_month")
-    months = months.agg(
-        F.count("*").alias("count_order"), total().alias("customer_money"), F.count_if(in_delta).alias("delta_orders")
+    totals = totals_by_change(Star.of(warehouse), watermark(warehouse.read(LOAD_DATES)), by=["order_month"])
+    months = totals.groupBy("customer_id", "order_month").agg(
+        F.sum("orders").alias("count_order"), total("money").alias("customer_money"), _delta_orders()
     )
     factor = F.sum("delta_orders").over(Window.partitionBy("customer_id")) * F.col("datamart_rows")
     known = months.join(reported_customers(warehouse.read(DATAMART)), "customer_id").withColumn("factor", factor)

@@ -7,28 +7,19 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import NEVER_LOADED, day_literal, midnight, period_of, with_period
 from starloom.functions.money import or_zero, total
-from starloom.plans.delta import reported_customers, watermark
+from starloom.plans.delta import CHANGE_FLAGS, reported_customers, totals_by_change, watermark
 from starloom.plans.star import Star
 from starloom.sources.tables import DATAMART, LOAD_DATES, STAR_TABLES
 from starloom.sources.warehouse import Warehouse
 
-_CHANGE_FLAGS = {
-    "order_changed": "load_dttm",
-    "customer_changed": "customer_load_dttm",
-    "craftsman_changed": "craftsman_load_dttm",
-    "product_changed": "products_load_dttm",
-}
-
 
 def delta_change_causes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Explain the size of the next refresh: orders and customers by which of the four tables changed."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    since = midnight(watermark(warehouse.read(LOAD_DATES)))
-    flags = [(F.col(load_time) > since).alias(flag) for flag, load_time in _CHANGE_FLAGS.items()]
-    customers = Star.of(warehouse).orders().groupBy("customer_id", *flags).count()
+    customers = totals_by_change(Star.of(warehouse), watermark(warehouse.read(LOAD_DATES)))
     customers = customers.join(reported_customers(warehouse.read(DATAMART)), "customer_id", "left")
-    return customers.groupBy(*_CHANGE_FLAGS).agg(
-        F.sum("count").alias("orders"),
+    return customers.groupBy(*CHANGE_FLAGS).agg(
+        F.sum("orders").alias("orders"),
         F.count("*").alias("customers"),
         F.count_if(F.isnull("datamart_rows")).alias("new_customers"),
     )
@@ -97,14 +88,12 @@ def totals_as_of_load_dates(spark: SparkSession, input_dir: str, output_dir: str
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     log = warehouse.read(LOAD_DATES)
-    orders = Star.of(warehouse).dated().orders()
-    orders = orders.withColumn("day", F.greatest(_visible_from(), log.agg(F.min("load_dttm")).scalar()))
+    star = Star.of(warehouse).dated()
+    sales = star.sales().withColumn("day", F.greatest(_visible_from(), log.agg(F.min("load_dttm")).scalar()))
     # The lookup has one row per calendar day, whatever the size of the warehouse.
-    orders = orders.join(F.broadcast(_next_logged_date(log)), "day")
+    groups = sales.join(F.broadcast(_next_logged_date(log)), "day").groupBy("order_month", "customer_id", "load_date")
 
-    arrivals = orders.groupBy("order_month", "customer_id", "load_date").agg(
-        F.count("*").alias("orders"), total().alias("money")
-    )
+    arrivals = star.with_customers(groups.agg(F.count("*").alias("orders"), total().alias("money")))
     is_first = F.col("load_date") == F.min("load_date").over(Window.partitionBy("order_month", "customer_id"))
     added = arrivals.withColumn("is_first", is_first).groupBy("order_month", F.col("load_date").alias("added_on"))
     added = added.agg(

@@ -29,13 +29,14 @@ def _screened(tx: Transaction, reports: DataFrame, run_time: datetime) -> DataFr
 def publish_reports(tx: Transaction, reports: DataFrame, key: Sequence[str], run_time: datetime) -> None:
     """Let each fitting report overwrite all datamart rows with its key, or add it with a new id.
 
-    Only these rows are written. A repeated id ends the job before anyone can see them.
+    Only these rows are written. If one of their ids is not unique, the job ends before anyone sees them.
     """
     stored = tx.read(DATAMART)
     merged = merge(stored, _screened(tx, reports, run_time), key=key, id_column="id", last_id=tx.last_id(DATAMART))
     tx.upsert(DATAMART, changes(merged))
-    added = tx.written(DATAMART.plus(action="string")).where(F.col(ACTION) == INSERTED)
-    require_unique(stored.select("id").union(added.select("id")), "id")
+    written = tx.written(DATAMART.plus(action="string"))
+    overwritten = stored.select("id").join(written, "id", "left_semi")
+    require_unique(overwritten.union(written.where(F.col(ACTION) == INSERTED).select("id")), "id")
 
 
 def replace_reports(

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import period_of
-from starloom.operators.joins import lookup
-from starloom.plans.reports import craftsman_tallies, favourite_craftsmen, median_days
+from starloom.functions.calendar import with_period
+from starloom.plans.reports import median_days, most_ordered
 from starloom.plans.star import Star
-from starloom.session import checkpoint
+from starloom.session import measured
 from starloom.sources.tables import BY_REPORT_PERIOD, Table
 from starloom.sources.warehouse import Warehouse
 
@@ -27,15 +26,16 @@ REPLAYED_REPORT = Table(
 )
 
 
-def _recomputed(orders: DataFrame, year: int) -> DataFrame:
+def _recomputed(cells: DataFrame, tallies: DataFrame, year: int) -> DataFrame:
     """All months of the customers with an order loaded in the year, as known at its end."""
-    changed = orders.where(F.col("load_year") == year).select("customer_id").distinct()
-    history = lookup(orders.where(F.col("load_year") <= year), changed, "customer_id", "left_semi")
-    months = history.groupBy("customer_id", "order_month").agg(
-        F.count("*").alias("count_order"), F.sum("product_price").alias("customer_money"), median_days()
+    known, last_year = F.col("load_year") <= year, F.max("load_year").alias("load_year")
+    pairs = tallies.where(known).groupBy("customer_id", "craftsman_id").agg(F.sum("count").alias("count"), last_year)
+    customers = pairs.groupBy("customer_id").agg(most_ordered("craftsman_id").alias("top_craftsman_id"), last_year)
+    changed = customers.where(F.col("load_year") == year).withColumnRenamed("load_year", "last_round")
+    months = cells.where(known).join(changed, "customer_id").groupBy(*changed.columns, "order_month")
+    return with_period(
+        months.agg(F.sum("orders").alias("count_order"), F.sum("money").alias("customer_money"), median_days("orders"))
     )
-    reports = months.join(favourite_craftsmen(craftsman_tallies(history)), "customer_id")
-    return reports.withColumns({"report_period": period_of("order_month"), "last_round": F.lit(year)})
 
 
 def replay_load_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,11 +45,14 @@ def replay_load_history(spark: SparkSession, input_dir: str, output_dir: str | N
     after that year. ``last_round`` is the last year in which the customer was recomputed.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    columns = ["customer_id", "craftsman_id", "order_month", "product_price", "diff_order_date"]
-    orders = checkpoint(Star.of(warehouse).dated().orders().select(*columns, F.year("load_dttm").alias("load_year")))
+    star, load_year = Star.of(warehouse).dated(), F.year("load_dttm").alias("load_year")
+    # The star is summed up by year of loading beforehand, so that no refresh joins it again.
+    sums = F.count("*").alias("orders"), F.sum("product_price").alias("money")
+    cells = measured(star.per_customer(*sums, by=("order_month", "diff_order_date", load_year)))
+    tallies = measured(star.sales().groupBy("customer_id", "craftsman_id", load_year).count())
     finished = warehouse.last_run("replay_load_history")
-    for year in sorted(orders.agg(F.collect_set("load_year")).first()[0]):
+    for year in sorted(cells.agg(F.collect_set("load_year")).first()[0]):
         if finished is None or year > finished.mark:
             with warehouse.transaction("replay_load_history", year) as tx:
-                tx.upsert(REPLAYED_REPORT, _recomputed(orders, year))
+                tx.upsert(REPLAYED_REPORT, _recomputed(cells, tallies, year))
     return warehouse.read_or_empty(REPLAYED_REPORT)

@@ -56,7 +56,8 @@ def recommend_craftsmen(
     a few charts finds exactly the best scores, without pairing everyone with everyone.
     """
     history = read_star(spark, input_dir, output_dir).where(F.col("order_created_date") < day_literal(cutoff))
-    purchases = checkpoint(history.orders().select("customer_id", "craftsman_id", category()).distinct())
+    purchases = history.sales().select("customer_id", "craftsman_id", category()).distinct()
+    purchases = checkpoint(purchases.join(history.customers, "customer_id", "left_semi"))
     craft = F.concat(F.lit("craft: "), F.mode("product_type", deterministic=True))
     charts = F.array(craft, F.lit(_OVERALL)).alias("charts")
     craftsmen = checkpoint(purchases.groupBy("craftsman_id").agg(charts, F.count("*").alias("purchases")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import all_of
 from starloom.operators.joins import lookup, prefixed, same_key
-from starloom.session import checkpoint
+from starloom.session import checkpoint, shuffle_partitions
 
 MAX_EDITS = 2
 PIECES = MAX_EDITS + 1
@@ -52,7 +52,8 @@ def similar_pairs(
         crowded = entries.where(F.isnotnull("_cut"))
         if crowded.isEmpty():
             return reduce(DataFrame.union, found).distinct()
-        entries = _split(crowded, values)
+        # Splitting multiplies the rows, so they are first spread over all tasks.
+        entries = _split(crowded.repartition(shuffle_partitions(left.sparkSession), *texts), values, len(texts))
 
 
 def _blocks(entries: DataFrame, text_count: int, pairs_per_row: int) -> DataFrame:
@@ -82,7 +83,7 @@ def _placements(choices: Sequence[tuple[int, int, int]]) -> Column:
     return F.expr(f"array({', '.join(structs)})")
 
 
-def _split(entries: DataFrame, values: Sequence[str]) -> DataFrame:
+def _split(entries: DataFrame, values: Sequence[str], text_count: int) -> DataFrame:
     """File right rows under each third of the chosen text, and left rows under all they could match."""
     placed = entries.select(
         "*",
@@ -94,11 +95,12 @@ def _split(entries: DataFrame, values: Sequence[str]) -> DataFrame:
     start, size = begin + F.col("shift"), end - begin
     fits = (start >= 0) & (start + size <= F.length("_text"))
     rest = F.overlay("_text", F.lit(""), start + 1, size)
+    rests = (F.when(F.col("_cut.text") == at, rest).otherwise(F.col("_rests")[at]) for at in range(text_count))
     return placed.where(fits & length.between(F.col("_cut.shortest"), F.col("_cut.longest"))).select(
         *values,
         "_left",
         F.xxhash64("_block", length, "piece", F.substring("_text", start + 1, size)).alias("_block"),
-        F.transform("_rests", lambda old, at: F.when(at == F.col("_cut.text"), rest).otherwise(old)).alias("_rests"),
+        F.array(*rests).alias("_rests"),
     )
 
 

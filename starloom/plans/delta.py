@@ -9,11 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import NEVER_LOADED, midnight, timestamp
+from starloom.functions.money import total
 from starloom.operators.joins import lookup, prefixed, same_key
 from starloom.plans.star import Star
 
 DIMENSION_LOAD_TIMES = ("craftsman_load_dttm", "customer_load_dttm", "products_load_dttm")
 ALL_LOAD_TIMES = ("load_dttm", *DIMENSION_LOAD_TIMES)
+CHANGE_FLAGS = {
+    "order_changed": "load_dttm",
+    "customer_changed": "customer_load_dttm",
+    "craftsman_changed": "craftsman_load_dttm",
+    "product_changed": "products_load_dttm",
+}
 
 # The most changed members whose ids are broadcast; they take about 100 MB as hash tables.
 MAX_BROADCAST_IDS = 2_000_000
@@ -57,6 +64,16 @@ def changed_orders(star: Star, since: date) -> DataFrame:
     return _without_unchanged_facts(star, since).orders().where(changed_since(since))
 
 
+def totals_by_change(star: Star, since: date, by: Sequence[str] = ()) -> DataFrame:
+    """``orders`` and ``money`` per customer and combination of ``CHANGE_FLAGS``; ``in_delta`` if any is set."""
+    flags = {flag: (F.col(load_time) > midnight(since)).alias(flag) for flag, load_time in CHANGE_FLAGS.items()}
+    customer_changed = flags.pop("customer_changed")
+    groups = star.sales().groupBy("customer_id", *by, *flags.values())
+    totals = groups.agg(F.count("*").alias("orders"), total().alias("money"))
+    flagged = star.with_customers(totals).select(*totals.columns, customer_changed)
+    return flagged.withColumn("in_delta", F.greatest(*CHANGE_FLAGS))
+
+
 def reported_customers(datamart: DataFrame) -> DataFrame:
     """One row per customer in the datamart, so that joining it never repeats an order."""
     return datamart.groupBy("customer_id").agg(

@@ -34,9 +34,13 @@ def with_money_figures(sums: DataFrame) -> DataFrame:
     return sums.withColumns(figures)
 
 
-def median_days() -> Column:
-    """Aggregate: the exact median, for which Spark keeps one counter per distinct number of days."""
-    return F.median("diff_order_date").cast("decimal(10,1)").alias("median_time_order_completed")
+def median_days(orders: str | None = None) -> Column:
+    """Aggregate: the exact median, for which Spark keeps one counter per distinct number of days.
+
+    Each row is one order, unless a column says how many ``orders`` it stands for.
+    """
+    median = F.percentile("diff_order_date", 0.5, F.col(orders) if orders else 1)
+    return median.cast("decimal(10,1)").alias("median_time_order_completed")
 
 
 def most_ordered(value: str, orders: str = "count") -> Column:

@@ -68,9 +68,13 @@ class Star:
             )
         )
 
+    def with_customers(self, rows: DataFrame) -> DataFrame:
+        """The rows whose customer exists, with the customer's columns."""
+        return rows.join(self.customers.withColumnRenamed("load_dttm", "customer_load_dttm"), "customer_id")
+
     def orders(self) -> DataFrame:
         """Every order with all columns of its three members."""
-        return self.sales().join(self.customers.withColumnRenamed("load_dttm", "customer_load_dttm"), "customer_id")
+        return self.with_customers(self.sales())
 
     def checked_facts(self) -> DataFrame:
         """Every fact row with its price, the ``MISSING_FLAGS``, and ``is_orphan`` if any of them is set."""
@@ -80,7 +84,7 @@ class Star:
             rows = rows.join(found, flag.replace("_missing", "_id"), "left")
         return rows.fillna(True, MISSING_FLAGS).withColumn("is_orphan", F.greatest(*MISSING_FLAGS))
 
-    def per_customer(self, *figures: Column, by: tuple[str, ...] = ()) -> DataFrame:
+    def per_customer(self, *figures: Column, by: tuple[Column | str, ...] = ()) -> DataFrame:
         """Aggregate the orders by customer, checking that the customer exists only afterwards."""
         totals = self.sales().groupBy("customer_id", *by).agg(*figures)
         return totals.join(self.customers, "customer_id", "left_semi")

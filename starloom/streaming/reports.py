@@ -39,9 +39,9 @@ TALLIES = Table("live_report_tallies", {"customer_id": "bigint", "craftsman_id":
 def _update_report(tx: Transaction, batch: DataFrame, _: datetime) -> None:
     old_cells = tx.read_or_empty(CELLS, tx.months_touched(CELLS, batch.select(order_month())))
     old_tallies = tx.read_or_empty(TALLIES)
-    orders = Star.of(tx, batch).orders()
-    tx.append(CELLS, monthly_cells(orders, "customer_id"))
-    tx.append(TALLIES, craftsman_tallies(orders))
+    star = Star.of(tx, batch)
+    tx.append(CELLS, monthly_cells(star.sales(), "customer_id"))
+    tx.append(TALLIES, craftsman_tallies(star.sales()))
     cells, tallies = tx.written(CELLS), tx.written(TALLIES)
 
     all_cells = cells.union(having(old_cells, cells, ["customer_id", "order_month"]))
@@ -51,7 +51,7 @@ def _update_report(tx: Transaction, batch: DataFrame, _: datetime) -> None:
 
     pairs = tallies.union(having(old_tallies, tallies, ["customer_id"])).groupBy("customer_id", "craftsman_id")
     favourites = favourite_craftsmen(pairs.agg(F.sum("count").alias("count")))
-    tx.upsert(LIVE_REPORT, months.join(favourites, "customer_id"))
+    tx.upsert(LIVE_REPORT, months.join(star.with_customers(favourites), "customer_id"))
 
 
 def stream_monthly_report(

@@ -112,7 +112,7 @@ class _Mess:
     """Draws from so few values that ties, nulls, repeated keys and missing members are everywhere."""
 
     # The last two sort differently by code point and by UTF-16 unit.
-    TEXTS = ["a", "A", "a ", "", "é", "é", "b\n'\"", "～", "\U0001f9f6"]
+    TEXTS = ["a", "A", "a ", "", "\u00e9", "e\u0301", "b\n'\"", "\uff5e", "\U0001f9f6"]
     NAMES = ["Ada Loom", "ada loom", "Ada Loom ", "Adé Loom", "Bo Warp", "Bo Wrap", "Cy Weft", "\U0001f9f6 Weft", ""]
     EMAILS = [*(f"box{number}@mail.test" for number in range(14)), "BOX1@mail.test", " box2@mail.test", ""]
     TYPES = ["toys", "Toys", "toys ", "wool", "unknown", "", "～", "\U0001f9f6"]
