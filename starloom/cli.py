@@ -4,18 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from starloom.catalog import BATCH_JOBS, JOBS, STREAMS
-from starloom.functions.calendar import utc_now
 from starloom.session import start_session
 
 
-def _utc_time(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
-
-
 class _Settings(argparse.Action):
     def __call__(self, parser, namespace, values, option_string=None):
         if any("=" not in value for value in values):
@@ -26,7 +20,7 @@ class _Settings(argparse.Action):
 def _reading_of(option: inspect.Parameter) -> dict:
     """How ``argparse`` is to read a parameter."""
     if option.name == "run_time":
-        return {"type": _utc_time, "default": utc_now(), "help": "default: now; give the same time to resume a run"}
+        return {"type": datetime.fromisoformat, "help": "default: now; give the same time to resume a run"}
     if option.name == "options":
         return {"action": _Settings, "nargs": "+", "metavar": "NAME=VALUE", "required": True}
     parse = {date: date.fromisoformat, int: int, int | None: int, str: str}[option.annotation]

@@ -2,7 +2,7 @@
 
 A job's definition is ``sql/<job>.sql`` in its package. It is written for clarity, not speed, and the
 tests hold the job against it. ``$name`` stands for the shared definition ``plans/sql/<name>.sql``.
-Ids that a job is free to choose are null.
+The load time is that of a trial run, and ids that a job is free to choose are null.
 """
 
 from collections.abc import Callable

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 # The watermark of a datamart that has never been loaded.
 NEVER_LOADED = date(1900, 1, 1)
 
-# Stamped by a batch job whose caller names no time, which makes such runs reproducible.
-DEFAULT_RUN_TIME = datetime(2024, 7, 8, 3, 0)
-
 UNDATED = "undated"
 
 
+def as_utc(moment: datetime) -> datetime:
+    """The moment without a zone. One that has none is taken to be UTC already."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def utc_now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
+    return as_utc(datetime.now(UTC))
 
 
 def timestamp(moment: datetime) -> Column:

@@ -1,7 +1,6 @@
 """The steps from which the batch and streaming loads of the star are put together."""
 
 from collections.abc import Sequence
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,6 +14,7 @@ from starloom.plans.staging import Source, resolved_orders
 from starloom.sources.snapshot import Snapshot
 from starloom.sources.tables import F_ORDER, FACT_KEY, LOAD_TIME, MEMBER_IDS, PROGRESS, SOURCE_ORDERS, Table
 from starloom.sources.transaction import Transaction
+from starloom.sources.warehouse import Warehouse
 
 _MEMBER_KEY = {"dimension": "string", "key_name": "string", "key_detail": "string", "key_price": "decimal(15,2)"}
 
@@ -26,32 +26,26 @@ QUARANTINED_ORDERS = Table(
 )
 
 
-def stamped(rows: DataFrame, load_time: datetime) -> DataFrame:
-    return rows.withColumn("load_dttm", timestamp(load_time))
-
-
 def read_dimensions(tables: Snapshot) -> list[DataFrame]:
     return [tables.read(dimension.table) for dimension in DIMENSIONS]
 
 
 def staged_members(dimension: Dimension) -> Table:
-    columns = {name: dimension.source.columns[name] for name in (*dimension.key, *dimension.attributes)}
-    recency = {dimension.recency: dimension.source.columns[dimension.recency]}
-    return Table(f"stage_{dimension.name}", {**columns, **recency, "source_versions": "bigint"})
+    names = (*dimension.key, *dimension.attributes, dimension.recency)
+    columns = {name: dimension.source.columns[name] for name in names}
+    return Table(f"stage_{dimension.name}", {**columns, "source_versions": "bigint"})
 
 
-def stage_members(tx: Transaction, dimension: Dimension, source: DataFrame) -> None:
+def stage_members(tx: Transaction, dimension: Dimension) -> None:
     """Store the source's members, so that the wide source is scanned once per dimension."""
-    tx.replace(staged_members(dimension), source_members(source, dimension))
+    tx.replace(staged_members(dimension), source_members(tx.read(dimension.source), dimension))
 
 
-def merged_members(
-    tx: Transaction, dimension: Dimension, members: DataFrame, load_time: datetime, only_changes: bool = False
-) -> DataFrame:
+def merged_members(tx: Transaction, dimension: Dimension, members: DataFrame, only_changes: bool = False) -> DataFrame:
     """The dimension after an upsert. With ``only_changes``, rows that already agree keep their load time."""
     return merge(
         tx.read(dimension.table),
-        stamped(members, load_time),
+        tx.stamped(members),
         key=dimension.key,
         id_column=dimension.id_column,
         last_id=tx.last_id(dimension.table),
@@ -59,47 +53,44 @@ def merged_members(
     )
 
 
-def unseen_members(tx: Transaction, dimension: Dimension, members: DataFrame, load_time: datetime) -> DataFrame:
-    """Dimension rows for the members whose key the dimension lacks."""
-    return insertions(
-        tx.read(dimension.table),
-        stamped(members, load_time),
-        key=dimension.key,
-        id_column=dimension.id_column,
-        last_id=tx.last_id(dimension.table),
+def append_unseen_members(tx: Transaction, dimension: Dimension, members: DataFrame) -> None:
+    """Add the members whose key the dimension lacks, and leave all others alone."""
+    table = dimension.table
+    new = insertions(
+        tx.read(table), tx.stamped(members), key=dimension.key, id_column=dimension.id_column, last_id=tx.last_id(table)
     )
+    tx.append(table, new)
 
 
-def merge_staged_members(tx: Transaction, dimensions: Sequence[Dimension], load_time: datetime) -> None:
+def merge_staged_members(tx: Transaction, dimensions: Sequence[Dimension]) -> None:
     """Rewrite the dimensions with the staged members. Every matched row gets the load time."""
-    tx.find_last_ids(*(dimension.table for dimension in dimensions))
     for dimension in dimensions:
-        tx.replace(dimension.table, merged_members(tx, dimension, tx.read(staged_members(dimension)), load_time))
-    report_conflicts(tx, dimensions, load_time)
+        tx.replace(dimension.table, merged_members(tx, dimension, tx.read(staged_members(dimension))))
+    report_conflicts(tx, dimensions)
 
 
-def report_conflicts(tx: Transaction, dimensions: Sequence[Dimension], load_time: datetime) -> None:
+def report_conflicts(tx: Transaction, dimensions: Sequence[Dimension]) -> None:
     """Record the keys for which the load had to choose between several source versions."""
     members = (
         tx.read(staged_members(dimension)).select(*describe_key(dimension), "source_versions")
         for dimension in dimensions
     )
-    tx.append(SOURCE_CONFLICTS, stamped(reduce(DataFrame.union, members).where("source_versions > 1"), load_time))
+    tx.append(SOURCE_CONFLICTS, tx.stamped(reduce(DataFrame.union, members).where("source_versions > 1")))
 
 
-def quarantine_members(tx: Transaction, members: dict[Dimension, DataFrame], load_time: datetime) -> None:
-    """Set aside the members that have a null in their key."""
-    unkeyed = (
-        rows.where(~complete(dimension.key)).select(
-            *describe_key(dimension), F.to_json(F.struct(dimension.recency, *dimension.attributes)).alias("source_row")
-        )
-        for dimension, rows in members.items()
-    )
-    tx.append(QUARANTINED_MEMBERS, stamped(reduce(DataFrame.union, unkeyed), load_time))
+def quarantine_members(tx: Transaction, dimensions: Sequence[Dimension]) -> None:
+    """Set aside the staged members that have a null in their key."""
+
+    def unkeyed(dimension: Dimension) -> DataFrame:
+        values = F.to_json(F.struct(dimension.recency, *dimension.attributes)).alias("source_row")
+        members = tx.read(staged_members(dimension))
+        return members.where(~complete(dimension.key)).select(*describe_key(dimension), values)
+
+    tx.append(QUARANTINED_MEMBERS, tx.stamped(reduce(DataFrame.union, map(unkeyed, dimensions))))
 
 
-def quarantine_orders(tx: Transaction, orders: DataFrame, load_time: datetime) -> None:
-    tx.append(QUARANTINED_ORDERS, stamped(orders, load_time))
+def quarantine_orders(tx: Transaction, orders: DataFrame) -> None:
+    tx.append(QUARANTINED_ORDERS, tx.stamped(orders))
 
 
 def stage_orders(tx: Transaction, source: Source) -> None:
@@ -110,28 +101,27 @@ def stage_orders(tx: Transaction, source: Source) -> None:
     tx.replace(STAGED_ORDERS, resolved_orders(source, *read_dimensions(tx)))
 
 
-def merge_staged_orders(tx: Transaction, load_time: datetime, null_safe: bool) -> None:
+def merge_staged_orders(tx: Transaction, null_safe: bool) -> None:
     """Upsert the staged orders. The creation date is part of the key, so other months are not touched."""
-    last_id = tx.last_id(F_ORDER)
-    staged = stamped(tx.read(STAGED_ORDERS), load_time)
+    staged = tx.stamped(tx.read(STAGED_ORDERS))
     months = tx.months_touched(F_ORDER, staged)
     facts = tx.read(F_ORDER, months)
-    merged = merge(facts, staged, key=FACT_KEY, id_column="order_id", last_id=last_id, null_safe=null_safe)
+    merged = merge(facts, staged, key=FACT_KEY, id_column="order_id", last_id=tx.last_id(F_ORDER), null_safe=null_safe)
     tx.replace(F_ORDER, merged, months)
 
 
-def unseen_orders(tx: Transaction, load_time: datetime) -> DataFrame:
-    """Fact rows for the staged orders that the fact lacks, null equalling null."""
-    last_id = tx.last_id(F_ORDER)
-    staged = stamped(tx.read(STAGED_ORDERS), load_time)
+def append_unseen_orders(tx: Transaction) -> None:
+    """Add the staged orders that the fact lacks, null equalling null."""
+    staged = tx.stamped(tx.read(STAGED_ORDERS))
     facts = tx.read(F_ORDER, tx.months_touched(F_ORDER, staged))
-    return insertions(facts, staged, key=FACT_KEY, id_column="order_id", last_id=last_id, null_safe=True)
+    new = insertions(facts, staged, key=FACT_KEY, id_column="order_id", last_id=tx.last_id(F_ORDER), null_safe=True)
+    tx.append(F_ORDER, new)
 
 
-def read_with_actions(tables: Snapshot, table: Table, load_time: datetime) -> DataFrame:
-    """A table with what one load did to each row, and the row's ``previous_id``, null if inserted."""
+def read_with_actions(warehouse: Warehouse, table: Table) -> DataFrame:
+    """A table with what this run did to each row, and the row's ``previous_id``, null if inserted."""
     id_column, *others = table.columns
-    action = F.coalesce(F.when(F.col("load_dttm") == timestamp(load_time), F.col(ACTION)), F.lit(KEPT))
+    action = F.coalesce(F.when(F.col("load_dttm") == timestamp(warehouse.run_time), F.col(ACTION)), F.lit(KEPT))
     previous_id = F.when(action != INSERTED, F.col(id_column))
-    rows = tables.read(table.plus(action="string"))
+    rows = warehouse.read(table.plus(action="string"))
     return rows.select(id_column, previous_id.alias("previous_id"), action.alias(ACTION), *others)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import DEFAULT_RUN_TIME, timestamp, utc_now
+from starloom.functions.calendar import timestamp
 from starloom.functions.keys import any_of, complete
 from starloom.operators.joins import lookup
 from starloom.plans.members import DIMENSIONS, Dimension, lowest_ids
@@ -35,7 +35,7 @@ def compact_repeated_orders(spark: SparkSession, input_dir: str, output_dir: str
         F.min("order_id").alias("order_id"), F.max("load_dttm").alias("load_dttm"), F.count("*").alias("copies")
     )
     with_copies = F_ORDER.plus(copies="bigint")
-    with warehouse.transaction("compact_repeated_orders", utc_now()) as tx:
+    with warehouse.transaction("compact_repeated_orders") as tx:
         # Recorded first, so that the ids of removed copies are never given out again.
         tx.find_last_ids(F_ORDER)
         tx.replace(with_copies, compacted)
@@ -64,19 +64,20 @@ def _repointed(tables: Snapshot) -> DataFrame:
 
 
 def consolidate_duplicate_members(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Keep only the lowest id of each natural key and point the other ids' orders at it.
 
     The four tables are committed together, and moved orders get the run time so that the next
     refresh sees them. Returns the moved orders with their ids before and after.
     """
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    with warehouse.transaction("consolidate_duplicate_members", run_time) as tx:
+    warehouse = Warehouse(spark, input_dir, output_dir, run_time)
+    with warehouse.transaction("consolidate_duplicate_members") as tx:
+        tx.find_last_ids(*(dimension.table for dimension in DIMENSIONS))
         for dimension in DIMENSIONS:
             tx.replace(_duplicates_table(dimension), _duplicates(tx.read(dimension.table), dimension))
         orders = _repointed(tx)
-        load_time = F.when(F.col("moved"), timestamp(run_time)).otherwise(F.col("load_dttm"))
+        load_time = F.when(F.col("moved"), timestamp(tx.run_time)).otherwise(F.col("load_dttm"))
         tx.replace(F_ORDER, orders.withColumn("load_dttm", load_time))
         for dimension in DIMENSIONS:
             duplicates = tx.read(_duplicates_table(dimension))

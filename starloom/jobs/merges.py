@@ -5,107 +5,116 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import DEFAULT_RUN_TIME, timestamp, utc_now
+from starloom.functions.calendar import timestamp
 from starloom.jobs import loading
 from starloom.plans.members import CRAFTSMEN, CUSTOMERS, PRODUCTS, Dimension
 from starloom.plans.staging import Source, unkeyed_orders, unresolved_orders, without_repeats
 from starloom.sources.tables import F_ORDER, SOURCE_ORDERS, Table
+from starloom.sources.transaction import Transaction
 from starloom.sources.warehouse import Warehouse
 
 LANDED_ORDERS = Table("landed_orders", {**SOURCE_ORDERS.columns, "copies": "bigint"})
 
 
 def land_source_orders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the order source without its exact repeats; ``copies`` says how often each row came."""
+    """Store the order source without its exact repeats, and with how many copies of each row came."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     return warehouse.store(LANDED_ORDERS, without_repeats(warehouse.read(SOURCE_ORDERS)))
 
 
 def unresolved_source_orders(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Quarantine, with a reason, the source orders that a load's key lookups would silently lose."""
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    if warehouse.is_due("unresolved_source_orders", run_time):
-        with warehouse.transaction("unresolved_source_orders", run_time) as tx:
-            loading.quarantine_orders(tx, unkeyed_orders(Source.of(tx)), run_time)
-    return warehouse.read(loading.QUARANTINED_ORDERS).where(F.col("load_dttm") == timestamp(run_time)).drop("load_dttm")
+    warehouse = Warehouse(spark, input_dir, output_dir, run_time)
+    warehouse.run_once("unresolved_source_orders", _quarantine_unkeyed)
+    quarantined = warehouse.read(loading.QUARANTINED_ORDERS)
+    return quarantined.where(F.col("load_dttm") == timestamp(warehouse.run_time)).drop("load_dttm")
+
+
+def _quarantine_unkeyed(tx: Transaction) -> None:
+    loading.quarantine_orders(tx, unkeyed_orders(Source.of(tx)))
+
 
+def _merge_dimension(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    def write(tx: Transaction) -> None:
+        loading.stage_members(tx, dimension)
+        tx.find_last_ids(dimension.table)
+        loading.merge_staged_members(tx, [dimension])
 
-def _merge_dimension(warehouse: Warehouse, dimension: Dimension, load_time: datetime) -> DataFrame:
-    job = f"merge_{dimension.table.name}"
-    if warehouse.is_due(job, load_time):
-        with warehouse.transaction(job, load_time) as tx:
-            loading.stage_members(tx, dimension, tx.read(dimension.source))
-            loading.merge_staged_members(tx, [dimension], load_time)
-    return loading.read_with_actions(warehouse, dimension.table, load_time)
+    warehouse.run_once(f"merge_{dimension.table.name}", write)
+    return loading.read_with_actions(warehouse, dimension.table)
 
 
 def merge_customers(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Upsert the source's customers into ``d_customer`` by name and e-mail, keeping ids stable.
+    """Upsert the source's customers into their dimension by name and e-mail, keeping ids stable.
 
     Of several versions the one with the greatest source id wins. Returns the whole dimension with
     the ``action`` taken on each row.
     """
-    return _merge_dimension(Warehouse(spark, input_dir, output_dir), CUSTOMERS, run_time)
+    return _merge_dimension(Warehouse(spark, input_dir, output_dir, run_time), CUSTOMERS)
 
 
 def merge_craftsmen(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Upsert the craftsmen named in the source's orders into ``d_craftsman`` by name and e-mail.
+    """Upsert the craftsmen named in the source's orders into their dimension by name and e-mail.
 
     Of several versions the one on the latest order wins. Returns the whole dimension with the
     ``action`` taken on each row.
     """
-    return _merge_dimension(Warehouse(spark, input_dir, output_dir), CRAFTSMEN, run_time)
+    return _merge_dimension(Warehouse(spark, input_dir, output_dir, run_time), CRAFTSMEN)
 
 
 def merge_products(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Upsert the products named in the source's orders into ``d_product``.
+    """Upsert the products named in the source's orders into their dimension.
 
     The key is name, description and price, so a new price makes a new product and old orders keep
     their value. Returns the whole dimension with the ``action`` taken on each row.
     """
-    return _merge_dimension(Warehouse(spark, input_dir, output_dir), PRODUCTS, run_time)
+    return _merge_dimension(Warehouse(spark, input_dir, output_dir, run_time), PRODUCTS)
 
 
 def resolve_order_keys(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the source's orders with warehouse ids in place of natural keys, merging nothing first."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    with warehouse.transaction("resolve_order_keys", utc_now()) as tx:
+    with warehouse.transaction("resolve_order_keys") as tx:
         loading.stage_orders(tx, Source.of(tx))
     return warehouse.read(loading.STAGED_ORDERS)
 
 
-def _merge_orders(warehouse: Warehouse, job: str, load_time: datetime, null_safe: bool) -> DataFrame:
-    if warehouse.is_due(job, load_time):
-        with warehouse.transaction(job, load_time) as tx:
-            source = Source.of(tx)
-            loading.stage_orders(tx, source)
-            tx.find_last_ids(F_ORDER)
-            loading.quarantine_orders(tx, unresolved_orders(source, *loading.read_dimensions(tx)), load_time)
-            loading.merge_staged_orders(tx, load_time, null_safe)
-    return loading.read_with_actions(warehouse, F_ORDER, load_time)
+def _merge_orders(warehouse: Warehouse, null_safe: bool) -> DataFrame:
+    def write(tx: Transaction) -> None:
+        source = Source.of(tx)
+        loading.stage_orders(tx, source)
+        tx.find_last_ids(F_ORDER)
+        loading.quarantine_orders(tx, unresolved_orders(source, *loading.read_dimensions(tx)))
+        loading.merge_staged_orders(tx, null_safe)
+
+    warehouse.run_once(f"merge_{F_ORDER.name}", write)
+    return loading.read_with_actions(warehouse, F_ORDER)
 
 
 def merge_orders(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Upsert the source's orders into ``f_order`` by SQL equality, so one with a null is inserted anew.
+    """Upsert the source's orders into the fact by SQL equality, so one with a null is inserted anew.
 
     The dimensions stay as they are; orders with a member they lack are quarantined. Returns the
     whole fact with the ``action`` taken on each row.
     """
-    return _merge_orders(Warehouse(spark, input_dir, output_dir), "merge_orders", run_time, null_safe=False)
+    return _merge_orders(Warehouse(spark, input_dir, output_dir, run_time), null_safe=False)
 
 
 def merge_orders_null_safe(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Like ``merge_orders``, but null equals null, so unfinished orders that are there already are recognised."""
-    return _merge_orders(Warehouse(spark, input_dir, output_dir), "merge_orders_null_safe", run_time, null_safe=True)
+    """Upsert the source's orders into the fact, recognising unfinished orders that are there already.
+
+    Null equals null in the comparison; everything else is as in ``merge_orders``.
+    """
+    return _merge_orders(Warehouse(spark, input_dir, output_dir, run_time), null_safe=True)

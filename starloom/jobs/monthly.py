@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import DEFAULT_RUN_TIME, periods_between
+from starloom.functions.calendar import periods_between
 from starloom.jobs import publishing
 from starloom.plans.delta import ALL_LOAD_TIMES, changed_orders, watermark
 from starloom.plans.reports import monthly_report
@@ -35,70 +35,72 @@ def stage_monthly_reports(tx: Transaction) -> None:
     tx.replace(MONTHLY_REPORTS, monthly_report(star.sales(), star.customers))
 
 
-def _stage(warehouse: Warehouse, run_time: datetime) -> None:
+def publish_monthly_reports(tx: Transaction) -> None:
+    publishing.publish_reports(tx, tx.read(MONTHLY_REPORTS), publishing.BY_CUSTOMER_AND_PERIOD)
+
+
+def _stage(warehouse: Warehouse) -> None:
     """Commit the reports by themselves first, so that a restart need not compute them again."""
-    if warehouse.ends_with(_STAGE, run_time):
+    if warehouse.ends_with(_STAGE):
         return
-    with warehouse.transaction(_STAGE, run_time) as tx:
+    with warehouse.transaction(_STAGE) as tx:
         changed = changed_orders(Star.of(tx).dated(), watermark(tx.read(LOAD_DATES))).groupBy("customer_id")
         tx.replace(CHANGED_CUSTOMERS, changed.agg(F.max(F.greatest(*ALL_LOAD_TIMES)).alias("changed_at")))
         tx.find_last_ids(DATAMART, LOAD_DATES)
         stage_monthly_reports(tx)
 
 
-def _write_reports(tx: Transaction, run_time: datetime) -> None:
-    publishing.publish_reports(tx, tx.read(MONTHLY_REPORTS), publishing.BY_CUSTOMER_AND_PERIOD, run_time)
-
-
 def refresh_monthly_datamart(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Recompute every month of the customers who changed since the last load; return the whole datamart.
 
     The datamart and the new load date, which takes the fact's load times into account, are one
     commit. A restart with the same run time goes on from the staged reports.
     """
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    if warehouse.is_due(_PUBLISH, run_time):
-        _stage(warehouse, run_time)
-        with warehouse.transaction(_PUBLISH, run_time) as tx:
-            _write_reports(tx, run_time)
-            publishing.log_load_date(tx, tx.read(CHANGED_CUSTOMERS), ["changed_at"], run_time)
+    warehouse = Warehouse(spark, input_dir, output_dir, run_time)
+    if warehouse.is_due(_PUBLISH):
+        _stage(warehouse)
+        with warehouse.transaction(_PUBLISH) as tx:
+            publish_monthly_reports(tx)
+            publishing.log_load_date(tx, tx.read(CHANGED_CUSTOMERS), ["changed_at"])
     return warehouse.read(DATAMART)
 
 
+def _rebuild(tx: Transaction) -> None:
+    star = Star.of(tx).dated()
+    tx.replace(MONTHLY_REPORTS, monthly_report(star.sales(), star.customers))
+    tx.find_last_ids(DATAMART, LOAD_DATES)
+    tx.replace(LOAD_DATES, publishing.next_log_row(tx, star.orders(), ALL_LOAD_TIMES))
+    publishing.replace_reports(tx, tx.read(MONTHLY_REPORTS))
+
+
 def rebuild_monthly_datamart(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Replace the datamart by the reports of all customers and months, and start the load log afresh.
 
     Both are one commit, so readers keep the old datamart until the new one is complete.
     """
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    if warehouse.is_due("rebuild_monthly_datamart", run_time):
-        with warehouse.transaction("rebuild_monthly_datamart", run_time) as tx:
-            star = Star.of(tx).dated()
-            tx.replace(MONTHLY_REPORTS, monthly_report(star.sales(), star.customers))
-            tx.find_last_ids(DATAMART, LOAD_DATES)
-            tx.replace(LOAD_DATES, publishing.next_log_row(tx, star.orders(), ALL_LOAD_TIMES, run_time))
-            publishing.replace_reports(tx, tx.read(MONTHLY_REPORTS), run_time)
+    warehouse = Warehouse(spark, input_dir, output_dir, run_time)
+    warehouse.run_once("rebuild_monthly_datamart", _rebuild)
     return warehouse.read(DATAMART)
 
 
 def resume_refresh_after_stop(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Rehearse a failure: stop a monthly refresh at its worst moment, restart it and sum up each period.
 
     The first attempt ends when the datamart's files are written but the load date is not. Readers
     still see the old datamart then, and the second attempt knows only what the output folder holds.
     """
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    _stage(warehouse, run_time)
-    with suppress(_Stopped), warehouse.transaction(_PUBLISH, run_time) as tx:
-        _write_reports(tx, run_time)
+    warehouse = Warehouse(spark, input_dir, output_dir, run_time)
+    _stage(warehouse)
+    with suppress(_Stopped), warehouse.transaction(_PUBLISH) as tx:
+        publish_monthly_reports(tx)
         raise _Stopped
-    datamart = refresh_monthly_datamart(spark, input_dir, warehouse.output.path, run_time)
+    datamart = refresh_monthly_datamart(spark, input_dir, warehouse.output.path, warehouse.run_time)
     return datamart.groupBy("report_period").agg(
         F.count("*").alias("datamart_rows"),
         F.count_distinct("customer_id").alias("customers"),
@@ -111,7 +113,7 @@ def backfill_report_periods(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
     first_period: str = "2023-10",
     last_period: str = "2023-12",
 ) -> DataFrame:
@@ -120,13 +122,14 @@ def backfill_report_periods(
     The periods' rows are replaced by new ones with fresh ids. Other periods and the load log stay.
     """
     periods = periods_between(first_period, last_period)
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    job = f"backfill {periods[0]} to {periods[-1]}"
-    if warehouse.is_due(job, run_time):
-        with warehouse.transaction(job, run_time) as tx:
-            star = Star.of(tx).dated()
-            in_range = Star.of(tx, tx.read(F_ORDER, periods)).sales()
-            tx.replace(MONTHLY_REPORTS, monthly_report(in_range, star.customers, history=star.sales()))
-            tx.find_last_ids(DATAMART)
-            publishing.replace_reports(tx, tx.read(MONTHLY_REPORTS), run_time, periods)
+
+    def write(tx: Transaction) -> None:
+        star = Star.of(tx).dated()
+        in_range = Star.of(tx, tx.read(F_ORDER, periods)).sales()
+        tx.replace(MONTHLY_REPORTS, monthly_report(in_range, star.customers, history=star.sales()))
+        tx.find_last_ids(DATAMART)
+        publishing.replace_reports(tx, tx.read(MONTHLY_REPORTS), periods)
+
+    warehouse = Warehouse(spark, input_dir, output_dir, run_time)
+    warehouse.run_once(f"backfill {periods[0]} to {periods[-1]}", write)
     return warehouse.read(DATAMART)

@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import DEFAULT_RUN_TIME
 from starloom.functions.keys import complete
 from starloom.jobs import loading
 from starloom.operators.merge import ACTION, INSERTED, UPDATED, changes
@@ -17,43 +16,37 @@ from starloom.sources.transaction import Transaction
 from starloom.sources.warehouse import Warehouse
 
 
-def _stage_source(tx: Transaction, load_time: datetime) -> Source:
+def _stage_source(tx: Transaction) -> Source:
     """Start the passes over the source that do not depend on the warehouse. Each drops exact repeats."""
     source = Source.of(tx)
     for dimension in DIMENSIONS:
-        loading.stage_members(tx, dimension, source.rows_of(dimension))
+        loading.stage_members(tx, dimension)
     tx.find_last_ids(*STAR_TABLES)
-    loading.quarantine_orders(tx, unkeyed_orders(source), load_time)
+    loading.quarantine_orders(tx, unkeyed_orders(source))
     return source
 
 
-def load_source(warehouse: Warehouse, load_time: datetime) -> None:
-    """Merge the dimensions and then the fact, in one commit, unless that has been done for this time."""
-    if warehouse.is_due("onboard_source", load_time):
-        with warehouse.transaction("onboard_source", load_time) as tx:
-            source = _stage_source(tx, load_time)
-            loading.merge_staged_members(tx, DIMENSIONS, load_time)
-            loading.stage_orders(tx, source)
-            loading.merge_staged_orders(tx, load_time, null_safe=False)
+def load_source(tx: Transaction) -> None:
+    """Merge the dimensions, and then the fact against the merged dimensions."""
+    source = _stage_source(tx)
+    loading.merge_staged_members(tx, DIMENSIONS)
+    loading.stage_orders(tx, source)
+    loading.merge_staged_orders(tx, null_safe=False)
 
 
-def load_changes(warehouse: Warehouse, load_time: datetime) -> None:
-    """Write only the members and orders that are new or differ, in one commit."""
-    if warehouse.is_due("onboard_changes", load_time):
-        with warehouse.transaction("onboard_changes", load_time) as tx:
-            source = _stage_source(tx, load_time)
-            members = {dimension: tx.read(loading.staged_members(dimension)) for dimension in DIMENSIONS}
-            for dimension, rows in members.items():
-                keyed = rows.where(complete(dimension.key))
-                merged = loading.merged_members(tx, dimension, keyed, load_time, only_changes=True)
-                tx.upsert(dimension.table, changes(merged))
-            loading.quarantine_members(tx, members, load_time)
-            loading.stage_orders(tx, source)
-            tx.append(F_ORDER, loading.unseen_orders(tx, load_time))
+def load_changes(tx: Transaction) -> None:
+    """Write only the members and orders that are new or differ."""
+    source = _stage_source(tx)
+    for dimension in DIMENSIONS:
+        keyed = tx.read(loading.staged_members(dimension)).where(complete(dimension.key))
+        tx.upsert(dimension.table, changes(loading.merged_members(tx, dimension, keyed, only_changes=True)))
+    loading.quarantine_members(tx, DIMENSIONS)
+    loading.stage_orders(tx, source)
+    loading.append_unseen_orders(tx)
 
 
 def onboard_source(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Load the source into the three dimensions and the fact, all or nothing.
 
@@ -61,9 +54,9 @@ def onboard_source(
     date or status matches nothing, so each load inserts it anew. ``onboard_changes`` avoids both.
     Returns the whole fact with its members' attributes.
     """
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    load_source(warehouse, run_time)
-    orders = loading.read_with_actions(warehouse, F_ORDER, run_time)
+    warehouse = Warehouse(spark, input_dir, output_dir, run_time)
+    warehouse.run_once("onboard_source", load_source)
+    orders = loading.read_with_actions(warehouse, F_ORDER)
     for dimension in reversed(DIMENSIONS):
         orders = orders.join(warehouse.read(dimension.table).drop("load_dttm"), dimension.id_column, "left")
     return orders.select(
@@ -80,9 +73,10 @@ def onboard_source(
     )
 
 
-def _row_counts(warehouse: Warehouse, load_time: datetime) -> DataFrame:
+def _onboard_changes(warehouse: Warehouse) -> DataFrame:
+    warehouse.run_once("onboard_changes", load_changes)
     counts = (
-        loading.read_with_actions(warehouse, table, load_time).agg(
+        loading.read_with_actions(warehouse, table).agg(
             F.lit(table.name).alias("table_name"),
             F.count_if(F.col(ACTION) == INSERTED).alias("rows_inserted"),
             F.count_if(F.col(ACTION) == UPDATED).alias("rows_updated"),
@@ -94,25 +88,21 @@ def _row_counts(warehouse: Warehouse, load_time: datetime) -> DataFrame:
 
 
 def onboard_changes(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Load only what is new or different in the source, which keeps the next refresh small.
 
     Members with a null in their key are quarantined, and fact rows are never updated. Returns the
     rows inserted, updated and present per table.
     """
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    load_changes(warehouse, run_time)
-    return _row_counts(warehouse, run_time)
+    return _onboard_changes(Warehouse(spark, input_dir, output_dir, run_time))
 
 
 def onboard_source_repeatable(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Run ``onboard_changes`` twice, a second apart, to show that a repeated load changes nothing."""
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    runs = []
-    for run, load_time in enumerate([run_time, run_time + timedelta(seconds=1)], start=1):
-        load_changes(warehouse, load_time)
-        runs.append(_row_counts(warehouse, load_time).select(F.lit(run).alias("run"), "*"))
-    return reduce(DataFrame.union, runs)
+    """Load the source's changes twice, a second apart, to show that a repeated load changes nothing."""
+    warehouse = Warehouse(spark, input_dir, output_dir, run_time)
+    first = _onboard_changes(warehouse).select(F.lit(1).alias("run"), "*")
+    warehouse.start_run(warehouse.run_time + timedelta(seconds=1))
+    return first.union(_onboard_changes(warehouse).select(F.lit(2).alias("run"), "*"))

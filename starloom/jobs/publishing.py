@@ -1,12 +1,10 @@
 """The steps that put reports into the datamart and dates into its load log."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import timestamp
 from starloom.operators.ids import with_new_ids
 from starloom.operators.merge import ACTION, INSERTED, changes, merge
 from starloom.plans.constraints import accepted, rejected, require_unique
@@ -20,38 +18,36 @@ BY_CUSTOMER_AND_PERIOD = ("customer_id", "report_period")
 QUARANTINED_REPORTS = Table("quarantine_reports", {**DRAFT_REPORT, "reason": "string", **LOAD_TIME})
 
 
-def _screened(tx: Transaction, reports: DataFrame, run_time: datetime) -> DataFrame:
+def _screened(tx: Transaction, reports: DataFrame) -> DataFrame:
     """Quarantine the reports that the datamart would refuse, and return the others in its types."""
-    tx.append(QUARANTINED_REPORTS, rejected(reports).withColumn("load_dttm", timestamp(run_time)))
+    tx.append(QUARANTINED_REPORTS, tx.stamped(rejected(reports)))
     return accepted(reports)
 
 
-def publish_reports(tx: Transaction, reports: DataFrame, key: Sequence[str], run_time: datetime) -> None:
+def publish_reports(tx: Transaction, reports: DataFrame, key: Sequence[str]) -> None:
     """Let each fitting report overwrite all datamart rows with its key, or add it with a new id.
 
     Only these rows are written. If one of their ids is not unique, the job ends before anyone sees them.
     """
     stored = tx.read(DATAMART)
-    merged = merge(stored, _screened(tx, reports, run_time), key=key, id_column="id", last_id=tx.last_id(DATAMART))
+    merged = merge(stored, _screened(tx, reports), key=key, id_column="id", last_id=tx.last_id(DATAMART))
     tx.upsert(DATAMART, changes(merged))
     written = tx.written(DATAMART.plus(action="string"))
     overwritten = stored.select("id").join(written, "id", "left_semi")
     require_unique(overwritten.union(written.where(F.col(ACTION) == INSERTED).select("id")), "id")
 
 
-def replace_reports(
-    tx: Transaction, reports: DataFrame, run_time: datetime, periods: Sequence[str] | None = None
-) -> None:
+def replace_reports(tx: Transaction, reports: DataFrame, periods: Sequence[str] | None = None) -> None:
     """Put the fitting reports, with new ids, in place of the datamart or of some of its periods."""
-    tx.replace(DATAMART, with_new_ids(_screened(tx, reports, run_time), "id", tx.last_id(DATAMART)), periods)
+    tx.replace(DATAMART, with_new_ids(_screened(tx, reports), "id", tx.last_id(DATAMART)), periods)
     require_unique(tx.read(DATAMART), "id")
 
 
-def next_log_row(tx: Transaction, rows: DataFrame, load_times: Sequence[str], run_time: datetime) -> DataFrame:
+def next_log_row(tx: Transaction, rows: DataFrame, load_times: Sequence[str]) -> DataFrame:
     """A new id with the day of the rows' latest load time, or of the run if there are no rows."""
-    day = latest_load(load_times, run_time).cast("date")
+    day = latest_load(load_times, tx.run_time).cast("date")
     return rows.agg(F.lit(tx.last_id(LOAD_DATES) + 1).alias("id"), day.alias("load_dttm"))
 
 
-def log_load_date(tx: Transaction, rows: DataFrame, load_times: Sequence[str], run_time: datetime) -> None:
-    tx.append(LOAD_DATES, next_log_row(tx, rows, load_times, run_time))
+def log_load_date(tx: Transaction, rows: DataFrame, load_times: Sequence[str]) -> None:
+    tx.append(LOAD_DATES, next_log_row(tx, rows, load_times))

@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import DEFAULT_RUN_TIME, NEVER_LOADED, day_literal, utc_now
+from starloom.functions.calendar import NEVER_LOADED, day_literal
 from starloom.jobs import publishing
 from starloom.jobs.loading import read_with_actions
 from starloom.jobs.onboarding import load_source
@@ -20,6 +20,7 @@ from starloom.plans.constraints import is_refused
 from starloom.plans.delta import (
     DIMENSION_LOAD_TIMES,
     changed_orders,
+    changed_since,
     delta,
     known_customers,
     latest_load,
@@ -88,47 +89,51 @@ def _staged_reports(tables: Snapshot) -> DataFrame:
     return tables.read(NEW_REPORTS).union(tables.read(CHANGED_REPORTS)).toDF(*DRAFT_REPORT)
 
 
-def _publish(tx: Transaction, since: date, run_time: datetime) -> None:
-    tx.replace(DELTA, delta(Star.of(tx), tx.read(DATAMART), since))
+def _publish(tx: Transaction, since: date | None = None) -> None:
+    """Stage the delta and both kinds of report, and publish them."""
+    tx.replace(DELTA, delta(Star.of(tx), tx.read(DATAMART), since or watermark(tx.read(LOAD_DATES))))
     tx.find_last_ids(DATAMART, LOAD_DATES)
     delta_rows = tx.read(DELTA).withColumn("order_month", F.to_date("report_period"))
     _stage_reports(tx, NEW_REPORTS, delta_rows.where(F.isnull("exist_customer_id")))
     _stage_changed_reports(tx, delta_rows)
-    publishing.publish_reports(tx, _staged_reports(tx), publishing.BY_CUSTOMER, run_time)
+    publishing.publish_reports(tx, _staged_reports(tx), publishing.BY_CUSTOMER)
 
 
-def _refresh(warehouse: Warehouse, run_time: datetime, latest_watermark: date = date.max) -> None:
-    if warehouse.is_due("refresh_datamart", run_time):
-        with warehouse.transaction("refresh_datamart", run_time) as tx:
-            _publish(tx, min(watermark(tx.read(LOAD_DATES)), latest_watermark), run_time)
-            publishing.log_load_date(tx, tx.read(DELTA), DIMENSION_LOAD_TIMES, run_time)
+def _refresh(tx: Transaction, since: date | None = None) -> None:
+    _publish(tx, since)
+    publishing.log_load_date(tx, tx.read(DELTA), DIMENSION_LOAD_TIMES)
 
 
 def refresh_datamart(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Bring the datamart up to date with the changes since its last load, and return all of it.
 
     Reports and load date are one commit, so a stop can neither lose a change nor publish it twice.
     """
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    _refresh(warehouse, run_time)
+    warehouse = Warehouse(spark, input_dir, output_dir, run_time)
+    warehouse.run_once("refresh_datamart", _refresh)
     return warehouse.read(DATAMART)
 
 
+def _refresh_after_load(tx: Transaction) -> None:
+    """Even a log that runs ahead of the clock must not hide the rows that this run has loaded."""
+    before_the_load = (tx.run_time - timedelta(microseconds=1)).date()
+    _refresh(tx, min(watermark(tx.read(LOAD_DATES)), before_the_load))
+
+
 def source_to_datamart(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Onboard the source and then refresh the datamart from the merged warehouse.
 
     A restart with the same run time skips whichever of the two has been committed. Returns the main
     figures of the source's customers, including those whose reports the datamart refused.
     """
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    load_source(warehouse, run_time)
-    # Even a log that runs ahead of the clock must not hide the rows that were just loaded.
-    _refresh(warehouse, run_time, latest_watermark=(run_time - timedelta(microseconds=1)).date())
-    loaded = changes(read_with_actions(warehouse, D_CUSTOMER, run_time))
+    warehouse = Warehouse(spark, input_dir, output_dir, run_time)
+    warehouse.run_once("onboard_source", load_source)
+    warehouse.run_once("refresh_datamart", _refresh_after_load)
+    loaded = changes(read_with_actions(warehouse, D_CUSTOMER))
     loaded = loaded.select("customer_id", F.col("previous_id").alias("previous_customer_id"))
     figures = ["report_period", "count_order", "count_order_done", "customer_money", "platform_money"]
     reports = _staged_reports(warehouse).join(loaded, "customer_id")
@@ -136,7 +141,7 @@ def source_to_datamart(
 
 
 def _reset(warehouse: Warehouse) -> None:
-    with warehouse.transaction("reset_datamart", utc_now()) as tx:
+    with warehouse.transaction("reset_datamart") as tx:
         for table in (DATAMART, LOAD_DATES):
             tx.replace(table, no_rows(tx.spark, table))
 
@@ -149,21 +154,21 @@ def reset_datamart(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def rebuild_datamart(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Reset the datamart and fill it by a first, full load.
 
     Every customer is new and the delta is the whole star, so the delta is not copied to a stage.
     """
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    if warehouse.is_due("rebuild_datamart", run_time):
+    warehouse = Warehouse(spark, input_dir, output_dir, run_time)
+    if warehouse.is_due("rebuild_datamart"):
         _reset(warehouse)
-        with warehouse.transaction("rebuild_datamart", run_time) as tx:
-            orders = changed_orders(Star.of(tx), NEVER_LOADED)
+        with warehouse.transaction("rebuild_datamart") as tx:
+            orders = Star.of(tx).orders().where(changed_since(NEVER_LOADED))
             _stage_reports(tx, NEW_REPORTS, orders)
             tx.find_last_ids(DATAMART, LOAD_DATES)
-            publishing.log_load_date(tx, orders, DIMENSION_LOAD_TIMES, run_time)
-            publishing.replace_reports(tx, tx.read(NEW_REPORTS).toDF(*DRAFT_REPORT), run_time)
+            publishing.log_load_date(tx, orders, DIMENSION_LOAD_TIMES)
+            publishing.replace_reports(tx, tx.read(NEW_REPORTS).toDF(*DRAFT_REPORT))
     return warehouse.read(DATAMART)
 
 
@@ -183,7 +188,7 @@ def changed_known_customers(spark: SparkSession, input_dir: str, output_dir: str
 def new_customer_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage a report, from the delta alone, for each changed customer who is not in the datamart yet."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    with warehouse.transaction("new_customer_report", utc_now()) as tx:
+    with warehouse.transaction("new_customer_report") as tx:
         _stage_reports(tx, NEW_REPORTS, _of_new_customers(tx, _current_delta(tx)))
     return warehouse.read(NEW_REPORTS)
 
@@ -191,22 +196,20 @@ def new_customer_report(spark: SparkSession, input_dir: str, output_dir: str | N
 def changed_customer_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage a report, from their whole history, for each changed customer who is in the datamart."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    with warehouse.transaction("changed_customer_report", utc_now()) as tx:
+    with warehouse.transaction("changed_customer_report") as tx:
         _stage_changed_reports(tx, _current_delta(tx))
     return warehouse.read(CHANGED_REPORTS)
 
 
 def publish_datamart(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Stage and publish the changed customers' reports, but leave the load log alone.
 
     Returns for each of them whether the report was inserted, written over their rows or rejected.
     """
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    if warehouse.is_due("publish_datamart", run_time):
-        with warehouse.transaction("publish_datamart", run_time) as tx:
-            _publish(tx, watermark(tx.read(LOAD_DATES)), run_time)
+    warehouse = Warehouse(spark, input_dir, output_dir, run_time)
+    warehouse.run_once("publish_datamart", _publish)
     refused = is_refused(list(DRAFT_REPORT))
     reports = _staged_reports(warehouse).join(warehouse.read(KNOWN_CUSTOMERS), "customer_id", "left")
     return reports.select(
@@ -219,26 +222,28 @@ def publish_datamart(
     )
 
 
+def _advance(tx: Transaction) -> None:
+    since = watermark(tx.read(LOAD_DATES))
+    tx.find_last_ids(LOAD_DATES)
+    summary = changed_orders(Star.of(tx), since).agg(
+        day_literal(since).alias("previous_watermark"),
+        F.count("*").alias("delta_orders"),
+        *(latest_load([column], tx.run_time).alias(name) for name, column in _LATEST_LOADS.items()),
+    )
+    tx.replace(DELTA_SUMMARY, summary)
+    publishing.log_load_date(tx, tx.read(DELTA_SUMMARY), list(_LATEST_LOADS))
+
+
 def advance_load_date(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Log the day of the delta's latest member load as the next watermark, and say how it came about.
 
     The fact's own load time plays no part, so the day may lie before the watermark. It is logged
     all the same and then changes nothing.
     """
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    if warehouse.is_due("advance_load_date", run_time):
-        with warehouse.transaction("advance_load_date", run_time) as tx:
-            since = watermark(tx.read(LOAD_DATES))
-            summary = changed_orders(Star.of(tx), since).agg(
-                day_literal(since).alias("previous_watermark"),
-                F.count("*").alias("delta_orders"),
-                *(latest_load([column], run_time).alias(name) for name, column in _LATEST_LOADS.items()),
-            )
-            tx.replace(DELTA_SUMMARY, summary)
-            tx.find_last_ids(LOAD_DATES)
-            publishing.log_load_date(tx, tx.read(DELTA_SUMMARY), list(_LATEST_LOADS), run_time)
+    warehouse = Warehouse(spark, input_dir, output_dir, run_time)
+    warehouse.run_once("advance_load_date", _advance)
     return warehouse.read(DELTA_SUMMARY).select(
         "*",
         F.greatest(*_LATEST_LOADS).cast("date").alias("new_load_date"),

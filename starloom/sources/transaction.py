@@ -5,12 +5,14 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from starloom.functions.calendar import timestamp
 from starloom.sources.commits import Commit, Layout, Run
 from starloom.sources.snapshot import Snapshot
 from starloom.sources.tables import FOREIGN_KEYS, Table
@@ -30,12 +32,17 @@ class Transaction(Snapshot):
     and starts from the files, so no later step depends on what an executor holds.
     """
 
-    def __init__(self, base: Snapshot, pool: ThreadPoolExecutor):
+    def __init__(self, base: Snapshot, run_time: datetime, pool: ThreadPoolExecutor):
         super().__init__(base.spark, base.inputs, base.output, base.commit.successor())
+        self.run_time = run_time
         self._pool = pool
         self._writes: dict[str, Future[Written]] = {}
         self._id_scans: dict[Table, Future[Row]] = {}
 
+    def stamped(self, rows: DataFrame) -> DataFrame:
+        """The rows with the load time that everything in this transaction shares."""
+        return rows.withColumn("load_dttm", timestamp(self.run_time))
+
     def replace(self, table: Table, rows: DataFrame, months: Sequence[str] | None = None) -> None:
         """Replace the table, or only some months of it."""
         layout = self._layout(table)

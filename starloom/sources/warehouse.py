@@ -5,14 +5,14 @@ removed, so readers are never disturbed and a stopped job leaves nothing visible
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.calendar import utc_now
+from starloom.functions.calendar import as_utc, utc_now
 from starloom.session import configure, new_folder
 from starloom.sources.commits import Commit, Run, commit_after, latest_commit, publish_commit, read_commit
 from starloom.sources.files import Folder
@@ -23,56 +23,73 @@ from starloom.sources.transaction import WRITE_FOLDER, Transaction
 
 log = logging.getLogger(__name__)
 
-
-def _as_mark(mark: datetime | int) -> str | int:
-    return mark.isoformat() if isinstance(mark, datetime) else mark
+TRIAL_RUN_TIME = datetime(2024, 7, 8, 3, 0)
 
 
 class Warehouse(Snapshot):
-    """The committed tables. Without an output folder, jobs write to a new one in the shared folder.
+    """The committed tables, as one run of a job sees and changes them.
 
-    Each commit carries the name of its job and a *mark*: the job's run time or batch number.
+    The run time stamps the rows that the run loads and identifies the run; it defaults to now.
+    Without an output folder the run is a trial: it writes to a new folder in the shared one, and
+    its time defaults to a fixed one so that the result is reproducible.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+    ):
         output = Folder(spark, output_dir or new_folder(spark, "output"))
         commit = latest_commit(output) if output_dir else Commit()
         super().__init__(configure(spark), Inputs(spark, input_dir), output, commit)
+        self.run_time = as_utc(run_time or (utc_now() if output_dir else TRIAL_RUN_TIME))
 
     @contextmanager
-    def transaction(self, job: str, mark: datetime | int) -> Iterator[Transaction]:
-        """Commit everything written in the block together, or nothing if the block raises."""
+    def transaction(self, job: str, batch: int | None = None) -> Iterator[Transaction]:
+        """Commit everything written in the block together, or nothing if the block raises.
+
+        The commit is marked with the run time, or with the number of a job that commits in batches.
+        """
         with ThreadPoolExecutor(thread_name_prefix=job) as pool:
-            transaction = Transaction(self, pool)
+            transaction = Transaction(self, self.run_time, pool)
             yield transaction
-            commit = transaction.finish(job, _as_mark(mark))
+            commit = transaction.finish(job, self._mark(batch))
         publish_commit(self.output, commit)
         self.commit = commit
-        log.info("%s committed for %s: %s", job, mark, commit.runs[job].written)
+        log.info("%s committed for %s: %s", job, self._mark(batch), commit.runs[job].written)
+
+    def is_due(self, job: str, batch: int | None = None) -> bool:
+        """False if the job has committed this run or batch, so that a restart skips it."""
+        last, mark = self.last_run(job), self._mark(batch)
+        if last is None or mark > last.mark:
+            return True
+        if mark < last.mark:
+            raise ValueError(f"{job} cannot run for {mark}: it has already run for {last.mark}")
+        log.warning("%s has already been committed for %s and is skipped", job, mark)
+        return False
+
+    def run_once(self, job: str, write: Callable[[Transaction], None]) -> None:
+        """Call ``write`` in a transaction, if the job is due."""
+        if self.is_due(job):
+            with self.transaction(job) as transaction:
+                write(transaction)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table, and read it back."""
-        with self.transaction(table.name, utc_now()) as transaction:
+        with self.transaction(table.name) as transaction:
             transaction.replace(table, rows)
         return self.read(table)
 
+    def start_run(self, run_time: datetime) -> None:
+        """Go on to another run, taking in what other jobs have committed since."""
+        self.run_time = as_utc(run_time)
+        self.commit = commit_after(self.output, self.commit)
+
     def last_run(self, job: str) -> Run | None:
         return self.commit.runs.get(job)
 
-    def is_due(self, job: str, mark: datetime | int) -> bool:
-        """False if the job has committed this mark, so that a restart skips it."""
-        last = self.last_run(job)
-        if last is None or _as_mark(mark) > last.mark:
-            return True
-        if _as_mark(mark) < last.mark:
-            raise ValueError(f"{job} cannot run for {mark}: it has already run for {last.mark}")
-        log.warning("%s has already been committed for %s and is skipped", job, mark)
-        return False
-
-    def ends_with(self, job: str, mark: datetime | int) -> bool:
-        """True if this run of the job is the latest commit, so nothing that it read has changed since."""
+    def ends_with(self, job: str) -> bool:
+        """True if this run of the job is the latest commit, so no job has changed what it read."""
         last = self.last_run(job)
-        return last is not None and (last.commit, last.mark) == (self.commit.number, _as_mark(mark))
+        return last is not None and (last.commit, last.mark) == (self.commit.number, self._mark(None))
 
     def before(self, job: str) -> Snapshot:
         """The tables as they stood before the job's first commit."""
@@ -80,10 +97,6 @@ class Warehouse(Snapshot):
         commit = read_commit(self.output, last.first_commit - 1) if last else self.commit
         return Snapshot(self.spark, self.inputs, self.output, commit)
 
-    def reload(self) -> None:
-        """Take in what other jobs have committed since."""
-        self.commit = commit_after(self.output, self.commit)
-
     def unused_folders(self) -> list[str]:
         """The table folders that the latest commit does not use: older versions and writes of stopped jobs.
 
@@ -94,3 +107,6 @@ class Warehouse(Snapshot):
         tables = self.output.matches("[a-z]*")
         found = (f"{table}/{name}" for table in tables for name in self.output.matches(f"{table}/*"))
         return [self.output / name for name in found if WRITE_FOLDER.fullmatch(name) and name not in used]
+
+    def _mark(self, batch: int | None) -> str | int:
+        return self.run_time.isoformat() if batch is None else batch

@@ -9,7 +9,6 @@ Such streams hold no operator state, which also lets adaptive execution split th
 """
 
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -24,7 +23,7 @@ def commit_batches(
     warehouse: Warehouse,
     job: str,
     stream: DataFrame,
-    write_batch: Callable[[Transaction, DataFrame, datetime], None],
+    write_batch: Callable[[Transaction, DataFrame], None],
     poll_seconds: int | None = None,
 ) -> None:
     """Hand each batch, with a load time of its own, to ``write_batch`` inside a transaction.
@@ -34,10 +33,10 @@ def commit_batches(
     """
 
     def commit(batch: DataFrame, number: int) -> None:
-        warehouse.reload()
+        warehouse.start_run(utc_now())
         if warehouse.is_due(job, number):
             with warehouse.transaction(job, number) as tx:
-                write_batch(tx, batch, utc_now())
+                write_batch(tx, batch)
         else:
             # An aggregation's state advances only when its batch is computed.
             batch.write.format("noop").mode("overwrite").save()

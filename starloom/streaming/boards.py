@@ -1,7 +1,5 @@
 """Operational boards that follow the fact as its files arrive."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +44,7 @@ def _highest_stages(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*ORDER_KEY).agg(order_month(), F.max("stage").alias("stage"))
 
 
-def _update_board(tx: Transaction, batch: DataFrame, _: datetime) -> None:
+def _update_board(tx: Transaction, batch: DataFrame) -> None:
     old = tx.read_or_empty(ORDER_STAGES, tx.months_touched(ORDER_STAGES, batch))
     tx.append(ORDER_STAGES, _highest_stages(batch))
     new = tx.written(ORDER_STAGES)
@@ -81,7 +79,7 @@ def stream_order_status_board(
     return warehouse.read_or_empty(STATUS_BOARD)
 
 
-def _update_days(tx: Transaction, batch: DataFrame, _: datetime) -> None:
+def _update_days(tx: Transaction, batch: DataFrame) -> None:
     """The table has one row per calendar day, so it is simply written anew."""
     delay = F.datediff("load_dttm", F.coalesce("order_completion_date", "order_created_date"))
     days = Star.of(tx, batch).checked_facts().groupBy(F.to_date("load_dttm").alias("load_date"))

@@ -1,7 +1,5 @@
 """Keep the customer dimension current from a stream of source customers."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +14,13 @@ from starloom.sources.warehouse import Warehouse
 from starloom.streaming.batches import FILES_PER_BATCH, commit_batches
 
 
-def _merge_winners(tx: Transaction, winners: DataFrame, load_time: datetime) -> None:
+def _merge_winners(tx: Transaction, winners: DataFrame) -> None:
     staged = loading.staged_members(CUSTOMERS)
     tx.replace(staged, winners)
     tx.find_last_ids(D_CUSTOMER)
-    members = tx.read(staged)
-    merged = loading.merged_members(tx, CUSTOMERS, members.where(complete(CUSTOMERS.key)), load_time)
+    merged = loading.merged_members(tx, CUSTOMERS, tx.read(staged).where(complete(CUSTOMERS.key)))
     tx.upsert(D_CUSTOMER, changes(merged))
-    loading.quarantine_members(tx, {CUSTOMERS: members}, load_time)
+    loading.quarantine_members(tx, [CUSTOMERS])
 
 
 def stream_merge_customers(

@@ -1,7 +1,5 @@
 """Land the order source as its files arrive."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.joins import unmatched
@@ -15,7 +13,7 @@ ACCEPTED_ORDERS = Table("landed_stream_orders", SOURCE_ORDERS.columns, month=BY_
 UNKEYED_ORDERS = Table("quarantine_stream_orders", SOURCE_ORDERS.columns, month=BY_CREATION_MONTH)
 
 
-def _land(tx: Transaction, batch: DataFrame, _: datetime) -> None:
+def _land(tx: Transaction, batch: DataFrame) -> None:
     for table, belongs in ((ACCEPTED_ORDERS, can_be_keyed()), (UNKEYED_ORDERS, ~can_be_keyed())):
         rows = batch.where(belongs)
         landed = tx.read_or_empty(table, tx.months_touched(table, rows))

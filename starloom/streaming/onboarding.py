@@ -1,18 +1,25 @@
 """Load streamed source orders into the star, and on into the monthly datamart."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import complete
 from starloom.jobs import loading, publishing
-from starloom.jobs.monthly import CHANGED_CUSTOMERS, MONTHLY_REPORTS, stage_monthly_reports
+from starloom.jobs.monthly import CHANGED_CUSTOMERS, MONTHLY_REPORTS, publish_monthly_reports, stage_monthly_reports
 from starloom.operators.joins import having
 from starloom.plans.members import CUSTOMERS, DIMENSIONS, NATURAL_KEYS, source_members
 from starloom.plans.staging import Source, faulty_customers, with_reasons, without_repeats
 from starloom.plans.star import Star
-from starloom.sources.tables import DRAFT_REPORT, F_ORDER, PROGRESS, SOURCE_CUSTOMERS, SOURCE_ORDERS, STAR_TABLES, Table
+from starloom.sources.tables import (
+    DATAMART,
+    DRAFT_REPORT,
+    F_ORDER,
+    PROGRESS,
+    SOURCE_CUSTOMERS,
+    SOURCE_ORDERS,
+    STAR_TABLES,
+    Table,
+)
 from starloom.sources.transaction import Transaction
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.batches import FILES_PER_BATCH, commit_batches
@@ -22,7 +29,7 @@ BATCH_ORDERS = Table("stage_batch_orders", {**SOURCE_ORDERS.columns, "reason": "
 STREAMED_REPORTS = Table("streamed_reports", DRAFT_REPORT, key=publishing.BY_CUSTOMER_AND_PERIOD)
 
 
-def _load_orders(tx: Transaction, batch: DataFrame, load_time: datetime) -> None:
+def _load_orders(tx: Transaction, batch: DataFrame) -> None:
     """The batch is stored first because several steps read it, each only some of its columns."""
     customers = tx.read(SOURCE_CUSTOMERS)
     tx.find_last_ids(*STAR_TABLES)
@@ -31,11 +38,10 @@ def _load_orders(tx: Transaction, batch: DataFrame, load_time: datetime) -> None
     orders = labelled.where(F.isnull("reason"))
     source = Source(orders, having(customers.where(complete(CUSTOMERS.key)), orders, ["customer_id"]))
     for dimension in DIMENSIONS:
-        members = source_members(source.rows_of(dimension), dimension)
-        tx.append(dimension.table, loading.unseen_members(tx, dimension, members, load_time))
-    loading.quarantine_orders(tx, without_repeats(labelled.where(F.isnotnull("reason"))), load_time)
+        loading.append_unseen_members(tx, dimension, source_members(source.rows_of(dimension), dimension))
+    loading.quarantine_orders(tx, without_repeats(labelled.where(F.isnotnull("reason"))))
     loading.stage_orders(tx, source)
-    tx.append(F_ORDER, loading.unseen_orders(tx, load_time))
+    loading.append_unseen_orders(tx)
 
 
 def stream_onboard_orders(
@@ -59,14 +65,14 @@ def stream_onboard_orders(
     return added.orders().select("order_id", *NATURAL_KEYS, *PROGRESS)
 
 
-def _load_and_report(tx: Transaction, batch: DataFrame, load_time: datetime) -> None:
-    _load_orders(tx, batch, load_time)
+def _load_and_report(tx: Transaction, batch: DataFrame) -> None:
+    _load_orders(tx, batch)
     buyers = tx.written(F_ORDER).groupBy("customer_id")
     tx.replace(CHANGED_CUSTOMERS, buyers.agg(F.max("load_dttm").alias("changed_at")))
+    tx.find_last_ids(DATAMART)
     stage_monthly_reports(tx)
-    reports = tx.read(MONTHLY_REPORTS)
-    tx.upsert(STREAMED_REPORTS, reports)
-    publishing.publish_reports(tx, reports, publishing.BY_CUSTOMER_AND_PERIOD, load_time)
+    tx.upsert(STREAMED_REPORTS, tx.read(MONTHLY_REPORTS))
+    publish_monthly_reports(tx)
 
 
 def stream_source_to_datamart(

@@ -1,7 +1,5 @@
 """The monthly customer figures, kept current while fact rows stream in."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +34,7 @@ CELLS = Table(
 TALLIES = Table("live_report_tallies", {"customer_id": "bigint", "craftsman_id": "bigint", "count": "bigint"})
 
 
-def _update_report(tx: Transaction, batch: DataFrame, _: datetime) -> None:
+def _update_report(tx: Transaction, batch: DataFrame) -> None:
     old_cells = tx.read_or_empty(CELLS, tx.months_touched(CELLS, batch.select(order_month())))
     old_tallies = tx.read_or_empty(TALLIES)
     star = Star.of(tx, batch)

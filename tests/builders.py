@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from starloom.sources.tables import CRAFTSMAN, CUSTOMER, INPUT_TABLES, PRODUCT, PROGRESS, Table
 
 WATERMARK = date(2024, 6, 24)
+TONIGHT = datetime(2024, 7, 8, 3)
 OLD, AT_WATERMARK, FRESH = datetime(2024, 1, 5, 2), datetime(2024, 6, 24), datetime(2024, 6, 26, 2)
 
 _ARROW_TYPES = {

@@ -2,8 +2,7 @@
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 from unittest.mock import patch
 
 from pyspark.sql.classic.dataframe import DataFrame
@@ -16,9 +15,8 @@ _UNSCALABLE = {
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
+    """What ``explain`` prints. Capturing its output would mix the plans of concurrent jobs."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def assert_scalable(rows: DataFrame) -> None:

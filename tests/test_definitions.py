@@ -1,5 +1,8 @@
 """Every job with a fixed result returns what its SQL definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
+
 import pytest
 
 from starloom.catalog import JOBS, MODELS, STREAMS
@@ -12,25 +15,31 @@ _UNDEFINED = {"import_table", "export_table", "rewrite_table", "reset_datamart",
 DEFINED = [name for name in JOBS if name not in _UNDEFINED and not name.startswith("approx_")]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_tables_with_plans_that_scale(spark, sample_dir, output, name):
-    tables = str(sample_dir / "sf0.001")
-    with only_scalable_steps():
-        result = JOBS[name](spark, tables, output)
+def check(spark, job, tables: str, kind: str) -> None:
+    one_file_at_a_time = {"files_per_batch": 1} if job in STREAMS else {}
+    result = job(spark, tables, **one_file_at_a_time)
     assert_scalable(result)
-    assert_as_defined(JOBS[name], result, tables)
+    rows = assert_as_defined(job, result, tables)
+    assert rows > 0 or kind != "messy", "the messy tables should give every job something to find"
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_messy_tables(spark, messy, output, name):
-    job = JOBS[name]
-    one_file_at_a_time = {"files_per_batch": 1} if job in STREAMS else {}
-    assert assert_as_defined(job, job(spark, messy, output, **one_file_at_a_time), messy) > 0
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, messy, empty):
+    """Run the selected checks side by side, since each is too small to keep the cores busy."""
+    folders = {"sample": str(sample_dir / "sf0.001"), "messy": messy, "empty": empty}
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    with only_scalable_steps(), ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, kind): pool.submit(check, spark, JOBS[name], folders[kind], kind)
+            for name, kind in map(itemgetter("name", "kind"), selected)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("kind", ["sample", "messy", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_empty_tables(spark, empty, output, name):
-    assert_as_defined(JOBS[name], JOBS[name](spark, empty, output), empty)
+def test_result_is_as_defined_and_plans_scale(checks, name, kind):
+    checks[name, kind].result()
 
 
 def test_a_lost_or_doubled_row_is_noticed(spark, messy, output):

@@ -5,7 +5,6 @@ from decimal import Decimal
 
 import pytest
 
-from starloom.functions.calendar import DEFAULT_RUN_TIME
 from starloom.jobs import loading
 from starloom.jobs.maintenance import compact_repeated_orders, consolidate_duplicate_members, rewrite_table
 from starloom.jobs.merges import (
@@ -19,33 +18,33 @@ from starloom.jobs.merges import (
 from starloom.jobs.onboarding import onboard_changes, onboard_source
 from starloom.sources.tables import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, STAR_TABLES
 from starloom.sources.warehouse import Warehouse
-from tests.builders import OLD, customer, order, product, small_star, source_order, write_tables
+from tests.builders import OLD, TONIGHT, customer, order, product, small_star, source_order, write_tables
 from tests.comparing import assert_as_defined, rows_of
 from tests.stopping import Stopped, stopped_at
 
-NEXT_DAY = DEFAULT_RUN_TIME + timedelta(days=1)
+NEXT_DAY = TONIGHT + timedelta(days=1)
 UNFINISHED = {"order_completion_date": None, "order_status": "created"}
 
 
 def test_a_stopped_load_changes_nothing_and_the_next_attempt_writes_everything(spark, messy, output):
     with stopped_at(loading, "merge_staged_orders"), pytest.raises(Stopped):
-        onboard_source(spark, messy, output)
+        onboard_source(spark, messy, output, TONIGHT)
     for table in STAR_TABLES:
         assert rows_of(Warehouse(spark, messy, output).read(table)) == rows_of(Warehouse(spark, messy).read(table))
 
-    onboard_source(spark, messy, output)
-    warehouse = Warehouse(spark, messy, output)
+    onboard_source(spark, messy, output, TONIGHT)
+    warehouse = Warehouse(spark, messy, output, TONIGHT)
     for merge, table in ((merge_customers, D_CUSTOMER), (merge_craftsmen, D_CRAFTSMAN), (merge_products, D_PRODUCT)):
-        assert_as_defined(merge, loading.read_with_actions(warehouse, table, DEFAULT_RUN_TIME), messy)
+        assert_as_defined(merge, loading.read_with_actions(warehouse, table), messy)
     assert_as_defined(unresolved_source_orders, warehouse.read(loading.QUARANTINED_ORDERS).drop("load_dttm"), messy)
-    assert_as_defined(onboard_source, onboard_source(spark, messy, output), messy)
+    assert_as_defined(onboard_source, onboard_source(spark, messy, output, TONIGHT), messy)
 
 
 def test_a_load_reports_its_conflicts_and_staged_orders(spark, tmp_path, output):
     moved = customer(1, customer_id=2, customer_address="2 New Road")
     source = {"source_customers": [customer(1), customer(1), moved], "source_orders": [source_order()] * 3}
     tables = write_tables(tmp_path, **small_star(**source))
-    onboard_source(spark, tables, output)
+    onboard_source(spark, tables, output, TONIGHT)
     warehouse = Warehouse(spark, tables, output)
     conflicts = rows_of(warehouse.read(loading.SOURCE_CONFLICTS), "dimension", "key_name", "source_versions")
     assert conflicts == [("customer", "customer 1", 2)]
@@ -65,7 +64,7 @@ def test_a_new_price_is_a_new_product_and_old_orders_keep_their_value(spark, tmp
 def test_an_unfinished_order_loaded_twice(spark, tmp_path, output, merge, rows):
     source = {"source_customers": [customer(1)], "source_orders": [source_order(**UNFINISHED)]}
     tables = write_tables(tmp_path, **small_star(**source))
-    merge(spark, tables, output)
+    merge(spark, tables, output, TONIGHT)
     assert merge(spark, tables, output, NEXT_DAY).select("order_id").distinct().count() == rows
 
 
@@ -96,11 +95,11 @@ def test_only_real_changes_get_the_load_time(spark, tmp_path, output):
         "source_orders": [source_order(), source_order(**UNFINISHED)],
     }
     tables = write_tables(tmp_path, **small_star(d_customer=[customer(1), customer(2)], f_order=[order(1)], **source))
-    onboard_changes(spark, tables, output)
+    onboard_changes(spark, tables, output, TONIGHT)
     warehouse = Warehouse(spark, tables, output)
-    assert rows_of(warehouse.read(D_CUSTOMER), "customer_id", "load_dttm") == [(1, OLD), (2, DEFAULT_RUN_TIME)]
+    assert rows_of(warehouse.read(D_CUSTOMER), "customer_id", "load_dttm") == [(1, OLD), (2, TONIGHT)]
     facts = rows_of(warehouse.read(F_ORDER), "order_status", "load_dttm")
-    assert facts == [("created", DEFAULT_RUN_TIME), ("done", OLD)]
+    assert facts == [("created", TONIGHT), ("done", OLD)]
     assert rows_of(warehouse.read(loading.QUARANTINED_MEMBERS), "key_name") == [("customer 3",)]
 
 
@@ -117,9 +116,9 @@ def test_consolidation_removes_duplicates_and_marks_moved_orders(spark, tmp_path
     products = [product(1), product(1, product_id=2), product(3, price=None), product(3, price=None, product_id=4)]
     facts = [order(number, product_id=number) for number in (1, 2, 4, 9)]
     tables = write_tables(tmp_path, **small_star(d_product=products, f_order=facts))
-    consolidate_duplicate_members(spark, tables, output)
+    consolidate_duplicate_members(spark, tables, output, TONIGHT)
     warehouse = Warehouse(spark, tables, output)
     assert rows_of(warehouse.read(D_PRODUCT), "product_id") == [(1,), (3,), (4,)]
     stored = rows_of(warehouse.read(F_ORDER), "order_id", "product_id", "load_dttm")
-    assert stored == [(1, 1, OLD), (2, 1, DEFAULT_RUN_TIME), (4, 4, OLD), (9, 9, OLD)]
+    assert stored == [(1, 1, OLD), (2, 1, TONIGHT), (4, 4, OLD), (9, 9, OLD)]
     assert consolidate_duplicate_members(spark, tables, output, NEXT_DAY).isEmpty()

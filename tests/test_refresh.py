@@ -5,7 +5,6 @@ from decimal import Decimal
 
 import pytest
 
-from starloom.functions.calendar import DEFAULT_RUN_TIME
 from starloom.jobs import monthly, publishing
 from starloom.jobs.exports import CUSTOMER_REPORT, monthly_customer_report
 from starloom.jobs.monthly import (
@@ -33,6 +32,7 @@ from tests.builders import (
     AT_WATERMARK,
     FRESH,
     OLD,
+    TONIGHT,
     WATERMARK,
     craftsman,
     customer,
@@ -46,7 +46,7 @@ from tests.builders import (
 from tests.comparing import assert_as_defined, rows_of
 from tests.stopping import Stopped, stopped_at
 
-NEXT_DAY = DEFAULT_RUN_TIME + timedelta(days=1)
+NEXT_DAY = TONIGHT + timedelta(days=1)
 
 
 def logged_dates(spark, tables, output):
@@ -129,16 +129,16 @@ def test_the_delta_is_the_same_when_too_many_members_changed_to_broadcast(spark,
     ("job", "fact_load", "logged"),
     [
         (refresh_datamart, FRESH, OLD),
-        (refresh_datamart, OLD, DEFAULT_RUN_TIME),
+        (refresh_datamart, OLD, TONIGHT),
         (advance_load_date, FRESH, OLD),
         (refresh_monthly_datamart, FRESH, FRESH),
-        (refresh_monthly_datamart, OLD, DEFAULT_RUN_TIME),
+        (refresh_monthly_datamart, OLD, TONIGHT),
         (resume_refresh_after_stop, FRESH, FRESH),
     ],
 )
 def test_exactly_one_load_date_is_logged(spark, tmp_path, output, job, fact_load, logged):
     tables = write_tables(tmp_path, **small_star(f_order=[order(1, load_dttm=fact_load)]))
-    job(spark, tables, output)
+    job(spark, tables, output, TONIGHT)
     assert logged_dates(spark, tables, output) == [WATERMARK, logged.date()]
 
 
@@ -154,12 +154,12 @@ def test_reset_and_rebuild_start_the_log_afresh(spark, tmp_path, output):
 
 def test_a_restart_repeats_neither_the_onboarding_nor_the_publishing(spark, messy, output):
     with stopped_at(publishing, "log_load_date"), pytest.raises(Stopped):
-        source_to_datamart(spark, messy, output)
+        source_to_datamart(spark, messy, output, TONIGHT)
     stopped = Warehouse(spark, messy, output)
     assert rows_of(stopped.read(DATAMART)) == rows_of(Warehouse(spark, messy).read(DATAMART))
 
-    source_to_datamart(spark, messy, output)
-    assert_as_defined(source_to_datamart, source_to_datamart(spark, messy, output), messy)
+    source_to_datamart(spark, messy, output, TONIGHT)
+    assert_as_defined(source_to_datamart, source_to_datamart(spark, messy, output, TONIGHT), messy)
     finished = Warehouse(spark, messy, output)
     assert rows_of(finished.read(F_ORDER)) == rows_of(stopped.read(F_ORDER))
     assert finished.read(LOAD_DATES).count() == stopped.read(LOAD_DATES).count() + 1
@@ -167,9 +167,9 @@ def test_a_restart_repeats_neither_the_onboarding_nor_the_publishing(spark, mess
 
 def test_a_monthly_refresh_resumes_from_its_staged_reports_and_a_later_one_changes_nothing(spark, messy, output):
     with stopped_at(publishing, "log_load_date"), pytest.raises(Stopped):
-        refresh_monthly_datamart(spark, messy, output)
+        refresh_monthly_datamart(spark, messy, output, TONIGHT)
     with stopped_at(monthly, "stage_monthly_reports"):
-        resumed = refresh_monthly_datamart(spark, messy, output)
+        resumed = refresh_monthly_datamart(spark, messy, output, TONIGHT)
     assert_as_defined(refresh_monthly_datamart, resumed, messy)
     assert rows_of(refresh_monthly_datamart(spark, messy, output, NEXT_DAY)) == rows_of(resumed)
 

@@ -4,12 +4,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from starloom.functions.calendar import utc_now
 from starloom.session import configure, new_folder, shared_folder
 from starloom.sources import transaction
 from starloom.sources.commits import ConcurrentCommit
 from starloom.sources.readers import SchemaMismatch
 from starloom.sources.tables import D_CUSTOMER, F_ORDER, SOURCE_CUSTOMERS, Table
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import TRIAL_RUN_TIME, Warehouse
 from tests.builders import customer, order, write_file, write_tables
 from tests.comparing import rows_of
 
@@ -65,18 +66,25 @@ def test_the_second_of_two_concurrent_jobs_is_refused_and_can_try_again(warehous
     warehouse.store(NOTES, notes((1, "2024-01", "first")))
     with pytest.raises(ConcurrentCommit):
         slower.store(OTHER_NOTES, notes((1, "2024-01", "second")))
-    slower.reload()
+    slower.start_run(utc_now())
     slower.store(OTHER_NOTES, notes((1, "2024-01", "second")))
     assert rows_of(reopened(warehouse).read(NOTES), "text") == [("first",)]
 
 
 def test_a_job_runs_once_per_time_and_never_backwards(warehouse):
-    with warehouse.transaction("job", datetime(2024, 1, 2)):
-        pass
-    assert not warehouse.is_due("job", datetime(2024, 1, 2))
-    assert warehouse.is_due("job", datetime(2024, 1, 2, 0, 0, 0, 1))
+    first, second, runs = datetime(2024, 1, 2), datetime(2024, 1, 2, 0, 0, 0, 1), []
+    for run_time in (first, first, second):
+        warehouse.start_run(run_time)
+        warehouse.run_once("job", lambda tx: runs.append(tx.run_time))
+    assert runs == [first, second]
+    warehouse.start_run(first)
     with pytest.raises(ValueError, match="already run"):
-        warehouse.is_due("job", datetime(2024, 1, 1))
+        warehouse.is_due("job")
+
+
+def test_only_a_trial_run_defaults_to_a_fixed_time(spark, empty, output):
+    assert utc_now() <= Warehouse(spark, empty, output).run_time <= utc_now()
+    assert Warehouse(spark, empty).run_time == TRIAL_RUN_TIME
 
 
 def test_a_month_is_read_and_replaced_alone(warehouse, notes):
