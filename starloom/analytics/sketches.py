@@ -20,6 +20,9 @@ HLL_BITS = 14  # standard error 0.8%
 THETA_BITS = 16  # standard error 0.4%
 PERCENTILE_ACCURACY = 2000  # rank error at most 0.05%
 
+# Each task's theta sketch may take a megabyte, so they are merged in two steps rather than all in one task.
+_MERGE_BRANCHES = 512
+
 
 def approx_completion_percentiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the 50th, 90th and 99th percentile of days to completion, per month and over all time."""
@@ -86,7 +89,9 @@ def _overlap(tables: Snapshot, dimension: Dimension) -> DataFrame:
         for table, side in ((dimension.source, "source"), (dimension.table, "warehouse"))
     )
     keys = source.unionByName(warehouse, allowMissingColumns=True)
-    sketches = keys.agg(*(F.theta_sketch_agg(side, THETA_BITS).alias(side) for side in keys.columns))
+    branches = keys.withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES).groupBy("branch")
+    sketches = branches.agg(*(F.theta_sketch_agg(side, THETA_BITS).alias(side) for side in keys.columns))
+    sketches = sketches.agg(*(F.theta_union_agg(side, THETA_BITS).alias(side) for side in keys.columns))
     source_keys, warehouse_keys = F.theta_sketch_estimate("source"), F.theta_sketch_estimate("warehouse")
     shared = F.theta_sketch_estimate(F.theta_intersection("source", "warehouse"))
     return sketches.select(

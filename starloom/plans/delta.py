@@ -12,6 +12,7 @@ from starloom.functions.calendar import NEVER_LOADED, midnight, timestamp
 from starloom.functions.money import total
 from starloom.operators.joins import lookup, prefixed, same_key
 from starloom.plans.star import Star
+from starloom.session import broadcast_limit
 
 DIMENSION_LOAD_TIMES = ("craftsman_load_dttm", "customer_load_dttm", "products_load_dttm")
 ALL_LOAD_TIMES = ("load_dttm", *DIMENSION_LOAD_TIMES)
@@ -22,8 +23,7 @@ CHANGE_FLAGS = {
     "product_changed": "products_load_dttm",
 }
 
-# The most changed members whose ids are broadcast; they take about 100 MB as hash tables.
-MAX_BROADCAST_IDS = 2_000_000
+_ID_BYTES = 8
 
 
 def watermark(load_dates: DataFrame) -> date:
@@ -42,14 +42,14 @@ def changed_since(day: date) -> Column:
 def _without_unchanged_facts(star: Star, since: date) -> Star:
     """Drop the fact rows that cannot be in the delta while they are scanned, so that no join shuffles them.
 
-    This takes the changed members' ids to every task. If they are too many for that, or too many
-    to rule much out, the star is returned as it is.
+    The changed members' ids are counted and then broadcast. If they exceed the session's limit, or
+    are too many to rule much out, the star is returned as it is.
     """
     is_new = F.col("load_dttm") > midnight(since)
     dimensions = {"customer_id": star.customers, "craftsman_id": star.craftsmen, "product_id": star.products}
     load_times = reduce(DataFrame.union, (members.select("load_dttm") for members in dimensions.values()))
     changed, unchanged = load_times.agg(F.count_if(is_new), F.count_if(~is_new)).first()
-    if changed > min(MAX_BROADCAST_IDS, unchanged):
+    if changed * _ID_BYTES > broadcast_limit(load_times.sparkSession) or changed > unchanged:
         return star
 
     facts = star.facts

@@ -1,6 +1,7 @@
 """Session settings that the jobs count on, and the shared folder for their working data."""
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -48,6 +49,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session's owner lets a join broadcast; negative for none at all."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply those of ``SQL_DEFAULTS`` that the session's owner has not set."""
     for name, value in SQL_DEFAULTS.items():

@@ -12,20 +12,30 @@ class SchemaMismatch(ValueError):
 
 
 class Inputs:
-    """The input folder, in which a table is the file or folder ``<name>.parquet``."""
+    """The input folder, in which a table is the file or folder ``<name>.parquet``.
+
+    A table's files are listed once, so all steps of a run see the same rows even if more files arrive.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._checked: set[str] = set()
+        self._opened: dict[Table, DataFrame] = {}
         self.path = self._folder.path
 
     def has(self, table: Table) -> bool:
         return table.name in self._checked or self._folder.has(table.file_name)
 
     def read(self, table: Table) -> DataFrame:
-        self._check(table)
-        return self._spark.read.schema(table.ddl).parquet(self._folder / table.file_name)
+        if table not in self._opened:
+            self._check(table)
+            self._opened[table] = self._spark.read.schema(table.ddl).parquet(self._folder / table.file_name)
+        return self._opened[table]
+
+    def look_again(self) -> None:
+        """Let later reads see the files that have arrived since."""
+        self._opened.clear()
 
     def stream(self, table: Table, files_per_batch: int) -> DataFrame:
         self._check(table)

@@ -79,8 +79,9 @@ class Warehouse(Snapshot):
         return self.read(table)
 
     def start_run(self, run_time: datetime) -> None:
-        """Go on to another run, taking in what other jobs have committed since."""
+        """Go on to another run, taking in new input files and what other jobs have committed since."""
         self.run_time = as_utc(run_time)
+        self.inputs.look_again()
         self.commit = commit_after(self.output, self.commit)
 
     def last_run(self, job: str) -> Run | None:

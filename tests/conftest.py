@@ -15,9 +15,10 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "3g")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")

@@ -61,6 +61,17 @@ def test_segments_are_tight_and_settled(spark, sample):
     assert distances[np.arange(len(found)), found.segment].sum() <= 0.45 * (points.to_numpy() ** 2).sum()
 
 
+def test_segments_of_messy_customers_rest_on_their_true_figures(spark, messy):
+    orders = orders_in(messy, "customer_id, product_price, order_created_date", "order_created_date IS NOT NULL")
+    expected = []
+    for buyer in sorted({row[0] for row in orders}):
+        _, prices, days = zip(*(row for row in orders if row[0] == buyer))
+        expected.append((buyer, len(days), sum(filter(None, prices)), (date(2024, 7, 1) - max(days)).days))
+    found = rows_of(customer_segments(spark, messy))
+    assert [row[:4] for row in found] == expected
+    assert {row[4] for row in found} == {0, 1, 2, 3, 4}
+
+
 def test_recommendations_beat_the_most_popular_craftsmen(spark, sample):
     known, later = (set(orders_in(sample, "customer_id, craftsman_id", side)) for side in (BEFORE, AFTER))
     popularity = Counter(maker for _, maker in known)

@@ -23,7 +23,6 @@ from starloom.jobs.refresh import (
     source_to_datamart,
 )
 from starloom.jobs.replay import replay_load_history
-from starloom.plans import delta
 from starloom.plans.constraints import DuplicateKey
 from starloom.sources import warehouse as warehouse_module
 from starloom.sources.tables import DATAMART, F_ORDER, LOAD_DATES, REPORT
@@ -120,8 +119,8 @@ def test_the_watermark_itself_is_not_a_change(spark, tmp_path, output):
     assert rows_of(extract_delta(spark, tables, output), "order_id") == [(2,)]
 
 
-def test_the_delta_is_the_same_when_too_many_members_changed_to_broadcast(spark, messy, output, monkeypatch):
-    monkeypatch.setattr(delta, "MAX_BROADCAST_IDS", 0)
+def test_the_delta_is_the_same_when_too_many_members_changed_to_broadcast(spark, messy, output, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "8b"})
     assert_as_defined(extract_delta, extract_delta(spark, messy, output), messy)
 
 

@@ -13,7 +13,7 @@ from starloom.operators.ranking import number_within, top_per_group
 from starloom.plans.delta import changed_orders
 from starloom.plans.reports import monthly_cells
 from starloom.plans.star import Star, read_star
-from starloom.session import configure
+from starloom.session import broadcast_limit, configure
 from tests.builders import WATERMARK
 from tests.plans import assert_scalable, plan_of
 
@@ -86,7 +86,8 @@ def test_the_top_of_a_group_is_cut_before_the_shuffle(star):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_the_delta_reads_few_columns_and_drops_unchanged_facts_before_any_shuffle(spark, messy, large):
+def test_the_delta_reads_few_columns_and_drops_unchanged_facts_before_any_shuffle(spark, messy, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "200b"})
     changed = changed_orders(read_star(spark, messy), WATERMARK).select("order_id", "product_price")
     details = plan_of(changed, "formatted")
     assert details.count("GreaterThan(load_dttm,2024-06-24T00:00)") == 3
@@ -95,6 +96,16 @@ def test_the_delta_reads_few_columns_and_drops_unchanged_facts_before_any_shuffl
     assert "changed_customer_id" in above_the_fact.rpartition("Exchange hashpartitioning")[2]
 
 
+def test_the_delta_broadcasts_nothing_beyond_the_sessions_limit(spark, messy, large):
+    assert "Broadcast" not in plan_of(changed_orders(read_star(spark, messy), WATERMARK))
+
+
+@pytest.mark.parametrize(("setting", "size"), [("-1", -1), ("100", 100), ("100b", 100), ("64MB", 2**26), ("1g", 2**30)])
+def test_the_broadcast_limit_is_read_in_any_unit(spark, settings, setting, size):
+    settings({"spark.sql.autoBroadcastJoinThreshold": setting})
+    assert broadcast_limit(spark) == size
+
+
 def test_unscalable_plans_are_recognised(spark):
     rows = spark.range(3)
     whole_table = [F.row_number().over(Window.orderBy("id")), F.sum("id").over(Window.partitionBy())]
