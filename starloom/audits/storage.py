@@ -10,6 +10,12 @@ from starloom.sources.tables import FOREIGN_KEYS, INPUT_TABLES, NOT_NULL, Table
 from starloom.sources.warehouse import Warehouse
 
 
+def run_sql(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, query: str) -> DataFrame:
+    """Run a Spark SQL query over the tables as they stand, stages and quarantines included."""
+    Warehouse(spark, input_dir, output_dir).create_views()
+    return spark.sql(query)
+
+
 def _finding(table: Table, column: str, rule: str, rows: Column) -> Column:
     names = {"table_name": table.name, "column_name": column, "rule": rule}
     return F.struct(*(F.lit(text).alias(name) for name, text in names.items()), F.zeroifnull(rows).alias("violations"))

@@ -38,7 +38,7 @@ from starloom.audits.source import (
     source_warehouse_reconciliation,
     staging_row_counts,
 )
-from starloom.audits.storage import stored_constraint_check
+from starloom.audits.storage import run_sql, stored_constraint_check
 from starloom.jobs.exports import craftsman_monthly_report, monthly_customer_report, order_star_export
 from starloom.jobs.maintenance import compact_repeated_orders, consolidate_duplicate_members, rewrite_table
 from starloom.jobs.merges import (
@@ -144,6 +144,7 @@ AUDITS = (
     merge_key_conflicts,
     dimension_change_feed,
     source_warehouse_reconciliation,
+    run_sql,
     stored_constraint_check,
 )
 ANALYSES = (

@@ -10,7 +10,7 @@ from starloom.functions.keys import any_of, complete
 from starloom.operators.joins import lookup
 from starloom.plans.members import DIMENSIONS, Dimension, lowest_ids
 from starloom.sources.snapshot import Snapshot
-from starloom.sources.tables import F_ORDER, FACT_KEY, MEMBER_IDS, Table, input_table
+from starloom.sources.tables import F_ORDER, FACT_KEY, MEMBER_IDS, Table, table_named
 from starloom.sources.warehouse import Warehouse
 
 
@@ -20,7 +20,8 @@ def rewrite_table(spark: SparkSession, input_dir: str, output_dir: str, *, table
     The fact and the datamart are then stored by month, and loads read only the months they touch.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    return warehouse.store(input_table(table), warehouse.read(input_table(table)))
+    declared = table_named(table, warehouse.tables())
+    return warehouse.store(declared, warehouse.read(declared))
 
 
 def compact_repeated_orders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

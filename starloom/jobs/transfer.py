@@ -1,11 +1,11 @@
-"""Move the source, the star and the datamart between the warehouse and any other Spark data source."""
+"""Move tables between the warehouse and any other Spark data source."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.readers import conformed
-from starloom.sources.tables import input_table
+from starloom.sources.tables import INPUT_TABLES, table_named
 from starloom.sources.warehouse import Warehouse
 
 # CSV as databases dump it: a header, doubled quotes, line breaks inside quotes, and "" apart from null.
@@ -31,7 +31,7 @@ def import_table(
     The options, ``path`` among them, go to Spark's reader. A missing column or a value that does not
     fit its declared type ends the job and leaves the table as it was.
     """
-    declared = input_table(table)
+    declared = table_named(table, INPUT_TABLES)
     settings = {"mode": "FAILFAST"} | READ_OPTIONS.get(data_format, {}) | dict(options)
     rows = conformed(spark.read.load(format=data_format, **settings), declared)
     return Warehouse(spark, input_dir, output_dir).store(declared, rows)
@@ -44,6 +44,7 @@ def export_table(
 
     The options, ``path`` among them, go to Spark's writer. The target must not exist yet.
     """
-    rows = Warehouse(spark, input_dir, output_dir).read(input_table(table))
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    rows = warehouse.read(table_named(table, warehouse.tables()))
     rows.write.format(data_format).options(**WRITE_OPTIONS.get(data_format, {}) | dict(options)).save()
     return rows

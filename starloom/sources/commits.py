@@ -8,6 +8,7 @@ import json
 from dataclasses import asdict, dataclass, field, replace
 
 from starloom.sources.files import Folder
+from starloom.sources.tables import Table
 
 
 class ConcurrentCommit(RuntimeError):
@@ -48,13 +49,14 @@ class Commit:
     """The whole state of an output folder: its tables, the last ids given out and each job's latest run."""
 
     number: int = 0
-    tables: dict[str, Layout] = field(default_factory=dict)
+    tables: dict[str, Table] = field(default_factory=dict)
+    layouts: dict[str, Layout] = field(default_factory=dict)
     last_ids: dict[str, int] = field(default_factory=dict)
     runs: dict[str, Run] = field(default_factory=dict)
 
     def successor(self) -> "Commit":
         """A copy under the next number, for a transaction to fill in."""
-        return Commit(self.number + 1, dict(self.tables), dict(self.last_ids), dict(self.runs))
+        return Commit(self.number + 1, dict(self.tables), dict(self.layouts), dict(self.last_ids), dict(self.runs))
 
 
 def _file_name(number: int) -> str:
@@ -81,7 +83,8 @@ def read_commit(output: Folder, number: int) -> Commit:
     record = json.loads(output.read_text(_file_name(number)))
     return Commit(
         number=record["number"],
-        tables={table: Layout(**layout) for table, layout in record["tables"].items()},
+        tables={name: Table(**table) for name, table in record["tables"].items()},
+        layouts={name: Layout(**layout) for name, layout in record["layouts"].items()},
         last_ids=record["last_ids"],
         runs={job: Run(**run) for job, run in record["runs"].items()},
     )

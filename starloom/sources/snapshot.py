@@ -9,10 +9,15 @@ from starloom.operators.ranking import top_per_group
 from starloom.sources.commits import Commit, Layout
 from starloom.sources.files import Folder
 from starloom.sources.readers import Inputs, no_rows
-from starloom.sources.tables import Table
+from starloom.sources.tables import INPUT_TABLES, Table
 from starloom.sources.writers import folder_month, row_month
 
 
+def patch_of(table: Table) -> Table:
+    """How upserted rows are stored: with their commit, so that the newest wins, and not split by month."""
+    return Table(table.name, table.columns | {"commit_number": "bigint"}, table.key)
+
+
 class Snapshot:
     """All tables as of one commit. A table comes from the input until a job has written it to the output."""
 
@@ -23,7 +28,17 @@ class Snapshot:
         self.commit = commit
 
     def exists(self, table: Table) -> bool:
-        return self._layout(table).inherited or table.name in self.commit.tables
+        return self._layout(table).inherited or table.name in self.commit.layouts
+
+    def tables(self) -> list[Table]:
+        """Every table that can be read, stages, quarantines and reports included."""
+        declared = {table.name: table for table in INPUT_TABLES if self.exists(table)}
+        return list((self.commit.tables | declared).values())
+
+    def create_views(self) -> None:
+        """Make every table known to ``spark.sql`` as a temporary view of its name."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table.name)
 
     def read(self, table: Table, months: Sequence[str] | None = None) -> DataFrame:
         """The table's rows, or only those of some months."""
@@ -53,7 +68,7 @@ class Snapshot:
         return rows.agg(F.collect_set(row_month(table))).first()[0]
 
     def _layout(self, table: Table) -> Layout:
-        return self.commit.tables.get(table.name) or Layout(inherited=self.inputs.has(table))
+        return self.commit.layouts.get(table.name) or Layout(inherited=self.inputs.has(table))
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -62,6 +77,6 @@ class Snapshot:
         return reader.parquet(*(self.output / name for name in folders))
 
     def _patched(self, table: Table, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
-        patches = self._scan(table.plus(commit_number="bigint"), folders)
+        patches = self._scan(patch_of(table), folders)
         newest = top_per_group(patches, table.key, [F.desc("commit_number")]) if len(folders) > 1 else patches
         return newest.select(*table.columns).unionByName(rows.join(patches, list(table.key), "left_anti"))

@@ -1,5 +1,6 @@
 """The declared schemas of the external source, the star and the datamart."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 
@@ -117,8 +118,8 @@ FOREIGN_KEYS = {
 }
 
 
-def input_table(name: str) -> Table:
-    tables = {table.name: table for table in INPUT_TABLES}
+def table_named(name: str, among: Iterable[Table]) -> Table:
+    tables = {table.name: table for table in among}
     if name not in tables:
-        raise ValueError(f"{name} is none of {', '.join(tables)}")
+        raise ValueError(f"{name} is none of {', '.join(sorted(tables))}")
     return tables[name]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import timestamp
 from starloom.sources.commits import Commit, Layout, Run
-from starloom.sources.snapshot import Snapshot
+from starloom.sources.snapshot import Snapshot, patch_of
 from starloom.sources.tables import FOREIGN_KEYS, Table
 from starloom.sources.writers import Written, folder_month, row_month, write_rows
 
@@ -65,8 +65,8 @@ class Transaction(Snapshot):
             return
         if len(layout.patches) >= MAX_SMALL_WRITES:
             layout = Layout(folders=self._write(table, self.read(table)).folders)
-        patch = Table(table.name, table.columns | {"commit_number": "bigint"}, table.key)
-        self._start(patch, rows.withColumn("commit_number", F.lit(self.commit.number)), layout.with_patches)
+        numbered = rows.withColumn("commit_number", F.lit(self.commit.number))
+        self._start(table, numbered, layout.with_patches, stored_as=patch_of(table))
 
     def written(self, table: Table) -> DataFrame:
         """Only the rows that this transaction has appended or upserted."""
@@ -125,16 +125,19 @@ class Transaction(Snapshot):
         joined = self._write(table, self._scan(table, small)).folders
         return Layout(layout.inherited, [name for name in layout.folders if name not in small] + joined, layout.patches)
 
-    def _start(self, table: Table, rows: DataFrame, layout_with: Callable[[list[str]], Layout]) -> None:
+    def _start(
+        self, table: Table, rows: DataFrame, layout_with: Callable[[list[str]], Layout], stored_as: Table | None = None
+    ) -> None:
         """Start a write. ``layout_with`` gives the table's layout once the new folders are known."""
 
         def write() -> Written:
-            written = self._write(table, rows)
-            self.commit.tables[table.name] = layout_with(written.folders)
+            written = self._write(stored_as or table, rows)
+            self.commit.layouts[table.name] = layout_with(written.folders)
             return written
 
         if table.name in self._writes:
             raise ValueError(f"{table.name} is written twice in one transaction")
+        self.commit.tables[table.name] = table
         self._writes[table.name] = self._in_background(write)
 
     def _write(self, table: Table, rows: DataFrame) -> Written:

@@ -103,7 +103,7 @@ class Warehouse(Snapshot):
 
         A running job's writes are among them, so they may be deleted only while nothing uses the output.
         """
-        layouts = self.commit.tables.values()
+        layouts = self.commit.layouts.values()
         used = {name.partition("/month=")[0] for layout in layouts for name in (*layout.folders, *layout.patches)}
         tables = self.output.matches("[a-z]*")
         found = (f"{table}/{name}" for table in tables for name in self.output.matches(f"{table}/*"))

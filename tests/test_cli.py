@@ -6,7 +6,7 @@ from starloom.catalog import JOBS
 from starloom.cli import main
 from starloom.sources.tables import D_CUSTOMER
 from starloom.sources.warehouse import Warehouse
-from tests.builders import customer, order, small_star, write_tables
+from tests.builders import customer, order, small_star, source_order, write_tables
 from tests.comparing import rows_of
 
 
@@ -41,3 +41,16 @@ def test_options_reach_the_data_sink(spark, messy, tmp_path, output):
     target = ["--data-format", "csv", "--options", f"path={tmp_path / 'log'}", "sep=;"]
     main(["export_table", "--input", messy, "--output", output, "--table", "load_dates", *target])
     assert next((tmp_path / "log").glob("*.csv")).read_text().startswith("id;load_dttm")
+
+
+def test_quarantines_can_be_queried_and_exported(spark, tmp_path, output, capsys):
+    folders = ["--input", write_tables(tmp_path, source_orders=[source_order()]), "--output", output]
+    main(["unresolved_source_orders", *folders, "--show", "0"])
+    query = "SELECT reason FROM quarantine_orders ANTI JOIN source_customers USING (customer_id)"
+    main(["run_sql", *folders, "--query", query])
+    assert "unknown_customer" in capsys.readouterr().out
+    target = ["--data-format", "json", "--options", f"path={tmp_path / 'lost'}"]
+    main(["export_table", *folders, "--table", "quarantine_orders", *target])
+    assert "unknown_customer" in next((tmp_path / "lost").glob("*.json")).read_text()
+    with pytest.raises(ValueError, match="quarantine is none of .*quarantine_orders"):
+        main(["export_table", *folders, "--table", "quarantine", *target])

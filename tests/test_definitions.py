@@ -10,9 +10,9 @@ from starloom.jobs.merges import land_source_orders
 from tests.comparing import assert_as_defined
 from tests.plans import assert_scalable, only_scalable_steps
 
-# Estimates and models have tests of their own, and so have the jobs that only move or empty tables.
-_UNDEFINED = {"import_table", "export_table", "rewrite_table", "reset_datamart", *(job.__name__ for job in MODELS)}
-DEFINED = [name for name in JOBS if name not in _UNDEFINED and not name.startswith("approx_")]
+# Estimates and models have tests of their own, and so have the jobs that only move, empty or query tables.
+_TOOLS = {"import_table", "export_table", "rewrite_table", "reset_datamart", "run_sql"}
+DEFINED = [name for name, job in JOBS.items() if not (name in _TOOLS or job in MODELS or name.startswith("approx_"))]
 
 
 def check(spark, job, tables: str, kind: str) -> None:
