@@ -84,49 +84,54 @@ from starloom.streaming.onboarding import stream_onboard_orders, stream_source_t
 from starloom.streaming.reports import stream_monthly_report
 
 BATCH_JOBS = (
-    monthly_customer_report,
-    craftsman_monthly_report,
-    order_star_export,
-    rewrite_table,
-    compact_repeated_orders,
-    consolidate_duplicate_members,
+    source_to_datamart,
+    # Loading the star
+    onboard_source,
+    onboard_changes,
+    onboard_source_repeatable,
     land_source_orders,
-    unresolved_source_orders,
     merge_customers,
     merge_craftsmen,
     merge_products,
     resolve_order_keys,
     merge_orders,
     merge_orders_null_safe,
-    refresh_monthly_datamart,
-    rebuild_monthly_datamart,
-    resume_refresh_after_stop,
-    backfill_report_periods,
-    onboard_source,
-    onboard_changes,
-    onboard_source_repeatable,
+    unresolved_source_orders,
+    # The datamart by customer
     refresh_datamart,
-    source_to_datamart,
-    reset_datamart,
     rebuild_datamart,
+    reset_datamart,
     extract_delta,
     changed_known_customers,
     new_customer_report,
     changed_customer_report,
     publish_datamart,
     advance_load_date,
+    # The datamart by customer and month
+    refresh_monthly_datamart,
+    rebuild_monthly_datamart,
+    backfill_report_periods,
+    resume_refresh_after_stop,
+    # Full reports
+    monthly_customer_report,
+    craftsman_monthly_report,
+    order_star_export,
     replay_load_history,
+    # Maintenance
+    compact_repeated_orders,
+    consolidate_duplicate_members,
+    rewrite_table,
     import_table,
     export_table,
 )
 STREAMS = (
-    stream_order_status_board,
-    stream_load_monitor,
-    stream_merge_customers,
     stream_land_source_orders,
+    stream_merge_customers,
     stream_onboard_orders,
     stream_source_to_datamart,
     stream_monthly_report,
+    stream_order_status_board,
+    stream_load_monitor,
 )
 AUDITS = (
     datamart_constraint_check,

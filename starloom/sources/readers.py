@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from starloom.sources.files import Folder
 from starloom.sources.tables import Table
 
+# By default a stream silently skips a file whose timestamp lies a week before that of the newest one.
+_ANY_FILE_AGE = "36500d"
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or stores it with another type."""
@@ -41,8 +44,8 @@ class Inputs:
         self._check(table)
         # The file source takes a folder or a pattern, so a table that is one file is named by a pattern.
         name = f"{{{table.file_name}}}" if self._folder.has_file(table.file_name) else table.file_name
-        reader = self._spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self._folder / name)
+        reader = self._spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+        return reader.schema(table.ddl).parquet(self._folder / name)
 
     def _check(self, table: Table) -> None:
         """Spark would read a missing Parquet column as nulls, and a merge would then store them."""

@@ -1,5 +1,6 @@
 """Streams across stops and new files. Their results in several batches are tested with the definitions."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -19,8 +20,10 @@ from tests.comparing import assert_as_defined, rows_of
 from tests.stopping import stopped_at
 
 
-def arrive(tables: str, table, rows):
-    write_file(Path(tables, table.file_name, "later.parquet"), table, rows)
+def arrive(tables: str, table, rows) -> Path:
+    path = Path(tables, table.file_name, "later.parquet")
+    write_file(path, table, rows)
+    return path
 
 
 @pytest.mark.parametrize("stream", STREAMS)
@@ -70,6 +73,13 @@ def test_streamed_orders_reach_the_datamart_or_a_quarantine(spark, tmp_path, out
     assert warehouse.read(F_ORDER).select("load_dttm").distinct().count() == 2
 
 
+def test_a_file_that_was_written_long_before_it_arrives_is_taken(spark, tmp_path, output):
+    tables = write_tables(tmp_path / "input", **small_star(f_order=[order(1)]))
+    stream_load_monitor(spark, tables, output)
+    os.utime(arrive(tables, F_ORDER, [order(2)]), (0, 0))
+    assert rows_of(stream_load_monitor(spark, tables, output), "fact_rows") == [(2,)]
+
+
 def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path, output, monkeypatch):
     tables = write_tables(tmp_path / "input", **small_star(f_order=[order(1)]))
     publish = warehouse_module.publish_commit
