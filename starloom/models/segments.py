@@ -32,16 +32,12 @@ def customer_segments(
     totals = customer_totals(read_star(spark, input_dir, output_dir))
     customers = checkpoint(totals.withColumn("idle_days", F.datediff(day_literal(as_of), "last_order")))
     customers = customers.drop("last_order")
-    all_alike = customers.withColumn("segment", F.lit(0))
     if customers.isEmpty():
-        return all_alike
+        return customers.withColumn("segment", F.lit(0))
 
     spending = F.log1p(F.greatest("customer_money", F.lit(0)))
     points = customers.withColumn("raw", array_to_vector(F.array(F.log("count_order"), spending, "idle_days")))
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(points)
-    if scaler.std.numNonzeros() == 0:
-        # Spark's k-means fails on a single distinct point.
-        return all_alike
-    points = scaler.transform(points)
-    clusters = KMeans(k=segments, seed=1, tol=SETTLED, maxIter=100, predictionCol="segment").fit(points)
-    return clusters.transform(points).select(*customers.columns, "segment")
+    points = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(points).transform(points)
+    # The default solver fails if there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, solver="row", seed=1, tol=SETTLED, maxIter=100, predictionCol="segment")
+    return k_means.fit(points).transform(points).select(*customers.columns, "segment")

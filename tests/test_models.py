@@ -15,7 +15,7 @@ from starloom.models.completion import predict_completion_days
 from starloom.models.loyalty import predict_repeat_order
 from starloom.models.recommendations import PRIOR_PURCHASES, recommend_craftsmen
 from starloom.models.segments import customer_segments
-from tests.builders import FRESH, messy_tables, order, product, small_star, write_tables
+from tests.builders import FRESH, customer, messy_tables, order, product, small_star, write_tables
 from tests.comparing import orders_in, rows_of
 
 BEFORE, AFTER = f"order_created_date < '{DEFAULT_CUTOFF}'", f"order_created_date >= '{DEFAULT_CUTOFF}'"
@@ -72,6 +72,13 @@ def test_segments_of_messy_customers_rest_on_their_true_figures(spark, messy):
     assert {row[4] for row in found} == {0, 1, 2, 3, 4}
 
 
+def test_fewer_kinds_of_customer_than_segments(spark, tmp_path):
+    facts = [order(number, customer_id=buyer) for number, buyer in enumerate([1, 2, 3, 3])]
+    tables = write_tables(tmp_path, **small_star(f_order=facts, d_customer=[customer(buyer) for buyer in (1, 2, 3)]))
+    first, second, third = (row[-1] for row in rows_of(customer_segments(spark, tables)))
+    assert first == second != third
+
+
 def test_recommendations_beat_the_most_popular_craftsmen(spark, sample):
     known, later = (set(orders_in(sample, "customer_id, craftsman_id", side)) for side in (BEFORE, AFTER))
     popularity = Counter(maker for _, maker in known)
