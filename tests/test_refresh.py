@@ -164,6 +164,12 @@ def test_a_restart_repeats_neither_the_onboarding_nor_the_publishing(spark, mess
     assert finished.read(LOAD_DATES).count() == stopped.read(LOAD_DATES).count() + 1
 
 
+def test_a_log_that_runs_ahead_does_not_hide_the_source_just_loaded(spark, tmp_path, output):
+    source = {"source_customers": [customer(1)], "source_orders": [source_order()]}
+    tables = write_tables(tmp_path, load_dates=[{"id": 1, "load_dttm": NEXT_DAY.date()}], **source)
+    assert rows_of(source_to_datamart(spark, tables, output, TONIGHT), "customer_name") == [("customer 1",)]
+
+
 def test_a_monthly_refresh_resumes_from_its_staged_reports_and_a_later_one_changes_nothing(spark, messy, output):
     with stopped_at(publishing, "log_load_date"), pytest.raises(Stopped):
         refresh_monthly_datamart(spark, messy, output, TONIGHT)
