@@ -10,7 +10,7 @@ from starloom.plans.constraints import is_refused, violations
 from starloom.plans.delta import reported_customers, totals_by_change, watermark
 from starloom.plans.reports import order_sums, with_money_figures
 from starloom.plans.star import Star, read_star
-from starloom.sources.tables import CUSTOMER, DATAMART, LOAD_DATES
+from starloom.sources.tables import CUSTOMER, DATAMART
 from starloom.sources.warehouse import Warehouse
 
 
@@ -68,7 +68,7 @@ def unreported_customers(spark: SparkSession, input_dir: str, output_dir: str |
     ``refresh_datamart`` reports a new customer from the delta alone, so their other orders are missed.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    totals = totals_by_change(Star.of(warehouse), watermark(warehouse.read(LOAD_DATES)))
+    totals = totals_by_change(Star.of(warehouse), watermark(warehouse))
     customers = totals.groupBy("customer_id").agg(
         F.sum("orders").alias("orders"),
         _delta_orders(),
@@ -87,7 +87,7 @@ def recompute_inflation_audit(spark: SparkSession, input_dir: str, output_dir: s
     of their orders as often. The audit multiplies by that factor instead of doing the join.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    totals = totals_by_change(Star.of(warehouse), watermark(warehouse.read(LOAD_DATES)), by=["order_month"])
+    totals = totals_by_change(Star.of(warehouse), watermark(warehouse), by=["order_month"])
     months = totals.groupBy("customer_id", "order_month").agg(
         F.sum("orders").alias("count_order"), total("money").alias("customer_money"), _delta_orders()
     )

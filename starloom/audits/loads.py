@@ -16,7 +16,7 @@ from starloom.sources.warehouse import Warehouse
 def delta_change_causes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Explain the size of the next refresh: orders and customers by which of the four tables changed."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    customers = totals_by_change(Star.of(warehouse), watermark(warehouse.read(LOAD_DATES)))
+    customers = totals_by_change(Star.of(warehouse), watermark(warehouse))
     customers = customers.join(reported_customers(warehouse.read(DATAMART)), "customer_id", "left")
     return customers.groupBy(*CHANGE_FLAGS).agg(
         F.sum("orders").alias("orders"),
@@ -28,7 +28,7 @@ def delta_change_causes(spark: SparkSession, input_dir: str, output_dir: str | N
 def late_order_restatements(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show the closed months that the next refresh will restate because orders were loaded late."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    since = watermark(warehouse.read(LOAD_DATES))
+    since = watermark(warehouse)
     closed = Star.of(warehouse).where(F.col("order_created_date") < day_literal(since.replace(day=1)))
     late = F.col("load_dttm") > midnight(since)
     months = closed.orders().groupBy("order_month").agg(

@@ -70,7 +70,8 @@ def consolidate_duplicate_members(
     """Keep only the lowest id of each natural key and point the other ids' orders at it.
 
     The four tables are committed together, and moved orders get the run time so that the next
-    refresh sees them. Returns the moved orders with their ids before and after.
+    refresh sees them. Datamart rows of removed customers stay until a rebuild or backfill. Returns
+    the moved orders with their ids before and after.
     """
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
     with warehouse.transaction("consolidate_duplicate_members") as tx:

@@ -44,7 +44,7 @@ def _stage(warehouse: Warehouse) -> None:
     if warehouse.ends_with(_STAGE):
         return
     with warehouse.transaction(_STAGE) as tx:
-        changed = changed_orders(Star.of(tx).dated(), watermark(tx.read(LOAD_DATES))).groupBy("customer_id")
+        changed = changed_orders(Star.of(tx).dated(), watermark(tx)).groupBy("customer_id")
         tx.replace(CHANGED_CUSTOMERS, changed.agg(F.max(F.greatest(*ALL_LOAD_TIMES)).alias("changed_at")))
         tx.find_last_ids(DATAMART, LOAD_DATES)
         stage_monthly_reports(tx)

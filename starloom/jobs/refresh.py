@@ -5,7 +5,7 @@ customers from their whole history, publishes both and logs the load date. Each
 of its own.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +68,7 @@ DELTA_SUMMARY = Table(
 
 
 def _current_delta(tables: Snapshot) -> DataFrame:
-    return changed_orders(Star.of(tables), watermark(tables.read(LOAD_DATES)))
+    return changed_orders(Star.of(tables), watermark(tables))
 
 
 def _of_new_customers(tables: Snapshot, orders: DataFrame) -> DataFrame:
@@ -89,9 +89,9 @@ def _staged_reports(tables: Snapshot) -> DataFrame:
     return tables.read(NEW_REPORTS).union(tables.read(CHANGED_REPORTS)).toDF(*DRAFT_REPORT)
 
 
-def _publish(tx: Transaction, since: date | None = None) -> None:
+def _publish(tx: Transaction) -> None:
     """Stage the delta and both kinds of report, and publish them."""
-    tx.replace(DELTA, delta(Star.of(tx), tx.read(DATAMART), since or watermark(tx.read(LOAD_DATES))))
+    tx.replace(DELTA, delta(Star.of(tx), tx.read(DATAMART), watermark(tx)))
     tx.find_last_ids(DATAMART, LOAD_DATES)
     delta_rows = tx.read(DELTA).withColumn("order_month", F.to_date("report_period"))
     _stage_reports(tx, NEW_REPORTS, delta_rows.where(F.isnull("exist_customer_id")))
@@ -99,8 +99,8 @@ def _publish(tx: Transaction, since: date | None = None) -> None:
     publishing.publish_reports(tx, _staged_reports(tx), publishing.BY_CUSTOMER)
 
 
-def _refresh(tx: Transaction, since: date | None = None) -> None:
-    _publish(tx, since)
+def _refresh(tx: Transaction) -> None:
+    _publish(tx)
     publishing.log_load_date(tx, tx.read(DELTA), DIMENSION_LOAD_TIMES)
 
 
@@ -116,12 +116,6 @@ def refresh_datamart(
     return warehouse.read(DATAMART)
 
 
-def _refresh_after_load(tx: Transaction) -> None:
-    """Even a log that runs ahead of the clock must not hide the rows that this run has loaded."""
-    before_the_load = (tx.run_time - timedelta(microseconds=1)).date()
-    _refresh(tx, min(watermark(tx.read(LOAD_DATES)), before_the_load))
-
-
 def source_to_datamart(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
@@ -132,7 +126,7 @@ def source_to_datamart(
     """
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
     warehouse.run_once("onboard_source", load_source)
-    warehouse.run_once("refresh_datamart", _refresh_after_load)
+    warehouse.run_once("refresh_datamart", _refresh)
     loaded = changes(read_with_actions(warehouse, D_CUSTOMER))
     loaded = loaded.select("customer_id", F.col("previous_id").alias("previous_customer_id"))
     figures = ["report_period", "count_order", "count_order_done", "customer_money", "platform_money"]
@@ -175,7 +169,7 @@ def rebuild_datamart(
 def extract_delta(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the orders that were added or changed, themselves or through a member, since the last load."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    since = watermark(warehouse.read(LOAD_DATES))
+    since = watermark(warehouse)
     return warehouse.store(DELTA, delta(Star.of(warehouse), warehouse.read(DATAMART), since))
 
 
@@ -223,7 +217,7 @@ def publish_datamart(
 
 
 def _advance(tx: Transaction) -> None:
-    since = watermark(tx.read(LOAD_DATES))
+    since = watermark(tx)
     tx.find_last_ids(LOAD_DATES)
     summary = changed_orders(Star.of(tx), since).agg(
         day_literal(since).alias("previous_watermark"),

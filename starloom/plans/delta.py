@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,8 @@ from starloom.functions.money import total
 from starloom.operators.joins import lookup, prefixed, same_key
 from starloom.plans.star import Star
 from starloom.session import broadcast_limit
+from starloom.sources.snapshot import Snapshot
+from starloom.sources.tables import LOAD_DATES
 
 DIMENSION_LOAD_TIMES = ("craftsman_load_dttm", "customer_load_dttm", "products_load_dttm")
 ALL_LOAD_TIMES = ("load_dttm", *DIMENSION_LOAD_TIMES)
@@ -26,9 +28,17 @@ CHANGE_FLAGS = {
 _ID_BYTES = 8
 
 
-def watermark(load_dates: DataFrame) -> date:
-    """The greatest logged date, which need not be the last one logged."""
-    return load_dates.agg(F.max("load_dttm")).first()[0] or NEVER_LOADED
+def watermark(tables: Snapshot) -> date:
+    """The greatest logged date, which need not be the last one logged.
+
+    A slow or restarted load can commit after the log has passed its run time. The watermark then
+    steps back to before that load until the log is next written, so that its rows are not missed.
+    """
+    logged = tables.read(LOAD_DATES).agg(F.max("load_dttm")).first()[0] or NEVER_LOADED
+    if tables.commit.unlogged_load is None:
+        return logged
+    just_before = datetime.fromisoformat(tables.commit.unlogged_load) - timedelta(microseconds=1)
+    return min(logged, just_before.date())
 
 
 def changed_since(day: date) -> Column:

@@ -5,6 +5,7 @@ switches all their tables at once.
 """
 
 import json
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field, replace
 
 from starloom.sources.files import Folder
@@ -46,17 +47,21 @@ class Run:
 
 @dataclass(frozen=True)
 class Commit:
-    """The whole state of an output folder: its tables, the last ids given out and each job's latest run."""
+    """The whole state of an output folder: its tables, the last ids given out and each job's latest run.
+
+    ``unlogged_load`` is the earliest run time of the writes to the star since the load log was last written.
+    """
 
     number: int = 0
     tables: dict[str, Table] = field(default_factory=dict)
     layouts: dict[str, Layout] = field(default_factory=dict)
     last_ids: dict[str, int] = field(default_factory=dict)
     runs: dict[str, Run] = field(default_factory=dict)
+    unlogged_load: str | None = None
 
     def successor(self) -> "Commit":
         """A copy under the next number, for a transaction to fill in."""
-        return Commit(self.number + 1, dict(self.tables), dict(self.layouts), dict(self.last_ids), dict(self.runs))
+        return replace(deepcopy(self), number=self.number + 1)
 
 
 def _file_name(number: int) -> str:
@@ -87,6 +92,7 @@ def read_commit(output: Folder, number: int) -> Commit:
         layouts={name: Layout(**layout) for name, layout in record["layouts"].items()},
         last_ids=record["last_ids"],
         runs={job: Run(**run) for job, run in record["runs"].items()},
+        unlogged_load=record["unlogged_load"],
     )
 
 

@@ -5,6 +5,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.functions.calendar import timestamp
 from starloom.sources.commits import Commit, Layout, Run
 from starloom.sources.snapshot import Snapshot, patch_of
-from starloom.sources.tables import FOREIGN_KEYS, Table
+from starloom.sources.tables import FOREIGN_KEYS, LOAD_DATES, STAR_TABLES, Table
 from starloom.sources.writers import Written, folder_month, row_month, write_rows
 
 # Small writes are folded together once a table, or a month of it, has collected this many.
@@ -106,7 +107,14 @@ class Transaction(Snapshot):
         number, last = self.commit.number, self.commit.runs.get(job)
         counts = {name: rows.counts for name, rows in written.items()}
         self.commit.runs[job] = Run(last.first_commit if last else number, number, mark, counts)
-        return self.commit
+        return replace(self.commit, unlogged_load=self._unlogged_load())
+
+    def _unlogged_load(self) -> str | None:
+        if LOAD_DATES.name in self._writes:
+            return None
+        earlier, this_run = self.commit.unlogged_load, self.run_time.isoformat()
+        loads = any(table.name in self._writes for table in STAR_TABLES)
+        return min(earlier or this_run, this_run) if loads else earlier
 
     def _layout(self, table: Table) -> Layout:
         if table.name in self._writes:

@@ -7,6 +7,7 @@ import pytest
 
 from starloom.jobs import monthly, publishing
 from starloom.jobs.exports import CUSTOMER_REPORT, monthly_customer_report
+from starloom.jobs.merges import merge_orders
 from starloom.jobs.monthly import (
     backfill_report_periods,
     rebuild_monthly_datamart,
@@ -170,6 +171,15 @@ def test_a_log_that_runs_ahead_does_not_hide_the_source_just_loaded(spark, tmp_p
     assert rows_of(source_to_datamart(spark, tables, output, TONIGHT), "customer_name") == [("customer 1",)]
 
 
+@pytest.mark.parametrize("refresh", [refresh_datamart, refresh_monthly_datamart])
+def test_a_load_that_commits_after_the_watermark_has_passed_its_time_is_reported(spark, tmp_path, output, refresh):
+    tables = write_tables(tmp_path, **small_star(source_customers=[customer(1)], source_orders=[source_order()]))
+    advance_load_date(spark, tables, output, NEXT_DAY)
+    merge_orders(spark, tables, output, TONIGHT)
+    assert rows_of(refresh(spark, tables, output, NEXT_DAY), "customer_id") == [(1,)]
+    assert extract_delta(spark, tables, output).isEmpty()
+
+
 def test_a_monthly_refresh_resumes_from_its_staged_reports_and_a_later_one_changes_nothing(spark, messy, output):
     with stopped_at(publishing, "log_load_date"), pytest.raises(Stopped):
         refresh_monthly_datamart(spark, messy, output, TONIGHT)
