@@ -27,7 +27,7 @@ QUARANTINED_ORDERS = Table(
 
 
 def read_dimensions(tables: Snapshot) -> list[DataFrame]:
-    return [tables.read(dimension.table) for dimension in DIMENSIONS]
+    return tables.read_all(*(dimension.table for dimension in DIMENSIONS))
 
 
 def staged_members(dimension: Dimension) -> Table:

@@ -18,8 +18,13 @@ _CSV = {
 }
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
-# Text is read as text and then cast, because inferred types would turn exact prices into doubles.
-READ_OPTIONS = {"csv": _CSV | {"nullValue": "\0"}, "json": {"primitivesAsString": "true"}}
+READ_OPTIONS = {
+    # With the default null marker, the empty string, Spark would read "" as null too.
+    "csv": _CSV | {"nullValue": "\0"},
+    # Numbers are read as text and then cast, because inferred types would turn exact prices into doubles.
+    "json": {"primitivesAsString": "true"},
+    "jdbc": {"preferTimestampNTZ": "true"},
+}
 WRITE_OPTIONS = {"csv": _CSV | _MICROSECONDS, "json": _MICROSECONDS | {"ignoreNullFields": "false"}}
 
 
@@ -29,7 +34,8 @@ def import_table(
     """Replace a table by the rows of a Spark data source, such as csv, json, orc or jdbc.
 
     The options, ``path`` among them, go to Spark's reader. A missing column or a value that does not
-    fit its declared type ends the job and leaves the table as it was.
+    fit its declared type ends the job and leaves the table as it was. Spark cannot split a CSV file
+    with line breaks in its values, so a large dump should come as many files.
     """
     declared = table_named(table, INPUT_TABLES)
     settings = {"mode": "FAILFAST"} | READ_OPTIONS.get(data_format, {}) | dict(options)

@@ -22,7 +22,7 @@ class Source:
 
     @classmethod
     def of(cls, tables: Snapshot) -> "Source":
-        return cls(tables.read(SOURCE_ORDERS), tables.read(SOURCE_CUSTOMERS))
+        return cls(*tables.read_all(SOURCE_ORDERS, SOURCE_CUSTOMERS))
 
     def rows_of(self, dimension: Dimension) -> DataFrame:
         """The table from which a dimension is fed."""

@@ -34,8 +34,10 @@ class Star:
     @classmethod
     def of(cls, tables: Snapshot, facts: DataFrame | None = None) -> "Star":
         """The stored star, or the stored dimensions around other fact rows."""
-        dimensions = (tables.read(table) for table in (D_CUSTOMER, D_CRAFTSMAN, D_PRODUCT))
-        return cls(tables.read(F_ORDER) if facts is None else facts, *dimensions)
+        dimensions = D_CUSTOMER, D_CRAFTSMAN, D_PRODUCT
+        if facts is None:
+            return cls(*tables.read_all(F_ORDER, *dimensions))
+        return cls(facts, *tables.read_all(*dimensions))
 
     def where(self, condition: Column | str) -> "Star":
         """Keep the fact rows that meet a condition."""

@@ -1,7 +1,9 @@
 """Read the tables as one commit left them."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +48,12 @@ class Snapshot:
             raise FileNotFoundError(f"{table.name} is neither in {self.inputs.path} nor in {self.output.path}")
         return self.read_or_empty(table, months)
 
+    def read_all(self, *tables: Table) -> list[DataFrame]:
+        """Read several tables, listing and checking their files side by side."""
+        with ThreadPoolExecutor() as pool:
+            reads = [pool.submit(inheritable_thread_target(self.spark)(self.read), table) for table in tables]
+        return [read.result() for read in reads]
+
     def read_or_empty(self, table: Table, months: Sequence[str] | None = None) -> DataFrame:
         """Like ``read``, for tables that a job builds up from nothing."""
         layout = self._layout(table)
