@@ -9,7 +9,7 @@ from starloom.operators.ids import with_new_ids
 from starloom.operators.merge import ACTION, INSERTED, changes, merge
 from starloom.plans.constraints import accepted, rejected, require_unique
 from starloom.plans.delta import latest_load
-from starloom.sources.tables import DATAMART, DRAFT_REPORT, LOAD_DATES, LOAD_TIME, Table
+from starloom.sources.tables import DATAMART, DRAFT_REPORT, LOAD_DATES, LOAD_TIME, REPORT, Table
 from starloom.sources.transaction import Transaction
 
 BY_CUSTOMER = ("customer_id",)
@@ -27,10 +27,12 @@ def _screened(tx: Transaction, reports: DataFrame) -> DataFrame:
 def publish_reports(tx: Transaction, reports: DataFrame, key: Sequence[str]) -> None:
     """Let each fitting report overwrite all datamart rows with its key, or add it with a new id.
 
-    Only these rows are written. If one of their ids is not unique, the job ends before anyone sees them.
+    Only the rows that this changes are written, and most months of a recomputed customer stay as
+    they were. If one of the written ids is not unique, the job ends before anyone sees them.
     """
-    stored = tx.read(DATAMART)
-    merged = merge(stored, _screened(tx, reports), key=key, id_column="id", last_id=tx.last_id(DATAMART))
+    stored, fitting = tx.read(DATAMART), _screened(tx, reports)
+    values = [name for name in REPORT if name not in key]
+    merged = merge(stored, fitting, key=key, id_column="id", last_id=tx.last_id(DATAMART), unless_equal=values)
     tx.upsert(DATAMART, changes(merged))
     written = tx.written(DATAMART.plus(action="string"))
     overwritten = stored.select("id").join(written, "id", "left_semi")

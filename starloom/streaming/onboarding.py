@@ -25,8 +25,14 @@ from starloom.sources.warehouse import Warehouse
 from starloom.streaming.batches import FILES_PER_BATCH, commit_batches
 
 BATCH_ORDERS = Table("stage_batch_orders", {**SOURCE_ORDERS.columns, "reason": "string"})
-# The latest report of every customer and month that the stream has computed, fitting or not.
-STREAMED_REPORTS = Table("streamed_reports", DRAFT_REPORT, key=publishing.BY_CUSTOMER_AND_PERIOD)
+
+_SUMMARY = (*CUSTOMERS.key, "report_period", "count_order", "customer_money", "median_time_order_completed")
+# The main figures of every customer and month that the stream has computed, fitting the datamart or not.
+STREAMED_REPORTS = Table(
+    "streamed_reports",
+    {name: DRAFT_REPORT[name] for name in ("customer_id", *_SUMMARY)},
+    key=publishing.BY_CUSTOMER_AND_PERIOD,
+)
 
 
 def _load_orders(tx: Transaction, batch: DataFrame) -> None:
@@ -90,5 +96,4 @@ def stream_source_to_datamart(
     warehouse = Warehouse(spark, input_dir, output_dir)
     orders = warehouse.inputs.stream(SOURCE_ORDERS, files_per_batch)
     commit_batches(warehouse, "stream_source_to_datamart", orders, _load_and_report, poll_seconds)
-    figures = ["count_order", "customer_money", "median_time_order_completed"]
-    return warehouse.read_or_empty(STREAMED_REPORTS).select(*CUSTOMERS.key, "report_period", *figures)
+    return warehouse.read_or_empty(STREAMED_REPORTS).select(*_SUMMARY)

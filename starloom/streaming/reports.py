@@ -13,8 +13,7 @@ from starloom.sources.warehouse import Warehouse
 from starloom.streaming.batches import FILES_PER_BATCH, commit_batches
 
 _KEY = ("customer_id", "report_period")
-_MONTH_COLUMNS = (
-    *_KEY,
+_FIGURES = (
     "count_order",
     "count_order_done",
     "count_order_not_done",
@@ -22,8 +21,9 @@ _MONTH_COLUMNS = (
     "platform_money",
     "median_time_order_completed",
     "top_product_category",
+    "top_craftsman_id",
 )
-LIVE_REPORT = Table("live_report", {name: DRAFT_REPORT[name] for name in (*_MONTH_COLUMNS, "top_craftsman_id")}, _KEY)
+LIVE_REPORT = Table("live_report", {name: DRAFT_REPORT[name] for name in (*_KEY, *_FIGURES)}, key=_KEY)
 
 # A median or a favourite cannot be updated from its last value, so the stream keeps the counts behind them.
 CELLS = Table(
@@ -34,6 +34,12 @@ CELLS = Table(
 TALLIES = Table("live_report_tallies", {"customer_id": "bigint", "craftsman_id": "bigint", "count": "bigint"})
 
 
+def _favourites(tallies: DataFrame, old_tallies: DataFrame) -> DataFrame:
+    """The favourite craftsman, over all batches, of each customer in this one."""
+    pairs = tallies.union(having(old_tallies, tallies, ["customer_id"])).groupBy("customer_id", "craftsman_id")
+    return favourite_craftsmen(pairs.agg(F.sum("count").alias("count")))
+
+
 def _update_report(tx: Transaction, batch: DataFrame) -> None:
     old_cells = tx.read_or_empty(CELLS, tx.months_touched(CELLS, batch.select(order_month())))
     old_tallies = tx.read_or_empty(TALLIES)
@@ -43,13 +49,12 @@ def _update_report(tx: Transaction, batch: DataFrame) -> None:
     cells, tallies = tx.written(CELLS), tx.written(TALLIES)
 
     all_cells = cells.union(having(old_cells, cells, ["customer_id", "order_month"]))
-    changed = with_period(monthly_figures(all_cells, "customer_id")).select(*_MONTH_COLUMNS)
-    stored = having(tx.read_or_empty(LIVE_REPORT), tallies, ["customer_id"]).select(*_MONTH_COLUMNS)
-    months = changed.unionByName(stored.join(with_period(cells), list(_KEY), "left_anti"))
-
-    pairs = tallies.union(having(old_tallies, tallies, ["customer_id"])).groupBy("customer_id", "craftsman_id")
-    favourites = favourite_craftsmen(pairs.agg(F.sum("count").alias("count")))
-    tx.upsert(LIVE_REPORT, months.join(star.with_customers(favourites), "customer_id"))
+    recomputed = with_period(monthly_figures(all_cells, "customer_id"))
+    stored = having(tx.read_or_empty(LIVE_REPORT), tallies, ["customer_id"])
+    others = stored.join(with_period(cells), list(_KEY), "left_anti").withColumnRenamed("top_craftsman_id", "shown_id")
+    months = recomputed.unionByName(others, allowMissingColumns=True)
+    reports = months.join(star.with_customers(_favourites(tallies, old_tallies)), "customer_id")
+    tx.upsert(LIVE_REPORT, reports.where(~F.equal_null("top_craftsman_id", "shown_id")))
 
 
 def stream_monthly_report(
@@ -62,7 +67,7 @@ def stream_monthly_report(
     """Keep every customer's monthly figures, exact median and favourites included, up to date with the fact.
 
     A batch recomputes only the months in which a customer gained orders. Their other months are
-    written again with the favourite craftsman, who is chosen over all months.
+    written again only if the favourite craftsman, who is chosen over all months, has changed.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     facts = warehouse.inputs.stream(F_ORDER, files_per_batch)

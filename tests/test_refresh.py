@@ -187,6 +187,7 @@ def test_a_monthly_refresh_resumes_from_its_staged_reports_and_a_later_one_chang
         resumed = refresh_monthly_datamart(spark, messy, output, TONIGHT)
     assert_as_defined(refresh_monthly_datamart, resumed, messy)
     assert rows_of(refresh_monthly_datamart(spark, messy, output, NEXT_DAY)) == rows_of(resumed)
+    assert Warehouse(spark, messy, output).last_run("refresh_monthly_datamart").written[DATAMART.name]["rows"] == 0
 
 
 def test_daily_loads_and_refreshes_end_equal_to_a_rebuild(spark, tmp_path, output):

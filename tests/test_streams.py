@@ -15,7 +15,8 @@ from starloom.sources.warehouse import Warehouse
 from starloom.streaming.boards import stream_load_monitor, stream_order_status_board
 from starloom.streaming.customers import stream_merge_customers
 from starloom.streaming.onboarding import stream_source_to_datamart
-from tests.builders import customer, order, report, small_star, source_order, write_file, write_tables
+from starloom.streaming.reports import stream_monthly_report
+from tests.builders import craftsman, customer, order, report, small_star, source_order, write_file, write_tables
 from tests.comparing import assert_as_defined, rows_of
 from tests.stopping import stopped_at
 
@@ -56,6 +57,17 @@ def test_finishing_the_oldest_open_order_moves_the_board(spark, tmp_path, output
     assert rows_of(stream_order_status_board(spark, tables, output)) == [(1, 0, 0, 1, 1, 0, date(2024, 3, 1))]
 
 
+def test_old_months_are_written_again_only_for_a_new_favourite(spark, tmp_path, output):
+    members = {"d_customer": [customer(1), customer(2)], "d_craftsman": [craftsman(1), craftsman(2)]}
+    tables = write_tables(tmp_path / "input", **small_star(f_order=[order(1), order(2, customer_id=2)], **members))
+    stream_monthly_report(spark, tables, output)
+    may = {"order_created_date": date(2024, 5, 1), "craftsman_id": 2}
+    arrive(tables, F_ORDER, [order(3, **may), order(4, **may), order(5, **may, customer_id=2)])
+    favourites = rows_of(stream_monthly_report(spark, tables, output), "customer_id", "top_craftsman_id")
+    assert favourites == [(1, 2), (1, 2), (2, 1), (2, 1)]
+    assert Warehouse(spark, tables, output).last_run("stream_monthly_report").written["live_report"] == {"rows": 3}
+
+
 def test_streamed_orders_reach_the_datamart_or_a_quarantine(spark, tmp_path, output):
     source = {
         "source_customers": [customer(1), customer(2, customer_address=None)],
