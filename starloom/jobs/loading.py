@@ -36,9 +36,17 @@ def staged_members(dimension: Dimension) -> Table:
     return Table(f"stage_{dimension.name}", {**columns, "source_versions": "bigint"})
 
 
-def stage_members(tx: Transaction, dimension: Dimension) -> None:
+def stage_members(tx: Transaction, dimension: Dimension, source: DataFrame) -> None:
     """Store the source's members, so that the wide source is scanned once per dimension."""
-    tx.replace(staged_members(dimension), source_members(tx.read(dimension.source), dimension))
+    tx.replace(staged_members(dimension), source_members(source, dimension))
+
+
+def dimensions_of_staged_members(tx: Transaction) -> list[DataFrame]:
+    """Only the dimension rows that the source names, so that a small load never shuffles a whole dimension."""
+    return [
+        rows.join(tx.read(staged_members(dimension)), list(dimension.key), "left_semi")
+        for dimension, rows in zip(DIMENSIONS, read_dimensions(tx))
+    ]
 
 
 def merged_members(tx: Transaction, dimension: Dimension, members: DataFrame, only_changes: bool = False) -> DataFrame:
@@ -53,12 +61,11 @@ def merged_members(tx: Transaction, dimension: Dimension, members: DataFrame, on
     )
 
 
-def append_unseen_members(tx: Transaction, dimension: Dimension, members: DataFrame) -> None:
-    """Add the members whose key the dimension lacks, and leave all others alone."""
-    table = dimension.table
-    new = insertions(
-        tx.read(table), tx.stamped(members), key=dimension.key, id_column=dimension.id_column, last_id=tx.last_id(table)
-    )
+def append_unseen_members(tx: Transaction, dimension: Dimension) -> None:
+    """Add the staged members whose key the dimension lacks, and leave all others alone."""
+    table, staged = dimension.table, tx.stamped(tx.read(staged_members(dimension)))
+    last_id = tx.last_id(table)
+    new = insertions(tx.read(table), staged, key=dimension.key, id_column=dimension.id_column, last_id=last_id)
     tx.append(table, new)
 
 
@@ -93,12 +100,9 @@ def quarantine_orders(tx: Transaction, orders: DataFrame) -> None:
     tx.append(QUARANTINED_ORDERS, tx.stamped(orders))
 
 
-def stage_orders(tx: Transaction, source: Source) -> None:
-    """Resolve the source against the dimensions as this transaction has left them.
-
-    The number of staged orders is logged with the commit and kept in its record.
-    """
-    tx.replace(STAGED_ORDERS, resolved_orders(source, *read_dimensions(tx)))
+def stage_orders(tx: Transaction, source: Source, dimensions: Sequence[DataFrame]) -> None:
+    """Store the source's orders with warehouse ids. Their number is logged with the commit and kept in its record."""
+    tx.replace(STAGED_ORDERS, resolved_orders(source, *dimensions))
 
 
 def merge_staged_orders(tx: Transaction, null_safe: bool) -> None:

@@ -38,7 +38,7 @@ def _quarantine_unkeyed(tx: Transaction) -> None:
 
 def _merge_dimension(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     def write(tx: Transaction) -> None:
-        loading.stage_members(tx, dimension)
+        loading.stage_members(tx, dimension, tx.read(dimension.source))
         tx.find_last_ids(dimension.table)
         loading.merge_staged_members(tx, [dimension])
 
@@ -83,16 +83,16 @@ def resolve_order_keys(spark: SparkSession, input_dir: str, output_dir: str | No
     """Stage the source's orders with warehouse ids in place of natural keys, merging nothing first."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     with warehouse.transaction("resolve_order_keys") as tx:
-        loading.stage_orders(tx, Source.of(tx))
+        loading.stage_orders(tx, Source.of(tx), loading.read_dimensions(tx))
     return warehouse.read(loading.STAGED_ORDERS)
 
 
 def _merge_orders(warehouse: Warehouse, null_safe: bool) -> DataFrame:
     def write(tx: Transaction) -> None:
-        source = Source.of(tx)
-        loading.stage_orders(tx, source)
+        source, dimensions = Source.of(tx), loading.read_dimensions(tx)
+        loading.stage_orders(tx, source, dimensions)
         tx.find_last_ids(F_ORDER)
-        loading.quarantine_orders(tx, unresolved_orders(source, *loading.read_dimensions(tx)))
+        loading.quarantine_orders(tx, unresolved_orders(source, *dimensions))
         loading.merge_staged_orders(tx, null_safe)
 
     warehouse.run_once(f"merge_{F_ORDER.name}", write)

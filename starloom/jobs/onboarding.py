@@ -20,7 +20,7 @@ def _stage_source(tx: Transaction) -> Source:
     """Start the passes over the source that do not depend on the warehouse. Each drops exact repeats."""
     source = Source.of(tx)
     for dimension in DIMENSIONS:
-        loading.stage_members(tx, dimension)
+        loading.stage_members(tx, dimension, source.rows_of(dimension))
     tx.find_last_ids(*STAR_TABLES)
     loading.quarantine_orders(tx, unkeyed_orders(source))
     return source
@@ -30,7 +30,7 @@ def load_source(tx: Transaction) -> None:
     """Merge the dimensions, and then the fact against the merged dimensions."""
     source = _stage_source(tx)
     loading.merge_staged_members(tx, DIMENSIONS)
-    loading.stage_orders(tx, source)
+    loading.stage_orders(tx, source, loading.dimensions_of_staged_members(tx))
     loading.merge_staged_orders(tx, null_safe=False)
 
 
@@ -41,7 +41,7 @@ def load_changes(tx: Transaction) -> None:
         keyed = tx.read(loading.staged_members(dimension)).where(complete(dimension.key))
         tx.upsert(dimension.table, changes(loading.merged_members(tx, dimension, keyed, only_changes=True)))
     loading.quarantine_members(tx, DIMENSIONS)
-    loading.stage_orders(tx, source)
+    loading.stage_orders(tx, source, loading.dimensions_of_staged_members(tx))
     loading.append_unseen_orders(tx)
 
 

@@ -47,9 +47,9 @@ class Star:
         return self.where(F.isnotnull("order_created_date"))
 
     def for_customers(self, chosen: DataFrame) -> "Star":
-        """Keep the whole history of the customers whose ids are in a stored table."""
-        ids = chosen.select("customer_id")
-        return replace(self, facts=self.facts.join(ids, "customer_id", "left_semi"))
+        """Keep the customers who are listed, once each, in a stored table, and their whole history."""
+        facts, customers = (rows.join(chosen, "customer_id", "left_semi") for rows in (self.facts, self.customers))
+        return replace(self, facts=facts, customers=customers)
 
     def sales(self) -> DataFrame:
         """Fact rows with their product and craftsman.

@@ -7,9 +7,10 @@ from starloom.functions.keys import complete
 from starloom.jobs import loading, publishing
 from starloom.jobs.monthly import CHANGED_CUSTOMERS, MONTHLY_REPORTS, publish_monthly_reports, stage_monthly_reports
 from starloom.operators.joins import having
-from starloom.plans.members import CUSTOMERS, DIMENSIONS, NATURAL_KEYS, source_members
+from starloom.plans.members import CUSTOMERS, DIMENSIONS, NATURAL_KEYS
 from starloom.plans.staging import Source, faulty_customers, with_reasons, without_repeats
 from starloom.plans.star import Star
+from starloom.session import measured
 from starloom.sources.tables import (
     DATAMART,
     DRAFT_REPORT,
@@ -42,11 +43,13 @@ def _load_orders(tx: Transaction, batch: DataFrame) -> None:
     tx.replace(BATCH_ORDERS, with_reasons(batch, faulty_customers(Source(batch, customers))))
     labelled = tx.read(BATCH_ORDERS)
     orders = labelled.where(F.isnull("reason"))
-    source = Source(orders, having(customers.where(complete(CUSTOMERS.key)), orders, ["customer_id"]))
-    for dimension in DIMENSIONS:
-        loading.append_unseen_members(tx, dimension, source_members(source.rows_of(dimension), dimension))
     loading.quarantine_orders(tx, without_repeats(labelled.where(F.isnotnull("reason"))))
-    loading.stage_orders(tx, source)
+    source = Source(orders, measured(having(customers.where(complete(CUSTOMERS.key)), orders, ["customer_id"])))
+    for dimension in DIMENSIONS:
+        loading.stage_members(tx, dimension, source.rows_of(dimension))
+    for dimension in DIMENSIONS:
+        loading.append_unseen_members(tx, dimension)
+    loading.stage_orders(tx, source, loading.dimensions_of_staged_members(tx))
     loading.append_unseen_orders(tx)
 
 
