@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds much of the data.
 
-None of them forces a broadcast: Spark broadcasts a side only after checking its size.
+Whatever they broadcast has been counted or cut to a fixed number of rows.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import all_of, complete
+from starloom.session import broadcast_limit, shuffle_partitions, summarised
+
+# So many of the largest keys are salted. No other key can then hold more than this fraction of the rows.
+HOT_KEYS = 10_000
+ROWS_PER_SALT = 500
+# A broadcast table of so many 64-bit ids takes about 50 MB.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str] | Column, how: str = "inner") -> DataFrame:
@@ -20,6 +27,43 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str] | Column
     return rows.join(summary.hint("rebalance"), on if isinstance(on, str | Column) else list(on), how)
 
 
+def salted_lookup(
+    rows: DataFrame, groups: DataFrame, key: Sequence[str], *, size: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A ``lookup`` that splits hot keys itself, by their rows rather than their compressed bytes.
+
+    ``groups`` has one row per key, and its column ``size`` says how many of the rows have that key. A
+    large group is repeated once per salt, and its rows choose a salt by their column ``spread_by``.
+    """
+    salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(8 * shuffle_partitions(rows.sparkSession)))
+    largest = groups.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), *key).limit(HOT_KEYS)
+    hot = F.broadcast(largest.select(*key, salts.alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, list(key), "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    repeated = groups.join(hot, list(key), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(repeated.drop("_salts"), [*key, "_salt"], how).drop("_salt")
+
+
+def by_ids(rows: DataFrame, row_id: Column, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join of wide rows with a one-column table of 64-bit ids.
+
+    The ids are counted first. If they are few they are broadcast, and the rows are not shuffled.
+    """
+    listed, few = _counted(ids)
+    return rows.join(F.broadcast(listed) if few else listed, row_id == listed["id"], how)
+
+
+def narrowed(rows: DataFrame, row_id: Column, ids: DataFrame) -> DataFrame:
+    """At least the rows with these ids, ahead of an inner join: others go only if that needs no shuffle."""
+    listed, few = _counted(ids)
+    return rows.join(F.broadcast(listed), row_id == listed["id"], "left_semi") if few else rows
+
+
+def _counted(ids: DataFrame) -> tuple[DataFrame, bool]:
+    listed, found = summarised(ids.toDF("id").distinct(), ids=F.count("*"))
+    return listed, found["ids"] <= MAX_BROADCAST_IDS and broadcast_limit(ids.sparkSession) >= 0
+
+
 def having(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs among the others. Either side may repeat a key very often."""
     return lookup(rows, others.select(*key).distinct(), key, "left_semi")

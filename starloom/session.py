@@ -4,11 +4,18 @@ import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from starloom.sources.files import ScratchFolder
 
 log = logging.getLogger(__name__)
 
+_scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
+
 # Beyond this many shuffle partitions Spark reports only their mean size, unless it is told to keep
 # track of the outliers. Without that, adaptive execution cannot see a hot partition.
 _EXACTLY_MEASURED_PARTITIONS = 2000
@@ -19,6 +26,7 @@ STARTUP_SETTINGS = {
     _TRACK_OUTLIERS: "2",
     # A load runs dozens of queries, whose compiled code the default of 100 entries cannot hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
 }
 
 SQL_DEFAULTS = {
@@ -93,11 +101,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame) -> DataFrame:
+def measured(rows: DataFrame, **options: str) -> DataFrame:
     """Keep the rows as Parquet in the shared folder, so that a join is planned by their true size.
 
     Adaptive execution would find a small side too, but only after it has shuffled the large one.
     """
-    folder = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    area = _scratch.get()
+    folder = area / uuid.uuid4().hex if area else new_folder(rows.sparkSession, "rows")
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def summarised(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """The rows ``measured``, and the named aggregates of them, which cost no second pass."""
+    observation = Observation()
+    kept = measured(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return kept, observation.get
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Release everything that is ``measured`` within the block when the block ends."""
+    area = ScratchFolder(spark, shared_folder(spark))
+    token = _scratch.set(area)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        area.remove()

@@ -19,6 +19,17 @@ class Folder:
     def _at(self, name: str):
         return self._path_class(self / name)
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same folder to any process."""
+        return self._files.makeQualified(self._path_class(self.path)).toString()
+
+    def create(self) -> None:
+        """Make the folder. Raises ``FileExistsError`` if it holds anything already."""
+        if self.matches("*"):
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._path_class(self.path))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
@@ -51,3 +62,13 @@ class Folder:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(self / name)
+
+
+class ScratchFolder(Folder):
+    """A folder with a new, random name. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/starloom-scratch-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._files.delete(self._path_class(self.path), True)
