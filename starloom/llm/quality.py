@@ -24,28 +24,38 @@ PIECES_PER_TEXT = 3
 LEVEL = 3
 # A text of this size is judged half by its saving and half by how often short texts are good.
 PRIOR_BYTES = 256
+# No piece of ordinary prose shrinks by more than this factor without a dictionary.
+PROSE_RATIO = 3
+_FEATURES = 4
 
 
 @dataclass(frozen=True)
 class QualityModel:
     bad_dictionary: bytes
     good_dictionary: bytes
-    coefficients: tuple[float, ...] = (0.0, 0.0, 0.0)
+    coefficients: tuple[float, ...] = (0.0,) * _FEATURES
 
     def features(self, text: Column) -> Column:
-        """A constant, the normalised saving in percent, and the weight of the prior."""
-        dictionaries = (self.bad_dictionary, self.good_dictionary)
+        """The normalised saving in percent, and the three terms that shift its curve.
+
+        A text that is very short, or that only repeats itself, saves next to nothing whichever dictionary
+        it meets. The curve therefore moves with how short a text is and how far it shrinks without either.
+        """
+        dictionaries = (self.bad_dictionary, self.good_dictionary, b"")
+
+        @F.arrow_udf("array<double>")
+        def compressed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            compressors = list(map(_compressor, dictionaries))
+
+            def of(data: bytes) -> list[float]:
+                bad, good, plain = (_size(compressor, data) for compressor in compressors)
+                size, repetition = len(data) + PRIOR_BYTES, max(len(data) / PROSE_RATIO - plain, 0)
+                return [100 * (bad - good) / size, 1.0, PRIOR_BYTES / size, 100 * repetition / size]
 
-        @F.arrow_udf("long")
-        def saved_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            bad, good = map(_compressor, dictionaries)
             for texts in batches:
-                savings = (_size(bad, data) - _size(good, data) for data in (text.as_py() for text in texts))
-                yield pa.array(savings, pa.int64())
+                yield pa.array([of(text.as_py()) for text in texts], pa.list_(pa.float64()))
 
-        data = _bytes_of(text)
-        size = F.octet_length(data) + PRIOR_BYTES
-        return F.array(F.lit(1.0), 100 * saved_bytes(data) / size, PRIOR_BYTES / size)
+        return compressed(_bytes_of(text))
 
     def score(self, text: Column) -> Column:
         """The probability that the whole text is good. A null or empty text scores as the shortest texts do."""
@@ -67,7 +77,7 @@ def _size(compressor: zstandard.ZstdCompressor, data: bytes) -> int:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, sample_per_class: int = 6000, dictionary_bytes: int = 112_640
+    docs: DataFrame, labels: DataFrame, sample_per_class: int = 6000, dictionary_bytes: int = 2**18
 ) -> QualityModel:
     """Learn from the ``docs`` whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
@@ -115,7 +125,7 @@ def _dictionary(pieces: list[bytes], size: int) -> bytes:
 def _calibration(seen: list, class_sizes: dict[int, int]) -> tuple[float, ...]:
     """Platt scaling: the targets stop short of 0 and 1 by what so many examples leave in doubt."""
     quality = np.array([row.quality for row in seen], int)
-    features = np.array([row.features for row in seen]).reshape(-1, 3)
+    features = np.array([row.features for row in seen]).reshape(-1, _FEATURES)
     counts = np.bincount(quality, minlength=2)
     targets = np.array([1 / (counts[0] + 2), (counts[1] + 1) / (counts[1] + 2)])[quality]
     weights = np.array([class_sizes[label] / counts[label] for label in quality])
