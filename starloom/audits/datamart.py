@@ -36,8 +36,7 @@ def datamart_drift_audit(spark: SparkSession, input_dir: str, output_dir: str |
     stale = ~F.coalesce(same_key(list(CUSTOMER), "current_"), F.lit(False))
     stored = datamart.join(current, same_key(["customer_id"], "current_"), "left").withColumn("attributes_stale", stale)
 
-    months = star.sales().groupBy("customer_id", "order_month")
-    actual = months.agg(F.count("*").alias("orders"), total().alias("money"))
+    actual = star.per_customer(F.count("*").alias("orders"), total().alias("money"), by=("order_month",))
     periods = datamart.groupBy(*key).agg(F.min("id").alias("first_id")).join(with_period(actual), key, "left")
     gap = F.col("customer_money") - or_zero("money")
     verdict = (

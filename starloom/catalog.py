@@ -39,6 +39,7 @@ from starloom.audits.source import (
     staging_row_counts,
 )
 from starloom.audits.storage import run_sql, stored_constraint_check
+from starloom.jobs.erasure import erase_dormant_customers
 from starloom.jobs.exports import craftsman_monthly_report, monthly_customer_report, order_star_export
 from starloom.jobs.maintenance import compact_repeated_orders, consolidate_duplicate_members, rewrite_table
 from starloom.jobs.merges import (
@@ -71,6 +72,8 @@ from starloom.jobs.refresh import (
     source_to_datamart,
 )
 from starloom.jobs.replay import replay_load_history
+from starloom.jobs.retries import release_waiting_orders, retry_quarantined_orders
+from starloom.jobs.stages import refresh_by_stages
 from starloom.jobs.transfer import export_table, import_table
 from starloom.models.categories import predict_product_type
 from starloom.models.completion import predict_completion_days
@@ -97,6 +100,8 @@ BATCH_JOBS = (
     merge_orders,
     merge_orders_null_safe,
     unresolved_source_orders,
+    retry_quarantined_orders,
+    release_waiting_orders,
     # The datamart by customer
     refresh_datamart,
     rebuild_datamart,
@@ -107,6 +112,7 @@ BATCH_JOBS = (
     changed_customer_report,
     publish_datamart,
     advance_load_date,
+    refresh_by_stages,
     # The datamart by customer and month
     refresh_monthly_datamart,
     rebuild_monthly_datamart,
@@ -120,6 +126,7 @@ BATCH_JOBS = (
     # Maintenance
     compact_repeated_orders,
     consolidate_duplicate_members,
+    erase_dormant_customers,
     rewrite_table,
     import_table,
     export_table,

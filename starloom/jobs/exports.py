@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import with_period
 from starloom.plans.delta import ALL_LOAD_TIMES
-from starloom.plans.reports import monthly_cells, monthly_figures, monthly_report
+from starloom.plans.reports import joined_once, monthly_cells, monthly_figures, monthly_report
 from starloom.plans.star import Star
+from starloom.session import scratch
 from starloom.sources.tables import BY_REPORT_PERIOD, DRAFT_REPORT, PROGRESS, Table
 from starloom.sources.warehouse import Warehouse
 
@@ -58,7 +59,8 @@ def monthly_customer_report(spark: SparkSession, input_dir: str, output_dir: str
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     star = Star.of(warehouse).dated()
-    return warehouse.store(CUSTOMER_REPORT, monthly_report(star.sales(), star.customers))
+    with scratch(spark):
+        return warehouse.store(CUSTOMER_REPORT, monthly_report(joined_once(star.sales()), star.customers))
 
 
 def craftsman_monthly_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starloom.functions.calendar import timestamp
 from starloom.functions.keys import complete
 from starloom.operators.merge import ACTION, INSERTED, KEPT, insertions, merge
+from starloom.operators.pruning import within_ranges
 from starloom.plans.members import DIMENSIONS, Dimension, describe_key, source_members
 from starloom.plans.staging import Source, resolved_orders
 from starloom.sources.snapshot import Snapshot
@@ -22,7 +23,7 @@ STAGED_ORDERS = Table("stage_orders", {**MEMBER_IDS, **PROGRESS})
 SOURCE_CONFLICTS = Table("source_conflicts", {**_MEMBER_KEY, "source_versions": "bigint", **LOAD_TIME})
 QUARANTINED_MEMBERS = Table("quarantine_members", {**_MEMBER_KEY, "source_row": "string", **LOAD_TIME})
 QUARANTINED_ORDERS = Table(
-    "quarantine_orders", {**SOURCE_ORDERS.columns, "copies": "bigint", "reason": "string", **LOAD_TIME}
+    "quarantine_orders", {**SOURCE_ORDERS.columns, "copies": "bigint", "reason": "string", "job": "string", **LOAD_TIME}
 )
 
 
@@ -61,14 +62,6 @@ def merged_members(tx: Transaction, dimension: Dimension, members: DataFrame, on
     )
 
 
-def append_unseen_members(tx: Transaction, dimension: Dimension) -> None:
-    """Add the staged members whose key the dimension lacks, and leave all others alone."""
-    table, staged = dimension.table, tx.stamped(tx.read(staged_members(dimension)))
-    last_id = tx.last_id(table)
-    new = insertions(tx.read(table), staged, key=dimension.key, id_column=dimension.id_column, last_id=last_id)
-    tx.append(table, new)
-
-
 def merge_staged_members(tx: Transaction, dimensions: Sequence[Dimension]) -> None:
     """Rewrite the dimensions with the staged members. Every matched row gets the load time."""
     for dimension in dimensions:
@@ -97,7 +90,7 @@ def quarantine_members(tx: Transaction, dimensions: Sequence[Dimension]) -> None
 
 
 def quarantine_orders(tx: Transaction, orders: DataFrame) -> None:
-    tx.append(QUARANTINED_ORDERS, tx.stamped(orders))
+    tx.append(QUARANTINED_ORDERS, tx.stamped(orders).withColumn("job", F.lit(tx.job)))
 
 
 def stage_orders(tx: Transaction, source: Source, dimensions: Sequence[DataFrame]) -> None:
@@ -117,7 +110,8 @@ def merge_staged_orders(tx: Transaction, null_safe: bool) -> None:
 def append_unseen_orders(tx: Transaction) -> None:
     """Add the staged orders that the fact lacks, null equalling null."""
     staged = tx.stamped(tx.read(STAGED_ORDERS))
-    facts = tx.read(F_ORDER, tx.months_touched(F_ORDER, staged))
+    months = tx.months_touched(F_ORDER, staged)
+    facts = tx.read(F_ORDER, months).where(within_ranges(staged, "customer_id"))
     new = insertions(facts, staged, key=FACT_KEY, id_column="order_id", last_id=tx.last_id(F_ORDER), null_safe=True)
     tx.append(F_ORDER, new)
 

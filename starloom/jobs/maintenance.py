@@ -11,8 +11,13 @@ from starloom.operators.joins import lookup
 from starloom.plans.members import DIMENSIONS, Dimension, lowest_ids
 from starloom.sources.snapshot import Snapshot
 from starloom.sources.tables import F_ORDER, FACT_KEY, MEMBER_IDS, Table, table_named
+from starloom.sources.transaction import Transaction
 from starloom.sources.warehouse import Warehouse
 
+MOVED_ORDERS = Table(
+    "stage_moved_orders", {"order_id": "bigint", **MEMBER_IDS, **{f"old_{name}": "bigint" for name in MEMBER_IDS}}
+)
+
 
 def rewrite_table(spark: SparkSession, input_dir: str, output_dir: str, *, table: str) -> DataFrame:
     """Write a table anew with the same rows, so that it no longer depends on the input or on many small writes.
@@ -64,6 +69,19 @@ def _repointed(tables: Snapshot) -> DataFrame:
     return orders.withColumn("moved", any_of(F.col(name) != F.col(f"old_{name}") for name in MEMBER_IDS))
 
 
+def _consolidate(tx: Transaction) -> None:
+    tx.find_last_ids(*(dimension.table for dimension in DIMENSIONS))
+    for dimension in DIMENSIONS:
+        tx.replace(_duplicates_table(dimension), _duplicates(tx.read(dimension.table), dimension))
+    orders = _repointed(tx)
+    load_time = F.when(F.col("moved"), timestamp(tx.run_time)).otherwise(F.col("load_dttm"))
+    tx.replace(MOVED_ORDERS, orders.where("moved"))
+    tx.replace(F_ORDER, orders.withColumn("load_dttm", load_time))
+    for dimension in DIMENSIONS:
+        duplicates = tx.read(_duplicates_table(dimension))
+        tx.replace(dimension.table, tx.read(dimension.table).join(duplicates, dimension.id_column, "left_anti"))
+
+
 def consolidate_duplicate_members(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
@@ -74,14 +92,5 @@ def consolidate_duplicate_members(
     the moved orders with their ids before and after.
     """
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
-    with warehouse.transaction("consolidate_duplicate_members") as tx:
-        tx.find_last_ids(*(dimension.table for dimension in DIMENSIONS))
-        for dimension in DIMENSIONS:
-            tx.replace(_duplicates_table(dimension), _duplicates(tx.read(dimension.table), dimension))
-        orders = _repointed(tx)
-        load_time = F.when(F.col("moved"), timestamp(tx.run_time)).otherwise(F.col("load_dttm"))
-        tx.replace(F_ORDER, orders.withColumn("load_dttm", load_time))
-        for dimension in DIMENSIONS:
-            duplicates = tx.read(_duplicates_table(dimension))
-            tx.replace(dimension.table, tx.read(dimension.table).join(duplicates, dimension.id_column, "left_anti"))
-    return orders.where("moved").select("order_id", *MEMBER_IDS, *(f"old_{name}" for name in MEMBER_IDS))
+    warehouse.run_once("consolidate_duplicate_members", _consolidate)
+    return warehouse.read(MOVED_ORDERS)

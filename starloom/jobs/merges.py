@@ -1,6 +1,7 @@
 """The steps of a source load as jobs of their own, for loading or repairing one table at a time."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,23 +27,25 @@ def unresolved_source_orders(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Quarantine, with a reason, the source orders that a load's key lookups would silently lose."""
+    job = "unresolved_source_orders"
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
-    warehouse.run_once("unresolved_source_orders", _quarantine_unkeyed)
-    quarantined = warehouse.read(loading.QUARANTINED_ORDERS)
-    return quarantined.where(F.col("load_dttm") == timestamp(warehouse.run_time)).drop("load_dttm")
+    warehouse.run_once(job, _quarantine_unkeyed)
+    of_this_run = (F.col("job") == job) & (F.col("load_dttm") == timestamp(warehouse.run_time))
+    return warehouse.read(loading.QUARANTINED_ORDERS).where(of_this_run).drop("job", "load_dttm")
 
 
 def _quarantine_unkeyed(tx: Transaction) -> None:
     loading.quarantine_orders(tx, unkeyed_orders(Source.of(tx)))
 
 
-def _merge_dimension(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    def write(tx: Transaction) -> None:
-        loading.stage_members(tx, dimension, tx.read(dimension.source))
-        tx.find_last_ids(dimension.table)
-        loading.merge_staged_members(tx, [dimension])
+def merge_dimension(tx: Transaction, dimension: Dimension) -> None:
+    loading.stage_members(tx, dimension, tx.read(dimension.source))
+    tx.find_last_ids(dimension.table)
+    loading.merge_staged_members(tx, [dimension])
 
-    warehouse.run_once(f"merge_{dimension.table.name}", write)
+
+def _merge_dimension(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    warehouse.run_once(f"merge_{dimension.table.name}", partial(merge_dimension, dimension=dimension))
     return loading.read_with_actions(warehouse, dimension.table)
 
 
@@ -95,7 +98,7 @@ def _merge_orders(warehouse: Warehouse, null_safe: bool) -> DataFrame:
         loading.quarantine_orders(tx, unresolved_orders(source, *dimensions))
         loading.merge_staged_orders(tx, null_safe)
 
-    warehouse.run_once(f"merge_{F_ORDER.name}", write)
+    warehouse.run_once("merge_orders_null_safe" if null_safe else "merge_orders", write)
     return loading.read_with_actions(warehouse, F_ORDER)
 
 

@@ -10,11 +10,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import periods_between
+from starloom.functions.calendar import NEVER_LOADED, period_of, periods_between
 from starloom.jobs import publishing
 from starloom.plans.delta import ALL_LOAD_TIMES, changed_orders, watermark
-from starloom.plans.reports import monthly_report
+from starloom.plans.reports import joined_once, monthly_report
 from starloom.plans.star import Star
+from starloom.session import measured
 from starloom.sources.tables import DATAMART, DRAFT_REPORT, F_ORDER, LOAD_DATES, Table
 from starloom.sources.transaction import Transaction
 from starloom.sources.warehouse import Warehouse
@@ -29,14 +30,15 @@ class _Stopped(Exception):
     """Ends the first attempt of a restart drill."""
 
 
-def stage_monthly_reports(tx: Transaction) -> None:
+def stage_monthly_reports(tx: Transaction, star: Star) -> None:
     """Recompute every month of the staged ``CHANGED_CUSTOMERS``."""
-    star = Star.of(tx).dated().for_customers(tx.read(CHANGED_CUSTOMERS))
-    tx.replace(MONTHLY_REPORTS, monthly_report(star.sales(), star.customers))
+    changed = star.dated().for_customers(tx.read(CHANGED_CUSTOMERS))
+    tx.replace(MONTHLY_REPORTS, monthly_report(joined_once(changed.sales()), changed.customers))
 
 
 def publish_monthly_reports(tx: Transaction) -> None:
     publishing.publish_reports(tx, tx.read(MONTHLY_REPORTS), publishing.BY_CUSTOMER_AND_PERIOD)
+    tx.mark_published()
 
 
 def _stage(warehouse: Warehouse) -> None:
@@ -44,10 +46,12 @@ def _stage(warehouse: Warehouse) -> None:
     if warehouse.ends_with(_STAGE):
         return
     with warehouse.transaction(_STAGE) as tx:
-        changed = changed_orders(Star.of(tx).dated(), watermark(tx)).groupBy("customer_id")
+        star, since = Star.of(tx), watermark(tx)
+        tx.mark_staged(since)
+        changed = changed_orders(star.dated(), since).groupBy("customer_id")
         tx.replace(CHANGED_CUSTOMERS, changed.agg(F.max(F.greatest(*ALL_LOAD_TIMES)).alias("changed_at")))
         tx.find_last_ids(DATAMART, LOAD_DATES)
-        stage_monthly_reports(tx)
+        stage_monthly_reports(tx, star)
 
 
 def refresh_monthly_datamart(
@@ -68,11 +72,16 @@ def refresh_monthly_datamart(
 
 
 def _rebuild(tx: Transaction) -> None:
-    star = Star.of(tx).dated()
-    tx.replace(MONTHLY_REPORTS, monthly_report(star.sales(), star.customers))
     tx.find_last_ids(DATAMART, LOAD_DATES)
-    tx.replace(LOAD_DATES, publishing.next_log_row(tx, star.orders(), ALL_LOAD_TIMES))
+    tx.mark_staged(NEVER_LOADED)
+    star = Star.of(tx).dated()
+    loaded_at = F.greatest(*(name for name in ALL_LOAD_TIMES if name != "customer_load_dttm"))
+    sales = joined_once(star.sales(), loaded_at.alias("loaded_at"))
+    tx.replace(MONTHLY_REPORTS, monthly_report(sales, star.customers))
+    buyers = star.with_customers(sales.groupBy("customer_id").agg(F.max("loaded_at").alias("loaded_at")))
+    tx.replace(LOAD_DATES, publishing.next_log_row(tx, buyers, ["loaded_at", "customer_load_dttm"]))
     publishing.replace_reports(tx, tx.read(MONTHLY_REPORTS))
+    tx.mark_published()
 
 
 def rebuild_monthly_datamart(
@@ -96,10 +105,11 @@ def resume_refresh_after_stop(
     still see the old datamart then, and the second attempt knows only what the output folder holds.
     """
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
-    _stage(warehouse)
-    with suppress(_Stopped), warehouse.transaction(_PUBLISH) as tx:
-        publish_monthly_reports(tx)
-        raise _Stopped
+    if warehouse.is_due(_PUBLISH):
+        _stage(warehouse)
+        with suppress(_Stopped), warehouse.transaction(_PUBLISH) as tx:
+            publish_monthly_reports(tx)
+            raise _Stopped
     datamart = refresh_monthly_datamart(spark, input_dir, warehouse.output.path, warehouse.run_time)
     return datamart.groupBy("report_period").agg(
         F.count("*").alias("datamart_rows"),
@@ -124,10 +134,12 @@ def backfill_report_periods(
     periods = periods_between(first_period, last_period)
 
     def write(tx: Transaction) -> None:
-        star = Star.of(tx).dated()
-        in_range = Star.of(tx, tx.read(F_ORDER, periods)).sales()
-        tx.replace(MONTHLY_REPORTS, monthly_report(in_range, star.customers, history=star.sales()))
         tx.find_last_ids(DATAMART)
+        buyers = measured(tx.read(F_ORDER, periods).select("customer_id").distinct())
+        star = Star.of(tx).dated().for_customers(buyers)
+        history = joined_once(star.sales())
+        in_range = history.where(period_of("order_month").isin(periods))
+        tx.replace(MONTHLY_REPORTS, monthly_report(in_range, star.customers, history))
         publishing.replace_reports(tx, tx.read(MONTHLY_REPORTS), periods)
 
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)

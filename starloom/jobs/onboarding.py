@@ -73,8 +73,8 @@ def onboard_source(
     )
 
 
-def _onboard_changes(warehouse: Warehouse) -> DataFrame:
-    warehouse.run_once("onboard_changes", load_changes)
+def _onboard_changes(warehouse: Warehouse, job: str) -> DataFrame:
+    warehouse.run_once(job, load_changes)
     counts = (
         loading.read_with_actions(warehouse, table).agg(
             F.lit(table.name).alias("table_name"),
@@ -95,7 +95,7 @@ def onboard_changes(
     Members with a null in their key are quarantined, and fact rows are never updated. Returns the
     rows inserted, updated and present per table.
     """
-    return _onboard_changes(Warehouse(spark, input_dir, output_dir, run_time))
+    return _onboard_changes(Warehouse(spark, input_dir, output_dir, run_time), "onboard_changes")
 
 
 def onboard_source_repeatable(
@@ -103,6 +103,6 @@ def onboard_source_repeatable(
 ) -> DataFrame:
     """Load the source's changes twice, a second apart, to show that a repeated load changes nothing."""
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
-    first = _onboard_changes(warehouse).select(F.lit(1).alias("run"), "*")
+    first = _onboard_changes(warehouse, "first_onboarding").select(F.lit(1).alias("run"), "*")
     warehouse.start_run(warehouse.run_time + timedelta(seconds=1))
-    return first.union(_onboard_changes(warehouse).select(F.lit(2).alias("run"), "*"))
+    return first.union(_onboard_changes(warehouse, "second_onboarding").select(F.lit(2).alias("run"), "*"))

@@ -24,16 +24,25 @@ def _screened(tx: Transaction, reports: DataFrame) -> DataFrame:
     return accepted(reports)
 
 
+def report_changes(tx: Transaction, stored: DataFrame, reports: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that a fitting report with their key changes, and other fitting reports with new ids."""
+    values = [name for name in REPORT if name not in key]
+    fitting, last_id = _screened(tx, reports), tx.last_id(DATAMART)
+    return changes(merge(stored, fitting, key=key, id_column="id", last_id=last_id, unless_equal=values))
+
+
 def publish_reports(tx: Transaction, reports: DataFrame, key: Sequence[str]) -> None:
     """Let each fitting report overwrite all datamart rows with its key, or add it with a new id.
 
-    Only the rows that this changes are written, and most months of a recomputed customer stay as
-    they were. If one of the written ids is not unique, the job ends before anyone sees them.
+    Only the rows that this changes are written, and most months of a recomputed customer stay as they were.
     """
-    stored, fitting = tx.read(DATAMART), _screened(tx, reports)
-    values = [name for name in REPORT if name not in key]
-    merged = merge(stored, fitting, key=key, id_column="id", last_id=tx.last_id(DATAMART), unless_equal=values)
-    tx.upsert(DATAMART, changes(merged))
+    stored = tx.read(DATAMART)
+    tx.upsert(DATAMART, report_changes(tx, stored, reports, key))
+    check_written_ids(tx, stored)
+
+
+def check_written_ids(tx: Transaction, stored: DataFrame) -> None:
+    """End the job, before anyone sees its rows, if one of the ids that it wrote is not unique."""
     written = tx.written(DATAMART.plus(action="string"))
     overwritten = stored.select("id").join(written, "id", "left_semi")
     require_unique(overwritten.union(written.where(F.col(ACTION) == INSERTED).select("id")), "id")
@@ -42,7 +51,7 @@ def publish_reports(tx: Transaction, reports: DataFrame, key: Sequence[str]) ->
 def replace_reports(tx: Transaction, reports: DataFrame, periods: Sequence[str] | None = None) -> None:
     """Put the fitting reports, with new ids, in place of the datamart or of some of its periods."""
     tx.replace(DATAMART, with_new_ids(_screened(tx, reports), "id", tx.last_id(DATAMART)), periods)
-    require_unique(tx.read(DATAMART), "id")
+    require_unique(tx.read(DATAMART, periods), "id")
 
 
 def next_log_row(tx: Transaction, rows: DataFrame, load_times: Sequence[str]) -> DataFrame:

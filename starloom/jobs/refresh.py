@@ -1,11 +1,13 @@
 """The datamart with one report per customer, for their latest month.
 
 A refresh finds the delta, reports on new customers from the delta alone, recomputes known
-customers from their whole history, publishes both and logs the load date. Each step is also a job
-of its own.
+customers from their whole history, publishes both and logs the load date.
+
+Each step is also a job of its own. It goes on from the stages that the steps before it stored, so a
+scheduler's six calls share one delta. Where there is no such stage it works from the tables.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,6 @@ from starloom.functions.calendar import NEVER_LOADED, day_literal
 from starloom.jobs import publishing
 from starloom.jobs.loading import read_with_actions
 from starloom.jobs.onboarding import load_source
-from starloom.operators.joins import lookup
 from starloom.operators.merge import changes
 from starloom.plans.constraints import is_refused
 from starloom.plans.delta import (
@@ -24,10 +25,9 @@ from starloom.plans.delta import (
     delta,
     known_customers,
     latest_load,
-    reported_customers,
     watermark,
 )
-from starloom.plans.reports import latest_month_report
+from starloom.plans.reports import joined_once, latest_month_report
 from starloom.plans.star import Star
 from starloom.sources.readers import no_rows
 from starloom.sources.snapshot import Snapshot
@@ -52,6 +52,8 @@ DELTA = Table(
         **dict.fromkeys(DIMENSION_LOAD_TIMES, "timestamp_ntz"),
     },
 )
+# As it is stored, so that listing the known customers needs no second look at the datamart.
+_COUNTED_DELTA = DELTA.plus(datamart_rows="bigint")
 KNOWN_CUSTOMERS = Table(
     "stage_known_customers", {"customer_id": "bigint", "delta_orders": "bigint", "datamart_rows": "bigint"}
 )
@@ -67,40 +69,77 @@ DELTA_SUMMARY = Table(
 )
 
 
+def _has_open_delta(tables: Snapshot) -> bool:
+    """True between the staging of a delta and its publication."""
+    return tables.is_newer(DELTA, DATAMART, LOAD_DATES)
+
+
+def _is_staged(tables: Snapshot, stage: Table) -> bool:
+    """True if the stage was made from the open delta."""
+    return _has_open_delta(tables) and not tables.is_newer(DELTA, stage)
+
+
 def _current_delta(tables: Snapshot) -> DataFrame:
-    return changed_orders(Star.of(tables), watermark(tables))
+    if _has_open_delta(tables):
+        return tables.read(_COUNTED_DELTA).withColumn("order_month", F.to_date("report_period"))
+    return delta(Star.of(tables), tables.read(DATAMART), watermark(tables))
+
 
+def _stage_reports(tx: Transaction, table: Table, sales: DataFrame, customers: DataFrame) -> None:
+    tx.replace(table, latest_month_report(sales, customers).toDF(*table.columns))
 
-def _of_new_customers(tables: Snapshot, orders: DataFrame) -> DataFrame:
-    return lookup(orders, reported_customers(tables.read(DATAMART)), "customer_id", "left_anti")
 
+def stage_delta(tx: Transaction) -> None:
+    since = watermark(tx)
+    tx.mark_staged(since)
+    tx.replace(_COUNTED_DELTA, delta(Star.of(tx), tx.read(DATAMART), since))
 
-def _stage_reports(tx: Transaction, table: Table, orders: DataFrame) -> None:
-    tx.replace(table, latest_month_report(orders, tx.read(D_CUSTOMER)).toDF(*table.columns))
 
+def stage_known_customers(tx: Transaction) -> None:
+    tx.replace(KNOWN_CUSTOMERS, known_customers(_current_delta(tx)))
 
-def _stage_changed_reports(tx: Transaction, delta_rows: DataFrame) -> None:
+
+def stage_new_reports(tx: Transaction) -> None:
+    """These reports take everything from the delta, even the customer's attributes."""
+    orders = _current_delta(tx).where(F.isnull("exist_customer_id"))
+    if not _has_open_delta(tx):
+        orders = joined_once(orders, *CUSTOMER)
+    _stage_reports(tx, NEW_REPORTS, orders, orders.select("customer_id", *CUSTOMER).distinct())
+
+
+def stage_changed_reports(tx: Transaction) -> None:
     """The list of known customers has no repeats, so each of their orders counts exactly once."""
-    tx.replace(KNOWN_CUSTOMERS, known_customers(delta_rows, tx.read(DATAMART)))
-    _stage_reports(tx, CHANGED_REPORTS, Star.of(tx).for_customers(tx.read(KNOWN_CUSTOMERS)).sales())
+    if not _is_staged(tx, KNOWN_CUSTOMERS):
+        stage_known_customers(tx)
+    star = Star.of(tx).for_customers(tx.read(KNOWN_CUSTOMERS))
+    _stage_reports(tx, CHANGED_REPORTS, joined_once(star.sales()), star.customers)
 
 
-def _staged_reports(tables: Snapshot) -> DataFrame:
+def staged_reports(tables: Snapshot) -> DataFrame:
     return tables.read(NEW_REPORTS).union(tables.read(CHANGED_REPORTS)).toDF(*DRAFT_REPORT)
 
 
-def _publish(tx: Transaction) -> None:
-    """Stage the delta and both kinds of report, and publish them."""
-    tx.replace(DELTA, delta(Star.of(tx), tx.read(DATAMART), watermark(tx)))
+def publish_stages(tx: Transaction) -> None:
+    """Make whichever of the four stages are still missing, and publish both kinds of report."""
     tx.find_last_ids(DATAMART, LOAD_DATES)
-    delta_rows = tx.read(DELTA).withColumn("order_month", F.to_date("report_period"))
-    _stage_reports(tx, NEW_REPORTS, delta_rows.where(F.isnull("exist_customer_id")))
-    _stage_changed_reports(tx, delta_rows)
-    publishing.publish_reports(tx, _staged_reports(tx), publishing.BY_CUSTOMER)
+    for stage, make in STAGES.items():
+        if not _is_staged(tx, stage):
+            make(tx)
+    publishing.publish_reports(tx, staged_reports(tx), publishing.BY_CUSTOMER)
+    tx.mark_published()
+
+
+STAGES = {
+    DELTA: stage_delta,
+    KNOWN_CUSTOMERS: stage_known_customers,
+    NEW_REPORTS: stage_new_reports,
+    CHANGED_REPORTS: stage_changed_reports,
+}
 
 
 def _refresh(tx: Transaction) -> None:
-    _publish(tx)
+    stage_delta(tx)
+    publish_stages(tx)
     publishing.log_load_date(tx, tx.read(DELTA), DIMENSION_LOAD_TIMES)
 
 
@@ -130,7 +169,7 @@ def source_to_datamart(
     loaded = changes(read_with_actions(warehouse, D_CUSTOMER))
     loaded = loaded.select("customer_id", F.col("previous_id").alias("previous_customer_id"))
     figures = ["report_period", "count_order", "count_order_done", "customer_money", "platform_money"]
-    reports = _staged_reports(warehouse).join(loaded, "customer_id")
+    reports = staged_reports(warehouse).join(loaded, "customer_id")
     return reports.select("previous_customer_id", "customer_name", "customer_email", *figures)
 
 
@@ -158,32 +197,38 @@ def rebuild_datamart(
     if warehouse.is_due("rebuild_datamart"):
         _reset(warehouse)
         with warehouse.transaction("rebuild_datamart") as tx:
-            orders = Star.of(tx).orders().where(changed_since(NEVER_LOADED))
-            _stage_reports(tx, NEW_REPORTS, orders)
             tx.find_last_ids(DATAMART, LOAD_DATES)
-            publishing.log_load_date(tx, orders, DIMENSION_LOAD_TIMES)
+            tx.mark_staged(NEVER_LOADED)
+            star, loaded_at = Star.of(tx), F.greatest(*DIMENSION_LOAD_TIMES).alias("loaded_at")
+            orders = joined_once(star.orders().where(changed_since(NEVER_LOADED)), loaded_at)
+            _stage_reports(tx, NEW_REPORTS, orders, star.customers)
+            publishing.log_load_date(tx, orders, ["loaded_at"])
             publishing.replace_reports(tx, tx.read(NEW_REPORTS).toDF(*DRAFT_REPORT))
+            tx.mark_published()
     return warehouse.read(DATAMART)
 
 
 def extract_delta(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the orders that were added or changed, themselves or through a member, since the last load."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    since = watermark(warehouse)
-    return warehouse.store(DELTA, delta(Star.of(warehouse), warehouse.read(DATAMART), since))
+    with warehouse.transaction("extract_delta") as tx:
+        stage_delta(tx)
+    return warehouse.read(DELTA)
 
 
 def changed_known_customers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the customers whose datamart rows must be recomputed."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    return warehouse.store(KNOWN_CUSTOMERS, known_customers(_current_delta(warehouse), warehouse.read(DATAMART)))
+    with warehouse.transaction("changed_known_customers") as tx:
+        stage_known_customers(tx)
+    return warehouse.read(KNOWN_CUSTOMERS)
 
 
 def new_customer_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage a report, from the delta alone, for each changed customer who is not in the datamart yet."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     with warehouse.transaction("new_customer_report") as tx:
-        _stage_reports(tx, NEW_REPORTS, _of_new_customers(tx, _current_delta(tx)))
+        stage_new_reports(tx)
     return warehouse.read(NEW_REPORTS)
 
 
@@ -191,21 +236,21 @@ def changed_customer_report(spark: SparkSession, input_dir: str, output_dir: str
     """Stage a report, from their whole history, for each changed customer who is in the datamart."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     with warehouse.transaction("changed_customer_report") as tx:
-        _stage_changed_reports(tx, _current_delta(tx))
+        stage_changed_reports(tx)
     return warehouse.read(CHANGED_REPORTS)
 
 
 def publish_datamart(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Stage and publish the changed customers' reports, but leave the load log alone.
+    """Publish the changed customers' staged reports, but leave the load log alone.
 
     Returns for each of them whether the report was inserted, written over their rows or rejected.
     """
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
-    warehouse.run_once("publish_datamart", _publish)
+    warehouse.run_once("publish_datamart", publish_stages)
     refused = is_refused(list(DRAFT_REPORT))
-    reports = _staged_reports(warehouse).join(warehouse.read(KNOWN_CUSTOMERS), "customer_id", "left")
+    reports = staged_reports(warehouse).join(warehouse.read(KNOWN_CUSTOMERS), "customer_id", "left")
     return reports.select(
         "customer_id",
         F.when(refused, "reject").when(F.isnull("datamart_rows"), "insert").otherwise("update").alias("action"),
@@ -216,10 +261,15 @@ def publish_datamart(
     )
 
 
-def _advance(tx: Transaction) -> None:
-    since = watermark(tx)
+def log_delta(tx: Transaction) -> None:
+    """The staged delta gives the date if there is one, since the star may have moved on unpublished."""
     tx.find_last_ids(LOAD_DATES)
-    summary = changed_orders(Star.of(tx), since).agg(
+    if tx.is_newer(DELTA, LOAD_DATES):
+        since, orders = date.fromisoformat(tx.commit.staged_since), tx.read(DELTA)
+    else:
+        since = watermark(tx)
+        orders = changed_orders(Star.of(tx), since)
+    summary = orders.agg(
         day_literal(since).alias("previous_watermark"),
         F.count("*").alias("delta_orders"),
         *(latest_load([column], tx.run_time).alias(name) for name, column in _LATEST_LOADS.items()),
@@ -237,7 +287,7 @@ def advance_load_date(
     all the same and then changes nothing.
     """
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
-    warehouse.run_once("advance_load_date", _advance)
+    warehouse.run_once("advance_load_date", log_delta)
     return warehouse.read(DELTA_SUMMARY).select(
         "*",
         F.greatest(*_LATEST_LOADS).cast("date").alias("new_load_date"),

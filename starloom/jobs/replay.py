@@ -1,12 +1,13 @@
 """Build a monthly report by replaying the warehouse's load history as incremental refreshes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import with_period
-from starloom.plans.reports import median_days, most_ordered
+from starloom.plans.reports import joined_once, median_days, most_ordered
 from starloom.plans.star import Star
-from starloom.session import measured
+from starloom.session import measured, scratch
+from starloom.sources.readers import no_rows
 from starloom.sources.tables import BY_REPORT_PERIOD, Table
 from starloom.sources.warehouse import Warehouse
 
@@ -24,6 +25,7 @@ REPLAYED_REPORT = Table(
     key=("customer_id", "report_period"),
     month=BY_REPORT_PERIOD,
 )
+REPLAY_WATERMARK = Table("replay_watermark", {"last_load": "timestamp_ntz", "orders": "bigint"})
 
 
 def _recomputed(cells: DataFrame, tallies: DataFrame, year: int) -> DataFrame:
@@ -38,21 +40,40 @@ def _recomputed(cells: DataFrame, tallies: DataFrame, year: int) -> DataFrame:
     )
 
 
+def _replayed(warehouse: Warehouse) -> tuple[Column, int]:
+    """The latest load time that the stored report covers, and how many orders were loaded until then."""
+    mark = warehouse.read_or_empty(REPLAY_WATERMARK).selectExpr("string(last_load)", "orders").first() or (None, 0)
+    return F.lit(mark[0]).cast("timestamp_ntz"), mark[1]
+
+
 def replay_load_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh an empty report once per year in which orders were loaded, ending equal to a full computation.
 
-    Each refresh commits the report together with its year as the watermark, and a restart goes on
-    after that year. ``last_round`` is the last year in which the customer was recomputed.
+    Each refresh commits the report together with the latest load time that it covers. A later call goes
+    on with every year that has later orders, or starts afresh if the number of earlier ones has changed.
+    ``last_round`` is the last year in which the customer was recomputed.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    star, load_year = Star.of(warehouse).dated(), F.year("load_dttm").alias("load_year")
-    # The star is summed up by year of loading beforehand, so that no refresh joins it again.
-    sums = F.count("*").alias("orders"), F.sum("product_price").alias("money")
-    cells = measured(star.per_customer(*sums, by=("order_month", "diff_order_date", load_year)))
-    tallies = measured(star.sales().groupBy("customer_id", "craftsman_id", load_year).count())
-    finished = warehouse.last_run("replay_load_history")
-    for year in sorted(cells.agg(F.collect_set("load_year")).first()[0]):
-        if finished is None or year > finished.mark:
+    last_load, replayed_orders = _replayed(warehouse)
+    with scratch(spark):
+        # The star is joined and summed up by year of loading beforehand, so that no refresh joins it again.
+        load_year, count = F.year("load_dttm").alias("load_year"), F.count("*").alias("orders")
+        orders = joined_once(Star.of(warehouse).dated().orders(), "load_dttm", load_year)
+        by_days = orders.groupBy("customer_id", "order_month", "diff_order_date", "load_year")
+        cells = measured(by_days.agg(count, F.sum("product_price").alias("money")))
+        tallies = measured(orders.groupBy("customer_id", "craftsman_id", "load_year").count())
+        covered = F.count_if(F.col("load_dttm") <= last_load).alias("covered")
+        years = measured(orders.groupBy("load_year").agg(count, covered, F.max("load_dttm").alias("last_load")))
+
+        totals = sorted(years.drop("last_load").collect())
+        goes_on = sum(year.covered for year in totals) == replayed_orders
+        if not goes_on:
+            with warehouse.transaction("restart_replay") as tx:
+                for table in (REPLAYED_REPORT, REPLAY_WATERMARK):
+                    tx.replace(table, no_rows(spark, table))
+        for year in (year.load_year for year in totals if not goes_on or year.covered < year.orders):
             with warehouse.transaction("replay_load_history", year) as tx:
                 tx.upsert(REPLAYED_REPORT, _recomputed(cells, tallies, year))
+                so_far = years.where(F.col("load_year") <= year).agg(F.max("last_load"), F.sum("orders"))
+                tx.replace(REPLAY_WATERMARK, so_far.toDF(*REPLAY_WATERMARK.columns))
     return warehouse.read_or_empty(REPLAYED_REPORT)

@@ -27,6 +27,20 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str] | Column
     return rows.join(summary.hint("rebalance"), on if isinstance(on, str | Column) else list(on), how)
 
 
+def _salt_counts(sizes: DataFrame) -> DataFrame:
+    """Of (key hash, rows) pairs, the ``HOT_KEYS`` largest with the number of salts that each gets."""
+    largest = sizes.toDF("_hot", "rows").where(F.col("rows") > ROWS_PER_SALT).orderBy(F.desc("rows"), "_hot")
+    salts = F.least(F.ceil(F.col("rows") / ROWS_PER_SALT), F.lit(8 * shuffle_partitions(sizes.sparkSession)))
+    return F.broadcast(largest.limit(HOT_KEYS).select("_hot", salts.alias("_salts")))
+
+
+def _with_salt(rows: DataFrame, key: Sequence[str], hot: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """Give a row the ``_salt`` that its column ``spread_by`` chooses; without one, repeat it for every salt."""
+    salts = F.coalesce("_salts", F.lit(1))
+    salt = F.pmod(F.xxhash64(spread_by), salts) if spread_by else F.explode(F.sequence(F.lit(0), salts - 1))
+    return rows.join(hot, F.xxhash64(*key) == F.col("_hot"), "left").select(*rows.columns, salt.alias("_salt"))
+
+
 def salted_lookup(
     rows: DataFrame, groups: DataFrame, key: Sequence[str], *, size: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -35,13 +49,19 @@ def salted_lookup(
     ``groups`` has one row per key, and its column ``size`` says how many of the rows have that key. A
     large group is repeated once per salt, and its rows choose a salt by their column ``spread_by``.
     """
-    salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(8 * shuffle_partitions(rows.sparkSession)))
-    largest = groups.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), *key).limit(HOT_KEYS)
-    hot = F.broadcast(largest.select(*key, salts.alias("_salts")))
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, list(key), "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    repeated = groups.join(hot, list(key), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(repeated.drop("_salts"), [*key, "_salt"], how).drop("_salt")
+    hot = _salt_counts(groups.select(F.xxhash64(*key), size))
+    return _with_salt(rows, key, hot, spread_by).join(_with_salt(groups, key, hot), [*key, "_salt"], how).drop("_salt")
+
+
+def salt_copies(table: DataFrame, batch: DataFrame, key: Sequence[str], id_column: str) -> tuple[DataFrame, DataFrame]:
+    """Both with a ``_salt`` that, as part of the key, spreads the table's often repeated keys with a null.
+
+    Only those repeat without limit, as loads by plain equality add them again and again. Their sizes are
+    estimated from one id in a hundred, which decides where rows meet but not whether they do.
+    """
+    probes = table.where(~complete(key) & (F.xxhash64(id_column, F.lit(1)) % 100 == 0))
+    hot = _salt_counts(probes.groupBy(F.xxhash64(*key)).agg(F.count("*") * 100))
+    return _with_salt(table, key, hot, id_column), _with_salt(batch, key, hot)
 
 
 def by_ids(rows: DataFrame, row_id: Column, ids: DataFrame, how: str) -> DataFrame:
@@ -79,15 +99,21 @@ def same_key(key: Sequence[str], prefix: str, null_safe: bool = False) -> Column
     return all_of(equal(name, prefix + name) for name in key)
 
 
-def unmatched(batch: DataFrame, table: DataFrame, key: Sequence[str], null_safe: bool = False) -> DataFrame:
+def unmatched(
+    batch: DataFrame, table: DataFrame, key: Sequence[str], null_safe: bool = False, id_column: str | None = None
+) -> DataFrame:
     """The rows of a batch, which holds each matchable key once, whose key is not in the table.
 
     A plain anti join would shuffle the whole table for even the smallest batch. Cutting the table
     down to the batch's keys first needs only a scan, and collapses keys that the table repeats.
+    A table that may repeat keys very often names an ``id_column`` by which to salt them.
     """
-    match = same_key(key, "other_", null_safe)
-    known = table.select(*key).join(prefixed(batch, "other_", key), match, "left_semi").distinct()
-    known = prefixed(known, "other_", key)
+    stored, offered, salted_key = table, batch, key
+    if null_safe and id_column:
+        (stored, offered), salted_key = salt_copies(table, batch, key, id_column), [*key, "_salt"]
+    offered = prefixed(offered, "other_", salted_key)
+    known = prefixed(stored.join(offered, same_key(salted_key, "other_", null_safe), "left_semi"), "other_", key)
+    known, match = known.distinct(), same_key(key, "other_", null_safe)
     if null_safe:
         return batch.join(known, match, "left_anti")
     # Keys with a null match nothing and can repeat without limit, so they go around the join.

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import complete
 from starloom.operators.ids import with_new_ids
-from starloom.operators.joins import prefixed, same_key, unmatched
+from starloom.operators.joins import prefixed, salt_copies, same_key, unmatched
 
 ACTION = "action"
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
@@ -17,7 +18,7 @@ def insertions(
 ) -> DataFrame:
     """The source rows that the target lacks, in the target's shape and with new ids."""
     offered = source.select(*(name for name in target.columns if name != id_column))
-    new = with_new_ids(unmatched(offered, target, key, null_safe), id_column, last_id)
+    new = with_new_ids(unmatched(offered, target, key, null_safe, id_column), id_column, last_id)
     return new.select(*target.columns, F.lit(INSERTED).alias(ACTION))
 
 
@@ -41,18 +42,25 @@ def merge(
     broadcast a small source into a full outer join nor split its hot partitions.
     """
     values = [name for name in target.columns if name != id_column and name not in key]
-    incoming = prefixed(source, "new_", [*key, *values]).withColumn("_matched", F.lit(True))
+    if null_safe:
+        (matchable, offered), salted_key = salt_copies(target, source, key, id_column), [*key, "_salt"]
+    else:
+        matchable, offered, salted_key = target.where(complete(key)), source, key
+    incoming = prefixed(offered, "new_", [*salted_key, *values]).withColumn("_matched", F.lit(True))
     update = F.isnotnull("_matched")
     if unless_equal:
         update &= ~same_key(unless_equal, "new_", null_safe=True)
 
-    old = target.join(incoming, same_key(key, "new_", null_safe), "left").select(
+    old = matchable.join(incoming, same_key(salted_key, "new_", null_safe), "left").select(
         *(
             F.when(update, F.col(f"new_{name}")).otherwise(F.col(name)).alias(name) if name in values else name
             for name in target.columns
         ),
         F.when(update, UPDATED).otherwise(KEPT).alias(ACTION),
     )
+    if not null_safe:
+        # These match nothing and can repeat without limit, so they go around the join.
+        old = old.union(target.where(~complete(key)).select("*", F.lit(KEPT)))
     new = insertions(target, source, key=key, id_column=id_column, last_id=last_id, null_safe=null_safe)
     return old.unionByName(new)
 

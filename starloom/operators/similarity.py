@@ -4,6 +4,9 @@ Two edits cannot touch all three thirds of a text, so a similar text contains on
 unchanged and almost in place (Li et al., "Pass-Join", 2011). What remains of both texts without
 that third is again at most two edits apart. A crowded block of candidates can therefore be split
 by thirds, and its parts again, until they are small enough to compare, and no pair is lost.
+
+A start or end that a whole block shares adds nothing to any distance. It is dropped before the thirds
+are taken, since a third made of it would put the whole block into one part.
 """
 
 from collections.abc import Sequence
@@ -54,6 +57,14 @@ def similar_pairs(
             return reduce(DataFrame.union, found).distinct()
         # Splitting multiplies the rows, so they are first spread over all tasks.
         entries = _split(crowded.repartition(shuffle_partitions(left.sparkSession), *texts), values, len(texts))
+        entries = entries.distinct()
+
+
+def _shared_start(texts: Column) -> Column:
+    """Aggregate: how many first characters all texts have in common, which the least and greatest decide."""
+    least, greatest = F.min(texts), F.max(texts)
+    lengths = F.sequence(F.lit(0), F.length(least))
+    return F.array_max(F.filter(lengths, lambda length: F.left(least, length) == F.left(greatest, length)))
 
 
 def _blocks(entries: DataFrame, text_count: int, pairs_per_row: int) -> DataFrame:
@@ -61,16 +72,19 @@ def _blocks(entries: DataFrame, text_count: int, pairs_per_row: int) -> DataFram
     choices = []
     for index in range(text_count):
         rest = F.col("_rests")[index]
+        head = _shared_start(rest)
+        shared = F.least(head + _shared_start(F.reverse(rest)), F.min(F.length(rest)))
         right_length = F.when(~F.col("_left"), F.length(rest))
-        variety, longest = F.approx_count_distinct(rest, 0.25), F.max(right_length)
+        longest = F.max(right_length) - shared
         choice = F.struct(
-            variety.alias("variety"),
+            F.approx_count_distinct(rest, 0.25).alias("variety"),
             F.lit(index).alias("text"),
-            F.min(right_length).alias("shortest"),
+            head.alias("head"),
+            shared.alias("shared"),
+            (F.min(right_length) - shared).alias("shortest"),
             longest.alias("longest"),
         )
-        varies = F.min(F.xxhash64(rest)) != F.max(F.xxhash64(rest))
-        choices.append(F.when(varies & (longest >= PIECES), choice))
+        choices.append(F.when(longest >= PIECES, choice))
 
     lefts, rights = F.count_if("_left"), F.count_if(~F.col("_left"))
     pairs = lefts.cast("double") * rights
@@ -85,9 +99,10 @@ def _placements(choices: Sequence[tuple[int, int, int]]) -> Column:
 
 def _split(entries: DataFrame, values: Sequence[str], text_count: int) -> DataFrame:
     """File right rows under each third of the chosen text, and left rows under all they could match."""
+    text = F.get("_rests", "_cut.text")
     placed = entries.select(
         "*",
-        F.get("_rests", "_cut.text").alias("_text"),
+        F.substring(text, F.col("_cut.head") + 1, F.length(text) - F.col("_cut.shared")).alias("_text"),
         F.inline(F.when(F.col("_left"), _placements(_PLACEMENTS)).otherwise(_placements(_IN_PLACE))),
     )
     length = F.length("_text") - F.col("longer")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import NEVER_LOADED, midnight, timestamp
 from starloom.functions.money import total
-from starloom.operators.joins import lookup, prefixed, same_key
+from starloom.operators.joins import prefixed, same_key
+from starloom.operators.pruning import may_match
 from starloom.plans.star import Star
 from starloom.session import broadcast_limit
 from starloom.sources.snapshot import Snapshot
@@ -32,7 +33,7 @@ def watermark(tables: Snapshot) -> date:
     """The greatest logged date, which need not be the last one logged.
 
     A slow or restarted load can commit after the log has passed its run time. The watermark then
-    steps back to before that load until the log is next written, so that its rows are not missed.
+    steps back to before that load until a refresh has published it, so that its rows are not missed.
     """
     logged = tables.read(LOAD_DATES).agg(F.max("load_dttm")).first()[0] or NEVER_LOADED
     if tables.commit.unlogged_load is None:
@@ -52,15 +53,18 @@ def changed_since(day: date) -> Column:
 def _without_unchanged_facts(star: Star, since: date) -> Star:
     """Drop the fact rows that cannot be in the delta while they are scanned, so that no join shuffles them.
 
-    The changed members' ids are counted and then broadcast. If they exceed the session's limit, or
-    are too many to rule much out, the star is returned as it is.
+    The changed members' ids are counted and then broadcast. If they exceed the session's limit, a Bloom
+    filter stands in for them. If they are too many to rule much out, the star is returned as it is.
     """
     is_new = F.col("load_dttm") > midnight(since)
     dimensions = {"customer_id": star.customers, "craftsman_id": star.craftsmen, "product_id": star.products}
     load_times = reduce(DataFrame.union, (members.select("load_dttm") for members in dimensions.values()))
     changed, unchanged = load_times.agg(F.count_if(is_new), F.count_if(~is_new)).first()
-    if changed * _ID_BYTES > broadcast_limit(load_times.sparkSession) or changed > unchanged:
+    if changed > unchanged:
         return star
+    if changed * _ID_BYTES > broadcast_limit(load_times.sparkSession):
+        changed_ids = (members.where(is_new).select(name) for name, members in dimensions.items())
+        return star.where(is_new | may_match(*changed_ids))
 
     facts = star.facts
     for name, members in dimensions.items():
@@ -92,14 +96,17 @@ def reported_customers(datamart: DataFrame) -> DataFrame:
 
 
 def delta(star: Star, datamart: DataFrame, since: date) -> DataFrame:
-    """The changed orders; ``exist_customer_id`` is null for customers who are new to the datamart."""
-    return lookup(changed_orders(star, since), reported_customers(datamart), "customer_id", "left")
+    """The changed orders; ``exist_customer_id`` and ``datamart_rows`` are null for customers who are new."""
+    star = _without_unchanged_facts(star, since)
+    # Rebalanced, as in ``lookup``, so that the following join can still split a hot customer.
+    customers = star.customers.join(reported_customers(datamart), "customer_id", "left").hint("rebalance")
+    return replace(star, customers=customers).orders().where(changed_since(since))
 
 
-def known_customers(delta_rows: DataFrame, datamart: DataFrame) -> DataFrame:
+def known_customers(delta_rows: DataFrame) -> DataFrame:
     """The delta's customers who have datamart rows, once each."""
-    changed = delta_rows.groupBy("customer_id").agg(F.count("*").alias("delta_orders"))
-    return changed.join(reported_customers(datamart), "customer_id")
+    known = delta_rows.where(F.isnotnull("exist_customer_id")).groupBy("customer_id", "datamart_rows")
+    return known.agg(F.count("*").alias("delta_orders"))
 
 
 def latest_load(columns: Sequence[str], run_time: datetime) -> Column:

@@ -11,12 +11,19 @@ from starloom.functions.calendar import with_period
 from starloom.functions.money import MONEY, commission, mean_price
 from starloom.functions.status import STAGES, STATUS_COUNTS, count_not_done, count_status
 from starloom.operators.joins import lookup
+from starloom.session import measured
 from starloom.sources.tables import DRAFT_REPORT
 
 # The figures of a set of orders that can be added up, with their types.
 SUMS = {"customer_money": MONEY} | dict.fromkeys(("count_order", "priced_orders", *STATUS_COUNTS), "bigint")
 
 
+def joined_once(sales: DataFrame, *more: Column | str) -> DataFrame:
+    """Store the few columns that reports need, so that their several aggregates share one pass over the star."""
+    needed = ("customer_id", "craftsman_id", "order_month", "product_type", "product_price", "order_status")
+    return measured(sales.select(*needed, "diff_order_date", *more))
+
+
 def order_sums() -> list[Column]:
     """Aggregates that give the ``SUMS``."""
     return [

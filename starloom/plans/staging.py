@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import complete
 from starloom.operators.joins import lookup
+from starloom.operators.pruning import may_match
 from starloom.plans.members import CRAFTSMEN, CUSTOMERS, PRODUCTS, Dimension, lowest_ids
 from starloom.session import measured
 from starloom.sources.snapshot import Snapshot
@@ -93,16 +94,56 @@ def unkeyed_orders(source: Source) -> DataFrame:
     return without_repeats(with_reasons(source.orders, faulty_customers(source)).where(F.isnotnull("reason")))
 
 
+def _suspects(source: Source, customers: DataFrame, craftsmen: DataFrame, products: DataFrame) -> DataFrame:
+    """The orders with a key that does not resolve, and a few others.
+
+    The failing keys are found on narrow projections, so the wide rows of all other orders are only scanned.
+    """
+
+    def unknown(members: DataFrame, dimension: Dimension) -> DataFrame:
+        keys = source.orders.select(*dimension.key).dropna().distinct()
+        return keys.join(members, list(dimension.key), "left_anti")
+
+    named = source.orders.select("customer_id").distinct().join(source.customers, "customer_id", "left")
+    buyers = _with_id(named, customers, CUSTOMERS, "buyer_id", "left").where(F.isnull("buyer_id"))
+    failing = may_match(buyers.select("customer_id"), unknown(craftsmen, CRAFTSMEN), unknown(products, PRODUCTS))
+    return source.orders.where(~can_be_keyed() | failing)
+
+
+def _with_makers(orders: DataFrame, craftsmen: DataFrame, products: DataFrame) -> DataFrame:
+    """Add to orders that have a ``buyer_id`` the other two ids, and name the first ``missing`` member, if any."""
+    orders = _with_id(orders, craftsmen, CRAFTSMEN, "craftsman_id", "left")
+    missing = (
+        F.when(F.isnull("buyer_id"), CUSTOMERS.name)
+        .when(F.isnull("craftsman_id"), CRAFTSMEN.name)
+        .when(F.isnull("product_id"), PRODUCTS.name)
+    )
+    return _with_id(orders, products, PRODUCTS, "product_id", "left").withColumn("missing", missing)
+
+
 def unresolved_orders(source: Source, customers: DataFrame, craftsmen: DataFrame, products: DataFrame) -> DataFrame:
     """The orders that ``resolved_orders`` leaves out: the unkeyed ones and those with an unknown member."""
     buyers = _with_id(source.customer_keys(), customers, CUSTOMERS, "buyer_id").groupBy("customer_id")
-    orders = with_reasons(without_repeats(source.orders), faulty_customers(source))
+    orders = with_reasons(_suspects(source, customers, craftsmen, products), faulty_customers(source))
     orders = lookup(orders, buyers.agg(F.min("buyer_id").alias("buyer_id")), "customer_id", "left")
-    orders = _with_id(orders, craftsmen, CRAFTSMEN, "craftsman_id", "left")
-    orders = _with_id(orders, products, PRODUCTS, "product_id", "left")
-    missing = (
-        F.when(F.isnull("buyer_id"), "customer_not_in_warehouse")
-        .when(F.isnull("craftsman_id"), "craftsman_not_in_warehouse")
-        .when(F.isnull("product_id"), "product_not_in_warehouse")
-    )
-    return orders.withColumn("reason", F.coalesce("reason", missing)).where(F.isnotnull("reason"))
+    reason = F.coalesce("reason", F.concat("missing", F.lit("_not_in_warehouse"))).alias("reason")
+    labelled = _with_makers(orders, craftsmen, products).select(*source.orders.columns, reason)
+    return without_repeats(labelled.where(F.isnotnull("reason")))
+
+
+def with_member_ids(orders: DataFrame, customers: DataFrame, craftsmen: DataFrame, products: DataFrame) -> DataFrame:
+    """Add to orders that carry all three natural keys the ids that resolve, and the first ``missing`` member."""
+    orders = _with_makers(_with_id(orders, customers, CUSTOMERS, "buyer_id", "left"), craftsmen, products)
+    return orders.withColumnRenamed("buyer_id", "customer_id")
+
+
+def waiting_orders(source: Source, customers: DataFrame, craftsmen: DataFrame, products: DataFrame) -> DataFrame:
+    """The orders, once per key of their customer, that lack a member: the one they have ``waited_for``.
+
+    They carry all three natural keys, so they can be tried again when the source is long gone.
+    """
+    dimensions = customers, craftsmen, products
+    keys = source.customers.select("customer_id", *CUSTOMERS.key).distinct()
+    orders = lookup(_suspects(source, *dimensions), keys, "customer_id", "left")
+    orders = with_member_ids(orders.withColumnRenamed("customer_id", "source_customer_id"), *dimensions)
+    return orders.where(F.isnotnull("missing")).withColumnRenamed("missing", "waited_for")

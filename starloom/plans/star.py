@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import period_of
+from starloom.operators.pruning import may_match
 from starloom.sources.snapshot import Snapshot
 from starloom.sources.tables import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER
 from starloom.sources.warehouse import Warehouse
@@ -47,9 +48,12 @@ class Star:
         return self.where(F.isnotnull("order_created_date"))
 
     def for_customers(self, chosen: DataFrame) -> "Star":
-        """Keep the customers who are listed, once each, in a stored table, and their whole history."""
-        facts, customers = (rows.join(chosen, "customer_id", "left_semi") for rows in (self.facts, self.customers))
-        return replace(self, facts=facts, customers=customers)
+        """Keep the customers who are listed, once each, in a stored table, and their whole history.
+
+        The fact is cut while it is scanned, and keeps a few rows of others until the customers are joined.
+        """
+        facts = self.facts.where(may_match(chosen.select("customer_id")))
+        return replace(self, facts=facts, customers=self.customers.join(chosen, "customer_id", "left_semi"))
 
     def sales(self) -> DataFrame:
         """Fact rows with their product and craftsman.

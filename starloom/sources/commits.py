@@ -21,7 +21,7 @@ class Layout:
     """Where a table's rows lie.
 
     They are the rows in ``folders``, plus those of the input table while ``inherited`` is set.
-    Rows in ``patches`` take the place of older rows with the same key.
+    Rows in ``patches`` take the place of older rows with the same key, or remove them.
     """
 
     inherited: bool = False
@@ -49,7 +49,9 @@ class Run:
 class Commit:
     """The whole state of an output folder: its tables, the last ids given out and each job's latest run.
 
-    ``unlogged_load`` is the earliest run time of the writes to the star since the load log was last written.
+    ``written_in`` is the number of the commit that last wrote each table. ``unlogged_load`` is the earliest
+    run time of the writes to the star that no published report has taken in, and ``unstaged_load`` that
+    of the writes since changes were last staged, which was with the watermark ``staged_since``.
     """
 
     number: int = 0
@@ -57,7 +59,10 @@ class Commit:
     layouts: dict[str, Layout] = field(default_factory=dict)
     last_ids: dict[str, int] = field(default_factory=dict)
     runs: dict[str, Run] = field(default_factory=dict)
+    written_in: dict[str, int] = field(default_factory=dict)
     unlogged_load: str | None = None
+    unstaged_load: str | None = None
+    staged_since: str | None = None
 
     def successor(self) -> "Commit":
         """A copy under the next number, for a transaction to fill in."""
@@ -86,14 +91,9 @@ def read_commit(output: Folder, number: int) -> Commit:
     if number == 0:
         return Commit()
     record = json.loads(output.read_text(_file_name(number)))
-    return Commit(
-        number=record["number"],
-        tables={name: Table(**table) for name, table in record["tables"].items()},
-        layouts={name: Layout(**layout) for name, layout in record["layouts"].items()},
-        last_ids=record["last_ids"],
-        runs={job: Run(**run) for job, run in record["runs"].items()},
-        unlogged_load=record["unlogged_load"],
-    )
+    for part, kind in {"tables": Table, "layouts": Layout, "runs": Run}.items():
+        record[part] = {name: kind(**fields) for name, fields in record[part].items()}
+    return Commit(**record)
 
 
 def publish_commit(output: Folder, commit: Commit) -> None:

@@ -36,6 +36,10 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._files.getFileStatus(self._at(name)).isFile()
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def matches(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, without their parent folders."""
         return [status.getPath().getName() for status in self._files.globStatus(self._at(pattern)) or []]

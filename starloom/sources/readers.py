@@ -30,6 +30,9 @@ class Inputs:
     def has(self, table: Table) -> bool:
         return table.name in self._checked or self._folder.has(table.file_name)
 
+    def size_of(self, table: Table) -> int:
+        return self._folder.size_of(table.file_name)
+
     def read(self, table: Table) -> DataFrame:
         if table not in self._opened:
             self._check(table)

@@ -17,7 +17,13 @@ from starloom.sources.writers import folder_month, row_month
 
 def patch_of(table: Table) -> Table:
     """How upserted rows are stored: with their commit, so that the newest wins, and not split by month."""
-    return Table(table.name, table.columns | {"commit_number": "bigint"}, table.key)
+    columns = table.columns | {"commit_number": "bigint", "removed": "boolean"}
+    return Table(table.name, columns, table.key, cluster=table.cluster)
+
+
+def newest_patches(patches: DataFrame, table: Table) -> DataFrame:
+    """Each key's last patch. A commit that both removes and writes a key has written it."""
+    return top_per_group(patches, table.key, [F.desc("commit_number"), "removed"])
 
 
 class Snapshot:
@@ -32,6 +38,11 @@ class Snapshot:
     def exists(self, table: Table) -> bool:
         return self._layout(table).inherited or table.name in self.commit.layouts
 
+    def is_newer(self, table: Table, *others: Table) -> bool:
+        """True if the table has been written, and none of the others since or along with it."""
+        written_in = self.commit.written_in
+        return all(written_in.get(table.name, 0) > written_in.get(other.name, 0) for other in others)
+
     def tables(self) -> list[Table]:
         """Every table that can be read, stages, quarantines and reports included."""
         declared = {table.name: table for table in INPUT_TABLES if self.exists(table)}
@@ -86,5 +97,6 @@ class Snapshot:
 
     def _patched(self, table: Table, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
         patches = self._scan(patch_of(table), folders)
-        newest = top_per_group(patches, table.key, [F.desc("commit_number")]) if len(folders) > 1 else patches
-        return newest.select(*table.columns).unionByName(rows.join(patches, list(table.key), "left_anti"))
+        newest = newest_patches(patches, table) if len(folders) > 1 else patches
+        written = newest.where(F.isnull("removed")).select(*table.columns)
+        return written.unionByName(rows.join(patches, list(table.key), "left_anti"))

@@ -9,7 +9,8 @@ class Table:
     """A table's name and columns.
 
     ``key`` identifies a row. ``month`` is SQL for the ``yyyy-MM`` by which the table is split into
-    folders, so that a month can be read or replaced alone.
+    folders, so that a month can be read or replaced alone. Files are sorted by the ``cluster`` column, so
+    that a filter on it skips most of their pages. Rows that differ only in their ``sums`` may be added up.
     """
 
     name: str
@@ -17,6 +18,8 @@ class Table:
     key: tuple[str, ...] = ()
     month: str | None = None
     optional: tuple[str, ...] = ()
+    cluster: str | None = None
+    sums: tuple[str, ...] = ()
 
     @property
     def file_name(self) -> str:
@@ -72,6 +75,7 @@ F_ORDER = Table(
     {"order_id": "bigint", **MEMBER_IDS, **PROGRESS, **LOAD_TIME},
     key=("order_id",),
     month=BY_CREATION_MONTH,
+    cluster="customer_id",
 )
 STAR_TABLES = (D_CUSTOMER, D_CRAFTSMAN, D_PRODUCT, F_ORDER)
 
@@ -99,7 +103,9 @@ DRAFT_REPORT = REPORT | {
     "avg_price_order": "decimal(15,2)",
 }
 
-DATAMART = Table("customer_report_datamart", {"id": "bigint", **REPORT}, key=("id",), month=BY_REPORT_PERIOD)
+DATAMART = Table(
+    "customer_report_datamart", {"id": "bigint", **REPORT}, key=("id",), month=BY_REPORT_PERIOD, cluster="customer_id"
+)
 LOAD_DATES = Table("load_dates", {"id": "bigint", "load_dttm": "date"}, key=("id",))
 
 INPUT_TABLES = (SOURCE_ORDERS, SOURCE_CUSTOMERS, *STAR_TABLES, DATAMART, LOAD_DATES)

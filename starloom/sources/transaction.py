@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import timestamp
 from starloom.sources.commits import Commit, Layout, Run
-from starloom.sources.snapshot import Snapshot, patch_of
-from starloom.sources.tables import FOREIGN_KEYS, LOAD_DATES, STAR_TABLES, Table
-from starloom.sources.writers import Written, folder_month, row_month, write_rows
+from starloom.sources.snapshot import Snapshot, newest_patches, patch_of
+from starloom.sources.tables import FOREIGN_KEYS, STAR_TABLES, Table
+from starloom.sources.writers import Written, folder_month, write_rows
 
 # Small writes are folded together once a table, or a month of it, has collected this many.
 MAX_SMALL_WRITES = 16
@@ -33,8 +33,9 @@ class Transaction(Snapshot):
     and starts from the files, so no later step depends on what an executor holds.
     """
 
-    def __init__(self, base: Snapshot, run_time: datetime, pool: ThreadPoolExecutor):
+    def __init__(self, base: Snapshot, job: str, run_time: datetime, pool: ThreadPoolExecutor):
         super().__init__(base.spark, base.inputs, base.output, base.commit.successor())
+        self.job = job
         self.run_time = run_time
         self._pool = pool
         self._writes: dict[str, Future[Written]] = {}
@@ -45,29 +46,34 @@ class Transaction(Snapshot):
         return rows.withColumn("load_dttm", timestamp(self.run_time))
 
     def replace(self, table: Table, rows: DataFrame, months: Sequence[str] | None = None) -> None:
-        """Replace the table, or only some months of it."""
+        """Replace the table, or only some months of it. The files of other months are left as they are."""
+        if months is None:
+            self._start(table, rows, Layout().with_folders)
+            return
         layout = self._layout(table)
-        kept = []
-        if months is not None and (layout.inherited or layout.patches):
-            others = self.read(table).where(~row_month(table).isin(*months))
-            rows = rows.unionByName(others, allowMissingColumns=True)
-        elif months is not None:
-            kept = [name for name in layout.folders if folder_month(name) not in months]
-        self._start(table, rows, Layout(folders=kept).with_folders)
+        others = replace(layout, folders=[name for name in layout.folders if folder_month(name) not in months])
+        if layout.inherited or layout.patches:
+            self._patch(table, others, rows, removed=self.read(table, months))
+        else:
+            self._start(table, rows, others.with_folders)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self._start(table, rows, self._without_small_folders(table).with_folders)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, or replace those with the same key, without rewriting the rest of the table."""
-        layout = self._layout(table)
-        if layout == Layout():
+    def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Add rows or replace those with the same key, and drop the ``removed`` ones, without rewriting the rest."""
+        if self._layout(table) == Layout():
             self.replace(table, rows)
-            return
-        if len(layout.patches) >= MAX_SMALL_WRITES:
-            layout = Layout(folders=self._write(table, self.read(table)).folders)
-        numbered = rows.withColumn("commit_number", F.lit(self.commit.number))
-        self._start(table, numbered, layout.with_patches, stored_as=patch_of(table))
+        else:
+            self._patch(table, self._without_small_patches(table), rows, removed)
+
+    def mark_staged(self, since: date) -> None:
+        """Record that the star's changes since a watermark are staged, as they stand now."""
+        self.commit = replace(self.commit, staged_since=since.isoformat(), unstaged_load=None)
+
+    def mark_published(self) -> None:
+        """Record that the staged changes are in the datamart, which leaves only the loads since then."""
+        self.commit = replace(self.commit, unlogged_load=self.commit.unstaged_load)
 
     def written(self, table: Table) -> DataFrame:
         """Only the rows that this transaction has appended or upserted."""
@@ -97,24 +103,21 @@ class Transaction(Snapshot):
         highest = ids.agg(*(F.max(name).alias(name) for name in ids.columns))
         self._id_scans.update(dict.fromkeys(unknown, self._in_background(highest.first)))
 
-    def finish(self, job: str, mark: str | int) -> Commit:
+    def finish(self, mark: str | int) -> Commit:
         """Wait for all writes and return the commit that would make them visible."""
         for table in self._id_scans:
             self.last_id(table)
         written = {name: write.result() for name, write in self._writes.items()}
         for name in written.keys() & self.commit.last_ids.keys():
             self.commit.last_ids[name] = max(self.commit.last_ids[name], written[name].last_id or 0)
-        number, last = self.commit.number, self.commit.runs.get(job)
+        number, last = self.commit.number, self.commit.runs.get(self.job)
         counts = {name: rows.counts for name, rows in written.items()}
-        self.commit.runs[job] = Run(last.first_commit if last else number, number, mark, counts)
-        return replace(self.commit, unlogged_load=self._unlogged_load())
-
-    def _unlogged_load(self) -> str | None:
-        if LOAD_DATES.name in self._writes:
-            return None
-        earlier, this_run = self.commit.unlogged_load, self.run_time.isoformat()
-        loads = any(table.name in self._writes for table in STAR_TABLES)
-        return min(earlier or this_run, this_run) if loads else earlier
+        self.commit.runs[self.job] = Run(last.first_commit if last else number, number, mark, counts)
+        if not any(table.name in written for table in STAR_TABLES):
+            return self.commit
+        now = self.run_time.isoformat()
+        unlogged, unstaged = (min(load or now, now) for load in (self.commit.unlogged_load, self.commit.unstaged_load))
+        return replace(self.commit, unlogged_load=unlogged, unstaged_load=unstaged)
 
     def _layout(self, table: Table) -> Layout:
         if table.name in self._writes:
@@ -127,11 +130,42 @@ class Transaction(Snapshot):
         by_month = defaultdict(list)
         for name in layout.folders:
             by_month[folder_month(name)].append(name)
-        small = [name for names in by_month.values() if len(names) > MAX_SMALL_WRITES for name in names[1:]]
+        crowded = (names for names in by_month.values() if len(names) > MAX_SMALL_WRITES)
+        small = [name for names in crowded for name in self._foldable(names)]
         if not small:
             return layout
-        joined = self._write(table, self._scan(table, small)).folders
-        return Layout(layout.inherited, [name for name in layout.folders if name not in small] + joined, layout.patches)
+        rows = self._scan(table, small)
+        if table.sums:
+            groups = rows.groupBy(*(name for name in table.columns if name not in table.sums))
+            rows = groups.agg(*(F.sum(name).alias(name) for name in table.sums))
+        kept = [name for name in layout.folders if name not in small]
+        return replace(layout, folders=kept + self._write(table, rows).folders)
+
+    def _without_small_patches(self, table: Table) -> Layout:
+        """The table's layout, after joining too many patches. They enter the base only once they outweigh it."""
+        layout = self._layout(table)
+        if len(layout.patches) < MAX_SMALL_WRITES:
+            return layout
+        base = sum(map(self.output.size_of, layout.folders)) + (self.inputs.size_of(table) if layout.inherited else 0)
+        if sum(map(self.output.size_of, layout.patches)) >= base:
+            return Layout(folders=self._write(table, self.read(table)).folders)
+        small = self._foldable(layout.patches)
+        joined = self._write(patch_of(table), newest_patches(self._scan(patch_of(table), small), table))
+        return replace(layout, patches=layout.patches[: -len(small)] + joined.folders)
+
+    def _foldable(self, folders: list[str]) -> list[str]:
+        """The newest folders, up to one that outweighs all later ones. So a row is rewritten only a few times."""
+        sizes, first = list(map(self.output.size_of, folders)), len(folders) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return folders[first:]
+
+    def _patch(self, table: Table, layout: Layout, rows: DataFrame, removed: DataFrame | None) -> None:
+        if removed is not None:
+            rows = rows.unionByName(removed.select(*table.key, F.lit(True).alias("removed")), allowMissingColumns=True)
+        numbered = rows.withColumn("commit_number", F.lit(self.commit.number))
+        numbered = numbered if removed is not None else numbered.withColumn("removed", F.lit(None))
+        self._start(table, numbered, layout.with_patches, stored_as=patch_of(table))
 
     def _start(
         self, table: Table, rows: DataFrame, layout_with: Callable[[list[str]], Layout], stored_as: Table | None = None
@@ -146,6 +180,7 @@ class Transaction(Snapshot):
         if table.name in self._writes:
             raise ValueError(f"{table.name} is written twice in one transaction")
         self.commit.tables[table.name] = table
+        self.commit.written_in[table.name] = self.commit.number
         self._writes[table.name] = self._in_background(write)
 
     def _write(self, table: Table, rows: DataFrame) -> Written:

@@ -1,7 +1,7 @@
 """Read tables, and change several of them all or nothing.
 
-A warehouse is an input folder, which is only read, and an output folder. No file is ever changed or
-removed, so readers are never disturbed and a stopped job leaves nothing visible behind.
+A warehouse is an input folder, which is only read, and an output folder. No table file is ever changed
+or removed, so readers are never disturbed and a stopped job leaves nothing visible behind.
 """
 
 import logging
@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.calendar import as_utc, utc_now
-from starloom.session import configure, new_folder
+from starloom.session import configure, new_folder, scratch
 from starloom.sources.commits import Commit, Run, commit_after, latest_commit, publish_commit, read_commit
 from starloom.sources.files import Folder
 from starloom.sources.readers import Inputs
@@ -47,11 +47,12 @@ class Warehouse(Snapshot):
         """Commit everything written in the block together, or nothing if the block raises.
 
         The commit is marked with the run time, or with the number of a job that commits in batches.
+        What the block has ``measured`` is released at its end.
         """
-        with ThreadPoolExecutor(thread_name_prefix=job) as pool:
-            transaction = Transaction(self, self.run_time, pool)
+        with scratch(self.spark), ThreadPoolExecutor(thread_name_prefix=job) as pool:
+            transaction = Transaction(self, job, self.run_time, pool)
             yield transaction
-            commit = transaction.finish(job, self._mark(batch))
+            commit = transaction.finish(self._mark(batch))
         publish_commit(self.output, commit)
         self.commit = commit
         log.info("%s committed for %s: %s", job, self._mark(batch), commit.runs[job].written)
@@ -102,8 +103,11 @@ class Warehouse(Snapshot):
         """The table folders that the latest commit does not use: older versions and writes of stopped jobs.
 
         A running job's writes are among them, so they may be deleted only while nothing uses the output.
+        The versions from ``before`` a stream are not, since the stream goes on comparing with them.
         """
-        layouts = self.commit.layouts.values()
+        streams = (job for job, run in self.commit.runs.items() if isinstance(run.mark, int))
+        commits = [self.commit, *(self.before(job).commit for job in streams)]
+        layouts = [layout for commit in commits for layout in commit.layouts.values()]
         used = {name.partition("/month=")[0] for layout in layouts for name in (*layout.folders, *layout.patches)}
         tables = self.output.matches("[a-z]*")
         found = (f"{table}/{name}" for table in tables for name in self.output.matches(f"{table}/*"))

@@ -45,7 +45,10 @@ def write_rows(rows: DataFrame, table: Table, output: Folder, folder: str) -> Wr
         # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
         rows = rows.withColumn("month", row_month(table)).hint("rebalance", "month")
     observation = Observation()
-    rows.observe(observation, *metrics).write.partitionBy(*partitions).parquet(output / folder)
+    rows = rows.observe(observation, *metrics)
+    if table.cluster:
+        rows = rows.sortWithinPartitions(*partitions, table.cluster)
+    rows.write.partitionBy(*partitions).parquet(output / folder)
 
     counts = dict(observation.get)
     last_id = counts.pop("last_id", None)

@@ -1,16 +1,26 @@
-"""Load streamed source orders into the star, and on into the monthly datamart."""
+"""Load streamed source orders into the star, and on into the monthly datamart.
 
-from pyspark.sql import DataFrame, SparkSession
+What is stored does not depend on how the orders fall into batches. A member that the stream inserted
+is corrected when a later version of it arrives, and a report that no longer fits is withdrawn.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import complete
 from starloom.jobs import loading, publishing
-from starloom.jobs.monthly import CHANGED_CUSTOMERS, MONTHLY_REPORTS, publish_monthly_reports, stage_monthly_reports
-from starloom.operators.joins import having
-from starloom.plans.members import CUSTOMERS, DIMENSIONS, NATURAL_KEYS
+from starloom.jobs.monthly import CHANGED_CUSTOMERS, MONTHLY_REPORTS, stage_monthly_reports
+from starloom.operators.joins import having, prefixed, same_key
+from starloom.operators.merge import ACTION, KEPT, UPDATED, changes, insertions
+from starloom.operators.pruning import within_ranges
+from starloom.plans.constraints import is_refused
+from starloom.plans.members import CUSTOMERS, DIMENSIONS, NATURAL_KEYS, PRODUCTS, Dimension
 from starloom.plans.staging import Source, faulty_customers, with_reasons, without_repeats
 from starloom.plans.star import Star
 from starloom.session import measured
+from starloom.sources.snapshot import Snapshot
 from starloom.sources.tables import (
     DATAMART,
     DRAFT_REPORT,
@@ -33,9 +43,31 @@ STREAMED_REPORTS = Table(
     "streamed_reports",
     {name: DRAFT_REPORT[name] for name in ("customer_id", *_SUMMARY)},
     key=publishing.BY_CUSTOMER_AND_PERIOD,
+    cluster="customer_id",
 )
 
 
+def _streamed_members(dimension: Dimension) -> Table:
+    """The members that a stream has inserted, each in the version that has won so far."""
+    columns = dimension.table.columns | {"recency": dimension.source.columns[dimension.recency]}
+    return Table(f"streamed_{dimension.name}", columns, key=dimension.table.key)
+
+
+def _store_winners(tx: Transaction, dimension: Dimension) -> None:
+    """Record the staged members that the dimension lacks, and those that beat the stream's own earlier version."""
+    table, key, id_column = _streamed_members(dimension), dimension.key, dimension.id_column
+    staged = tx.stamped(tx.read(loading.staged_members(dimension))).withColumnRenamed(dimension.recency, "recency")
+    known = tx.read(dimension.table).withColumn("recency", F.lit(None))
+    new = insertions(known, staged, key=key, id_column=id_column, last_id=tx.last_id(dimension.table))
+
+    version = ["recency", *dimension.attributes]
+    earlier = prefixed(tx.read_or_empty(table), "old_", table.columns).withColumnRenamed(f"old_{id_column}", id_column)
+    wins = F.struct(*version) > F.struct(*(f"old_{name}" for name in version))
+    action = F.when(same_key(dimension.attributes, "old_", null_safe=True), KEPT).otherwise(UPDATED)
+    later = staged.join(earlier, same_key(key, "old_")).where(wins).select(*table.columns, action.alias(ACTION))
+    tx.upsert(table, new.unionByName(later))
+
+
 def _load_orders(tx: Transaction, batch: DataFrame) -> None:
     """The batch is stored first because several steps read it, each only some of its columns."""
     customers = tx.read(SOURCE_CUSTOMERS)
@@ -44,12 +76,16 @@ def _load_orders(tx: Transaction, batch: DataFrame) -> None:
     labelled = tx.read(BATCH_ORDERS)
     orders = labelled.where(F.isnull("reason"))
     loading.quarantine_orders(tx, without_repeats(labelled.where(F.isnotnull("reason"))))
-    source = Source(orders, measured(having(customers.where(complete(CUSTOMERS.key)), orders, ["customer_id"])))
+    buyers = measured(having(customers.where(complete(CUSTOMERS.key)), orders, ["customer_id"]))
+    # A buyer's latest version may stand under a source id that has no order in this batch, or in any.
+    all_versions = Source(orders, customers.join(buyers, list(CUSTOMERS.key), "left_semi"))
+    for dimension in DIMENSIONS:
+        loading.stage_members(tx, dimension, all_versions.rows_of(dimension))
     for dimension in DIMENSIONS:
-        loading.stage_members(tx, dimension, source.rows_of(dimension))
+        _store_winners(tx, dimension)
     for dimension in DIMENSIONS:
-        loading.append_unseen_members(tx, dimension)
-    loading.stage_orders(tx, source, loading.dimensions_of_staged_members(tx))
+        tx.upsert(dimension.table, changes(tx.written(_streamed_members(dimension).plus(action="string"))))
+    loading.stage_orders(tx, Source(orders, buyers), loading.dimensions_of_staged_members(tx))
     loading.append_unseen_orders(tx)
 
 
@@ -62,8 +98,8 @@ def stream_onboard_orders(
 ) -> DataFrame:
     """Add streamed source orders to the fact unless it has them, together with their unknown members.
 
-    Known members are left as they are, and orders that cannot be keyed are quarantined. Returns
-    the fact rows added since the stream first ran, with their natural keys.
+    Members from other loads are left as they are, and orders that cannot be keyed are quarantined.
+    Returns the fact rows added since the stream first ran, with their natural keys.
     """
     job = "stream_onboard_orders"
     warehouse = Warehouse(spark, input_dir, output_dir)
@@ -74,14 +110,34 @@ def stream_onboard_orders(
     return added.orders().select("order_id", *NATURAL_KEYS, *PROGRESS)
 
 
-def _load_and_report(tx: Transaction, batch: DataFrame) -> None:
+def _affected_orders(tx: Transaction) -> DataFrame:
+    """The batch's new orders, and the earlier ones of products whose category it corrected."""
+    retyped = tx.written(PRODUCTS.table.plus(action="string")).where(F.col(ACTION) == UPDATED)
+    if retyped.isEmpty():
+        return tx.written(F_ORDER)
+    return tx.written(F_ORDER).unionByName(tx.read(F_ORDER).join(retyped, "product_id", "left_semi"))
+
+
+def _publish(tx: Transaction, before: Snapshot, near: Column) -> None:
+    """Publish the fitting reports. Where one is refused, undo what earlier batches published for its month."""
+    key, reports = list(publishing.BY_CUSTOMER_AND_PERIOD), tx.read(MONTHLY_REPORTS)
+    stored = tx.read(DATAMART).where(near)
+    withdrawn = measured(stored.join(reports.where(is_refused(reports.columns)), key, "left_semi").select("id"))
+    restored = before.read(DATAMART).where(near).join(withdrawn, "id", "left_semi")
+    written = publishing.report_changes(tx, stored, reports, key).unionByName(restored, allowMissingColumns=True)
+    tx.upsert(DATAMART, written, removed=withdrawn)
+    publishing.check_written_ids(tx, stored)
+
+
+def _load_and_report(before: Snapshot, tx: Transaction, batch: DataFrame) -> None:
     _load_orders(tx, batch)
-    buyers = tx.written(F_ORDER).groupBy("customer_id")
+    buyers = _affected_orders(tx).groupBy("customer_id")
     tx.replace(CHANGED_CUSTOMERS, buyers.agg(F.max("load_dttm").alias("changed_at")))
     tx.find_last_ids(DATAMART)
-    stage_monthly_reports(tx)
+    near = within_ranges(tx.read(CHANGED_CUSTOMERS), "customer_id")
+    stage_monthly_reports(tx, Star.of(tx).where(near))
     tx.upsert(STREAMED_REPORTS, tx.read(MONTHLY_REPORTS))
-    publish_monthly_reports(tx)
+    _publish(tx, before, near)
 
 
 def stream_source_to_datamart(
@@ -96,7 +152,8 @@ def stream_source_to_datamart(
     Returns the main figures of these customers' latest reports, including those that the datamart
     refused.
     """
+    job = "stream_source_to_datamart"
     warehouse = Warehouse(spark, input_dir, output_dir)
     orders = warehouse.inputs.stream(SOURCE_ORDERS, files_per_batch)
-    commit_batches(warehouse, "stream_source_to_datamart", orders, _load_and_report, poll_seconds)
+    commit_batches(warehouse, job, orders, partial(_load_and_report, warehouse.before(job)), poll_seconds)
     return warehouse.read_or_empty(STREAMED_REPORTS).select(*_SUMMARY)

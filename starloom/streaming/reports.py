@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import with_period
 from starloom.operators.joins import having
-from starloom.plans.reports import SUMS, craftsman_tallies, favourite_craftsmen, monthly_cells, monthly_figures
-from starloom.plans.star import Star, order_month
+from starloom.operators.pruning import within_ranges
+from starloom.plans.reports import (
+    SUMS,
+    craftsman_tallies,
+    favourite_craftsmen,
+    joined_once,
+    monthly_cells,
+    monthly_figures,
+)
+from starloom.plans.star import Star
 from starloom.sources.tables import DRAFT_REPORT, F_ORDER, Table
 from starloom.sources.transaction import Transaction
 from starloom.sources.warehouse import Warehouse
@@ -23,15 +31,24 @@ _FIGURES = (
     "top_product_category",
     "top_craftsman_id",
 )
-LIVE_REPORT = Table("live_report", {name: DRAFT_REPORT[name] for name in (*_KEY, *_FIGURES)}, key=_KEY)
+LIVE_REPORT = Table(
+    "live_report", {name: DRAFT_REPORT[name] for name in (*_KEY, *_FIGURES)}, key=_KEY, cluster="customer_id"
+)
 
 # A median or a favourite cannot be updated from its last value, so the stream keeps the counts behind them.
 CELLS = Table(
     "live_report_cells",
     {"customer_id": "bigint", "order_month": "date", "product_type": "string", "diff_order_date": "int", **SUMS},
     month="date_format(order_month, 'yyyy-MM')",
+    cluster="customer_id",
+    sums=tuple(SUMS),
+)
+TALLIES = Table(
+    "live_report_tallies",
+    {"customer_id": "bigint", "craftsman_id": "bigint", "count": "bigint"},
+    cluster="customer_id",
+    sums=("count",),
 )
-TALLIES = Table("live_report_tallies", {"customer_id": "bigint", "craftsman_id": "bigint", "count": "bigint"})
 
 
 def _favourites(tallies: DataFrame, old_tallies: DataFrame) -> DataFrame:
@@ -41,16 +58,19 @@ def _favourites(tallies: DataFrame, old_tallies: DataFrame) -> DataFrame:
 
 
 def _update_report(tx: Transaction, batch: DataFrame) -> None:
-    old_cells = tx.read_or_empty(CELLS, tx.months_touched(CELLS, batch.select(order_month())))
-    old_tallies = tx.read_or_empty(TALLIES)
+    """All state is clustered by customer, and only the stretches around the batch's customers are read."""
     star = Star.of(tx, batch)
-    tx.append(CELLS, monthly_cells(star.sales(), "customer_id"))
-    tx.append(TALLIES, craftsman_tallies(star.sales()))
+    sales = joined_once(star.sales())
+    near = within_ranges(sales, "customer_id")
+    old_cells = tx.read_or_empty(CELLS, tx.months_touched(CELLS, sales)).where(near)
+    old_tallies = tx.read_or_empty(TALLIES).where(near)
+    tx.append(CELLS, monthly_cells(sales, "customer_id"))
+    tx.append(TALLIES, craftsman_tallies(sales))
     cells, tallies = tx.written(CELLS), tx.written(TALLIES)
 
     all_cells = cells.union(having(old_cells, cells, ["customer_id", "order_month"]))
     recomputed = with_period(monthly_figures(all_cells, "customer_id"))
-    stored = having(tx.read_or_empty(LIVE_REPORT), tallies, ["customer_id"])
+    stored = having(tx.read_or_empty(LIVE_REPORT).where(near), tallies, ["customer_id"])
     others = stored.join(with_period(cells), list(_KEY), "left_anti").withColumnRenamed("top_craftsman_id", "shown_id")
     months = recomputed.unionByName(others, allowMissingColumns=True)
     reports = months.join(star.with_customers(_favourites(tallies, old_tallies)), "customer_id")

@@ -65,6 +65,9 @@ def assert_as_defined(job: Callable, result: DataFrame, folder: str | Path) -> i
         starts_empty = job.__name__.startswith("rebuild_")
         old_ids = [] if starts_empty else connection.sql(f"SELECT {first} FROM {_ID_OWNERS[first]}").fetchall()
         _hide_new_ids(actual, first, {old_id for (old_id,) in old_ids})
+    if "released" in result.columns:
+        assert all((row["order_id"] is not None) == row["released"] for row in actual)
+        actual = [row | {"order_id": None} for row in actual]
     found, wanted = _bag(actual, result.columns), _bag(expected.to_pylist(), result.columns)
     surplus, missing = list((found - wanted).items()), list((wanted - found).items())
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"

@@ -1,7 +1,7 @@
 """Look at the physical plans that a job runs."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -26,16 +26,16 @@ def assert_scalable(rows: DataFrame) -> None:
 
 
 @contextmanager
-def only_scalable_steps() -> Iterator[None]:
-    """Check the plan of everything that is written or checkpointed in the block."""
+def each_step(look_at: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Hand everything that is written or checkpointed in the block to a function first."""
 
-    def checking(step):
-        def checked(rows, *arguments):
-            assert_scalable(rows)
+    def watching(step):
+        def watched(rows, *arguments):
+            look_at(rows)
             return step(rows, *arguments)
 
-        return checked
+        return watched
 
-    steps = {"write": property(checking(DataFrame.write.fget)), "checkpoint": checking(DataFrame.checkpoint)}
+    steps = {"write": property(watching(DataFrame.write.fget)), "checkpoint": watching(DataFrame.checkpoint)}
     with patch.multiple(DataFrame, **steps):
         yield

@@ -36,3 +36,11 @@ def test_each_verdict_of_the_drift_audit(spark, tmp_path):
         (3, "count_differs", False, True),
         (4, "no_orders", False, False),
     ]
+
+
+def test_an_order_that_lacks_any_member_is_no_order_to_the_drift_audit(spark, tmp_path):
+    facts = [order(1, customer_id=9), order(2, craftsman_id=9), order(3, customer_id=2, product_id=9)]
+    stored = [report(number, customer_id=number) for number in (1, 2, 9)]
+    star = small_star(d_customer=[customer(1), customer(2)], f_order=facts, customer_report_datamart=stored)
+    audited = datamart_drift_audit(spark, write_tables(tmp_path, **star))
+    assert rows_of(audited, "actual_orders", "actual_money", "verdict") == [(0, 0, "no_orders")] * 3

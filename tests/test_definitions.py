@@ -7,11 +7,12 @@ import pytest
 
 from starloom.catalog import JOBS, MODELS, STREAMS
 from starloom.jobs.merges import land_source_orders
+from tests.builders import write_messy_tables
 from tests.comparing import assert_as_defined
-from tests.plans import assert_scalable, only_scalable_steps
+from tests.plans import assert_scalable, each_step
 
 # Estimates and models have tests of their own, and so have the jobs that only move, empty or query tables.
-_TOOLS = {"import_table", "export_table", "rewrite_table", "reset_datamart", "run_sql"}
+_TOOLS = {"import_table", "export_table", "rewrite_table", "reset_datamart", "run_sql", "release_waiting_orders"}
 DEFINED = [name for name, job in JOBS.items() if not (name in _TOOLS or job in MODELS or name.startswith("approx_"))]
 
 
@@ -20,15 +21,16 @@ def check(spark, job, tables: str, kind: str) -> None:
     result = job(spark, tables, **one_file_at_a_time)
     assert_scalable(result)
     rows = assert_as_defined(job, result, tables)
-    assert rows > 0 or kind != "messy", "the messy tables should give every job something to find"
+    assert rows > 0 or not kind.startswith("messy"), "the messy tables should give every job something to find"
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, sample_dir, messy, empty):
+def checks(request, spark, sample_dir, messy, empty, tmp_path_factory):
     """Run the selected checks side by side, since each is too small to keep the cores busy."""
     folders = {"sample": str(sample_dir / "sf0.001"), "messy": messy, "empty": empty}
+    folders["messy again"] = write_messy_tables(tmp_path_factory.mktemp("messy"), seed=2, files=2)
     selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
-    with only_scalable_steps(), ThreadPoolExecutor(4) as pool:
+    with each_step(assert_scalable), ThreadPoolExecutor(4) as pool:
         yield {
             (name, kind): pool.submit(check, spark, JOBS[name], folders[kind], kind)
             for name, kind in map(itemgetter("name", "kind"), selected)
@@ -36,7 +38,7 @@ def checks(request, spark, sample_dir, messy, empty):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("kind", ["sample", "messy", "empty"])
+@pytest.mark.parametrize("kind", ["sample", "messy", "messy again", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
 def test_result_is_as_defined_and_plans_scale(checks, name, kind):
     checks[name, kind].result()

@@ -36,7 +36,8 @@ def test_a_stopped_load_changes_nothing_and_the_next_attempt_writes_everything(s
     warehouse = Warehouse(spark, messy, output, TONIGHT)
     for merge, table in ((merge_customers, D_CUSTOMER), (merge_craftsmen, D_CRAFTSMAN), (merge_products, D_PRODUCT)):
         assert_as_defined(merge, loading.read_with_actions(warehouse, table), messy)
-    assert_as_defined(unresolved_source_orders, warehouse.read(loading.QUARANTINED_ORDERS).drop("load_dttm"), messy)
+    quarantined = warehouse.read(loading.QUARANTINED_ORDERS).drop("job", "load_dttm")
+    assert_as_defined(unresolved_source_orders, quarantined, messy)
     assert_as_defined(onboard_source, onboard_source(spark, messy, output, TONIGHT), messy)
 
 

@@ -7,15 +7,22 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starloom.catalog import JOBS
+from starloom.jobs.loading import read_dimensions
 from starloom.operators.ids import with_new_ids
-from starloom.operators.joins import having, lookup
+from starloom.operators.joins import having, lookup, salted_lookup
+from starloom.operators.merge import merge
+from starloom.operators.pruning import may_match, within_ranges
 from starloom.operators.ranking import number_within, top_per_group
 from starloom.plans.delta import changed_orders
 from starloom.plans.reports import monthly_cells
+from starloom.plans.staging import Source, unresolved_orders
 from starloom.plans.star import Star, read_star
 from starloom.session import broadcast_limit, configure
+from starloom.sources.warehouse import Warehouse
 from tests.builders import WATERMARK
-from tests.plans import assert_scalable, plan_of
+from tests.comparing import assert_as_defined
+from tests.plans import assert_scalable, each_step, plan_of
 
 ROWS, MEMBERS = 240_000, 20_000
 
@@ -72,6 +79,76 @@ def test_joins_to_aggregates_split_hot_keys(star):
     assert_balanced(having(star.facts, star.facts, ["customer_id"]))
 
 
+def test_salting_splits_a_hot_key_without_adaptive_execution(star, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    totals = star.facts.groupBy("customer_id").count()
+    assert_balanced(salted_lookup(star.facts, totals, ["customer_id"], size="count", spread_by="order_id"))
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_a_merge_spreads_the_copies_of_one_unfinished_order(spark, large, settings, null_safe):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    key = {"buyer": F.expr("IF(id % 3 = 0, 0, id)"), "finished": F.expr("IF(id % 3 = 0, NULL, 1)")}
+    facts = spark.range(ROWS, numPartitions=16).withColumns(key | {"load": F.lit(1)})
+    source = spark.range(3).withColumns(key | {"load": F.lit(2)})
+    merged = merge(facts, source, key=list(key), id_column="id", last_id=ROWS, null_safe=null_safe)
+    assert_balanced(merged.where("action != 'inserted'"))
+    written = {"updated": ROWS // 3 + 2} if null_safe else {"updated": 2, "inserted": 1}
+    assert dict(merged.where("load = 2").groupBy("action").count().collect()) == written
+
+
+def test_the_scan_filters_keep_every_listed_key_and_few_others(spark):
+    rows = spark.range(-50_000, 50_000)
+    listed = rows.where("id % 100 = 0 AND abs(id) > 45000")
+    for keeps, most in ((may_match(listed), 2000), (within_ranges(listed, "id"), 10_000)):
+        assert rows.where(keeps).intersect(listed).count() == listed.count() <= rows.where(keeps).count() < most
+    assert rows.where(may_match(rows.limit(0)) | within_ranges(rows.limit(0), "id")).isEmpty()
+
+
+def fact_scans(plans: list[str]) -> list[str]:
+    return [line for plan in plans for line in plan.splitlines() if re.search(r"FileScan parquet .*/f_order", line)]
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("refresh_datamart", 2),
+        ("refresh_monthly_datamart", 2),
+        ("changed_customer_report", 2),
+        ("new_customer_report", 1),
+        ("rebuild_datamart", 1),
+        ("rebuild_monthly_datamart", 1),
+        ("monthly_customer_report", 1),
+    ],
+)
+def test_a_report_joins_the_star_once_and_filters_the_fact_as_it_scans(spark, messy, settings, name, scans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+    plans = []
+    with each_step(lambda rows: plans.append(plan_of(rows))):
+        result = JOBS[name](spark, messy)
+    assert_as_defined(JOBS[name], result, messy)
+    assert len(fact_scans(plans)) == scans
+    if "refresh" in name:
+        assert all(re.search(r"Filter .*Subquery", plan) for plan in plans if fact_scans([plan]))
+
+
+def test_a_stream_reads_its_state_only_around_the_customers_of_a_batch(spark, messy, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plans = []
+    with each_step(lambda rows: plans.append(plan_of(rows))):
+        JOBS["stream_monthly_report"](spark, messy, files_per_batch=2)
+    earlier_state = [line for plan in plans[-1:] for line in plan.splitlines() if "/000001-" in line]
+    assert earlier_state and all(re.search(r"PushedFilters.*OrEqual\(customer_id", line) for line in earlier_state)
+
+
+def test_only_suspect_orders_are_shuffled_for_the_quarantine(spark, messy, large):
+    warehouse = Warehouse(spark, messy)
+    plan = plan_of(unresolved_orders(Source.of(warehouse), *read_dimensions(warehouse)))
+    above_the_wide_scan = re.split(r"FileScan parquet \[craftsman_name#\d+,craftsman_address", plan)[0]
+    assert not re.search(r"Exchange hashpartitioning\((customer|craftsman|product)", above_the_wide_scan.partition("Subquery")[2])
+    assert "Subquery" in above_the_wide_scan
+
+
 def test_numbering_is_spread_over_the_tasks(star):
     assert_balanced(with_new_ids(star.facts, "id", 0))
     assert_balanced(number_within(star.facts, ["customer_id"], ["order_id"]))

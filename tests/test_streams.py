@@ -2,6 +2,7 @@
 
 import os
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from starloom.catalog import STREAMS
 from starloom.jobs import loading, publishing
 from starloom.sources import warehouse as warehouse_module
-from starloom.sources.tables import D_CUSTOMER, DATAMART, F_ORDER, SOURCE_CUSTOMERS, SOURCE_ORDERS
+from starloom.sources.tables import D_CUSTOMER, DATAMART, F_ORDER, SOURCE_CUSTOMERS, SOURCE_ORDERS, STAR_TABLES
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.boards import stream_load_monitor, stream_order_status_board
 from starloom.streaming.customers import stream_merge_customers
@@ -85,6 +86,39 @@ def test_streamed_orders_reach_the_datamart_or_a_quarantine(spark, tmp_path, out
     assert warehouse.read(F_ORDER).select("load_dttm").distinct().count() == 2
 
 
+def test_what_a_stream_stores_depends_neither_on_its_batches_nor_on_their_order(spark, tmp_path):
+    def sold(buyer: int, day: int, name: str, category: str | None, **values) -> dict:
+        created = date(2023, 11, day)
+        return source_order(customer_id=buyer, order_created_date=created, product_name=name, product_type=category) | values
+
+    newcomer = {"craftsman_name": "newcomer"}
+    files = [
+        [sold(1, 1, "a", None), sold(2, 1, "b", "wool"), sold(3, 1, "b", "wool"), sold(4, 1, "c", "toys", **newcomer)],
+        [sold(5, 2, "a", "wool"), sold(5, 2, "b", None, **newcomer, craftsman_address="2 New Road")],
+        [sold(4, 3, "d", "toys", product_price=Decimal("1999999999.00")), sold(5, 1, "a", "toys")],
+    ]
+    buyers = [*map(customer, range(1, 6)), customer(5, customer_id=6, customer_address="6 New Road")]
+
+    def stored(name: str, arrivals: list[list[dict]], files_per_batch: int) -> list:
+        star = small_star(d_customer=buyers[:2], customer_report_datamart=[report(1, customer_id=2)])
+        tables, output = write_tables(tmp_path / name, **star, source_customers=buyers), str(tmp_path / f"{name} out")
+        for number, rows in enumerate(arrivals):
+            path = Path(tables, SOURCE_ORDERS.file_name, f"{number}.parquet")
+            write_file(path, SOURCE_ORDERS, rows)
+            os.utime(path, (number, number))
+        stream_source_to_datamart(spark, tables, output, files_per_batch)
+        read = Warehouse(spark, tables, output).read_all(*STAR_TABLES, DATAMART)
+        return [rows_of(rows, *(name for name in rows.columns if not name.endswith(("id", "dttm")))) for rows in read]
+
+    at_once = stored("at once", files, 3)
+    assert stored("one by one", files, 1) == at_once == stored("reversed", files[::-1], 1)
+    assert [(row[0], row[1], row[9]) for row in at_once[-1]] == [
+        ("customer 1", "1 Loom Lane", "wool"),
+        ("customer 2", "2 Loom Lane", "stale"),
+        ("customer 5", "6 New Road", "wool"),
+    ]
+
+
 def test_a_file_that_was_written_long_before_it_arrives_is_taken(spark, tmp_path, output):
     tables = write_tables(tmp_path / "input", **small_star(f_order=[order(1)]))
     stream_load_monitor(spark, tables, output)

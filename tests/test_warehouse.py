@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from starloom.functions.calendar import utc_now
-from starloom.session import configure, new_folder, shared_folder
+from starloom.session import configure, measured, new_folder, shared_folder
 from starloom.sources import transaction
 from starloom.sources.commits import ConcurrentCommit
 from starloom.sources.readers import SchemaMismatch
@@ -107,6 +107,46 @@ def test_replacing_a_month_respects_rows_that_an_upsert_moved(warehouse, notes):
     assert rows_of(warehouse.read(NOTES)) == [(2, "2024-01", "moved out"), (3, "2024-02", "c")]
 
 
+def test_replacing_a_month_of_a_patched_table_keeps_the_other_months_files(warehouse, notes):
+    warehouse.store(NOTES, notes((1, "2024-01", "a"), (2, "2024-02", "b"), (3, "2024-02", "c")))
+    untouched = warehouse.read(NOTES, ["2024-01"]).inputFiles()
+    with warehouse.transaction("job", 1) as tx:
+        tx.upsert(NOTES, notes((4, "2024-02", "d"), (5, "2024-03", "e")))
+    with warehouse.transaction("job", 2) as tx:
+        tx.replace(NOTES, notes((2, "2024-02", "f")), ["2024-02"])
+    assert rows_of(warehouse.read(NOTES), "id", "text") == [(1, "a"), (2, "f"), (5, "e")]
+    assert set(untouched) < set(warehouse.read(NOTES).inputFiles())
+
+
+def test_patches_are_folded_with_each_other_and_leave_a_large_base_alone(spark, warehouse, notes, monkeypatch):
+    monkeypatch.setattr(transaction, "MAX_SMALL_WRITES", 2)
+    base = warehouse.store(NOTES, spark.range(5000).selectExpr("id", "'2024-01' AS period", "md5(string(id)) AS text"))
+    for batch in range(1, 6):
+        with warehouse.transaction("job", batch) as tx:
+            tx.upsert(NOTES, notes((0, "2024-01", f"v{batch}")), removed=notes((batch, None, None)))
+    assert rows_of(warehouse.read(NOTES).where("id < 6"), "id", "text") == [(0, "v5")]
+    assert set(base.inputFiles()) < set(warehouse.read(NOTES).inputFiles())
+    assert len(warehouse.commit.layouts[NOTES.name].patches) == 2
+
+
+def test_sums_are_added_up_when_their_writes_are_folded(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(transaction, "MAX_SMALL_WRITES", 2)
+    tallies = Table("tallies", {"id": "bigint", "count": "bigint"}, sums=("count",))
+    for batch in range(1, 9):
+        with warehouse.transaction("job", batch) as tx:
+            tx.append(tallies, spark.sql("SELECT 1 AS id, 1 AS count"))
+    counts = [count for _, count in rows_of(warehouse.read(tallies))]
+    assert sum(counts) == 8 and len(counts) <= 3
+
+
+def test_working_data_is_released_when_its_transaction_ends(spark, warehouse):
+    kept = measured(spark.range(1))
+    with warehouse.transaction("job", 1):
+        released = measured(spark.range(1))
+    exist = [Path(rows.inputFiles()[0].removeprefix("file://")).exists() for rows in (kept, released)]
+    assert exist == [True, False]
+
+
 def test_small_writes_are_folded_without_changing_the_rows(warehouse, notes, monkeypatch):
     monkeypatch.setattr(transaction, "MAX_SMALL_WRITES", 2)
     for batch in range(1, 8):
