@@ -142,6 +142,13 @@ def redacted(text: Column, classifier: SpanClassifier) -> Column:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """All rows and columns, with ``text`` redacted by a classifier fitted on these rows and any ``n_chars`` updated."""
-    cleaned = docs.withColumn("text", redacted(F.col("text"), fit_span_classifier(docs)))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
+    """All rows and columns, with ``text`` redacted by a classifier fitted on these rows.
+
+    If there is an ``n_chars``, it follows a text that changes. Rows without personal data, null and empty
+    texts among them, stay exactly as they are, and so do repeats and all other columns.
+    """
+    both = F.struct(redacted(F.col("text"), fit_span_classifier(docs)).alias("new"), F.col("text").alias("old"))
+    values = {"text": F.col("text.new")}
+    if "n_chars" in docs.columns:
+        values["n_chars"] = F.expr("IF(text.new != text.old, length(text.new), n_chars)")
+    return docs.withColumn("text", both).withColumns(values)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.pii import estimate_reliabilities, fit_span_classifier, redact
+from starloom.llm.pii_labelers import FINDERS
 from starloom.llm.queries import personal_data
 from tests.comparing import rows_of
 from tests.llm.builders import documents, sample_rows
@@ -95,13 +96,15 @@ def test_the_classifier_adds_what_the_base_rules_miss_and_spares_the_rest(spark)
 def test_odd_rows_and_very_long_texts(spark):
     endless = ["a" * 300_000 + "@", "1 " * 150_000, "+1" + " " * 300_000, "7" * 300_000]
     rows = [(1, None), (2, ""), (None, "a@b.test"), (3, "a@b.test"), (3, "a@b.test"), (4, "é a@b.test " * 20_000)]
-    docs = documents(spark, [*rows, (5, "a@b" + ".c" * 100_000), *enumerate(endless, 6)]).withColumn("n_chars", F.lit(0))
+    docs = documents(spark, [*rows, (5, "a@b" + ".c" * 100_000), *enumerate(endless, 6)])
+    docs = docs.withColumn("n_chars", F.lit(0)).repartition(4)
     cleaned = redact(docs)
     expected = [(None, "[EMAIL]"), (1, None), (2, ""), (3, "[EMAIL]"), (3, "[EMAIL]"), (4, "é [EMAIL] " * 20_000)]
     assert rows_of(cleaned, "doc_id", "text", "n_chars") == [
-        (doc_id, text, None if text is None else len(text))
+        (doc_id, text, len(text) if "[EMAIL]" in (text or "") else 0)
         for doc_id, text in (*expected, (5, "[EMAIL]"), *enumerate(endless, 6))
     ]
+    assert plan_of(cleaned).count("regexp_extract_all") == len(FINDERS)
     assert cleaned.columns == docs.columns
 
 
