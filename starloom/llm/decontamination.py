@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.expressions import text_of
 from starloom.llm.words import hashed_words, in_slices, shingles, words_by_text
-from starloom.operators.joins import by_ids
+from starloom.operators.joins import by_ids, lookup
 from starloom.session import measured
 
 # Fingerprints are made of word pairs. Single words would make all prose in one language look alike.
@@ -113,7 +113,7 @@ class BenchmarkIndex:
 
     def __init__(self, items: pa.Table, overlap: Overlap):
         self._overlap = overlap
-        self._item_ids = items["item_ids"].to_pylist()
+        self._item_ids = items["item_id"].to_pylist()
         self._shingles, self._weights = [], []
         classes = defaultdict(list)
         for item, words in enumerate(words_by_text(items["text"].combine_chunks(), bare=True)):
@@ -142,7 +142,7 @@ class BenchmarkIndex:
                 best[text, item] = max(best[text, item], self._similarity(item, around))
         for (text, item), similarity in best.items():
             if similarity >= self._overlap.threshold:
-                yield from ((text, item_id, similarity) for item_id in self._item_ids[item])
+                yield text, self._item_ids[item], similarity
 
     def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int]]:
         """Texts, items, and the word at which the item would start."""
@@ -174,18 +174,17 @@ class BenchmarkIndex:
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct ``text`` that has shingles, with its ``item_ids`` and how many texts have each ``shared`` one."""
+    """Each distinct ``text`` that has shingles, with its ``item_id`` and how many texts have each ``shared`` one."""
 
     @F.arrow_udf("array<long>")
     def distinct_shingles(texts: pa.Array) -> pa.Array:
         sets = [np.unique(shingles(words, shingle_words)).view(np.int64) for words in words_by_text(texts, bare=True)]
         return pa.array(sets, pa.list_(pa.int64()))
 
-    named = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text")).distinct()
-    items = named.groupBy("text").agg(F.collect_list(F.struct("item_id"))["item_id"].alias("item_ids"))
+    items = benchmark.groupBy(text_of("text").alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
     items = measured(items.withColumns({"key": F.md5("text"), "shingles": distinct_shingles("text")}))
     uses = items.select("key", F.explode("shingles").alias("shingle"))
-    shared = uses.join(uses.groupBy("shingle").count().where("count > 1"), "shingle")
+    shared = lookup(uses, uses.groupBy("shingle").count().where("count > 1"), "shingle")
     shared = shared.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("shingle", "count"))).alias("shared"))
     return measured(items.where("size(shingles) > 0").join(shared, "key", "left").drop("shingles"))
 
@@ -195,7 +194,7 @@ def benchmark_matches(docs: DataFrame, row_id: Column, benchmark: DataFrame, ove
 
     Words are compared without case or punctuation. A null or empty text contains nothing, and an item
     with fewer words than a shingle is too short to identify anything and is found nowhere. Null ids are
-    carried along, and a repeated item counts once. Other columns are ignored.
+    carried along, and items with one text count once, under their smallest id. Other columns are ignored.
     """
     if overlap.shingle_words < FEATURE_WORDS:
         raise ValueError(f"A shingle needs at least {FEATURE_WORDS} words.")

@@ -68,7 +68,9 @@ def parse_record(member: bytes) -> tuple[dict[str, str], bytes | None, str | Non
         return headers, payload, "wrong block digest"
     if headers.get("warc-type") == REVISIT:
         return headers, None, None
-    return headers, payload, None if _has_digest(payload, headers.get("warc-payload-digest")) else "wrong payload digest"
+    if not _has_digest(payload, headers.get("warc-payload-digest")):
+        return headers, payload, "wrong payload digest"
+    return headers, payload, None
 
 
 def _has_digest(data: bytes, stated: str | None) -> bool:

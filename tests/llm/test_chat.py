@@ -12,7 +12,8 @@ from tests.plans import assert_scalable, plan_of
 
 
 def log(spark, rows):
-    return with_clashes(frame(spark, rows, "conv_id long, turn long, sequence long, event string, role string, text string"))
+    schema = "conv_id long, turn long, sequence long, event string, role string, text string"
+    return with_clashes(frame(spark, rows, schema))
 
 
 def test_a_conversation_is_folded_and_rendered(spark):
@@ -68,7 +69,8 @@ def test_any_text_comes_back_from_the_rendered_string(spark, template):
     assert len(rendered) == 15
     assert [tuple(turn) for part in read_turns for turn in part] == turns
     assert [text for part in masked for text in part] == [text for role, text in turns if role == "assistant"]
-    assert ["".join(rendered).count(control) for control in template.controls] == [1500] * 3 + [0] * len(template.reserved)
+    markers = ["".join(rendered).count(control) for control in template.controls]
+    assert markers == [1500] * 3 + [0] * len(template.reserved)
 
 
 def test_odd_events(spark):

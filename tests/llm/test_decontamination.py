@@ -42,7 +42,8 @@ def brute_force(docs, items) -> dict[tuple[int, int], float]:
         seen = shingles_of(text)
         for item_id, bag in bags.items():
             windows = (Counter(seen[at : at + bag.total()]) for at, shingle in enumerate(seen) if shingle in bag)
-            found[doc_id, item_id] = round(max((weight(bag & window) for window in windows), default=0) / weight(bag), 9)
+            best = max((weight(bag & window) for window in windows), default=0)
+            found[doc_id, item_id] = round(best / weight(bag), 9)
     return {pair: share for pair, share in found.items() if share >= 0.8}
 
 
@@ -83,7 +84,8 @@ def test_edited_copies_are_found_and_measured_exactly(spark):
 
 def test_odd_rows(spark):
     item, other = prose(1, 20), prose(2, 20)
-    items = benchmark(spark, [(7, item), (7, item), (3, item), (None, other), (8, None), (9, ""), (10, "too short")])
+    useless = [(8, None), (9, ""), (10, "too short")]
+    items = benchmark(spark, [(7, item), (7, item), (11, item), (3, f"{item}!"), (None, other), *useless])
     shouted = ", ".join(item.upper().split())
     halves = [(5, " ".join(item.split()[:10])), (6, " ".join(item.split()[10:]))]
     rows = [(None, other), (1, None), (2, "too short"), (3, shouted), (3, shouted), (3, ""), *halves]

@@ -49,7 +49,8 @@ def test_held_out_languages_are_not_learned(spark, sample_dir, tmp_path):
 
 
 def test_each_script_of_a_language_has_its_centroid_and_a_foreign_text_is_rejected(spark, model):
-    *known, foreign = identified(spark, model, [*(prose(99, 200, abc) for _, abc in ALPHABETS), prose(1, 200, "tuvwxyz")])
+    unseen = [prose(99, 200, letters) for _, letters in ALPHABETS]
+    *known, foreign = identified(spark, model, [*unseen, prose(1, 200, "tuvwxyz")])
     assert [(lang, rejected) for lang, _, rejected in known] == [(lang, False) for lang, _ in ALPHABETS]
     assert [score for _, score, _ in known] == pytest.approx([known[0][1]] * 3, abs=0.08)
     assert foreign[0] in ("aa", "bb") and foreign[2]

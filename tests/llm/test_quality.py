@@ -25,14 +25,16 @@ def scores(spark, model, texts) -> list[float]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    docs = [*((seed, prose(seed) if seed % 2 else junk(seed)) for seed in range(200)), (1, None), (None, "x"), (300, "")]
+    docs = [(seed, prose(seed) if seed % 2 else junk(seed)) for seed in range(200)]
+    docs += [(1, None), (None, "x"), (300, "")]
     known = [*((seed, seed % 2) for seed in range(200)), (3, 1), (4, 1), (None, 1), (5, None), (300, 1), (999, 0)]
     return fit_quality(documents(spark, docs), labels(spark, known), sample_per_class=80)
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     folder = sample_dir / "sf0.1"
-    truth, result = dict(sample_rows(folder, "labels", "doc_id", "quality")), rows_of(quality_scores(spark, str(folder)))
+    truth = dict(sample_rows(folder, "labels", "doc_id", "quality"))
+    result = rows_of(quality_scores(spark, str(folder)))
     assert len(result) == 10_000
     for doc_id, held_out, score, predicted in result:
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)

@@ -39,7 +39,8 @@ def test_the_sample_has_the_loads_of_a_single_heap(spark, sample_dir):
     folder = sample_dir / "sf0.01"
     texts = {doc_id: text.encode() for doc_id, text in sample_rows(folder, "documents", "doc_id", "text")}
     rows = rows_of(document_shards(spark, str(folder)))
-    assert [row[:4] for row in rows] == sorted((at, len(text) + 8, zlib.crc32(text), "bytes") for at, text in texts.items())
+    described = sorted((doc_id, len(text) + 8, zlib.crc32(text), "bytes") for doc_id, text in texts.items())
+    assert [row[:4] for row in rows] == described
     placed = [(texts[doc_id], size, shard, slot) for doc_id, size, _, _, shard, slot, _ in rows]
     assert loads_of(placed) == brute_force(placed, 24)
 

@@ -42,8 +42,9 @@ def test_the_sample_is_read_back(spark, sample_dir):
 def test_odd_pages_make_the_round_trip(spark, tmp_path, settings, revisit_from_bytes, broadcast):
     settings({"spark.sql.autoBroadcastJoinThreshold": broadcast})
     nested = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
-    rows = [(1, None, None), (2, "", ""), (3, "http://a.test/\r\nWARC-Type: x", nested), (4, "http://é.test/a b", "é\0")]
-    rows += [(5, "http://b.test", prose(5, 300_000)), *[(6, "http://c.test", "twice")] * 2]
+    rows = [(1, None, None), (2, "", ""), (3, "http://a.test/\r\nWARC-Type: x", nested)]
+    rows += [(4, "http://é.test/a b", "é\0"), (5, "http://b.test", prose(5, 300_000))]
+    rows += [(6, "http://c.test", "twice")] * 2
     rows += [(page_id, f"http://d.test/{page_id}", "a hot payload") for page_id in range(10, 1300)]
     folder = str(tmp_path / "a folder")
     write_warc(pages(spark, [*rows, (None, None, "twice")]), folder, CAPTURED, revisit_from_bytes)
