@@ -41,8 +41,9 @@ def _load_or_hold_back(tx: Transaction) -> None:
     loading.stage_orders(tx, source, dimensions)
     tx.find_last_ids(F_ORDER)
     waiting = waiting_orders(source, *dimensions).select(*WAITING_ORDERS.columns)
-    orders = waiting.union(tx.read_or_empty(WAITING_ORDERS)).groupBy(*waiting.drop("waited_for").columns)
-    tx.replace(WAITING_ORDERS, orders.agg(F.min("waited_for").alias("waited_for")))
+    earlier = tx.read_or_empty(WAITING_ORDERS).withColumn("is_new", F.lit(False))
+    orders = earlier.union(waiting.select("*", F.lit(True))).groupBy(*waiting.drop("waited_for").columns)
+    tx.replace(WAITING_ORDERS, orders.agg(F.min_by("waited_for", "is_new").alias("waited_for")))
     loading.merge_staged_orders(tx, null_safe=True)
 
 

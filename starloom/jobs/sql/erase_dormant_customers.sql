@@ -1,7 +1,8 @@
 WITH dormant AS (
     SELECT customer_id FROM d_customer c
     WHERE coalesce(
-        (SELECT max(greatest(order_created_date, order_completion_date)) FROM f_order WHERE customer_id = c.customer_id),
+        (SELECT max(greatest(order_created_date, order_completion_date))
+         FROM f_order WHERE customer_id = c.customer_id),
         load_dttm::DATE
     ) < DATE '2022-07-08'
     AND NOT EXISTS (FROM source_customers WHERE customer_name = c.customer_name AND customer_email = c.customer_email)

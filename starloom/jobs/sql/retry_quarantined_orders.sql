@@ -6,8 +6,9 @@ WITH offered AS (
     SELECT *, CASE
         WHEN NOT EXISTS (FROM d_customer WHERE customer_name = o.customer_name AND customer_email = o.customer_email)
             THEN 'customer'
-        WHEN NOT EXISTS (FROM d_craftsman WHERE craftsman_name = o.craftsman_name AND craftsman_email = o.craftsman_email)
-            THEN 'craftsman'
+        WHEN NOT EXISTS (
+            FROM d_craftsman WHERE craftsman_name = o.craftsman_name AND craftsman_email = o.craftsman_email
+        ) THEN 'craftsman'
         WHEN NOT EXISTS (
             FROM d_product WHERE product_name = o.product_name AND product_description = o.product_description
             AND product_price = o.product_price

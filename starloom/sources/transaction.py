@@ -50,7 +50,7 @@ class Transaction(Snapshot):
         if months is None:
             self._start(table, rows, Layout().with_folders)
             return
-        layout = self._layout(table)
+        layout = self._without_small_patches(table)
         others = replace(layout, folders=[name for name in layout.folders if folder_month(name) not in months])
         if layout.inherited or layout.patches:
             self._patch(table, others, rows, removed=self.read(table, months))
@@ -161,10 +161,10 @@ class Transaction(Snapshot):
         return folders[first:]
 
     def _patch(self, table: Table, layout: Layout, rows: DataFrame, removed: DataFrame | None) -> None:
+        rows = rows.withColumn("removed", F.lit(None))
         if removed is not None:
             rows = rows.unionByName(removed.select(*table.key, F.lit(True).alias("removed")), allowMissingColumns=True)
         numbered = rows.withColumn("commit_number", F.lit(self.commit.number))
-        numbered = numbered if removed is not None else numbered.withColumn("removed", F.lit(None))
         self._start(table, numbered, layout.with_patches, stored_as=patch_of(table))
 
     def _start(

@@ -7,11 +7,13 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators import similarity
 from starloom.operators.components import connected_components
 from starloom.operators.ids import with_new_ids
 from starloom.operators.merge import merge
 from starloom.operators.ranking import number_within, running_totals
 from starloom.operators.similarity import similar_pairs
+from starloom.session import checkpoint
 from tests.comparing import rows_of
 
 
@@ -119,3 +121,15 @@ def test_no_similar_pair_is_lost_when_blocks_are_split(spark, pairs_per_row):
     sides = (spark.createDataFrame(side, "day int, name string, email string") for side in (left, right))
     assert len(expected) > 100
     assert rows_of(similar_pairs(*sides, ["day"], ["name", "email"], pairs_per_row)) == expected
+
+
+def test_the_entries_for_templated_names_grow_about_as_the_rows_do(spark, monkeypatch):
+    def entries_for(rows: int) -> int:
+        levels = []
+        monkeypatch.setattr(similarity, "checkpoint", lambda level: levels.append(checkpoint(level)) or levels[-1])
+        people = spark.range(rows).selectExpr("id", "0 AS day", "'customer ' || left(md5(string(id)), 8) AS name")
+        people = people.selectExpr("*", "name || '@mail.test' AS email")
+        similar_pairs(people.where("id % 2 = 0"), people.where("id % 2 = 1"), ["day"], ["name", "email"])
+        return sum(level.count() for level in levels)
+
+    assert entries_for(30_000) < min(20 * entries_for(3000), 6 * 30_000)

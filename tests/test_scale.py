@@ -145,8 +145,8 @@ def test_only_suspect_orders_are_shuffled_for_the_quarantine(spark, messy, large
     warehouse = Warehouse(spark, messy)
     plan = plan_of(unresolved_orders(Source.of(warehouse), *read_dimensions(warehouse)))
     above_the_wide_scan = re.split(r"FileScan parquet \[craftsman_name#\d+,craftsman_address", plan)[0]
-    assert not re.search(r"Exchange hashpartitioning\((customer|craftsman|product)", above_the_wide_scan.partition("Subquery")[2])
-    assert "Subquery" in above_the_wide_scan
+    below_the_filter = above_the_wide_scan.partition("Subquery")[2]
+    assert below_the_filter and not re.search(r"hashpartitioning\((customer|craftsman|product)", below_the_filter)
 
 
 def test_numbering_is_spread_over_the_tasks(star):

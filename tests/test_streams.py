@@ -88,8 +88,8 @@ def test_streamed_orders_reach_the_datamart_or_a_quarantine(spark, tmp_path, out
 
 def test_what_a_stream_stores_depends_neither_on_its_batches_nor_on_their_order(spark, tmp_path):
     def sold(buyer: int, day: int, name: str, category: str | None, **values) -> dict:
-        created = date(2023, 11, day)
-        return source_order(customer_id=buyer, order_created_date=created, product_name=name, product_type=category) | values
+        item = {"product_name": name, "product_type": category}
+        return source_order(customer_id=buyer, order_created_date=date(2023, 11, day), **item, **values)
 
     newcomer = {"craftsman_name": "newcomer"}
     files = [
