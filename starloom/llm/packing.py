@@ -25,7 +25,8 @@ from starloom.session import measured
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SLICE_BYTES = 2**24
+_SLICE_BYTES = 2**23
+_REMEMBERED_BYTES = 2**24
 _BYTES_PER_CALL = 2**16
 _TOKENISED = pa.schema(
     {"doc_id": pa.int64(), "ids": pa.binary(), "doc_tokens": pa.int64(), "part": pa.int32(), "before": pa.int64()}
@@ -35,10 +36,10 @@ _STARTS_A_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1)
 
 
 class ByteLevelEncoder:
-    """A byte-level BPE tokenizer that encodes each distinct word of a batch only once.
+    """A byte-level BPE tokenizer that remembers the ids of the words it meets, up to ``_REMEMBERED_BYTES``.
 
-    Its splitting rule always starts a new token at a space that precedes a visible character, so texts
-    can be cut there and the ids of the words put together again.
+    Its splitting rule always starts a new token at a space or line break that precedes a visible
+    character, so texts can be cut there and the ids of the words put together again.
     """
 
     def __init__(self, path: str):
@@ -52,19 +53,32 @@ class ByteLevelEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as one binary value. The strings of special tokens are ordinary text."""
         data, text_starts = _buffers(texts)
         is_start = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_start[spaces[_STARTS_A_WORD[data[spaces + 1]]]] = True
         is_start[text_starts] = True
         word_starts = np.flatnonzero(is_start)
         words = pc.dictionary_encode(_cut(data, word_starts))
-        ids, id_starts = _buffers(self._encode_words(words.dictionary).take(words.indices))
+        ids, id_starts = _buffers(self._look_up(words.dictionary).take(words.indices))
         return _cut(ids, id_starts[np.searchsorted(word_starts, text_starts)])
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        # The known words are probed against the fewer new ones, which keeps the hash table small.
+        found_at = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
+        unknown = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(unknown))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(unknown)])
+        if ids.nbytes < _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, unknown]), ids
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         self._tokenizer.encode_special_tokens = True
         runs = [np.zeros(0, ID_TYPE)]
