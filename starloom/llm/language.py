@@ -15,9 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.expressions import text_of
-from starloom.operators.joins import by_ids
 from starloom.operators.ranking import top_per_group
-from starloom.session import scratch, summarised
 
 UNDETERMINED = "und"
 NGRAM_SIZES = (2, 3, 4)
@@ -113,21 +111,29 @@ def fit_languages(
         shared = {"lang": sample["lang"][0].as_py(), "least_cosine": reject_below * float(np.quantile(cosines, 0.05))}
         return pa.Table.from_pylist([shared | {"centroid": centroid} for centroid in centroids])
 
-    drawn = known.withColumn("draw", F.xxhash64("lang", "text"))
-    with scratch(docs.sparkSession):
-        chosen = top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], sample_per_language)
-        chosen, found = summarised(chosen, languages=F.count_if(F.col("position") == 1))
-        if found["languages"] * centroids_per_language > MAX_CENTROIDS:
-            raise ValueError(f"{found['languages']} languages would need more than {MAX_CENTROIDS} centroids.")
-        sample = by_ids(drawn, drawn["draw"], chosen.select("draw"), "left_semi").distinct()
-        vectors = sample.mapInArrow(vectorise, "lang string, draw long, features array<int>, weights array<float>")
-        by_language = vectors.where("size(features) > 0").groupBy("lang")
-        fitted = by_language.applyInArrow(cluster, "lang string, least_cosine double, centroid array<float>")
-        fitted = fitted.toArrow().sort_by("lang")
+    sample = _sample(known, sample_per_language, MAX_CENTROIDS // centroids_per_language)
+    vectors = sample.mapInArrow(vectorise, "lang string, draw long, features array<int>, weights array<float>")
+    by_language = vectors.where("size(features) > 0").groupBy("lang")
+    fitted = by_language.applyInArrow(cluster, "lang string, least_cosine double, centroid array<float>")
+    fitted = fitted.toArrow().sort_by("lang")
     centroids = fitted["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
     return LanguageModel(idf, centroids.T.copy(), fitted["lang"].to_pylist(), fitted["least_cosine"].to_pylist())
 
 
+def _sample(docs: DataFrame, size: int, most_languages: int) -> DataFrame:
+    """The distinct texts with the lowest ``draw`` of each language.
+
+    Each language is first thinned to about that many, so that a common one does not meet in one task.
+    """
+    drawn = docs.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    languages = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).take(most_languages + 1)
+    if len(languages) > most_languages:
+        raise ValueError(f"More than {most_languages} languages would need over {MAX_CENTROIDS} centroids.")
+    bounds = [F.lit(part) for lang, texts in languages for part in (lang, 1.2 * size / texts * 2**63)]
+    thinned = drawn.where(F.col("draw") <= F.create_map(*bounds)[F.col("lang")]) if languages else drawn
+    return top_per_group(thinned.distinct(), ["lang"], ["draw"], size)
+
+
 def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
     """Each task sums its own texts; one more feature, which every text has, counts the texts."""
 
