@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom.llm.components import duplicate_groups, with_components
 from starloom.llm.neighbourhoods import TILE, anchored, block_among, spread, tiled, with_totals
 from starloom.operators.joins import narrowed, salted_lookup
-from starloom.session import checkpoint, measured, scratch, summarised
+from starloom.session import checkpoint, measured, scratch, shuffle_partitions, summarised
 
 COMPONENTS = 64
 MAX_TABLES = 128
@@ -26,6 +26,7 @@ SPARE_BITS = 6
 _ROTATION_PASSES = 30
 _PROBES = 2000
 _ROWS_AT_ONCE = 1024
+_TILES_PER_TASK, _LEAST_BLOCK = 4, 32
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ def embedding_duplicates(
     Rows with equal ``label`` are linked if the cosine of their ``embedding`` reaches the threshold. No link
     is false, and one at the threshold is lost with a probability of about ``miss``. The codes are learned
     from at most ``sample_size`` distinct vectors, chosen by hash, and every vector is indexed. A task
-    compares about ``block_vectors`` vectors with as many at a time, and returns counts instead of pairs.
+    compares up to ``block_vectors`` vectors with as many at a time, and returns counts instead of pairs.
 
     A row links with nothing if its id or label is null, or its vector is null, empty or zero or has a
     null or non-finite component. Vectors of different lengths are never linked. Repeated rows link with
@@ -158,7 +159,10 @@ def _linked(distinct: DataFrame, quantiser: Quantiser, threshold: float, block_v
     entries = measured(listed.select("id", "table", bucket.alias("bucket")))
     members = measured(anchored(entries).groupBy("anchor", "id").agg(F.collect_list("table").alias("tables")))
 
-    blocked = with_totals(members, blocks=F.ceil(F.count("*") / block_vectors))
+    # Blocks are made smaller while one tile would be a noticeable part of a task's share of all comparisons.
+    comparisons = members.groupBy("anchor").count().agg(F.sum(F.pow("count", 2))).first()[0] or 0
+    even_size = math.sqrt(comparisons / (_TILES_PER_TASK * shuffle_partitions(distinct.sparkSession)))
+    blocked = with_totals(members, blocks=F.ceil(F.count("*") / min(max(even_size, _LEAST_BLOCK), block_vectors)))
     filled = blocked.join(narrowed(distinct, distinct["id"], members.select("id")), "id")
     tiles = tiled(filled.withColumn("block", block_among("blocks")), F.col("blocks"))
     return spread(tiles, *TILE, "label", "dimensions").applyInArrow(
