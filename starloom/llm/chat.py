@@ -91,15 +91,14 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     step = F.col("step")
     message = Window.partitionBy(*_PART, "turn")
     in_order = message.orderBy("step")
-    marked = log.repartition(*_PART).withColumns(
-        {
-            "is_repeat": step.eqNullSafe(F.lag(step).over(in_order)),
-            "version": F.count_if(~step["appends"]).over(in_order),
-            "role": F.last(step["role"], ignorenulls=True).over(in_order),
-        }
-    )
+    # This first window gathers and sorts whole parts, and every later step, rendering included, builds on that.
+    entry = F.struct("turn", step)
+    is_repeat = entry.eqNullSafe(F.lag(entry).over(Window.partitionBy(*_PART).orderBy("turn", "step")))
+    marked = log.withColumn("is_repeat", is_repeat).where("NOT is_repeat")
+    marked = marked.withColumn("version", F.count_if(~step["appends"]).over(in_order))
+    marked = marked.withColumn("role", F.last(step["role"], ignorenulls=True).over(in_order))
     latest = marked.withColumn("last_version", F.max("version").over(message))
-    current = latest.where("version = last_version AND NOT is_repeat").groupBy(*_PART, "turn")
+    current = latest.where("version = last_version").groupBy(*_PART, "turn")
     folded = current.agg(F.sort_array(F.collect_list(F.struct("step", "role"))).alias("steps"))
     return folded.where(F.col("steps")[0]["step"]["event"] != DELETE).select(
         *_PART,
