@@ -16,19 +16,21 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.llm.components import duplicate_groups, with_components
 from starloom.llm.expressions import text_of
 from starloom.llm.neighbourhoods import TILE, anchored, block_among, spread, tiled, with_totals
 from starloom.llm.words import in_slices, shingles, words_by_text
 from starloom.operators.joins import by_ids, narrowed, salted_lookup
-from starloom.session import checkpoint, measured, scratch, summarised
+from starloom.session import checkpoint, measured, scratch, shuffle_partitions, summarised
 
 BLOCK_BYTES = 2**23
 _SHINGLES_AT_ONCE = 512
 _SKETCH = pa.schema(
     {
         "id": pa.int64(),
+        "row_key": pa.int64(),
         "text_bytes": pa.int32(),
         "n_shingles": pa.int64(),
         "set_digest": pa.binary(),
@@ -79,7 +81,8 @@ class MinHash:
             sets = self.sets(batch["text"])
             digests = [xxhash.xxh3_128_digest(hashes) for hashes in sets]
             buckets = list(self.buckets(self.signatures(sets)))
-            yield pa.record_batch([batch["id"], batch["text_bytes"], list(map(len, sets)), digests, buckets], _SKETCH)
+            passed_on = batch.select(["id", "row_key", "text_bytes"]).columns
+            yield pa.record_batch([*passed_on, list(map(len, sets)), digests, buckets], _SKETCH)
 
     def link(self, block: pa.Table) -> pa.Table:
         """Join the groups, named by ``label``, that have similar texts in the block."""
@@ -147,9 +150,8 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash | None = None, block_
 
 def _sketches_and_groups(docs: DataFrame, minhash: MinHash, block_docs: int) -> tuple[DataFrame, DataFrame]:
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_of("text").alias("text"))
-    sized = texts.withColumn("text_bytes", F.octet_length("text"))
-    schema = "id long, text_bytes int, n_shingles long, set_digest binary, buckets array<long>"
-    sketches = measured(sized.mapInArrow(minhash.sketch, schema))
+    texts = texts.withColumns({"row_key": F.xxhash64("id", "text"), "text_bytes": F.octet_length("text")})
+    sketches = measured(texts.mapInArrow(minhash.sketch, from_arrow_schema(_SKETCH)))
 
     # Equal sets are linked outright, and only the first of them goes into the buckets.
     comparable = sketches.where("id IS NOT NULL AND n_shingles > 0")
@@ -167,11 +169,11 @@ def _sketches_and_groups(docs: DataFrame, minhash: MinHash, block_docs: int) ->
 
     entries = sets.select(F.explode("buckets").alias("bucket"), F.col("first_id").alias("id"), "weight")
     members = measured(anchored(entries).select("anchor", "id", "weight").distinct())
-    links = _links(members, narrowed(texts, texts["id"], members.select("id")), minhash)
+    links = _links(members, narrowed(texts, texts["id"], members.select("id")), sketches, minhash)
     return sketches, duplicate_groups(links.union(copies.select("id", "first_id")))
 
 
-def _links(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _links(members: DataFrame, texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
     """Enough confirmed links to connect all similar members of each neighbourhood.
 
     Each block is first linked within itself. That all but unites a large group of near copies, so that
@@ -189,11 +191,50 @@ def _links(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
         return links
 
     groups = duplicate_groups(links)
-    crowded = with_components(members.where("blocks > 1").drop("blocks"), groups)
-    unsettled = _outsiders_first(measured(crowded.withColumnRenamed("component_id", "label")))
+    crowded = members.where("blocks > 1").drop("blocks")
+    texts, found = summarised(by_ids(texts, texts["id"], crowded.select("id"), "left_semi"), bytes=F.sum("text_bytes"))
+    own = _own_shingles(texts, minhash, max(found["bytes"] // BLOCK_BYTES, shuffle_partitions(texts.sparkSession)))
+    linkable = with_components(_without_loners(crowded, sketches.join(own, "row_key", "left"), minhash), groups)
+    unsettled = _outsiders_first(measured(linkable.withColumnRenamed("component_id", "label")))
     return groups.union(compare(tiled(unsettled.join(texts, "id"), F.col("open_blocks")), *TILE))
 
 
+def _own_shingles(texts: DataFrame, minhash: MinHash, shards: int) -> DataFrame:
+    """For each ``row_key`` that has any, the number of its ``own`` shingles, which no other of the texts has."""
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            sets = minhash.sets(batch["text"])
+            owners = np.repeat(batch["row_key"].to_numpy(), list(map(len, sets)))
+            hashes, first, uses = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            shard, starts = np.unique((hashes >> 32) * np.uint64(shards) >> 32, return_index=True)
+            columns = {"hashes": pa.array(hashes.view(np.int64)), "owners": pa.array(owners[first], mask=uses > 1)}
+            lists = {name: pa.ListArray.from_arrays([*starts, len(hashes)], flat) for name, flat in columns.items()}
+            yield pa.record_batch({"shard": shard.view(np.int64)} | lists)
+
+    def count(shard: pa.Table) -> pa.Table:
+        hashes, owners = (shard[name].combine_chunks().flatten() for name in ("hashes", "owners"))
+        _, first, uses = np.unique(hashes.to_numpy(), return_index=True, return_counts=True)
+        return pa.table(owners.take(first[uses == 1]).drop_null().value_counts().flatten(), ["row_key", "own"])
+
+    dealt = texts.select("row_key", "text").mapInArrow(deal, "shard long, hashes array<long>, owners array<long>")
+    counts = spread(dealt, "shard").applyInArrow(count, "row_key long, own long")
+    return counts.groupBy("row_key").agg(F.sum("own").alias("own"))
+
+
+def _without_loners(members: DataFrame, sizes: DataFrame, minhash: MinHash) -> DataFrame:
+    """Drop the members that provably have no link in their neighbourhood.
+
+    A common passage crowds a bucket with texts that are not alike, and no group would ever absorb them.
+    But a text's own shingles are missing from every intersection, and its partner's add to every union.
+    """
+    sized = members.join(sizes.select("id", "n_shingles", F.coalesce("own", F.lit(0)).alias("own")), "id")
+    sized = with_totals(measured(sized), fewest_own=F.min("own"))
+    most_shared, least_union = F.col("n_shingles") - F.col("own"), F.col("n_shingles") + F.col("fewest_own")
+    can_link = most_shared * minhash.threshold.denominator >= least_union * minhash.threshold.numerator
+    return sized.where(can_link).select(*members.columns).distinct()
+
+
 def _outsiders_first(members: DataFrame) -> DataFrame:
     """Deal members into blocks: ``open_blocks`` for those outside the neighbourhood's largest group, then its own."""
     by_label = members.groupBy("anchor", "label").agg(F.sum("weight").alias("weight"), F.count("*").alias("members"))

@@ -5,8 +5,10 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from starloom.llm import minhash as minhash_module
 from starloom.llm.components import duplicate_groups
 from starloom.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
+from starloom.llm.neighbourhoods import tiled
 from starloom.llm.queries import duplicate_documents
 from tests.comparing import rows_of
 from tests.llm.builders import documents, frame, prose, sample_rows, smallest_reachable, words
@@ -53,6 +55,14 @@ def test_no_link_is_lost_in_crowded_buckets(spark, block_docs):
     assert rows_of(found) == brute_force(rows, 85)
 
 
+def test_texts_that_only_share_a_template_are_not_compared_across_blocks(spark, monkeypatch):
+    tiled_members = []
+    monkeypatch.setattr(minhash_module, "tiled", lambda rows, at: tiled_members.append(rows.count()) or tiled(rows, at))
+    rows = [(seed, f"{prose(0, 100)} {prose(seed, 12)}") for seed in range(1, 200)]
+    assert rows_of(near_duplicates(documents(spark, rows), MinHash(0.85), block_docs=20)) == brute_force(rows, 85)
+    assert tiled_members == [0]
+
+
 def test_the_threshold_is_exact_and_only_ascii_is_folded_or_splits(spark):
     base, long = words(1, 24), words(2, 200_000)
     texts = [" ".join(base), " ".join(base[:21]), " ".join(words(3, 24)), " ".join(words(3, 24)[:20])]
