@@ -64,9 +64,9 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply those of ``SQL_DEFAULTS`` that the session's owner has not set."""
-    for name, value in SQL_DEFAULTS.items():
+def configure(spark: SparkSession, defaults: dict[str, str] = SQL_DEFAULTS) -> SparkSession:
+    """Apply those of the defaults that the session's owner has not set."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     if shuffle_partitions(spark) > _EXACTLY_MEASURED_PARTITIONS and spark.conf.get(_TRACK_OUTLIERS, None) is None:
