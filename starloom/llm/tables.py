@@ -1,11 +1,17 @@
-"""The declared schemas of the corpus tables."""
+"""The declared schemas of the corpus tables, and the session settings for reading them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.session import configure
+from starloom.session import SQL_DEFAULTS, configure
 from starloom.sources.readers import Inputs
 from starloom.sources.tables import Table
 
+# Spark sizes its batches for rows of a few bytes. These keep batches of whole documents small.
+TEXT_DEFAULTS = SQL_DEFAULTS | {
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 DOCUMENTS = Table(
     "documents", {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
 )
@@ -17,4 +23,4 @@ CONVERSATIONS = Table("conversations", {"conv_id": "bigint", "turn": "bigint", "
 
 
 def read_table(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
-    return Inputs(configure(spark), input_dir).read(table)
+    return Inputs(configure(spark, TEXT_DEFAULTS), input_dir).read(table)
