@@ -27,6 +27,7 @@ from starloom.session import measured
 FEATURE_WORDS = 2
 _BLOCKS, _BLOCK_BITS = 4, 16
 _SLICE_BYTES = 2**18
+_STARTS_AT_ONCE = 2**16
 _PAIRS_AT_ONCE = 2**20
 _MATCH = pa.schema({"id": pa.int64(), "item_id": pa.int64(), "similarity": pa.float64()})
 
@@ -146,17 +147,22 @@ class BenchmarkIndex:
 
     def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int]]:
         """Texts, items, and the word at which the item would start."""
-        votes = running_votes(shingles(words, FEATURE_WORDS), max(self._classes, default=(1, 1))[0])
         found = set()
-        for (width, step), (index, origins) in self._classes.items():
-            for window, entry in index.search(simhashes(votes, width, step)):
-                start = window * step
-                text = int(np.searchsorted(offsets, start, side="right")) - 1
-                item, offset = origins[entry].tolist()
-                if start + width + FEATURE_WORDS - 1 <= offsets[text + 1]:
-                    found.add((text, item, start - offset))
+        for start, width, item, offset in self._near_windows(shingles(words, FEATURE_WORDS)):
+            text = int(np.searchsorted(offsets, start, side="right")) - 1
+            if start + width + FEATURE_WORDS - 1 <= offsets[text + 1]:
+                found.add((text, item, start - offset))
         return found
 
+    def _near_windows(self, features: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The start and width of each window that is within the radius of an item's window at some offset."""
+        widest, _ = max(self._classes, default=(1, 1))
+        for first in range(0, len(features), _STARTS_AT_ONCE):
+            votes = running_votes(features[first : first + _STARTS_AT_ONCE + widest], widest)
+            for (width, step), (index, origins) in self._classes.items():
+                for window, entry in index.search(simhashes(votes, width, step)):
+                    yield first + window * step, width, *origins[entry].tolist()
+
     def _similarity(self, item: int, words: np.ndarray) -> float:
         """The greatest share of the item's weight that one window of its length holds."""
         own, weights = self._shingles[item], self._weights[item]

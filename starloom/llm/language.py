@@ -18,12 +18,13 @@ from starloom.llm.expressions import text_of
 from starloom.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
-NGRAM_SIZES = (2, 3, 4)
+LONGEST_NGRAM = 4
 FEATURE_BITS = 15
 FEATURES = 2**FEATURE_BITS
 # Bounds the model, which every task receives, to 128 MB.
 MAX_CENTROIDS = 1024
 _K_MEANS_PASSES = 10
+_CHARS_AT_ONCE = 2**18
 _ODD = np.uint32(0x9E3779B1)
 
 
@@ -36,14 +37,21 @@ class LetterGrams:
 
     def counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The features that occur and how often. Only a text without letters has none."""
+        if len(text) <= _CHARS_AT_ONCE:
+            return np.unique(self._features(text), return_counts=True)
+        pieces = (text[start : start + _CHARS_AT_ONCE] for start in range(0, len(text), _CHARS_AT_ONCE))
+        counts = sum(np.bincount(self._features(piece), minlength=FEATURES) for piece in pieces)
+        return np.flatnonzero(counts).astype(np.uint32), counts[counts > 0]
+
+    def _features(self, text: str) -> np.ndarray:
         symbols = self._letter_or_gap[np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)]
         is_letter = symbols != ord(" ")
         symbols = symbols[np.concatenate([[True], is_letter[1:] | is_letter[:-1]])]
         hashes, grams = symbols * _ODD, []
-        for size in range(2, max(NGRAM_SIZES) + 1):
+        for size in range(2, LONGEST_NGRAM + 1):
             hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ symbols[size - 1 :]) * _ODD
-            grams += [hashes >> (32 - FEATURE_BITS)] * (size in NGRAM_SIZES)
-        return np.unique(np.concatenate(grams), return_counts=True)
+            grams.append(hashes >> (32 - FEATURE_BITS))
+        return np.concatenate(grams)
 
     def vector(self, text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The features and weights of a unit vector. A feature counts by the logarithm of its frequency."""
