@@ -5,15 +5,21 @@ last return the columns that they were given, whatever their names. A stage trea
 texts and repeated rows as its operator documents, and gives an empty result for an empty input.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm.decontamination import decontaminate
 from starloom.llm.minhash import MinHash, drop_near_duplicates
-from starloom.llm.packing import pack
+from starloom.llm.packing import pack, sequences
 from starloom.llm.pii import redact
 from starloom.llm.quality import fit_quality, keep_good
 from starloom.llm.tables import BENCHMARK, DOCUMENTS, LABELS, read_table
-from starloom.session import measured
+from starloom.session import measured, start_session
+
+SEQUENCE_LENGTH = 2048
+# Ends each document, and pads the last sequence.
+END_ID = 1
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +43,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of a document, and its place in a sequence of 2,048."""
-    return pack(docs, end_id=1, sequence_length=2048)
+    """The token ids of every piece of a document, and its place in a sequence."""
+    return pack(docs, END_ID, SEQUENCE_LENGTH)
 
 
 STAGES = [
@@ -56,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = measured(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and write it as token sequences.")
+    parser.add_argument("input_dir", help="folder of the tables documents, labels and benchmark; only read")
+    parser.add_argument("output_dir", help="new folder for the sequences")
+    folders = parser.parse_args()
+    pieces = run(start_session("corpus pipeline"), folders.input_dir)
+    sequences(pieces, END_ID, SEQUENCE_LENGTH).write.parquet(folders.output_dir)
+
+
+if __name__ == "__main__":
+    main()
