@@ -69,19 +69,9 @@ def by_ids(rows: DataFrame, row_id: Column, ids: DataFrame, how: str) -> DataFra
 
     The ids are counted first. If they are few they are broadcast, and the rows are not shuffled.
     """
-    listed, few = _counted(ids)
-    return rows.join(F.broadcast(listed) if few else listed, row_id == listed["id"], how)
-
-
-def narrowed(rows: DataFrame, row_id: Column, ids: DataFrame) -> DataFrame:
-    """At least the rows with these ids, ahead of an inner join: others go only if that needs no shuffle."""
-    listed, few = _counted(ids)
-    return rows.join(F.broadcast(listed), row_id == listed["id"], "left_semi") if few else rows
-
-
-def _counted(ids: DataFrame) -> tuple[DataFrame, bool]:
     listed, found = summarised(ids.toDF("id").distinct(), ids=F.count("*"))
-    return listed, found["ids"] <= MAX_BROADCAST_IDS and broadcast_limit(ids.sparkSession) >= 0
+    few = found["ids"] <= MAX_BROADCAST_IDS and broadcast_limit(ids.sparkSession) >= 0
+    return rows.join(F.broadcast(listed) if few else listed, row_id == listed["id"], how)
 
 
 def having(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
