@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.session import SQL_DEFAULTS, configure
-from starloom.sources.readers import Inputs
+from starloom.sources.files import Folder
 from starloom.sources.tables import Table
 
 # Spark sizes its batches for rows of a few bytes. These keep batches of whole documents small.
@@ -23,4 +23,6 @@ CONVERSATIONS = Table("conversations", {"conv_id": "bigint", "turn": "bigint", "
 
 
 def read_table(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
-    return Inputs(configure(spark, TEXT_DEFAULTS), input_dir).read(table)
+    """The table's declared columns in their declared types, since corpora come with integers of any width."""
+    rows = configure(spark, TEXT_DEFAULTS).read.parquet(Folder(spark, input_dir) / table.file_name)
+    return rows.select(*(rows[name].cast(kind) for name, kind in table.columns.items()))
