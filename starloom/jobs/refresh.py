@@ -100,11 +100,12 @@ def stage_known_customers(tx: Transaction) -> None:
 
 
 def stage_new_reports(tx: Transaction) -> None:
-    """These reports take everything from the delta, even the customer's attributes."""
+    """These reports take everything from a staged delta, even the customer's attributes."""
     orders = _current_delta(tx).where(F.isnull("exist_customer_id"))
-    if not _has_open_delta(tx):
-        orders = joined_once(orders, *CUSTOMER)
-    _stage_reports(tx, NEW_REPORTS, orders, orders.select("customer_id", *CUSTOMER).distinct())
+    if _has_open_delta(tx):
+        _stage_reports(tx, NEW_REPORTS, orders, orders.select("customer_id", *CUSTOMER).distinct())
+    else:
+        _stage_reports(tx, NEW_REPORTS, joined_once(orders), tx.read(D_CUSTOMER))
 
 
 def stage_changed_reports(tx: Transaction) -> None:

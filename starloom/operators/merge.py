@@ -43,7 +43,7 @@ def merge(
     """
     values = [name for name in target.columns if name != id_column and name not in key]
     if null_safe:
-        (matchable, offered), salted_key = salt_copies(target, source, key, id_column), [*key, "_salt"]
+        matchable, offered, salted_key = salt_copies(target, source, key, id_column)
     else:
         matchable, offered, salted_key = target.where(complete(key)), source, key
     incoming = prefixed(offered, "new_", [*salted_key, *values]).withColumn("_matched", F.lit(True))

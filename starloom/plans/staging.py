@@ -9,7 +9,7 @@ from starloom.functions.keys import complete
 from starloom.operators.joins import lookup
 from starloom.operators.pruning import may_match
 from starloom.plans.members import CRAFTSMEN, CUSTOMERS, PRODUCTS, Dimension, lowest_ids
-from starloom.session import measured
+from starloom.session import is_small, measured
 from starloom.sources.snapshot import Snapshot
 from starloom.sources.tables import FACT_KEY, SOURCE_CUSTOMERS, SOURCE_ORDERS
 
@@ -95,10 +95,13 @@ def unkeyed_orders(source: Source) -> DataFrame:
 
 
 def _suspects(source: Source, customers: DataFrame, craftsmen: DataFrame, products: DataFrame) -> DataFrame:
-    """The orders with a key that does not resolve, and a few others.
+    """At least the orders with a key that does not resolve.
 
-    The failing keys are found on narrow projections, so the wide rows of all other orders are only scanned.
+    The failing keys are found on narrow projections, so that hardly any other order is shuffled at full
+    width. Where all lookups are broadcast, none is shuffled anyway.
     """
+    if is_small(source.customers, customers, craftsmen, products):
+        return source.orders
 
     def unknown(members: DataFrame, dimension: Dimension) -> DataFrame:
         keys = source.orders.select(*dimension.key).dropna().distinct()
@@ -123,9 +126,9 @@ def _with_makers(orders: DataFrame, craftsmen: DataFrame, products: DataFrame) -
 
 def unresolved_orders(source: Source, customers: DataFrame, craftsmen: DataFrame, products: DataFrame) -> DataFrame:
     """The orders that ``resolved_orders`` leaves out: the unkeyed ones and those with an unknown member."""
-    buyers = _with_id(source.customer_keys(), customers, CUSTOMERS, "buyer_id").groupBy("customer_id")
+    buyers = source.customers.join(customers, list(CUSTOMERS.key), "left_semi").select("customer_id").distinct()
     orders = with_reasons(_suspects(source, customers, craftsmen, products), faulty_customers(source))
-    orders = lookup(orders, buyers.agg(F.min("buyer_id").alias("buyer_id")), "customer_id", "left")
+    orders = lookup(orders, buyers.withColumn("buyer_id", F.col("customer_id")), "customer_id", "left")
     reason = F.coalesce("reason", F.concat("missing", F.lit("_not_in_warehouse"))).alias("reason")
     labelled = _with_makers(orders, craftsmen, products).select(*source.orders.columns, reason)
     return without_repeats(labelled.where(F.isnotnull("reason")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import period_of
 from starloom.operators.pruning import may_match
+from starloom.session import is_small
 from starloom.sources.snapshot import Snapshot
 from starloom.sources.tables import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER
 from starloom.sources.warehouse import Warehouse
@@ -50,10 +51,12 @@ class Star:
     def for_customers(self, chosen: DataFrame) -> "Star":
         """Keep the customers who are listed, once each, in a stored table, and their whole history.
 
-        The fact is cut while it is scanned, and keeps a few rows of others until the customers are joined.
+        The fact is cut while it is scanned. If the list is too long to broadcast, a few rows of others get
+        through, and go only when the customers are joined.
         """
-        facts = self.facts.where(may_match(chosen.select("customer_id")))
-        return replace(self, facts=facts, customers=self.customers.join(chosen, "customer_id", "left_semi"))
+        ids = chosen.select("customer_id")
+        facts = self.facts.join(ids, "customer_id", "left_semi") if is_small(ids) else self.facts.where(may_match(ids))
+        return replace(self, facts=facts, customers=self.customers.join(ids, "customer_id", "left_semi"))
 
     def sales(self) -> DataFrame:
         """Fact rows with their product and craftsman.

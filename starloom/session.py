@@ -64,6 +64,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def is_small(*stored: DataFrame) -> bool:
+    """True if Spark, going by their files, would broadcast each of these tables instead of shuffling the other side."""
+    sizes = (rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for rows in stored)
+    return max(sizes) <= broadcast_limit(stored[0].sparkSession)
+
+
 def configure(spark: SparkSession, defaults: dict[str, str] = SQL_DEFAULTS) -> SparkSession:
     """Apply those of the defaults that the session's owner has not set."""
     for name, value in defaults.items():
