@@ -206,6 +206,11 @@ EXPECTED = {
         "2, 2, 1, 5.05, -, 3, 2023-10-30, 2024-01-03",
         "4, 1, 2, 12.00, 2.00, 0, -, -",
     ],
+    "craftsman_address_history": [
+        "* EXCEPT (craftsman_email)",
+        "craftsman 1, 1, 1 Loom Lane, 2023-11-03, 2023-12-01, 1",
+        "craftsman 1, 2, 9 Way, 2023-12-01, -, 1",
+    ],
     "commission_rollup": [
         "*",
         *("2023, False, toys, 3, 2, 2, 1, 30.00, 3.00", "2023, False, wool, 1, 1, 0, 1, 5.05, 0.51"),
