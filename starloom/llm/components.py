@@ -5,11 +5,11 @@ group may hold a third of a corpus, and its members all end up pointing at one n
 links are therefore counted, and those of the busiest nodes are salted.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import salted_lookup
-from starloom.session import checkpoint, scratch, summarised
+from starloom.operators.joins import MAX_BROADCAST_IDS, ROWS_PER_SALT, salted_lookup
+from starloom.session import broadcast_limit, checkpoint, scratch, summarised
 
 
 def duplicate_groups(links: DataFrame) -> DataFrame:
@@ -19,10 +19,11 @@ def duplicate_groups(links: DataFrame) -> DataFrame:
     links = checkpoint(links.distinct())
     while True:
         with scratch(links.sparkSession):
-            nodes, found = summarised(_nodes(links), unsettled=F.count_if(F.col("lowest") < F.col("node")))
-            if not found["unsettled"]:
+            nodes, found = summarised(_unsettled(links), nodes=F.count("*"), most_lower=F.max("lower"))
+            if not found["nodes"]:
                 return links.toDF("id", "component_id")
-            links = checkpoint(_small_star(checkpoint(_large_star(links, nodes))))
+            few = found["nodes"] <= MAX_BROADCAST_IDS and broadcast_limit(links.sparkSession) >= 0
+            links = checkpoint(_small_star(_large_star(links, nodes, few), found["most_lower"] > ROWS_PER_SALT))
 
 
 def with_components(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -30,22 +31,28 @@ def with_components(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
 
 
-def _nodes(links: DataFrame) -> DataFrame:
-    """The nodes with several links, each with the lowest of itself and its neighbours."""
-    ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
-    return ends.groupBy("node").agg(F.min("low").alias("lowest"), F.count("*").alias("degree")).where("degree > 1")
+def _unsettled(links: DataFrame) -> DataFrame:
+    """The nodes with several links and ``lower`` neighbours, each with the ``lowest``. Stars have none."""
+    ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low").groupBy("node")
+    lower = F.count_if(F.col("low") < F.col("node")).alias("lower")
+    return ends.agg(F.min("low").alias("lowest"), F.count("*").alias("degree"), lower).where("degree > 1 AND lower > 0")
 
 
-def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Hand each node's higher neighbours to its lowest neighbour."""
+def _large_star(links: DataFrame, nodes: DataFrame, nodes_are_few: bool) -> DataFrame:
+    """Hand each node's higher neighbours to its lowest neighbour. No node gains lower neighbours by this."""
     lows = nodes.withColumnRenamed("node", "low")
-    handed = salted_lookup(links, lows, ["low"], size="degree", spread_by="high", how="left")
-    return handed.select("high", F.coalesce("lowest", "low").alias("low"))
+    handed = ("high", F.coalesce("lowest", "low").alias("low"))
+    if nodes_are_few:
+        return links.join(F.broadcast(lows), "low", "left").select(*handed)
+    return checkpoint(salted_lookup(links, lows, ["low"], size="degree", spread_by="high", how="left").select(*handed))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, has_hubs: bool) -> DataFrame:
     """Hand each node and its lower neighbours to the lowest of them."""
-    highs = links.groupBy("high").agg(F.min("low").alias("lowest"), F.count("*").alias("degree"))
-    handed = salted_lookup(links, highs, ["high"], size="degree", spread_by="low")
+    if has_hubs:
+        highs = links.groupBy("high").agg(F.min("low").alias("lowest"), F.count("*").alias("degree"))
+        handed = salted_lookup(links, highs, ["high"], size="degree", spread_by="low")
+    else:
+        handed = links.withColumn("lowest", F.min("low").over(Window.partitionBy("high")))
     node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return handed.select(node.alias("high"), F.col("lowest").alias("low")).distinct()

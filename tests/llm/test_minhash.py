@@ -103,7 +103,9 @@ def test_signatures_agree_as_often_as_sets_overlap():
     assert min(shares) > 0.72
 
 
-def test_groups_of_a_shuffled_chain_and_a_hub_with_the_highest_id(spark):
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_groups_of_a_shuffled_chain_and_a_hub_with_the_highest_id(spark, settings, broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast})
     chain = random.Random(0).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((9000, leaf) for leaf in range(1000, 2500)), (5000, 5000)]
     roots = smallest_reachable({node for link in links for node in link}, links)
