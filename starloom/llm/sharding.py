@@ -43,19 +43,22 @@ def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column, lan
     as the groups allow. A task schedules about ``lane_groups`` groups, or 100 per shard if that is more.
 
     Null is a group like any other, and a null size is 0. Repeated rows each get a slot. Groups of one
-    size are taken in the order of their digests, so the result does not depend on the input's order.
+    size are taken in the order of their digests, and so are the rows of a group, so the result does not
+    depend on the input's order. Columns of any name, type and length are carried along, and no rows give none.
     """
     digest = F.coalesce(F.unhex(F.md5(group.cast("string"))), F.lit(b""))
     keyed = rows.select(
         F.struct("*").alias("row"), digest.alias("group"), F.coalesce(size.cast("long"), F.lit(0)).alias("size")
     )
     with scratch(rows.sparkSession):
+        # Rows are no sort keys themselves: maps have no order, and range bounds would hold whole texts.
         # The serial number only tells repeated rows apart, so that they too can be spread over tasks.
-        keyed = measured(keyed.withColumn("serial", F.monotonically_increasing_id()))
+        within_group = {"draw": F.xxhash64(F.col("row").cast("string")), "serial": F.monotonically_increasing_id()}
+        keyed = measured(keyed.withColumns(within_group))
         groups = keyed.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("members"))
         schedule = measured(_schedule(groups, shards, max(lane_groups, 100 * shards)))
         placed = salted_lookup(keyed, schedule, ["group"], size="members", spread_by="serial")
-        numbered = number_within(placed, ["shard"], ["group", "row", "serial"])
+        numbered = number_within(placed, ["shard"], ["group", *within_group])
     return numbered.select("row", "size", "shard", (F.col("position") - 1).alias("slot"))
 
 

@@ -67,5 +67,12 @@ def test_odd_rows_are_written_in_order(spark, output):
     assert Counter(rows_of(assigned, "row.doc_id", "row.text")) == Counter(rows)
 
 
+def test_columns_without_an_order_are_carried_along(spark):
+    rows = [(1, "ab"), (2, "ab"), (3, "cde")]
+    docs = documents(spark, rows).withColumn("headers", F.create_map(F.lit("title"), "text"))
+    placed = rows_of(by_text(docs, 2), "row.doc_id", "row.headers.title", "size", "shard", "slot")
+    assert [row[:2] for row in placed] == rows and loads_of([row[1:] for row in placed]) == [3, 4]
+
+
 def test_an_empty_table(spark):
     assert by_text(documents(spark, []), 3).collect() == []
