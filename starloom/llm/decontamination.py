@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ FEATURE_WORDS = 2
 _BLOCKS, _BLOCK_BITS = 4, 16
 _SLICE_BYTES = 2**18
 _STARTS_AT_ONCE = 2**16
-_PAIRS_AT_ONCE = 2**20
+_PAIRS_AT_ONCE = 2**16
 _MATCH = pa.schema({"id": pa.int64(), "item_id": pa.int64(), "similarity": pa.float64()})
 
 
@@ -52,30 +52,37 @@ class HammingIndex:
     """Finds all fingerprints within a radius (Norouzi et al., "Fast Search in Hamming Space", 2012).
 
     Two fingerprints within the radius differ in some one of their four blocks by at most a quarter of
-    it. Each block has a table that lists a fingerprint under every value that near to its own.
+    it. Each block has a table that lists a fingerprint under every value that near to its own, as long
+    as that takes at most ``table_entries``. A larger index lists it once, and a query looks up every
+    value that near instead. This finds the same pairs in a hundredth of the memory.
     """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int):
+    def __init__(self, fingerprints: np.ndarray, radius: int, table_entries: int = 2**20):
         self._fingerprints, self._radius = fingerprints, radius
         near = range(radius // _BLOCKS + 1)
-        flips = [sum(1 << bit for bit in bits) for count in near for bits in combinations(range(_BLOCK_BITS), count)]
+        masks = [sum(1 << bit for bit in bits) for count in near for bits in combinations(range(_BLOCK_BITS), count)]
+        sides = (masks, [0]) if len(fingerprints) * len(masks) <= table_entries else ([0], masks)
+        stored_flips, self._query_flips = (np.array(flips, np.uint16) for flips in sides)
         self._tables = []
         for values in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T:
-            listed = (values[:, None] ^ np.array(flips, np.uint16)).ravel()
+            listed = (values[:, None] ^ stored_flips).ravel()
             counts = np.bincount(listed, minlength=2**_BLOCK_BITS).astype(np.int32)
-            entries = (np.argsort(listed, kind="stable") // len(flips)).astype(np.int32)
-            self._tables.append((counts, np.cumsum(counts, dtype=np.int32), entries))
+            entries = (np.argsort(listed, kind="stable") // len(stored_flips)).astype(np.int32)
+            reached = sum(counts[np.arange(len(counts)) ^ flip] for flip in self._query_flips)
+            self._tables.append((counts, np.cumsum(counts, dtype=np.int32), entries, reached))
 
     def search(self, queries: np.ndarray) -> set[tuple[int, int]]:
         """The positions of each query and fingerprint that are within the radius of each other."""
-        found = set()
-        for values, (counts, ends, entries) in zip(queries.view(np.uint16).reshape(-1, _BLOCKS).T, self._tables):
-            listed = counts[values]
-            for asking in np.array_split(np.flatnonzero(listed), listed.sum() // _PAIRS_AT_ONCE + 1):
-                sizes = listed[asking]
-                others = entries[np.repeat(ends[values[asking]] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
-                asking = np.repeat(asking, sizes)
-                near = np.bitwise_count(queries[asking] ^ self._fingerprints[others]) <= self._radius
+        found, blocks = set(), queries.view(np.uint16).reshape(-1, _BLOCKS).T
+        for block, (counts, ends, entries, reached) in zip(blocks, self._tables):
+            pairs = reached[block]
+            work = pairs.sum() + len(queries) * len(self._query_flips)
+            for asking in np.array_split(np.flatnonzero(pairs), work // _PAIRS_AT_ONCE + 1):
+                values = (block[asking, None] ^ self._query_flips).ravel().astype(np.intp)
+                sizes = counts[values]
+                others = entries[np.repeat(ends[values] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
+                asking = np.repeat(asking, pairs[asking])
+                near = np.bitwise_count(queries[asking] ^ self._fingerprints.take(others)) <= self._radius
                 found.update(zip(asking[near].tolist(), others[near].tolist()))
         return found
 

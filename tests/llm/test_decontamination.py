@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -108,14 +109,24 @@ def test_empty_tables(spark):
     assert decontaminate(documents(spark, [(1, prose(1)), (2, None)]), benchmark(spark, [])).count() == 2
 
 
+@pytest.mark.parametrize("table_entries", [0, 2**20])
 @pytest.mark.parametrize("radius", [0, 3, 7, 11])
-def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
+def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius, table_entries):
     draw = np.random.default_rng(radius)
     stored = draw.integers(2**64, size=300, dtype=np.uint64)
     flips = [sum(1 << int(bit) for bit in draw.choice(64, at % 14, replace=False)) for at in range(3000)]
     queries = np.tile(stored, 10) ^ np.array(flips, np.uint64)
     expected = set(map(tuple, np.argwhere(np.bitwise_count(queries[:, None] ^ stored) <= radius).tolist()))
-    assert HammingIndex(stored, radius).search(queries) == expected
+    assert HammingIndex(stored, radius, table_entries).search(queries) == expected
+
+
+def test_a_large_index_takes_a_few_words_per_fingerprint():
+    stored = np.random.default_rng(0).integers(2**64, size=200_000, dtype=np.uint64)
+    tracemalloc.start()
+    found = HammingIndex(stored, radius=11).search(stored[:50] ^ np.uint64(0x0007_0007_0007_0003))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found >= {(at, at) for at in range(50)} and peak < 64 * len(stored)
 
 
 @pytest.mark.parametrize("width", [1, 8, 255, 300])
