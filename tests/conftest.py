@@ -21,6 +21,7 @@ def spark():
         .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.stage.maxConsecutiveAttempts", "50")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
