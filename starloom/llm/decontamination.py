@@ -1,12 +1,12 @@
 """Benchmark items inside documents, found by SimHash and confirmed on weighted shingles.
 
-Items are sorted into size classes. A window a little shorter than the items of a class steps through
-every document, and the index holds the fingerprint of every such window of every item. The step is
-short enough that some window lies wholly inside any copy of an item, so a verbatim copy is always a
-candidate, and an edited one if a window of it is within the Hamming radius.
+However a copy was edited, it reaches the threshold only by keeping some run of the item's words intact.
+The index holds the fingerprints of the item's windows of that length, and a document's window may start
+at any word. So every copy that would be confirmed is a candidate, whatever the Hamming radius.
 """
 
 import math
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ _BLOCKS, _BLOCK_BITS = 4, 16
 _SLICE_BYTES = 2**18
 _STARTS_AT_ONCE = 2**16
 _PAIRS_AT_ONCE = 2**16
+_DIGITS = 9
 _MATCH = pa.schema({"id": pa.int64(), "item_id": pa.int64(), "similarity": pa.float64()})
 
 
@@ -107,13 +109,30 @@ def simhashes(votes: np.ndarray, width: int, step: int) -> np.ndarray:
     return np.packbits(counts > width // 2).view(np.uint64)
 
 
-def window_for(features: int) -> tuple[int, int]:
-    """The width and step for an item of so many features. Each class is about a quarter longer than the last."""
-    least = 1
-    while math.ceil(least * 1.25) <= features:
-        least = math.ceil(least * 1.25)
-    step = least // 6 + 1
-    return least - step + 1, step
+def telling_windows(words: np.ndarray, weights: np.ndarray, overlap: Overlap) -> tuple[int, np.ndarray]:
+    """The width in features and the starts of an item's windows, of which every copy holds one unchanged.
+
+    ``weights`` are the shares of the item's shingles, in order. The lightest, such as a template's, are taken
+    as present up to half the threshold, so that a template alone does not bring up all of its items. A copy
+    needs a least number of the others, and its remaining places can part these into only so many runs.
+    """
+    rising = np.sort(weights)
+    is_heavy = weights >= rising[np.searchsorted(np.cumsum(rising)[:-1], overlap.threshold / 2)]
+    missing = overlap.threshold - weights[~is_heavy].sum() - 10**-_DIGITS
+    needed = int(np.searchsorted(np.cumsum(rising[::-1])[:-1], missing)) + 1
+    run = math.ceil(needed / (len(weights) - needed + 1))
+    # If the words in which two shingles overlap recur, neighbours in a copy need not be neighbours in the item.
+    seams = shingles(words, overlap.shingle_words - 1)
+    if len(np.unique(seams)) < len(seams):
+        run = 1
+    starts = np.flatnonzero(sliding_window_view(is_heavy, run).all(axis=1))
+    return run + overlap.shingle_words - FEATURE_WORDS, starts
+
+
+def fingerprints_at(features: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The fingerprint of the window of ``width`` features at each of the starts."""
+    end_to_end = features[starts[:, None] + np.arange(width)].ravel()
+    return simhashes(running_votes(end_to_end, width), width, width)
 
 
 class BenchmarkIndex:
@@ -125,50 +144,58 @@ class BenchmarkIndex:
         self._shingles, self._weights = [], []
         classes = defaultdict(list)
         for item, words in enumerate(words_by_text(items["text"].combine_chunks(), bare=True)):
-            own = np.sort(shingles(words, overlap.shingle_words).view(np.int64))
+            own = shingles(words, overlap.shingle_words).view(np.int64)
             shared = dict(items["shared"][item].as_py() or [])
             weights = np.array([1 / shared.get(shingle, 1) for shingle in own.tolist()])
-            self._shingles.append(own)
-            self._weights.append(weights / weights.sum())
-            features = shingles(words, FEATURE_WORDS)
-            width, step = window_for(len(features))
-            prints = simhashes(running_votes(features, width), width, 1)
-            classes[width, step] += [(fingerprint, item, offset) for offset, fingerprint in enumerate(prints.tolist())]
-        self._classes = {}
-        for window, entries in classes.items():
-            entries = np.array(entries, np.uint64)
-            self._classes[window] = HammingIndex(entries[:, 0].copy(), overlap.radius), entries[:, 1:].astype(np.int64)
+            weights /= weights.sum()
+            order = np.argsort(own)
+            self._shingles.append(own[order])
+            self._weights.append(weights[order])
+            width, starts = telling_windows(words, weights, overlap)
+            prints = fingerprints_at(shingles(words, FEATURE_WORDS), starts, width)
+            classes[width].append((prints, np.full(len(starts), item), own[starts]))
+        self._classes, openings = {}, [np.empty(0, np.int64)]
+        for width, entries in classes.items():
+            prints, owners, first_shingles = map(np.concatenate, zip(*entries))
+            self._classes[width] = HammingIndex(prints, overlap.radius), owners
+            openings.append(first_shingles)
+        self._openings = np.unique(np.concatenate(openings))
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
         """The position of a text, the id of an item in it, and their best similarity."""
         words, offsets = hashed_words(texts, bare=True)
         best = defaultdict(float)
-        for text, item, start in self._candidates(words, offsets):
-            length = len(self._shingles[item]) + self._overlap.shingle_words - 1
-            around = words[max(start - length // 2, offsets[text]) : min(start + 3 * length // 2, offsets[text + 1])]
+        for text, item, start, end in self._candidates(words, offsets):
             if best[text, item] < 1:
-                best[text, item] = max(best[text, item], self._similarity(item, around))
+                best[text, item] = max(best[text, item], self._similarity(item, words[start:end]))
         for (text, item), similarity in best.items():
             if similarity >= self._overlap.threshold:
                 yield text, self._item_ids[item], similarity
 
-    def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int]]:
-        """Texts, items, and the word at which the item would start."""
-        found = set()
-        for start, width, item, offset in self._near_windows(shingles(words, FEATURE_WORDS)):
-            text = int(np.searchsorted(offsets, start, side="right")) - 1
-            if start + width + FEATURE_WORDS - 1 <= offsets[text + 1]:
-                found.add((text, item, start - offset))
+    def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int, int]]:
+        """Texts, items, and stretches of words that reach at least the item's length to both sides of a near window."""
+        found, bounds = set(), offsets.tolist()
+        for start, width, item in self._near_windows(words):
+            text = bisect_right(bounds, start) - 1
+            if start + width + FEATURE_WORDS - 1 <= bounds[text + 1]:
+                length = len(self._shingles[item]) + self._overlap.shingle_words - 1
+                first = (start // length - 1) * length
+                found.add((text, item, max(first, bounds[text]), min(first + 3 * length, bounds[text + 1])))
         return found
 
-    def _near_windows(self, features: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """The start and width of each window that is within the radius of an item's window at some offset."""
-        widest, _ = max(self._classes, default=(1, 1))
-        for first in range(0, len(features), _STARTS_AT_ONCE):
-            votes = running_votes(features[first : first + _STARTS_AT_ONCE + widest], widest)
-            for (width, step), (index, origins) in self._classes.items():
-                for window, entry in index.search(simhashes(votes, width, step)):
-                    yield first + window * step, width, *origins[entry].tolist()
+    def _near_windows(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The start and width of each window that opens like an indexed one, and each item within its radius."""
+        if not len(self._openings):
+            return
+        features, seen = shingles(words, FEATURE_WORDS), shingles(words, self._overlap.shingle_words).view(np.int64)
+        # The window that a copy holds unchanged opens with one of these shingles, so this loses no match.
+        opened = np.flatnonzero(self._openings.take(np.searchsorted(self._openings, seen), mode="clip") == seen)
+        for first in range(0, len(opened), _STARTS_AT_ONCE):
+            some = opened[first : first + _STARTS_AT_ONCE]
+            for width, (index, owners) in self._classes.items():
+                starts = some[some + width <= len(features)]
+                for window, entry in index.search(fingerprints_at(features, starts, width)):
+                    yield int(starts[window]), width, int(owners[entry])
 
     def _similarity(self, item: int, words: np.ndarray) -> float:
         """The greatest share of the item's weight that one window of its length holds."""
@@ -183,7 +210,7 @@ class BenchmarkIndex:
         is_same = (earlier >= 0) & (shingle[earlier.clip(0)] == shingle)
         first_window = np.maximum(places - len(own) + 1, np.where(is_same, places[earlier.clip(0)] + 1, 0))
         gains = np.bincount(first_window, weights[shingle], len(seen) + 1)
-        return round(float(np.cumsum(gains - np.bincount(places + 1, weights[shingle], len(seen) + 1)).max()), 9)
+        return round(float(np.cumsum(gains - np.bincount(places + 1, weights[shingle], len(seen) + 1)).max()), _DIGITS)
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:

@@ -81,6 +81,24 @@ def test_edited_copies_are_found_and_measured_exactly(spark):
     found, expected = matches(spark, docs, items), brute_force(docs, items)
     assert found == pytest.approx({pair: expected[pair] for pair in found})
     assert len(found) >= 0.95 * len(expected) > 300
+    assert found.keys() == expected.keys()
+
+
+@pytest.mark.parametrize("overlap", [Overlap(), Overlap(radius=0)])
+def test_no_partial_reordered_or_template_less_copy_is_missed(spark, overlap):
+    # These items and their damaged copies are made up for the test.
+    draw, template = random.Random(1), prose(0, 40)
+    bodies = {seed: words(seed, 8 + seed) for seed in range(1, 60)} | {60: draw.choices(["yes", "no"], k=50)}
+    items = [(seed, " ".join([template] * (seed % 2) + body)) for seed, body in bodies.items()]
+    copies = [template.split()]
+    for body in bodies.values():
+        at = draw.randrange(len(body))
+        head, tail = body[:at], body[at:]
+        copies += [body, body[len(body) // 7 :], head + ["changed"] + tail[1:], head + tail[3:], tail + head]
+    docs = [(n, " ".join(words(1000 + n, n % 11) + copy + words(2000 + n, n % 3))) for n, copy in enumerate(copies)]
+    expected = brute_force(docs, items)
+    assert len(expected) > 150
+    assert matches(spark, docs, items, overlap) == pytest.approx(expected)
 
 
 def test_odd_rows(spark):
