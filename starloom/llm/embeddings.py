@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.components import duplicate_groups, with_components
 from starloom.llm.neighbourhoods import TILE, anchored, block_among, spread, tiled, with_totals
-from starloom.operators.joins import salted_lookup
-from starloom.operators.pruning import may_match
+from starloom.operators.joins import by_ids, salted_lookup
 from starloom.session import checkpoint, measured, scratch, shuffle_partitions, summarised
 
 COMPONENTS = 64
@@ -164,7 +163,7 @@ def _linked(distinct: DataFrame, quantiser: Quantiser, threshold: float, block_v
     comparisons = members.groupBy("anchor").count().agg(F.sum(F.pow("count", 2))).first()[0] or 0
     even_size = math.sqrt(comparisons / (_TILES_PER_TASK * shuffle_partitions(distinct.sparkSession)))
     blocked = with_totals(members, blocks=F.ceil(F.count("*") / min(max(even_size, _LEAST_BLOCK), block_vectors)))
-    filled = blocked.join(distinct.where(may_match(members.select("id"))), "id")
+    filled = blocked.join(by_ids(distinct, distinct["id"], members.select("id"), "left_semi"), "id")
     tiles = tiled(filled.withColumn("block", block_among("blocks")), F.col("blocks"))
     return spread(tiles, *TILE, "label", "dimensions").applyInArrow(
         lambda tile: _rerank(tile, quantiser, threshold), "id long, check long, first_id long, n_links long, root long"

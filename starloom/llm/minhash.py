@@ -23,7 +23,6 @@ from starloom.llm.expressions import text_of
 from starloom.llm.neighbourhoods import TILE, anchored, block_among, spread, tiled, with_totals
 from starloom.llm.words import in_slices, shingles, words_by_text
 from starloom.operators.joins import by_ids, salted_lookup
-from starloom.operators.pruning import may_match
 from starloom.session import checkpoint, measured, scratch, shuffle_partitions, summarised
 
 BLOCK_BYTES = 2**23
@@ -170,7 +169,7 @@ def _sketches_and_groups(docs: DataFrame, minhash: MinHash, block_docs: int) ->
 
     entries = sets.select(F.explode("buckets").alias("bucket"), F.col("first_id").alias("id"), "weight")
     members = measured(anchored(entries).select("anchor", "id", "weight").distinct())
-    links = _links(members, texts.where(may_match(members.select("id"))), sketches, minhash)
+    links = _links(members, by_ids(texts, texts["id"], members.select("id"), "left_semi"), sketches, minhash)
     return sketches, duplicate_groups(links.union(copies.select("id", "first_id")))
 
 
