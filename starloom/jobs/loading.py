@@ -10,8 +10,8 @@ from starloom.functions.calendar import timestamp
 from starloom.functions.keys import complete
 from starloom.operators.merge import ACTION, INSERTED, KEPT, insertions, merge
 from starloom.operators.pruning import within_ranges
-from starloom.plans.members import DIMENSIONS, Dimension, describe_key, source_members
-from starloom.plans.staging import Source, resolved_orders
+from starloom.plans.members import CRAFTSMEN, DIMENSIONS, PRODUCTS, Dimension, describe_key, source_members
+from starloom.plans.staging import MemberIds, Source, member_ids, resolved_orders
 from starloom.sources.snapshot import Snapshot
 from starloom.sources.tables import F_ORDER, FACT_KEY, LOAD_TIME, MEMBER_IDS, PROGRESS, SOURCE_ORDERS, Table
 from starloom.sources.transaction import Transaction
@@ -93,9 +93,19 @@ def quarantine_orders(tx: Transaction, orders: DataFrame) -> None:
     tx.append(QUARANTINED_ORDERS, tx.stamped(orders).withColumn("job", F.lit(tx.job)))
 
 
-def stage_orders(tx: Transaction, source: Source, dimensions: Sequence[DataFrame]) -> None:
+def stage_orders(tx: Transaction, source: Source, customers: DataFrame, makers: Sequence[MemberIds]) -> None:
     """Store the source's orders with warehouse ids. Their number is logged with the commit and kept in its record."""
-    tx.replace(STAGED_ORDERS, resolved_orders(source, *dimensions))
+    tx.replace(STAGED_ORDERS, resolved_orders(source, customers, makers))
+
+
+def stage_orders_of_staged_members(tx: Transaction, source: Source) -> None:
+    """The staged members hold every key of the source, which spares it a scan per dimension."""
+    customers, *others = dimensions_of_staged_members(tx)
+    makers = [
+        member_ids(tx.read(staged_members(dimension)), members, dimension)
+        for dimension, members in zip((CRAFTSMEN, PRODUCTS), others)
+    ]
+    stage_orders(tx, source, customers, makers)
 
 
 def merge_staged_orders(tx: Transaction, null_safe: bool) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.functions.calendar import timestamp
 from starloom.jobs import loading
 from starloom.plans.members import CRAFTSMEN, CUSTOMERS, PRODUCTS, Dimension
-from starloom.plans.staging import Source, unkeyed_orders, unresolved_orders, without_repeats
+from starloom.plans.staging import Source, landed, maker_ids, unkeyed_orders, unresolved_orders
 from starloom.sources.tables import F_ORDER, SOURCE_ORDERS, Table
 from starloom.sources.transaction import Transaction
 from starloom.sources.warehouse import Warehouse
@@ -20,7 +20,7 @@ LANDED_ORDERS = Table("landed_orders", {**SOURCE_ORDERS.columns, "copies": "bigi
 def land_source_orders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the order source without its exact repeats, and with how many copies of each row came."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    return warehouse.store(LANDED_ORDERS, without_repeats(warehouse.read(SOURCE_ORDERS)))
+    return warehouse.store(LANDED_ORDERS, landed(warehouse.read(SOURCE_ORDERS)))
 
 
 def unresolved_source_orders(
@@ -86,16 +86,18 @@ def resolve_order_keys(spark: SparkSession, input_dir: str, output_dir: str | No
     """Stage the source's orders with warehouse ids in place of natural keys, merging nothing first."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     with warehouse.transaction("resolve_order_keys") as tx:
-        loading.stage_orders(tx, Source.of(tx), loading.read_dimensions(tx))
+        source, (customers, *others) = Source.of(tx), loading.read_dimensions(tx)
+        loading.stage_orders(tx, source, customers, maker_ids(source.orders, *others))
     return warehouse.read(loading.STAGED_ORDERS)
 
 
 def _merge_orders(warehouse: Warehouse, null_safe: bool) -> DataFrame:
     def write(tx: Transaction) -> None:
-        source, dimensions = Source.of(tx), loading.read_dimensions(tx)
-        loading.stage_orders(tx, source, dimensions)
+        source, (customers, *others) = Source.of(tx), loading.read_dimensions(tx)
         tx.find_last_ids(F_ORDER)
-        loading.quarantine_orders(tx, unresolved_orders(source, *dimensions))
+        makers = maker_ids(source.orders, *others)
+        loading.stage_orders(tx, source, customers, makers)
+        loading.quarantine_orders(tx, unresolved_orders(source, customers, *others, makers))
         loading.merge_staged_orders(tx, null_safe)
 
     warehouse.run_once("merge_orders_null_safe" if null_safe else "merge_orders", write)

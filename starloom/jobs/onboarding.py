@@ -30,7 +30,7 @@ def load_source(tx: Transaction) -> None:
     """Merge the dimensions, and then the fact against the merged dimensions."""
     source = _stage_source(tx)
     loading.merge_staged_members(tx, DIMENSIONS)
-    loading.stage_orders(tx, source, loading.dimensions_of_staged_members(tx))
+    loading.stage_orders_of_staged_members(tx, source)
     loading.merge_staged_orders(tx, null_safe=False)
 
 
@@ -41,7 +41,7 @@ def load_changes(tx: Transaction) -> None:
         keyed = tx.read(loading.staged_members(dimension)).where(complete(dimension.key))
         tx.upsert(dimension.table, changes(loading.merged_members(tx, dimension, keyed, only_changes=True)))
     loading.quarantine_members(tx, DIMENSIONS)
-    loading.stage_orders(tx, source, loading.dimensions_of_staged_members(tx))
+    loading.stage_orders_of_staged_members(tx, source)
     loading.append_unseen_orders(tx)
 
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from starloom.jobs import loading
 from starloom.jobs.merges import LANDED_ORDERS
+from starloom.operators.codes import coded
 from starloom.operators.joins import prefixed, same_key
 from starloom.plans.members import DIMENSIONS, NATURAL_KEYS
-from starloom.plans.staging import Source, waiting_orders, with_member_ids, without_repeats
+from starloom.plans.staging import Source, landed, maker_ids, member_ids, waiting_orders, with_member_ids
+from starloom.session import measured
 from starloom.sources.tables import F_ORDER, FACT_KEY, PROGRESS, SOURCE_CUSTOMERS, SOURCE_ORDERS, Table
 from starloom.sources.transaction import Transaction
 from starloom.sources.warehouse import Warehouse
@@ -20,16 +22,13 @@ _KEY_COLUMNS = {name: (SOURCE_CUSTOMERS.columns | SOURCE_ORDERS.columns)[name] f
 WAITING_ORDERS = Table(
     "quarantine_waiting_orders", {"source_customer_id": "bigint", **_KEY_COLUMNS, **PROGRESS, "waited_for": "string"}
 )
-_RESOLVED_ORDERS = Table(
-    "stage_retried_orders", {**WAITING_ORDERS.columns, **loading.STAGED_ORDERS.columns, "missing": "string"}
-)
 RELEASED_ORDERS = Table("stage_released_orders", {**WAITING_ORDERS.columns, "order_id": "bigint"})
 
 
 def _land(tx: Transaction) -> None:
     source = Source.of(tx)
-    tx.replace(LANDED_ORDERS, without_repeats(source.orders))
-    tx.replace(LANDED_CUSTOMERS, without_repeats(source.customers))
+    tx.replace(LANDED_ORDERS, landed(source.orders))
+    tx.replace(LANDED_CUSTOMERS, landed(source.customers))
 
 
 def _landed(tx: Transaction) -> Source:
@@ -37,10 +36,11 @@ def _landed(tx: Transaction) -> Source:
 
 
 def _load_or_hold_back(tx: Transaction) -> None:
-    source, dimensions = _landed(tx), loading.read_dimensions(tx)
-    loading.stage_orders(tx, source, dimensions)
+    source, (customers, *others) = _landed(tx), loading.read_dimensions(tx)
     tx.find_last_ids(F_ORDER)
-    waiting = waiting_orders(source, *dimensions).select(*WAITING_ORDERS.columns)
+    makers = maker_ids(source.orders, *others)
+    loading.stage_orders(tx, source, customers, makers)
+    waiting = waiting_orders(source, customers, makers).select(*WAITING_ORDERS.columns)
     earlier = tx.read_or_empty(WAITING_ORDERS).withColumn("is_new", F.lit(False))
     orders = earlier.union(waiting.select("*", F.lit(True))).groupBy(*waiting.drop("waited_for").columns)
     tx.replace(WAITING_ORDERS, orders.agg(F.min_by("waited_for", "is_new").alias("waited_for")))
@@ -56,15 +56,20 @@ def _merge_dimensions(tx: Transaction) -> None:
 
 
 def _release(tx: Transaction) -> None:
-    tx.replace(_RESOLVED_ORDERS, with_member_ids(tx.read_or_empty(WAITING_ORDERS), *loading.read_dimensions(tx)))
+    """A waiting order goes through the lookups as a short ticket, and gets its texts back only at the end."""
     tx.find_last_ids(F_ORDER)
-    orders = tx.read(_RESOLVED_ORDERS)
-    ready = orders.where(F.isnull("missing"))
-    tx.replace(WAITING_ORDERS, orders.where(F.isnotnull("missing")))
+    waiting = tx.read_or_empty(WAITING_ORDERS)
+    members = [member_ids(waiting, rows, dimension) for dimension, rows in zip(DIMENSIONS, loading.read_dimensions(tx))]
+    ticket, tickets = coded(waiting, waiting.columns, "ticket")
+    waiting = waiting.withColumn("ticket", ticket)
+    ready = measured(with_member_ids(waiting, members).select("ticket", *FACT_KEY))
     tx.replace(loading.STAGED_ORDERS, ready.select(*FACT_KEY).distinct())
+    unready = measured(tickets.join(ready, "ticket", "left_anti"))
+    tx.replace(WAITING_ORDERS, waiting.join(unready, "ticket", "left_semi"))
     loading.append_unseen_orders(tx)
     added = prefixed(tx.written(F_ORDER), "new_", ["order_id", *FACT_KEY]).withColumnRenamed("new_order_id", "order_id")
-    tx.replace(RELEASED_ORDERS, ready.join(added, same_key(FACT_KEY, "new_", null_safe=True), "left"))
+    released = ready.join(added, same_key(FACT_KEY, "new_", null_safe=True), "left").select("ticket", "order_id")
+    tx.replace(RELEASED_ORDERS, waiting.join(released, "ticket"))
 
 
 def _retry(warehouse: Warehouse) -> DataFrame:

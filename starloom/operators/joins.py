@@ -94,6 +94,28 @@ def same_key(key: Sequence[str], prefix: str, null_safe: bool = False) -> Column
     return all_of(equal(name, prefix + name) for name in key)
 
 
+def salt_frequent_keys(
+    table: DataFrame, batch: DataFrame, key: Sequence[str], id_column: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both with a ``_salt`` that spreads whichever keys the table repeats often, going by one id in a hundred.
+
+    A batch row with such a key is repeated for every salt. It is marked as ``_frequent``, which says that
+    the table has its key even where a salt meets no row.
+    """
+    probes = table.where(F.xxhash64(id_column, F.lit(1)) % 100 == 0)
+    sizes = probes.groupBy(*key).agg((F.count("*") * 100).alias("_rows"))
+    largest = sizes.where(F.col("_rows") > ROWS_PER_SALT).orderBy(F.desc("_rows"), *key).limit(HOT_KEYS)
+    hot, is_hot = F.broadcast(prefixed(largest, "hot_", largest.columns)), same_key(key, "hot_", null_safe=True)
+    wanted = F.coalesce(F.ceil(F.col("hot__rows") / ROWS_PER_SALT), F.lit(1))
+    salts = F.least(wanted, F.lit(8 * shuffle_partitions(table.sparkSession)))
+    chosen, each = F.pmod(F.xxhash64(id_column), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    frequent = F.isnotnull("hot__rows").alias("_frequent")
+    return (
+        table.join(hot, is_hot, "left").select(*table.columns, chosen.alias("_salt")),
+        batch.join(hot, is_hot, "left").select(*batch.columns, frequent, each.alias("_salt")),
+    )
+
+
 def unmatched(
     batch: DataFrame, table: DataFrame, key: Sequence[str], null_safe: bool = False, id_column: str | None = None
 ) -> DataFrame:

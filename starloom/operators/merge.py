@@ -5,21 +5,49 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.keys import complete
+from starloom.functions.keys import all_of, complete
 from starloom.operators.ids import with_new_ids
-from starloom.operators.joins import prefixed, salt_copies, same_key, unmatched
+from starloom.operators.joins import prefixed, salt_frequent_keys, same_key, unmatched
+from starloom.session import is_small
 
 ACTION = "action"
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 
+def _inserted(rows: DataFrame, columns: Sequence[str], id_column: str, last_id: int) -> DataFrame:
+    return with_new_ids(rows, id_column, last_id).select(*columns, F.lit(INSERTED).alias(ACTION))
+
+
 def insertions(
     target: DataFrame, source: DataFrame, *, key: Sequence[str], id_column: str, last_id: int, null_safe: bool = False
 ) -> DataFrame:
     """The source rows that the target lacks, in the target's shape and with new ids."""
     offered = source.select(*(name for name in target.columns if name != id_column))
-    new = with_new_ids(unmatched(offered, target, key, null_safe, id_column), id_column, last_id)
-    return new.select(*target.columns, F.lit(INSERTED).alias(ACTION))
+    return _inserted(unmatched(offered, target, key, null_safe, id_column), target.columns, id_column, last_id)
+
+
+def _paired(
+    target: DataFrame, source: DataFrame, key: Sequence[str], id_column: str, null_safe: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The target's rows with the ``new_`` columns of the source row they ``_matched``, and the source's other rows.
+
+    A small source is broadcast. With a large one each side is shuffled once, salted where the target
+    repeats a key, since Spark cannot split the hot partitions of a full outer join.
+    """
+    if is_small(source):
+        incoming = prefixed(source, "new_", source.columns).withColumn("_matched", F.lit(True))
+        pairs = target.join(incoming, same_key(key, "new_", null_safe), "left")
+        return pairs, unmatched(source, target, key, null_safe)
+    stored, offered = salt_frequent_keys(target, source if null_safe else source.where(complete(key)), key, id_column)
+    incoming, match = prefixed(offered, "new_", offered.columns), same_key([*key, "_salt"], "new_", null_safe=True)
+    # Both joins take every row and column of both sides, so that they share one shuffle of each.
+    pairs = stored.join(incoming, match, "left").withColumn("_matched", F.when(F.isnotnull("new__frequent"), True))
+    absent = all_of(map(F.isnull, stored.columns)) & ~F.col("new__frequent").eqNullSafe(True)
+    new = stored.join(incoming, match, "full").where(absent)
+    new = new.select(*(F.col(f"new_{name}").alias(name) for name in source.columns))
+    if not null_safe:
+        new = new.union(source.where(~complete(key)))
+    return pairs, new
 
 
 def merge(
@@ -37,21 +65,15 @@ def merge(
     The source holds the target's columns except the id, and each matchable key once. It overwrites
     every target row with its key, nulls included; with ``unless_equal``, only those rows that differ
     from it in one of these columns. A key with a null matches nothing unless ``null_safe`` is set.
-
-    Updates and insertions are two joins, not one full outer join, because Spark can neither
-    broadcast a small source into a full outer join nor split its hot partitions.
     """
     values = [name for name in target.columns if name != id_column and name not in key]
-    if null_safe:
-        matchable, offered, salted_key = salt_copies(target, source, key, id_column)
-    else:
-        matchable, offered, salted_key = target.where(complete(key)), source, key
-    incoming = prefixed(offered, "new_", [*salted_key, *values]).withColumn("_matched", F.lit(True))
+    offered = source.select(*(name for name in target.columns if name != id_column))
+    pairs, new = _paired(target if null_safe else target.where(complete(key)), offered, key, id_column, null_safe)
     update = F.isnotnull("_matched")
     if unless_equal:
         update &= ~same_key(unless_equal, "new_", null_safe=True)
 
-    old = matchable.join(incoming, same_key(salted_key, "new_", null_safe), "left").select(
+    old = pairs.select(
         *(
             F.when(update, F.col(f"new_{name}")).otherwise(F.col(name)).alias(name) if name in values else name
             for name in target.columns
@@ -61,8 +83,7 @@ def merge(
     if not null_safe:
         # These match nothing and can repeat without limit, so they go around the join.
         old = old.union(target.where(~complete(key)).select("*", F.lit(KEPT)))
-    new = insertions(target, source, key=key, id_column=id_column, last_id=last_id, null_safe=null_safe)
-    return old.unionByName(new)
+    return old.unionByName(_inserted(new, target.columns, id_column, last_id))
 
 
 def changes(merged: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Bring source orders into the fact's shape, and find those that cannot be brought there."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import complete
+from starloom.operators.codes import coded, key_hash
 from starloom.operators.joins import lookup
 from starloom.operators.pruning import may_match
 from starloom.plans.members import CRAFTSMEN, CUSTOMERS, PRODUCTS, Dimension, lowest_ids
@@ -49,20 +51,79 @@ def without_repeats(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def _with_id(rows: DataFrame, members: DataFrame, dimension: Dimension, name: str, how: str = "inner") -> DataFrame:
-    ids = lowest_ids(members, dimension).select(*dimension.key, F.col("lowest_id").alias(name))
-    return lookup(rows, ids, dimension.key, how)
+def landed(rows: DataFrame) -> DataFrame:
+    """A stored table ``without_repeats``, for which only the rows that may have a copy are shuffled.
+
+    A row whose hash occurs once has none. The others are compared in full.
+    """
+    if is_small(rows):
+        return without_repeats(rows)
+    hashed = rows.withColumn("_hash", key_hash(rows.columns))
+    may_repeat = may_match(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    single = hashed.where(~may_repeat).select(*rows.columns, F.lit(1).alias("copies"))
+    return without_repeats(hashed.where(may_repeat).drop("_hash")).union(single)
+
+
+@dataclass(frozen=True)
+class MemberIds:
+    """How the complete keys that some rows hold resolve in a dimension.
+
+    Each key has a ``code``, under which it is listed either among the ``known``, with its id, or the ``unknown``.
+    """
+
+    dimension: Dimension
+    code: Column
+    known: DataFrame
+    unknown: DataFrame
+
+    @property
+    def code_column(self) -> str:
+        return self.unknown.columns[0]
+
+
+def member_ids(rows: DataFrame, members: DataFrame, dimension: Dimension) -> MemberIds:
+    """Resolve each distinct key of stored rows once, so that the rows themselves can travel without its texts."""
+    key, name = list(dimension.key), f"{dimension.name}_code"
+    keys, ids = rows.select(*key).where(complete(key)).distinct(), lowest_ids(members, dimension)
+    member_id = F.col("lowest_id").alias(dimension.id_column)
+    if is_small(rows, members):
+        code, unknown = F.struct(*key), keys.join(members, key, "left_anti")
+        return MemberIds(dimension, code, ids.select(code.alias(name), member_id), unknown.select(code.alias(name)))
+    code, listed = coded(keys.join(ids, key, "left"), key, name, member_id)
+    found = F.isnotnull(dimension.id_column)
+    return MemberIds(dimension, code, listed.where(found), listed.where(~found).select(name))
+
+
+def maker_ids(orders: DataFrame, craftsmen: DataFrame, products: DataFrame) -> list[MemberIds]:
+    return [member_ids(orders, craftsmen, CRAFTSMEN), member_ids(orders, products, PRODUCTS)]
 
 
-def resolved_orders(source: Source, customers: DataFrame, craftsmen: DataFrame, products: DataFrame) -> DataFrame:
+def _with_codes(orders: DataFrame, members: Sequence[MemberIds]) -> DataFrame:
+    return orders.withColumns({ids.code_column: F.when(complete(ids.dimension.key), ids.code) for ids in members})
+
+
+def with_member_ids(orders: DataFrame, members: Sequence[MemberIds]) -> DataFrame:
+    """The orders whose keys all resolve, with the ids. Keys that are not selected afterwards are not shuffled."""
+    orders = _with_codes(orders, members)
+    for ids in members:
+        orders = orders.join(ids.known, ids.code_column).drop(ids.code_column)
+    return orders
+
+
+def _with_buyer_id(rows: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+    ids = lowest_ids(customers, CUSTOMERS).select(*CUSTOMERS.key, F.col("lowest_id").alias("buyer_id"))
+    return lookup(rows, ids, CUSTOMERS.key, how)
+
+
+def resolved_orders(source: Source, customers: DataFrame, makers: Sequence[MemberIds]) -> DataFrame:
     """The source's distinct orders with warehouse ids; those with an unresolved key are left out.
 
-    The widest key is replaced first so that later shuffles carry less. For the same reason exact
-    repeats are dropped at the end, where a row has six narrow columns instead of twelve wide ones.
+    Exact repeats are dropped at the end, where a row has six narrow columns instead of twelve wide ones.
     """
-    buyers = _with_id(source.customer_keys(), customers, CUSTOMERS, "buyer_id").select("customer_id", "buyer_id")
-    orders = _with_id(source.orders.where(can_be_keyed()), products, PRODUCTS, "product_id")
-    orders = _with_id(orders, craftsmen, CRAFTSMEN, "craftsman_id")
+    buyers = _with_buyer_id(source.customer_keys(), customers).select("customer_id", "buyer_id")
+    if not is_small(source.orders):
+        buyers = measured(buyers)
+    orders = with_member_ids(source.orders.where(can_be_keyed()), makers)
     orders = orders.join(buyers, "customer_id").withColumn("customer_id", F.col("buyer_id"))
     return orders.select(*FACT_KEY).distinct()
 
@@ -94,59 +155,53 @@ def unkeyed_orders(source: Source) -> DataFrame:
     return without_repeats(with_reasons(source.orders, faulty_customers(source)).where(F.isnotnull("reason")))
 
 
-def _suspects(source: Source, customers: DataFrame, craftsmen: DataFrame, products: DataFrame) -> DataFrame:
-    """At least the orders with a key that does not resolve.
+def _suspects(source: Source, strangers: DataFrame, makers: Sequence[MemberIds]) -> DataFrame:
+    """At least the orders that name one of the strangers or lack a member, with the first ``missing_maker``.
 
-    The failing keys are found on narrow projections, so that hardly any other order is shuffled at full
-    width. Where all lookups are broadcast, none is shuffled anyway.
+    Hardly any other order gets past the scan. The rest meet only the keys that fail, which are usually
+    few enough to be broadcast.
+    """
+    orders, unknown = _with_codes(source.orders, makers), [ids.unknown for ids in makers]
+    if not is_small(source.orders):
+        unknown = list(map(measured, unknown))
+        orders = orders.where(~can_be_keyed() | may_match(strangers, *unknown))
+    missing = []
+    for ids, codes in zip(makers, unknown):
+        flag = f"unknown_{ids.dimension.name}"
+        orders = orders.join(codes.withColumn(flag, F.lit(True)), ids.code_column, "left")
+        missing.append(F.when(F.isnull(ids.code_column) | F.col(flag), ids.dimension.name))
+    return orders.select(*source.orders.columns, F.coalesce(*missing).alias("missing_maker"))
+
+
+def unresolved_orders(
+    source: Source,
+    customers: DataFrame,
+    craftsmen: DataFrame,
+    products: DataFrame,
+    makers: Sequence[MemberIds] | None = None,
+) -> DataFrame:
+    """The orders that ``resolved_orders`` leaves out: the unkeyed ones and those with an unknown member.
+
+    A caller that has the source's ``maker_ids`` already can hand them in.
     """
-    if is_small(source.customers, customers, craftsmen, products):
-        return source.orders
-
-    def unknown(members: DataFrame, dimension: Dimension) -> DataFrame:
-        keys = source.orders.select(*dimension.key).dropna().distinct()
-        return keys.join(members, list(dimension.key), "left_anti")
-
-    named = source.orders.select("customer_id").distinct().join(source.customers, "customer_id", "left")
-    buyers = _with_id(named, customers, CUSTOMERS, "buyer_id", "left").where(F.isnull("buyer_id"))
-    failing = may_match(buyers.select("customer_id"), unknown(craftsmen, CRAFTSMEN), unknown(products, PRODUCTS))
-    return source.orders.where(~can_be_keyed() | failing)
-
-
-def _with_makers(orders: DataFrame, craftsmen: DataFrame, products: DataFrame) -> DataFrame:
-    """Add to orders that have a ``buyer_id`` the other two ids, and name the first ``missing`` member, if any."""
-    orders = _with_id(orders, craftsmen, CRAFTSMEN, "craftsman_id", "left")
-    missing = (
-        F.when(F.isnull("buyer_id"), CUSTOMERS.name)
-        .when(F.isnull("craftsman_id"), CRAFTSMEN.name)
-        .when(F.isnull("product_id"), PRODUCTS.name)
-    )
-    return _with_id(orders, products, PRODUCTS, "product_id", "left").withColumn("missing", missing)
-
-
-def unresolved_orders(source: Source, customers: DataFrame, craftsmen: DataFrame, products: DataFrame) -> DataFrame:
-    """The orders that ``resolved_orders`` leaves out: the unkeyed ones and those with an unknown member."""
     buyers = source.customers.join(customers, list(CUSTOMERS.key), "left_semi").select("customer_id").distinct()
-    orders = with_reasons(_suspects(source, customers, craftsmen, products), faulty_customers(source))
-    orders = lookup(orders, buyers.withColumn("buyer_id", F.col("customer_id")), "customer_id", "left")
-    reason = F.coalesce("reason", F.concat("missing", F.lit("_not_in_warehouse"))).alias("reason")
-    labelled = _with_makers(orders, craftsmen, products).select(*source.orders.columns, reason)
-    return without_repeats(labelled.where(F.isnotnull("reason")))
-
-
-def with_member_ids(orders: DataFrame, customers: DataFrame, craftsmen: DataFrame, products: DataFrame) -> DataFrame:
-    """Add to orders that carry all three natural keys the ids that resolve, and the first ``missing`` member."""
-    orders = _with_makers(_with_id(orders, customers, CUSTOMERS, "buyer_id", "left"), craftsmen, products)
-    return orders.withColumnRenamed("buyer_id", "customer_id")
+    strangers = measured(source.orders.select("customer_id").distinct().join(buyers, "customer_id", "left_anti"))
+    orders = _suspects(source, strangers, makers or maker_ids(source.orders, craftsmen, products))
+    orders = with_reasons(orders, faulty_customers(source))
+    orders = orders.join(strangers.withColumn("missing_buyer", F.lit(CUSTOMERS.name)), "customer_id", "left")
+    reason = F.coalesce("reason", F.concat(F.coalesce("missing_buyer", "missing_maker"), F.lit("_not_in_warehouse")))
+    return without_repeats(orders.select(*source.orders.columns, reason.alias("reason")).where(F.isnotnull("reason")))
 
 
-def waiting_orders(source: Source, customers: DataFrame, craftsmen: DataFrame, products: DataFrame) -> DataFrame:
+def waiting_orders(source: Source, customers: DataFrame, makers: Sequence[MemberIds]) -> DataFrame:
     """The orders, once per key of their customer, that lack a member: the one they have ``waited_for``.
 
     They carry all three natural keys, so they can be tried again when the source is long gone.
     """
-    dimensions = customers, craftsmen, products
     keys = source.customers.select("customer_id", *CUSTOMERS.key).distinct()
-    orders = lookup(_suspects(source, *dimensions), keys, "customer_id", "left")
-    orders = with_member_ids(orders.withColumnRenamed("customer_id", "source_customer_id"), *dimensions)
-    return orders.where(F.isnotnull("missing")).withColumnRenamed("missing", "waited_for")
+    keys = measured(_with_buyer_id(keys, customers, "left"))
+    named = source.orders.select("customer_id").distinct().join(keys, "customer_id", "left")
+    orders = _suspects(source, named.where(F.isnull("buyer_id")).select("customer_id"), makers)
+    orders = orders.join(keys, "customer_id", "left").withColumnRenamed("customer_id", "source_customer_id")
+    missing = F.when(F.isnull("buyer_id"), CUSTOMERS.name).otherwise(F.col("missing_maker"))
+    return orders.withColumn("waited_for", missing).where(F.isnotnull("waited_for"))

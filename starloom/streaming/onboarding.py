@@ -85,7 +85,7 @@ def _load_orders(tx: Transaction, batch: DataFrame) -> None:
         _store_winners(tx, dimension)
     for dimension in DIMENSIONS:
         tx.upsert(dimension.table, changes(tx.written(_streamed_members(dimension).plus(action="string"))))
-    loading.stage_orders(tx, Source(orders, buyers), loading.dimensions_of_staged_members(tx))
+    loading.stage_orders_of_staged_members(tx, Source(orders, buyers))
     loading.append_unseen_orders(tx)
 
 
