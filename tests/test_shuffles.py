@@ -48,3 +48,9 @@ def test_keys_that_share_a_hash_are_still_told_apart(spark, monkeypatch):
     code, table = codes.coded(keys, ["id"], "code", F.col("id").alias("value"))
     assert rows_of(keys.withColumn("code", code).join(table, "code"), "id", "value") == [(n, n) for n in range(4)]
     assert rows_of(staging.landed(keys.union(spark.range(1)))) == [(0, 2), (1, 1), (2, 1), (3, 1)]
+
+
+def test_a_load_and_refresh_looks_orders_up_without_their_texts(spark, messy):
+    unquarantined = [shuffle for shuffle in shuffles_of(spark, "source_to_datamart", messy) if "reason" not in shuffle]
+    assert not carrying(unquarantined, "product_description", "order_status")
+    assert not carrying(unquarantined, "craftsman_email", "order_status")
