@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import complete
 from starloom.jobs import loading
 from starloom.operators.merge import ACTION, INSERTED, UPDATED, changes
+from starloom.plans.labels import with_labels
 from starloom.plans.members import DIMENSIONS
 from starloom.plans.staging import Source, unkeyed_orders
+from starloom.plans.star import Star
 from starloom.sources.tables import F_ORDER, PROGRESS, STAR_TABLES
 from starloom.sources.transaction import Transaction
 from starloom.sources.warehouse import Warehouse
@@ -56,20 +58,10 @@ def onboard_source(
     """
     warehouse = Warehouse(spark, input_dir, output_dir, run_time)
     warehouse.run_once("onboard_source", load_source)
-    orders = loading.read_with_actions(warehouse, F_ORDER)
-    for dimension in reversed(DIMENSIONS):
-        orders = orders.join(warehouse.read(dimension.table).drop("load_dttm"), dimension.id_column, "left")
-    return orders.select(
-        "order_id",
-        F.col("previous_id").alias("previous_order_id"),
-        "customer_name",
-        "customer_email",
-        "craftsman_name",
-        "craftsman_email",
-        "product_name",
-        "product_price",
-        *PROGRESS,
-        "load_dttm",
+    star = Star.of(warehouse, loading.read_with_actions(warehouse, F_ORDER))
+    labels = ["customer_name", "customer_email", "craftsman_name", "craftsman_email", "product_name", "product_price"]
+    return with_labels(star, labels, "left").select(
+        "order_id", F.col("previous_id").alias("previous_order_id"), *labels, *PROGRESS, "load_dttm"
     )
 
 

@@ -54,3 +54,8 @@ def test_a_load_and_refresh_looks_orders_up_without_their_texts(spark, messy):
     unquarantined = [shuffle for shuffle in shuffles_of(spark, "source_to_datamart", messy) if "reason" not in shuffle]
     assert not carrying(unquarantined, "product_description", "order_status")
     assert not carrying(unquarantined, "craftsman_email", "order_status")
+
+
+def test_the_onboarded_fact_is_shuffled_with_texts_only_once(spark, messy):
+    facts = [shuffle for shuffle in shuffles_of(spark, "onboard_source", messy) if "previous_id" in shuffle]
+    assert len(facts) == 2 and carrying(facts, "customer_name") == 1 and not carrying(facts, "product_name")
