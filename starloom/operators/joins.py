@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import all_of, complete
-from starloom.session import broadcast_limit, is_small, shuffle_partitions, summarised
+from starloom.session import broadcast_limit, shuffle_partitions, summarised
 
 # So many of the largest keys are salted. No other key can then hold more than this fraction of the rows.
 HOT_KEYS = 10_000
@@ -53,22 +53,6 @@ def salted_lookup(
     return _with_salt(rows, key, hot, spread_by).join(_with_salt(groups, key, hot), [*key, "_salt"], how).drop("_salt")
 
 
-def salt_copies(
-    table: DataFrame, batch: DataFrame, key: Sequence[str], id_column: str
-) -> tuple[DataFrame, DataFrame, Sequence[str]]:
-    """Both, and a key to join them on that spreads the table's often repeated keys with a null.
-
-    Only those repeat without limit, as loads by plain equality add them again and again. Their sizes are
-    estimated from one id in a hundred, which decides where rows meet but not whether they do.
-    A batch that is broadcast needs no salt, since the table then stays where it is.
-    """
-    if is_small(batch):
-        return table, batch, key
-    probes = table.where(~complete(key) & (F.xxhash64(id_column, F.lit(1)) % 100 == 0))
-    hot = _salt_counts(probes.groupBy(F.xxhash64(*key)).agg(F.count("*") * 100))
-    return _with_salt(table, key, hot, id_column), _with_salt(batch, key, hot), [*key, "_salt"]
-
-
 def by_ids(rows: DataFrame, row_id: Column, ids: DataFrame, how: str) -> DataFrame:
     """A semi or anti join of wide rows with a one-column table of 64-bit ids.
 
@@ -116,20 +100,14 @@ def salt_frequent_keys(
     )
 
 
-def unmatched(
-    batch: DataFrame, table: DataFrame, key: Sequence[str], null_safe: bool = False, id_column: str | None = None
-) -> DataFrame:
+def unmatched(batch: DataFrame, table: DataFrame, key: Sequence[str], null_safe: bool = False) -> DataFrame:
     """The rows of a batch, which holds each matchable key once, whose key is not in the table.
 
     A plain anti join would shuffle the whole table for even the smallest batch. Cutting the table
     down to the batch's keys first needs only a scan, and collapses keys that the table repeats.
-    A table that may repeat keys very often names an ``id_column`` by which to salt them.
     """
-    stored, offered, salted_key = table, batch, key
-    if null_safe and id_column:
-        stored, offered, salted_key = salt_copies(table, batch, key, id_column)
-    offered = prefixed(offered, "other_", salted_key)
-    known = prefixed(stored.join(offered, same_key(salted_key, "other_", null_safe), "left_semi"), "other_", key)
+    offered = prefixed(batch, "other_", key)
+    known = prefixed(table.join(offered, same_key(key, "other_", null_safe), "left_semi"), "other_", key)
     known, match = known.distinct(), same_key(key, "other_", null_safe)
     if null_safe:
         return batch.join(known, match, "left_anti")

@@ -23,7 +23,8 @@ def insertions(
 ) -> DataFrame:
     """The source rows that the target lacks, in the target's shape and with new ids."""
     offered = source.select(*(name for name in target.columns if name != id_column))
-    return _inserted(unmatched(offered, target, key, null_safe, id_column), target.columns, id_column, last_id)
+    _, new = _paired(target.select(id_column, *key), offered, key, id_column, null_safe)
+    return _inserted(new, target.columns, id_column, last_id)
 
 
 def _paired(

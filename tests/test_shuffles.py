@@ -59,3 +59,9 @@ def test_a_load_and_refresh_looks_orders_up_without_their_texts(spark, messy):
 def test_the_onboarded_fact_is_shuffled_with_texts_only_once(spark, messy):
     facts = [shuffle for shuffle in shuffles_of(spark, "onboard_source", messy) if "previous_id" in shuffle]
     assert len(facts) == 2 and carrying(facts, "customer_name") == 1 and not carrying(facts, "product_name")
+
+
+def test_a_repeated_load_shuffles_the_texts_of_quarantined_orders_only(spark, messy):
+    shuffles = shuffles_of(spark, "onboard_source_repeatable", messy)
+    assert carrying(shuffles, "product_description", "order_status") == carrying(shuffles, "reason") == 2
+    assert not carrying(shuffles, "other_order_status")
