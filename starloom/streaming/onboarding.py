@@ -16,6 +16,7 @@ from starloom.operators.joins import having, prefixed, same_key
 from starloom.operators.merge import ACTION, KEPT, UPDATED, changes, insertions
 from starloom.operators.pruning import within_ranges
 from starloom.plans.constraints import is_refused
+from starloom.plans.labels import with_labels
 from starloom.plans.members import CUSTOMERS, DIMENSIONS, NATURAL_KEYS, PRODUCTS, Dimension
 from starloom.plans.staging import Source, faulty_customers, with_reasons, without_repeats
 from starloom.plans.star import Star
@@ -107,7 +108,7 @@ def stream_onboard_orders(
     commit_batches(warehouse, job, orders, _load_orders, poll_seconds)
     last_old_id = warehouse.before(job).read(F_ORDER).agg(F.max("order_id")).first()[0] or 0
     added = Star.of(warehouse).where(F.col("order_id") > last_old_id)
-    return added.orders().select("order_id", *NATURAL_KEYS, *PROGRESS)
+    return with_labels(added, NATURAL_KEYS).select("order_id", *NATURAL_KEYS, *PROGRESS)
 
 
 def _affected_orders(tx: Transaction) -> DataFrame:

@@ -65,3 +65,8 @@ def test_a_repeated_load_shuffles_the_texts_of_quarantined_orders_only(spark, me
     shuffles = shuffles_of(spark, "onboard_source_repeatable", messy)
     assert carrying(shuffles, "product_description", "order_status") == carrying(shuffles, "reason") == 2
     assert not carrying(shuffles, "other_order_status")
+
+
+def test_streamed_orders_get_their_product_texts_after_the_last_shuffle(spark, messy):
+    shuffles = shuffles_of(spark, "stream_onboard_orders", messy)
+    assert carrying(shuffles, "product_description", "order_status") == carrying(shuffles, "reason") == 1
