@@ -70,3 +70,7 @@ def test_a_repeated_load_shuffles_the_texts_of_quarantined_orders_only(spark, me
 def test_streamed_orders_get_their_product_texts_after_the_last_shuffle(spark, messy):
     shuffles = shuffles_of(spark, "stream_onboard_orders", messy)
     assert carrying(shuffles, "product_description", "order_status") == carrying(shuffles, "reason") == 1
+
+
+def test_a_stream_to_the_datamart_shuffles_the_texts_of_quarantined_orders_only(spark, messy):
+    assert carrying(shuffles_of(spark, "stream_source_to_datamart", messy), "product_description", "order_status") == 1
