@@ -9,7 +9,8 @@ from starloom.functions.money import commission, total
 from starloom.functions.status import DONE, count_not_done, count_status
 from starloom.functions.text import category
 from starloom.operators.ranking import top_per_group
-from starloom.plans.star import read_star
+from starloom.plans.star import order_month, read_star
+from starloom.session import measured
 
 
 def commission_rollup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,14 +45,28 @@ def commission_rollup(spark: SparkSession, input_dir: str, output_dir: str | Non
 def top_products_per_category(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, top: int = 5
 ) -> DataFrame:
-    """List the best-selling products of each category and month, by money, then orders, then id."""
+    """List the best-selling products of each category and month, by money, then orders, then id.
+
+    The ranking needs only a count per product and month. Distinct customers, for which a task would
+    hold nearly every order in memory, are counted for the winners alone.
+    """
     star = read_star(spark, input_dir, output_dir).dated()
-    orders = star.orders().where(complete(["product_type", "product_price"]))
-    sold = orders.groupBy("product_type", "order_month", "product_id").agg(
-        total().alias("money"), F.count("*").alias("count_order"), F.count_distinct("customer_id").alias("customers")
-    )
+    cell = ["product_id", "order_month"]
+
+    def with_members(facts: DataFrame) -> DataFrame:
+        facts = facts.join(star.craftsmen.select("craftsman_id"), "craftsman_id")
+        return facts.join(star.customers.select("customer_id"), "customer_id")
+
+    facts = star.facts.select("product_id", "craftsman_id", "customer_id", order_month())
+    priced = star.products.where(complete(["product_type", "product_price"])).groupBy("product_id", "product_type")
+    prices = priced.agg(total().alias("price"), F.count("*").alias("listings"))
+    sold = with_members(facts).groupBy(*cell).count().join(prices, "product_id")
+    money = (F.col("price") * F.col("count")).cast("decimal(25,2)").alias("money")
+    sold = sold.select("product_type", *cell, money, (F.col("listings") * F.col("count")).alias("count_order"))
     ranking = [F.desc("money"), F.desc("count_order"), "product_id"]
-    best = with_period(top_per_group(sold, ["product_type", "order_month"], ranking, keep=top))
+    best = measured(top_per_group(sold, ["product_type", "order_month"], ranking, keep=top))
+    bought = with_members(facts.join(best, cell, "left_semi")).groupBy(*cell)
+    best = with_period(best.join(bought.agg(F.count_distinct("customer_id").alias("customers")), cell))
     return best.join(star.products.select("product_id", "product_name"), "product_id").select(
         "product_type", "report_period", "position", "product_id", "product_name", "money", "count_order", "customers"
     )

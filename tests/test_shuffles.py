@@ -74,3 +74,7 @@ def test_streamed_orders_get_their_product_texts_after_the_last_shuffle(spark, m
 
 def test_a_stream_to_the_datamart_shuffles_the_texts_of_quarantined_orders_only(spark, messy):
     assert carrying(shuffles_of(spark, "stream_source_to_datamart", messy), "product_description", "order_status") == 1
+
+
+def test_products_are_ranked_without_listing_their_customers(spark, messy):
+    assert not carrying(shuffles_of(spark, "top_products_per_category", messy), "product_type", "customer_id")
