@@ -2,12 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import period_of
 from starloom.functions.keys import complete
 from starloom.functions.money import total
+from starloom.operators.codes import coded
+from starloom.operators.joins import lookup
 from starloom.plans.members import (
     CRAFTSMEN,
     DIMENSIONS,
@@ -18,10 +20,10 @@ from starloom.plans.members import (
     lowest_ids,
     source_members,
 )
-from starloom.plans.staging import Source
-from starloom.plans.star import Star
+from starloom.plans.staging import Source, can_be_keyed
+from starloom.session import is_small
 from starloom.sources.snapshot import Snapshot
-from starloom.sources.tables import PROGRESS, SOURCE_CUSTOMERS, SOURCE_ORDERS, Table
+from starloom.sources.tables import F_ORDER, PROGRESS, SOURCE_CUSTOMERS, SOURCE_ORDERS, Table
 from starloom.sources.warehouse import Warehouse
 
 
@@ -114,18 +116,35 @@ def dimension_change_feed(spark: SparkSession, input_dir: str, output_dir: str |
     return reduce(DataFrame.union, (_overwritten_values(warehouse, dimension) for dimension in DIMENSIONS))
 
 
+def _member_code(tables: Snapshot, dimension: Dimension) -> Column:
+    """What stands for a member's complete key, in source and warehouse alike."""
+    key, sides = dimension.key, tables.read_all(dimension.source, dimension.table)
+    if is_small(*tables.read_all(SOURCE_ORDERS, F_ORDER)):
+        return F.struct(*key).alias(dimension.name)
+    keys = reduce(DataFrame.union, (rows.select(*key) for rows in sides)).where(complete(key)).distinct()
+    code, _ = coded(keys, key, dimension.name)
+    return code.alias(dimension.name)
+
+
 def source_warehouse_reconciliation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count per month the orders in both source and warehouse, and those in only one of them.
 
-    Orders are compared by natural keys, dates and status, so ids and repeats do not matter.
+    Orders are compared by natural keys, dates and status, so ids and repeats do not matter. The keys
+    are shuffled as short codes.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    identity = [*NATURAL_KEYS, *PROGRESS]
-    offered = Source.of(warehouse).keyed_orders().select(*identity, F.lit(True).alias("from_source"))
-    loaded = Star.of(warehouse).orders().select(*identity, F.lit(False).alias("from_source"))
+    source, loaded = Source.of(warehouse), warehouse.read(F_ORDER)
+    customer, craftsman, product = (_member_code(warehouse, dimension) for dimension in DIMENSIONS)
+    offered = source.orders.where(can_be_keyed()).select("customer_id", craftsman, product, "product_price", *PROGRESS)
+    offered = lookup(offered, source.customer_keys().select("customer_id", customer), "customer_id")
+    for dimension, columns in zip(DIMENSIONS, ([customer], [craftsman], [product, "product_price"])):
+        members = warehouse.read(dimension.table).where(complete(dimension.key))
+        loaded = loaded.join(members.select(dimension.id_column, *columns), dimension.id_column)
+    identity = [*(dimension.name for dimension in DIMENSIONS), "product_price", *PROGRESS]
     orders = (
-        offered.union(loaded)
-        .where(complete([*NATURAL_KEYS, "order_created_date"]))
+        offered.select(*identity, F.lit(True).alias("from_source"))
+        .union(loaded.select(*identity, F.lit(False)))
+        .where(F.isnotnull("order_created_date"))
         .groupBy(*identity)
         .agg(F.bool_or("from_source").alias("in_source"), F.bool_and("from_source").alias("only_there"))
     )

@@ -78,3 +78,9 @@ def test_a_stream_to_the_datamart_shuffles_the_texts_of_quarantined_orders_only(
 
 def test_products_are_ranked_without_listing_their_customers(spark, messy):
     assert not carrying(shuffles_of(spark, "top_products_per_category", messy), "product_type", "customer_id")
+
+
+def test_orders_are_reconciled_without_shuffling_their_texts(spark, messy):
+    shuffles = shuffles_of(spark, "source_warehouse_reconciliation", messy)
+    for text in ("customer_email", "craftsman_email", "product_description"):
+        assert not carrying(shuffles, text, "order_status")
