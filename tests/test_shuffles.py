@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from starloom.catalog import JOBS
 from starloom.operators import codes
+from starloom.operators.merge import merge
 from starloom.plans import staging
+from starloom.session import measured
 from tests.comparing import assert_as_defined, rows_of
 from tests.plans import each_step, plan_of
 
@@ -84,3 +86,14 @@ def test_orders_are_reconciled_without_shuffling_their_texts(spark, messy):
     shuffles = shuffles_of(spark, "source_warehouse_reconciliation", messy)
     for text in ("customer_email", "craftsman_email", "product_description"):
         assert not carrying(shuffles, text, "order_status")
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_a_large_merge_shuffles_each_side_once(spark, settings, null_safe):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    target = measured(spark.range(9000).selectExpr("id", "nullif(IF(id % 3 = 0, 0, id), 1) AS buyer", "1 AS load"))
+    source = measured(spark.range(1).selectExpr("explode(array(NULL, 0L, 2L, 3L)) AS buyer", "2 AS load"))
+    merged = merge(target, source, key=["buyer"], id_column="id", last_id=9000, null_safe=null_safe)
+    assert len(re.findall(r"- Exchange hashpartitioning\(.*_salt", plan_of(merged))) == 2
+    written = {"updated": 3002, "inserted": 1} if null_safe else {"updated": 3001, "inserted": 2}
+    assert dict(merged.where("load = 2").groupBy("action").count().collect()) == written
