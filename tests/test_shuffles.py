@@ -6,17 +6,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.catalog import JOBS
+from starloom.jobs import retries
+from starloom.jobs.loading import read_dimensions
 from starloom.operators import codes
 from starloom.operators.merge import merge
 from starloom.plans import staging
 from starloom.session import measured
+from starloom.sources.warehouse import Warehouse
 from tests.comparing import assert_as_defined, rows_of
 from tests.plans import each_step, plan_of
 
 
 @pytest.fixture(autouse=True)
-def nothing_is_small(settings):
+def no_table_is_small(settings, monkeypatch):
+    """Only the narrow lists that a load stores on its way, such as the keys that fail, are broadcast."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for module in (staging, retries):
+        monkeypatch.setattr(module, "measured", lambda rows: F.broadcast(measured(rows)))
 
 
 def shuffles_in(rows) -> list[set[str]]:
@@ -97,3 +103,14 @@ def test_a_large_merge_shuffles_each_side_once(spark, settings, null_safe):
     assert len(re.findall(r"- Exchange hashpartitioning\(.*_salt", plan_of(merged))) == 2
     written = {"updated": 3002, "inserted": 1} if null_safe else {"updated": 3001, "inserted": 2}
     assert dict(merged.where("load = 2").groupBy("action").count().collect()) == written
+
+
+def test_unresolved_orders_get_the_same_reasons_without_meeting_whole_dimensions(spark, messy, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    warehouse = Warehouse(spark, messy)
+    unresolved = staging.unresolved_orders(staging.Source.of(warehouse), *read_dimensions(warehouse))
+    assert not re.search(r"d_(customer|craftsman|product)\.parquet", plan_of(unresolved))
+    found = rows_of(unresolved)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    expected = rows_of(staging.unresolved_orders(staging.Source.of(warehouse), *read_dimensions(warehouse)))
+    assert found and found == expected
