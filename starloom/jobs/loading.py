@@ -12,6 +12,7 @@ from starloom.operators.merge import ACTION, INSERTED, KEPT, insertions, merge
 from starloom.operators.pruning import within_ranges
 from starloom.plans.members import CRAFTSMEN, DIMENSIONS, PRODUCTS, Dimension, describe_key, source_members
 from starloom.plans.staging import MemberIds, Source, member_ids, resolved_orders
+from starloom.session import is_small
 from starloom.sources.snapshot import Snapshot
 from starloom.sources.tables import F_ORDER, FACT_KEY, LOAD_TIME, MEMBER_IDS, PROGRESS, SOURCE_ORDERS, Table
 from starloom.sources.transaction import Transaction
@@ -43,10 +44,14 @@ def stage_members(tx: Transaction, dimension: Dimension, source: DataFrame) -> N
 
 
 def dimensions_of_staged_members(tx: Transaction) -> list[DataFrame]:
-    """Only the dimension rows that the source names, so that a small load never shuffles a whole dimension."""
+    """Only the dimension rows that the source names, so that a small load never shuffles a whole dimension.
+
+    A large load gets the whole dimension, as cutting it would itself shuffle the keys of both.
+    """
+    staged = tx.read_all(*map(staged_members, DIMENSIONS))
     return [
-        rows.join(tx.read(staged_members(dimension)), list(dimension.key), "left_semi")
-        for dimension, rows in zip(DIMENSIONS, read_dimensions(tx))
+        rows.join(members, list(dimension.key), "left_semi") if is_small(members.select(*dimension.key)) else rows
+        for dimension, rows, members in zip(DIMENSIONS, read_dimensions(tx), staged)
     ]
 
 
@@ -99,10 +104,10 @@ def stage_orders(tx: Transaction, source: Source, customers: DataFrame, makers:
 
 
 def stage_orders_of_staged_members(tx: Transaction, source: Source) -> None:
-    """The staged members hold every key of the source, which spares it a scan per dimension."""
+    """The staged members, which must have been merged, hold every key of the source. That spares it two scans."""
     customers, *others = dimensions_of_staged_members(tx)
     makers = [
-        member_ids(tx.read(staged_members(dimension)), members, dimension)
+        member_ids(tx.read(staged_members(dimension)), members, dimension, all_known=True)
         for dimension, members in zip((CRAFTSMEN, PRODUCTS), others)
     ]
     stage_orders(tx, source, customers, makers)

@@ -12,10 +12,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import NEVER_LOADED, day_literal
+from starloom.functions.calendar import NEVER_LOADED, day_literal, midnight
 from starloom.jobs import publishing
 from starloom.jobs.loading import read_with_actions
 from starloom.jobs.onboarding import load_source
+from starloom.operators.codes import is_unique
 from starloom.operators.merge import changes
 from starloom.plans.constraints import is_refused
 from starloom.plans.delta import (
@@ -29,6 +30,7 @@ from starloom.plans.delta import (
 )
 from starloom.plans.reports import joined_once, latest_month_report
 from starloom.plans.star import Star
+from starloom.session import is_small, measured
 from starloom.sources.readers import no_rows
 from starloom.sources.snapshot import Snapshot
 from starloom.sources.tables import CUSTOMER, D_CUSTOMER, DATAMART, DRAFT_REPORT, LOAD_DATES, Table
@@ -108,12 +110,31 @@ def stage_new_reports(tx: Transaction) -> None:
         _stage_reports(tx, NEW_REPORTS, joined_once(orders), tx.read(D_CUSTOMER))
 
 
+def _recomputed(star: Star, customers: DataFrame) -> DataFrame:
+    star = star.for_customers(customers)
+    return latest_month_report(joined_once(star.sales()), star.customers)
+
+
+def _changed_reports(tx: Transaction) -> DataFrame:
+    """A customer whose own row changed has their whole history in the delta, where it is joined already.
+
+    That spares a large star its shuffles. It needs a delta of this transaction, and each customer once.
+    """
+    star, known = Star.of(tx), tx.read(KNOWN_CUSTOMERS)
+    if not tx.writes(DELTA) or is_small(star.facts) or not is_unique(star.customers, "customer_id"):
+        return _recomputed(star, known)
+    since = midnight(date.fromisoformat(tx.commit.staged_since))
+    reloaded = star.customers.where(F.col("load_dttm") > since)
+    histories = _current_delta(tx).where(F.isnotnull("exist_customer_id") & (F.col("customer_load_dttm") > since))
+    others = measured(known.select("customer_id").join(reloaded, "customer_id", "left_anti"))
+    return latest_month_report(histories, reloaded).union(_recomputed(star, others))
+
+
 def stage_changed_reports(tx: Transaction) -> None:
     """The list of known customers has no repeats, so each of their orders counts exactly once."""
     if not _is_staged(tx, KNOWN_CUSTOMERS):
         stage_known_customers(tx)
-    star = Star.of(tx).for_customers(tx.read(KNOWN_CUSTOMERS))
-    _stage_reports(tx, CHANGED_REPORTS, joined_once(star.sales()), star.customers)
+    tx.replace(CHANGED_REPORTS, _changed_reports(tx).toDF(*CHANGED_REPORTS.columns))
 
 
 def staged_reports(tables: Snapshot) -> DataFrame:

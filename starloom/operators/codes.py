@@ -13,6 +13,10 @@ def key_hash(key: Sequence[str]) -> Column:
     return F.xxhash64(*key, *map(F.isnull, key))
 
 
+def is_unique(rows: DataFrame, column: str) -> bool:
+    return rows.groupBy(column).count().where("count > 1").isEmpty()
+
+
 def coded(keys: DataFrame, key: Sequence[str], name: str, *values: Column | str) -> tuple[Column, DataFrame]:
     """A code that tells the given distinct keys apart, and a stored table of their values under that code.
 
@@ -20,6 +24,6 @@ def coded(keys: DataFrame, key: Sequence[str], name: str, *values: Column | str)
     comparing the keys. Should two of them share a hash, the code is the key itself.
     """
     table = measured(keys.select(key_hash(key).alias(name), *values))
-    if table.groupBy(name).count().where("count > 1").isEmpty():
+    if is_unique(table, name):
         return key_hash(key), table
     return F.struct(*key), measured(keys.select(F.struct(*key).alias(name), *values))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import all_of, complete
-from starloom.session import broadcast_limit, shuffle_partitions, summarised
+from starloom.session import broadcast_limit, measured, shuffle_partitions, summarised
 
 # So many of the largest keys are salted. No other key can then hold more than this fraction of the rows.
 HOT_KEYS = 10_000
@@ -34,6 +34,13 @@ def _salt_counts(sizes: DataFrame) -> DataFrame:
     return F.broadcast(largest.limit(HOT_KEYS).select("_hot", salts.alias("_salts")))
 
 
+def split_by_frequency(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose key is among the most frequent, and all the others."""
+    hot = _salt_counts(rows.groupBy(*key).count().select(F.xxhash64(*key), "count"))
+    hot, is_hot = F.broadcast(measured(hot)), F.xxhash64(*key) == F.col("_hot")
+    return rows.join(hot, is_hot, "left_semi"), rows.join(hot, is_hot, "left_anti")
+
+
 def _with_salt(rows: DataFrame, key: Sequence[str], hot: DataFrame, spread_by: str | None = None) -> DataFrame:
     """Give a row the ``_salt`` that its column ``spread_by`` chooses; without one, repeat it for every salt."""
     salts = F.coalesce("_salts", F.lit(1))

@@ -8,14 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import NEVER_LOADED, midnight, timestamp
+from starloom.functions.calendar import NEVER_LOADED, midnight, period_of, timestamp
 from starloom.functions.money import total
 from starloom.operators.joins import prefixed, same_key
 from starloom.operators.pruning import may_match
-from starloom.plans.star import Star
-from starloom.session import broadcast_limit
+from starloom.plans.star import Star, days_to_completion, order_month
+from starloom.session import broadcast_limit, is_small
 from starloom.sources.snapshot import Snapshot
-from starloom.sources.tables import LOAD_DATES
+from starloom.sources.tables import LOAD_DATES, MEMBER_IDS
 
 DIMENSION_LOAD_TIMES = ("craftsman_load_dttm", "customer_load_dttm", "products_load_dttm")
 ALL_LOAD_TIMES = ("load_dttm", *DIMENSION_LOAD_TIMES)
@@ -96,11 +96,29 @@ def reported_customers(datamart: DataFrame) -> DataFrame:
 
 
 def delta(star: Star, datamart: DataFrame, since: date) -> DataFrame:
-    """The changed orders; ``exist_customer_id`` and ``datamart_rows`` are null for customers who are new."""
-    star = _without_unchanged_facts(star, since)
+    """The changed orders; ``exist_customer_id`` and ``datamart_rows`` are null for customers who are new.
+
+    The orders of a large fact come sorted by customer. Stored so, a customer's texts take room once rather
+    than with every order, and sums by customer are nearly complete before they are shuffled.
+    """
     # Rebalanced, as in ``lookup``, so that the following join can still split a hot customer.
     customers = star.customers.join(reported_customers(datamart), "customer_id", "left").hint("rebalance")
-    return replace(star, customers=customers).orders().where(changed_since(since))
+    craftsmen = star.craftsmen.selectExpr("craftsman_id", "load_dttm AS craftsman_load_dttm")
+    products = star.products.select("product_id", "product_price", "product_type", "load_dttm")
+    products = products.withColumnRenamed("load_dttm", "products_load_dttm")
+    # A merge join sorts the orders while they are still narrow, so the columns that it adds compress.
+    if not is_small(star.facts):
+        customers = customers.hint("merge")
+        products = products if is_small(products) else products.hint("merge")
+    star = replace(_without_unchanged_facts(star, since), customers=customers)
+    is_new = (F.col("load_dttm") > midnight(since)).alias("order_changed")
+    orders = star.facts.select("order_id", *MEMBER_IDS, order_month(), is_new, "order_status", days_to_completion())
+    if is_small(craftsmen):
+        orders = star.with_customers(orders.join(products, "product_id")).join(craftsmen, "craftsman_id")
+    else:
+        orders = star.with_customers(orders.join(craftsmen, "craftsman_id").join(products, "product_id"))
+    changed = orders.where(F.col("order_changed") | (F.greatest(*DIMENSION_LOAD_TIMES) > midnight(since)))
+    return changed.withColumn("report_period", period_of("order_month"))
 
 
 def known_customers(delta_rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The customer report, for every month or for each customer's latest one.
 
-Orders are always summed within tasks before they are shuffled. What is then gathered per customer
-is bounded by the calendar and the categories, however many orders the customer has.
+A busy customer's orders are always summed within tasks before they are shuffled. What is then gathered
+per customer is bounded by the calendar and the categories, however many orders the customer has.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from starloom.functions.calendar import with_period
 from starloom.functions.money import MONEY, commission, mean_price
 from starloom.functions.status import STAGES, STATUS_COUNTS, count_not_done, count_status
-from starloom.operators.joins import lookup
-from starloom.session import measured
+from starloom.operators.joins import lookup, split_by_frequency
+from starloom.session import DENSE, is_small, measured
 from starloom.sources.tables import DRAFT_REPORT
 
 # The figures of a set of orders that can be added up, with their types.
@@ -21,7 +21,7 @@ SUMS = {"customer_money": MONEY} | dict.fromkeys(("count_order", "priced_orders"
 def joined_once(sales: DataFrame, *more: Column | str) -> DataFrame:
     """Store the few columns that reports need, so that their several aggregates share one pass over the star."""
     needed = ("customer_id", "craftsman_id", "order_month", "product_type", "product_price", "order_status")
-    return measured(sales.select(*needed, "diff_order_date", *more))
+    return measured(sales.select(*needed, "diff_order_date", *more), **DENSE)
 
 
 def order_sums() -> list[Column]:
@@ -50,9 +50,13 @@ def median_days(orders: str | None = None) -> Column:
     return median.cast("decimal(10,1)").alias("median_time_order_completed")
 
 
+def _standing(value: str, orders: str) -> Column:
+    return F.when(F.isnotnull(value), F.struct(-F.col(orders), value))
+
+
 def most_ordered(value: str, orders: str = "count") -> Column:
     """Aggregate over counted values: the non-null one with most orders; of several, the smallest."""
-    return F.min(F.when(F.isnotnull(value), F.struct(-F.col(orders), value)))[value]
+    return F.min(_standing(value, orders))[value]
 
 
 def monthly_cells(sales: DataFrame, owner: str) -> DataFrame:
@@ -95,23 +99,46 @@ def monthly_report(sales: DataFrame, customers: DataFrame, history: DataFrame |
     return with_period(reports).select(*DRAFT_REPORT)
 
 
-def latest_month_report(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """One report per customer, for their latest month, with the favourites of all months.
-
-    Undated orders form a month that comes before all others.
-    """
+def _profiles(sales: DataFrame) -> DataFrame:
+    """Each customer's latest month and favourites."""
     tallies = sales.groupingSets(
         [["customer_id", "product_type"], ["customer_id", "craftsman_id"]],
         "customer_id",
         "product_type",
         "craftsman_id",
     ).agg(F.count("*").alias("count"), F.max("order_month").alias("order_month"))
-    profiles = tallies.groupBy(F.col("customer_id").alias("profile_id")).agg(
+    return tallies.groupBy(F.col("customer_id").alias("profile_id")).agg(
         F.max("order_month").alias("latest_month"),
         most_ordered("product_type").alias("top_product_category"),
         most_ordered("craftsman_id").alias("top_craftsman_id"),
     )
-    latest = lookup(sales, profiles, F.expr("customer_id = profile_id AND order_month <=> latest_month"))
-    months = latest.groupBy("customer_id", "order_month", "top_product_category", "top_craftsman_id")
-    reports = with_money_figures(months.agg(*order_sums(), median_days())).join(customers, "customer_id")
-    return with_period(reports).select(*DRAFT_REPORT)
+
+
+def _gathered_latest_orders(sales: DataFrame) -> DataFrame:
+    """The orders of each customer's latest month with the customer's favourites. No window needs a shuffle."""
+    customer = Window.partitionBy("customer_id")
+    for favourite, value in {"top_product_category": "product_type", "top_craftsman_id": "craftsman_id"}.items():
+        sales = sales.withColumn("count", F.count("*").over(Window.partitionBy("customer_id", value)))
+        sales = sales.withColumn(favourite, F.min(_standing(value, "count")).over(customer)[value])
+    sales = sales.withColumn("latest_month", F.max("order_month").over(customer))
+    return sales.where("order_month <=> latest_month")
+
+
+def _latest_figures(orders: DataFrame) -> DataFrame:
+    months = orders.groupBy("customer_id", "order_month", "top_product_category", "top_craftsman_id")
+    return with_money_figures(months.agg(*order_sums(), median_days()))
+
+
+def latest_month_report(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """One report per customer, for their latest month, with the favourites of all months.
+
+    Undated orders form a month that comes before all others.
+    """
+    is_latest = F.expr("customer_id = profile_id AND order_month <=> latest_month")
+    if is_small(sales):
+        months = _latest_figures(lookup(sales, _profiles(sales), is_latest))
+    else:
+        busy, others = split_by_frequency(sales, ["customer_id"])
+        months = _latest_figures(busy.join(F.broadcast(_profiles(busy)), is_latest))
+        months = months.union(_latest_figures(_gathered_latest_orders(others.repartition("customer_id"))))
+    return with_period(months.join(customers, "customer_id")).select(*DRAFT_REPORT)

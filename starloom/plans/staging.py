@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import complete
-from starloom.operators.codes import coded, key_hash
+from starloom.operators.codes import coded, is_unique, key_hash
 from starloom.operators.joins import lookup
 from starloom.operators.pruning import may_match
 from starloom.plans.members import CRAFTSMEN, CUSTOMERS, PRODUCTS, Dimension, lowest_ids
-from starloom.session import is_small, measured
+from starloom.session import is_small, measured, planned_size
 from starloom.sources.snapshot import Snapshot
 from starloom.sources.tables import FACT_KEY, SOURCE_CUSTOMERS, SOURCE_ORDERS
 
@@ -81,15 +81,18 @@ class MemberIds:
         return self.unknown.columns[0]
 
 
-def member_ids(rows: DataFrame, members: DataFrame, dimension: Dimension) -> MemberIds:
-    """Resolve each distinct key of stored rows once, so that the rows themselves can travel without its texts."""
+def member_ids(rows: DataFrame, members: DataFrame, dimension: Dimension, all_known: bool = False) -> MemberIds:
+    """Resolve each distinct key of stored rows once, so that the rows themselves can travel without its texts.
+
+    If the keys are ``all_known`` to the members, as after a merge, it is enough to list the members' own.
+    """
     key, name = list(dimension.key), f"{dimension.name}_code"
     keys, ids = rows.select(*key).where(complete(key)).distinct(), lowest_ids(members, dimension)
     member_id = F.col("lowest_id").alias(dimension.id_column)
     if is_small(rows, members):
         code, unknown = F.struct(*key), keys.join(members, key, "left_anti")
         return MemberIds(dimension, code, ids.select(code.alias(name), member_id), unknown.select(code.alias(name)))
-    code, listed = coded(keys.join(ids, key, "left"), key, name, member_id)
+    code, listed = coded(ids if all_known else keys.join(ids, key, "left"), key, name, member_id)
     found = F.isnotnull(dimension.id_column)
     return MemberIds(dimension, code, listed.where(found), listed.where(~found).select(name))
 
@@ -115,17 +118,30 @@ def _with_buyer_id(rows: DataFrame, customers: DataFrame, how: str = "inner") ->
     return lookup(rows, ids, CUSTOMERS.key, how)
 
 
+def _buyer_ids(source: Source, customers: DataFrame) -> DataFrame:
+    """Each source ``customer_id`` with each ``buyer_id`` that one of its keys resolves to."""
+    ids = member_ids(source.customers, customers, CUSTOMERS)
+    known = ids.known.withColumnRenamed("customer_id", "buyer_id")
+    buyers = _with_codes(source.customers.dropna(subset="customer_id"), [ids]).join(known, ids.code_column)
+    return buyers.select("customer_id", "buyer_id").distinct()
+
+
 def resolved_orders(source: Source, customers: DataFrame, makers: Sequence[MemberIds]) -> DataFrame:
     """The source's distinct orders with warehouse ids; those with an unresolved key are left out.
 
     Exact repeats are dropped at the end, where a row has six narrow columns instead of twelve wide ones.
+    The largest lookup comes last. If it shuffles the orders, it brings their repeats together as well.
     """
-    buyers = _with_buyer_id(source.customer_keys(), customers).select("customer_id", "buyer_id")
+    buyers = _buyer_ids(source, customers)
     if not is_small(source.orders):
         buyers = measured(buyers)
-    orders = with_member_ids(source.orders.where(can_be_keyed()), makers)
+    *others, largest = sorted(makers, key=lambda ids: planned_size(ids.known))
+    orders = with_member_ids(_with_codes(source.orders.where(can_be_keyed()), [largest]), others)
     orders = orders.join(buyers, "customer_id").withColumn("customer_id", F.col("buyer_id"))
-    return orders.select(*FACT_KEY).distinct()
+    orders = orders.join(largest.known, largest.code_column)
+    if is_small(largest.known) or not is_unique(largest.known, largest.dimension.id_column):
+        return orders.select(*FACT_KEY).distinct()
+    return orders.select(*FACT_KEY, largest.code_column).distinct().select(*FACT_KEY)
 
 
 def faulty_customers(source: Source) -> DataFrame:

@@ -20,6 +20,10 @@ def order_month() -> Column:
     return F.trunc("order_created_date", "month").alias("order_month")
 
 
+def days_to_completion() -> Column:
+    return F.datediff("order_completion_date", "order_created_date").alias("diff_order_date")
+
+
 @dataclass(frozen=True)
 class Star:
     """The fact and its three dimensions. An *order* is a fact row whose three members all exist.
@@ -70,7 +74,7 @@ class Star:
             .join(products, "product_id")
             .withColumns(
                 {
-                    "diff_order_date": F.datediff("order_completion_date", "order_created_date"),
+                    "diff_order_date": days_to_completion(),
                     "order_month": order_month(),
                     "report_period": period_of("order_created_date"),
                 }

@@ -29,6 +29,9 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Parquet options for rows that grow with the orders.
+DENSE = {"compression": "zstd"}
+
 SQL_DEFAULTS = {
     # One customer, craftsman or product may hold a third of all orders. Such a join partition is
     # split even where that costs the following aggregation a shuffle of its own.
@@ -64,10 +67,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def planned_size(stored: DataFrame) -> int:
+    """The bytes that Spark takes a table to have, going by its files."""
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(*stored: DataFrame) -> bool:
     """True if Spark, going by their files, would broadcast each of these tables instead of shuffling the other side."""
-    sizes = (rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for rows in stored)
-    return max(sizes) <= broadcast_limit(stored[0].sparkSession)
+    return max(map(planned_size, stored)) <= broadcast_limit(stored[0].sparkSession)
 
 
 def configure(spark: SparkSession, defaults: dict[str, str] = SQL_DEFAULTS) -> SparkSession:

@@ -75,6 +75,9 @@ class Transaction(Snapshot):
         """Record that the staged changes are in the datamart, which leaves only the loads since then."""
         self.commit = replace(self.commit, unlogged_load=self.commit.unstaged_load)
 
+    def writes(self, table: Table) -> bool:
+        return table.name in self._writes
+
     def written(self, table: Table) -> DataFrame:
         """Only the rows that this transaction has appended or upserted."""
         return self._scan(table, self._writes[table.name].result().folders)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import UNDATED
 from starloom.operators.merge import ACTION, INSERTED, UPDATED
+from starloom.session import DENSE
 from starloom.sources.files import Folder
 from starloom.sources.tables import Table
 
@@ -48,7 +49,7 @@ def write_rows(rows: DataFrame, table: Table, output: Folder, folder: str) -> Wr
     rows = rows.observe(observation, *metrics)
     if table.cluster:
         rows = rows.sortWithinPartitions(*partitions, table.cluster)
-    rows.write.partitionBy(*partitions).parquet(output / folder)
+    rows.write.options(**DENSE).partitionBy(*partitions).parquet(output / folder)
 
     counts = dict(observation.get)
     last_id = counts.pop("last_id", None)
