@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import all_of, complete
 from starloom.operators.ids import with_new_ids
 from starloom.operators.joins import prefixed, salt_frequent_keys, same_key, unmatched
-from starloom.session import is_small
+from starloom.operators.pruning import may_match
+from starloom.session import is_small, planned_size
 
 ACTION = "action"
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
+# A filter of the target's keys pays for itself if the source has so many times their size.
+_SCREENING_RATIO = 4
+
 
 def _inserted(rows: DataFrame, columns: Sequence[str], id_column: str, last_id: int) -> DataFrame:
     return with_new_ids(rows, id_column, last_id).select(*columns, F.lit(INSERTED).alias(ACTION))
@@ -27,28 +31,36 @@ def insertions(
     return _inserted(new, target.columns, id_column, last_id)
 
 
+def _dwarfs(source: DataFrame, keys: DataFrame) -> bool:
+    """True if the source is worth screening by the keys, which hash alike only if their types agree."""
+    alike = source.select(*keys.columns).dtypes == keys.dtypes
+    return alike and planned_size(source) > _SCREENING_RATIO * planned_size(keys)
+
+
 def _paired(
     target: DataFrame, source: DataFrame, key: Sequence[str], id_column: str, null_safe: bool
 ) -> tuple[DataFrame, DataFrame]:
     """The target's rows with the ``new_`` columns of the source row they ``_matched``, and the source's other rows.
 
     A small source is broadcast. With a large one each side is shuffled once, salted where the target
-    repeats a key, since Spark cannot split the hot partitions of a full outer join.
+    repeats a key, since Spark cannot split the hot partitions of a full outer join. Of a source that
+    dwarfs the target, only the rows that may match enter the join.
     """
     if is_small(source):
         incoming = prefixed(source, "new_", source.columns).withColumn("_matched", F.lit(True))
         pairs = target.join(incoming, same_key(key, "new_", null_safe), "left")
         return pairs, unmatched(source, target, key, null_safe)
-    stored, offered = salt_frequent_keys(target, source if null_safe else source.where(complete(key)), key, id_column)
+    matchable = F.lit(True) if null_safe else complete(key)
+    if _dwarfs(source, target.select(*key)):
+        matchable &= may_match(target.select(*key))
+    stored, offered = salt_frequent_keys(target, source.where(matchable), key, id_column)
     incoming, match = prefixed(offered, "new_", offered.columns), same_key([*key, "_salt"], "new_", null_safe=True)
     # Both joins take every row and column of both sides, so that they share one shuffle of each.
     pairs = stored.join(incoming, match, "left").withColumn("_matched", F.when(F.isnotnull("new__frequent"), True))
     absent = all_of(map(F.isnull, stored.columns)) & ~F.col("new__frequent").eqNullSafe(True)
     new = stored.join(incoming, match, "full").where(absent)
     new = new.select(*(F.col(f"new_{name}").alias(name) for name in source.columns))
-    if not null_safe:
-        new = new.union(source.where(~complete(key)))
-    return pairs, new
+    return pairs, new.union(source.where(~matchable))
 
 
 def merge(

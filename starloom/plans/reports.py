@@ -66,11 +66,15 @@ def monthly_cells(sales: DataFrame, owner: str) -> DataFrame:
 
 def monthly_figures(cells: DataFrame, owner: str) -> DataFrame:
     """Each month's sums, money figures, median and top category. A cell may come in several parts."""
+    return _figures_of_gathered(cells.repartition(owner), owner)
+
+
+def _figures_of_gathered(cells: DataFrame, owner: str) -> DataFrame:
     month = [owner, "order_month"]
     type_orders = F.sum("count_order").over(Window.partitionBy(*month, "product_type"))
     median = F.percentile("diff_order_date", 0.5, F.col("count_order")).over(Window.partitionBy(*month))
     # One shuffle and one sort serve both windows, the aggregation and a following join by owner.
-    weighed = cells.repartition(owner).withColumn("type_orders", type_orders).withColumn("median", median)
+    weighed = cells.withColumn("type_orders", type_orders).withColumn("median", median)
     months = weighed.groupBy(*month).agg(
         *(F.sum(name).cast(kind).alias(name) for name, kind in SUMS.items()),
         F.max("median").cast("decimal(10,1)").alias("median_time_order_completed"),
@@ -87,13 +91,22 @@ def favourite_craftsmen(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("customer_id").agg(most_ordered("craftsman_id").alias("top_craftsman_id"))
 
 
+def _customer_months(sales: DataFrame) -> DataFrame:
+    """Most customers have about as many cells as orders, so their narrower orders take the only shuffle."""
+    if is_small(sales):
+        return monthly_figures(monthly_cells(sales, "customer_id"), "customer_id")
+    busy, others = split_by_frequency(sales, ["customer_id"])
+    months = _figures_of_gathered(monthly_cells(others.repartition("customer_id"), "customer_id"), "customer_id")
+    return months.union(monthly_figures(monthly_cells(busy, "customer_id"), "customer_id"))
+
+
 def monthly_report(sales: DataFrame, customers: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """One report per customer and month.
 
     The top category is the month's. The top craftsman is taken over all months of ``history``,
     which is needed only when ``sales`` holds just some of the months.
     """
-    months = monthly_figures(monthly_cells(sales, "customer_id"), "customer_id")
+    months = _customer_months(sales)
     favourites = favourite_craftsmen(craftsman_tallies(sales if history is None else history))
     reports = months.join(favourites.join(customers, "customer_id"), "customer_id")
     return with_period(reports).select(*DRAFT_REPORT)
