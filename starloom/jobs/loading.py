@@ -20,7 +20,7 @@ from starloom.sources.warehouse import Warehouse
 
 _MEMBER_KEY = {"dimension": "string", "key_name": "string", "key_detail": "string", "key_price": "decimal(15,2)"}
 
-STAGED_ORDERS = Table("stage_orders", {**MEMBER_IDS, **PROGRESS})
+STAGED_ORDERS = Table("stage_orders", {**MEMBER_IDS, **PROGRESS}, repetitive=tuple(PROGRESS))
 SOURCE_CONFLICTS = Table("source_conflicts", {**_MEMBER_KEY, "source_versions": "bigint", **LOAD_TIME})
 QUARANTINED_MEMBERS = Table("quarantine_members", {**_MEMBER_KEY, "source_row": "string", **LOAD_TIME})
 QUARANTINED_ORDERS = Table(

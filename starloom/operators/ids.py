@@ -15,6 +15,8 @@ def with_new_ids(rows: DataFrame, id_column: str, last_id: int) -> DataFrame:
     ids are skipped. An id follows from the data alone: a retried task hands out the same ones.
     """
     lanes = LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns)).withColumn("_lane", F.pmod("_hash", F.lit(lanes)))
+    row_hash = F.xxhash64(*rows.columns)
+    # A hash does not compress, so it is computed again after the shuffle rather than carried through it.
+    hashed = rows.withColumn("_lane", F.pmod(row_hash, F.lit(lanes))).repartition("_lane").withColumn("_hash", row_hash)
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy("_hash", *rows.columns)).cast("bigint") - 1
     return hashed.select((turn * lanes + F.col("_lane") + (last_id + 1)).alias(id_column), *rows.columns)

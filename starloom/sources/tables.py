@@ -11,6 +11,7 @@ class Table:
     ``key`` identifies a row. ``month`` is SQL for the ``yyyy-MM`` by which the table is split into
     folders, so that a month can be read or replaced alone. Files are sorted by the ``cluster`` column, so
     that a filter on it skips most of their pages. Rows that differ only in their ``sums`` may be added up.
+    Rows that agree in the ``repetitive`` columns are put side by side, so that they compress on their way out.
     """
 
     name: str
@@ -20,6 +21,7 @@ class Table:
     optional: tuple[str, ...] = ()
     cluster: str | None = None
     sums: tuple[str, ...] = ()
+    repetitive: tuple[str, ...] = ()
 
     @property
     def file_name(self) -> str:
@@ -76,6 +78,7 @@ F_ORDER = Table(
     key=("order_id",),
     month=BY_CREATION_MONTH,
     cluster="customer_id",
+    repetitive=(*PROGRESS, *LOAD_TIME, "product_id"),
 )
 STAR_TABLES = (D_CUSTOMER, D_CRAFTSMAN, D_PRODUCT, F_ORDER)
 

@@ -41,6 +41,8 @@ def write_rows(rows: DataFrame, table: Table, output: Folder, folder: str) -> Wr
         metrics.append(F.max(table.key[0]).alias("last_id"))
 
     rows = rows.selectExpr(*columns)
+    if table.repetitive:
+        rows = rows.sortWithinPartitions(*table.repetitive)
     partitions = ["month"] if table.month else []
     if partitions:
         # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
