@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from starloom.functions.calendar import timestamp
 from starloom.jobs import loading
 from starloom.plans.members import CRAFTSMEN, CUSTOMERS, PRODUCTS, Dimension
-from starloom.plans.staging import Source, landed, maker_ids, unkeyed_orders, unresolved_orders
+from starloom.plans.staging import Source, landed, maker_ids, unkeyed_orders, unresolved_orders, without_repeats
+from starloom.session import DENSE, is_small, measured
 from starloom.sources.tables import F_ORDER, SOURCE_ORDERS, Table
 from starloom.sources.transaction import Transaction
 from starloom.sources.warehouse import Warehouse
@@ -91,13 +92,19 @@ def resolve_order_keys(spark: SparkSession, input_dir: str, output_dir: str | No
     return warehouse.read(loading.STAGED_ORDERS)
 
 
+def _stored_and_landed(orders: DataFrame) -> DataFrame:
+    """Wide orders are far smaller stored than shuffled, and few of them have a copy."""
+    return landed(measured(orders, **DENSE))
+
+
 def _merge_orders(warehouse: Warehouse, null_safe: bool) -> DataFrame:
     def write(tx: Transaction) -> None:
         source, (customers, *others) = Source.of(tx), loading.read_dimensions(tx)
         tx.find_last_ids(F_ORDER)
         makers = maker_ids(source.orders, *others)
         loading.stage_orders(tx, source, customers, makers)
-        loading.quarantine_orders(tx, unresolved_orders(source, customers, *others, makers))
+        count_copies = without_repeats if is_small(source.orders) else _stored_and_landed
+        loading.quarantine_orders(tx, unresolved_orders(source, customers, *others, makers, count_copies))
         loading.merge_staged_orders(tx, null_safe)
 
     warehouse.run_once("merge_orders_null_safe" if null_safe else "merge_orders", write)

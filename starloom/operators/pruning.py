@@ -39,7 +39,7 @@ def may_match(*key_tables: DataFrame) -> Column:
     words = blank.union(listed.select(word(F.col("hash")), bits(F.col("hash"))))
     words = words.groupBy("id").agg(F.bit_or("bits").alias("bits"))
     bloom = words.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
-    return any_of(bloom[word(hashed).cast("int")].bitwiseAND(bits(hashed)) == bits(hashed) for hashed in hashes)
+    return any_of(F.bitwise_not(bloom[word(hashed).cast("int")]).bitwiseAND(bits(hashed)) == 0 for hashed in hashes)
 
 
 def within_ranges(rows: DataFrame, column: str) -> Column:

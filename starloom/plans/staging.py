@@ -1,6 +1,6 @@
 """Bring source orders into the fact's shape, and find those that cannot be brought there."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -195,6 +195,7 @@ def unresolved_orders(
     craftsmen: DataFrame,
     products: DataFrame,
     makers: Sequence[MemberIds] | None = None,
+    count_copies: Callable[[DataFrame], DataFrame] = without_repeats,
 ) -> DataFrame:
     """The orders that ``resolved_orders`` leaves out: the unkeyed ones and those with an unknown member.
 
@@ -206,7 +207,7 @@ def unresolved_orders(
     orders = with_reasons(orders, faulty_customers(source))
     orders = orders.join(strangers.withColumn("missing_buyer", F.lit(CUSTOMERS.name)), "customer_id", "left")
     reason = F.coalesce("reason", F.concat(F.coalesce("missing_buyer", "missing_maker"), F.lit("_not_in_warehouse")))
-    return without_repeats(orders.select(*source.orders.columns, reason.alias("reason")).where(F.isnotnull("reason")))
+    return count_copies(orders.select(*source.orders.columns, reason.alias("reason")).where(F.isnotnull("reason")))
 
 
 def waiting_orders(source: Source, customers: DataFrame, makers: Sequence[MemberIds]) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from starloom.catalog import JOBS
 from starloom.jobs import retries
-from starloom.jobs.loading import read_dimensions
+from starloom.jobs.loading import QUARANTINED_ORDERS, read_dimensions
 from starloom.operators import codes
 from starloom.operators.merge import merge
 from starloom.plans import staging
 from starloom.session import measured
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import TRIAL_RUN_TIME, Warehouse
 from tests.comparing import assert_as_defined, rows_of
 from tests.plans import each_step, plan_of
 
@@ -114,3 +114,19 @@ def test_unresolved_orders_get_the_same_reasons_without_meeting_whole_dimensions
     settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
     expected = rows_of(staging.unresolved_orders(staging.Source.of(warehouse), *read_dimensions(warehouse)))
     assert found and found == expected
+
+
+def test_only_unresolved_orders_that_may_have_a_copy_are_shuffled(spark, messy, output, monkeypatch):
+    warehouse = Warehouse(spark, messy)
+    expected = staging.unresolved_orders(staging.Source.of(warehouse), *read_dimensions(warehouse))
+    shuffled, without_repeats = [], staging.without_repeats
+
+    def watched(rows):
+        shuffled.append(rows.count())
+        return without_repeats(rows)
+
+    monkeypatch.setattr(staging, "without_repeats", watched)
+    assert assert_as_defined(JOBS["merge_orders"], JOBS["merge_orders"](spark, messy, output, TRIAL_RUN_TIME), messy)
+    quarantined = rows_of(Warehouse(spark, messy, output).read(QUARANTINED_ORDERS), *expected.columns)
+    assert quarantined == rows_of(expected)
+    assert 0 < sum(shuffled) < sum(copies for *_, copies in quarantined)
